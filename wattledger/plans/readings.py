@@ -8,6 +8,11 @@ from wattledger.operators import frames, readings
 from wattledger.plans.inputs import Inputs
 
 
+def raw_readings(spark: SparkSession, source: str) -> DataFrame:
+    """The raw meter table as stored, once it has passed the schema check."""
+    return Inputs(spark, source).raw
+
+
 def parse_timestamps(spark: SparkSession, source: str) -> DataFrame:
     """Every raw row with its time as text and as parsed, null where the text is no valid time."""
     return Inputs(spark, source).readings.select("plant", "ts_text", "ts", "reading", "received_at")

@@ -15,6 +15,7 @@ from wattledger.plans.publish import report_row_counts, with_quarantine
 from wattledger.runtime import materialize, run_together
 from wattledger.settings import Settings
 from wattledger.sources import meter_csv
+from wattledger.sources.schemas import INPUT_SCHEMAS
 from wattledger.sources.tables import read_input
 from wattledger.sources.warehouse import Warehouse
 
@@ -46,6 +47,12 @@ def load_meter_csv(
     return _load_raw_table(Warehouse(spark, target), source, files)
 
 
+def store_raw_readings(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Replace the warehouse's copy of the raw meter table, under its declared schema."""
+    raw, schema = read_input(spark, source, "meter_readings"), INPUT_SCHEMAS["meter_readings"]
+    return Warehouse(spark, target).write_table(raw, "raw.meter_readings", schema)
+
+
 def rebuild_warehouse(
     spark: SparkSession, source: str, target: str | None = None, *, files: str | None = None
 ) -> DataFrame:
