@@ -66,8 +66,8 @@ def current_readings(readings: DataFrame) -> DataFrame:
 
 def plant_series(readings: DataFrame, before: str | None = None) -> Series:
     """Each plant's placed rows, optionally before a time, in order of time and then reading."""
-    placed = time_range(placed_readings(readings), before=before).select(*READING_COLUMNS)
-    return Series.of(placed, ["plant"], ["ts", "reading"], like=readings)
+    series = Series.of(readings.select(*READING_COLUMNS), ["plant"], ["ts", "reading"])
+    return series.transform(placed_readings).transform(time_range, before=before)
 
 
 def counter_series(readings: DataFrame) -> Series:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from wattledger.functions.clock import to_minutes
 from wattledger.functions.columns import is_true
 from wattledger.functions.numeric import interpolate
-from wattledger.operators.readings import current_readings
+from wattledger.operators.readings import current_readings, fell
 from wattledger.operators.series import Series
 from wattledger.runtime import materialize
 from wattledger.settings import DEFAULTS
@@ -58,13 +58,14 @@ def _undo_swaps_and_mark_spikes(series: Series) -> Series:
     two_back, previous, reading, following, two_on = map(
         F.col, ("two_back", "previous", "reading", "following", "two_on")
     )
-    sticks_out = (previous <= following) & (following < reading)
+    # A sound value between two dips also sticks out, so the value before must not have fallen.
+    sticks_out = (previous <= following) & (following < reading) & ~fell("previous", "two_back")
+    follows_one = (two_back <= reading) & (reading < previous) & ~fell("two_back", "three_back")
     came_early = sticks_out & (reading <= two_on)
-    came_late = (two_back <= reading) & (reading < previous) & (previous <= following)
-    # If the value before is itself a dip, this one may be the only sound value of the three.
-    is_spike = sticks_out & (following <= two_on) & (two_on < reading) & (two_back <= previous)
+    came_late = follows_one & (previous <= following)
+    is_spike = sticks_out & (following <= two_on) & (two_on < reading)
     return (
-        series.lag("reading", "previous", "two_back")
+        series.lag("reading", "previous", "two_back", "three_back")
         .lead("reading", "following", "two_on")
         .with_columns(
             level=F.when(came_early, following)

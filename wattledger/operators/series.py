@@ -17,7 +17,7 @@ from dataclasses import dataclass, replace
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, StructField, StructType
 
 from wattledger.functions.columns import ColumnOrName, as_column
 from wattledger.runtime import materialize
@@ -62,22 +62,23 @@ class Series:
         The rows are read more than once, so they should be a scan or cheap to compute. ``like``
         names a cheaper frame with the same key and order columns to sample in their place.
         """
-        like = rows if like is None else like
         place = [*keys, *order]
-        if _has_file_position(rows) and _has_file_position(like):
+        if like is None and _has_file_position(rows):
             # The position in the file lets a cut fall inside a long run of identical rows.
             place.append("_metadata.row_index")
         point = F.struct(*place)
         identity = F.col(keys[0]) if len(keys) == 1 else F.xxhash64(F.lit(0), *keys)
 
-        cuts = _choose_cuts(like, keys, point, identity)
+        cuts = _choose_cuts(rows if like is None else like, keys, point, identity)
         if not cuts:
             return cls(rows, tuple(keys), tuple(order))
         heavy = identity.isin(sorted({key for key, _ in cuts}))
-        point_type = rows.select(point).schema[0].dataType
-        points = F.from_json(F.lit(f"[{','.join(at for _, at in cuts)}]"), ArrayType(point_type))
-        number = _count_not_above(F.sort_array(points), len(cuts), point)
-        return cls(rows.withColumn(_SLICE, F.when(heavy, number)), tuple(keys), tuple(order), heavy)
+        sliced = _with_slice_number(rows, F.when(heavy, point), [at for _, at in cuts])
+        return cls(sliced, tuple(keys), tuple(order), heavy)
+
+    def transform(self, step: Callable[..., DataFrame], **options: object) -> Series:
+        """Apply a step that keeps all columns and leaves the remaining rows in their sequence."""
+        return replace(self, rows=step(self.rows, **options))
 
     def where(self, condition: Column) -> Series:
         return replace(self, rows=self.rows.where(condition))
@@ -204,7 +205,7 @@ class Series:
 def _choose_cuts(
     rows: DataFrame, keys: Sequence[str], point: Column, identity: Column
 ) -> list[tuple[object, str]]:
-    """Evenly spaced points, as JSON, of each key that has more rows than fit one slice."""
+    """Evenly spaced points of each key too heavy for one slice: ascending, as key and JSON."""
     spark = rows.sparkSession
     tasks = max(
         int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism
@@ -216,25 +217,32 @@ def _choose_cuts(
     if row_count <= slice_rows:
         return []
     spacing = min(_SAMPLES_PER_SLICE, slice_rows)
-    sample = rows.select(identity.alias("key"), point.alias("point")).sample(
-        spacing / slice_rows, seed=0
-    )
+    # Unlike sample(), a filter is applied before the order columns are computed.
+    sample = rows.where(F.rand(0) < spacing / slice_rows)
     for key in keys:
-        sample = sample.where(F.col("point")[key].isNotNull())
+        sample = sample.where(F.col(key).isNotNull())
+    sample = sample.select(identity.alias("key"), point.alias("point"))
     rank = F.row_number().over(Window.partitionBy("key").orderBy("point"))
     cuts = sample.withColumn("rank", rank).where(F.col("rank") % spacing == 0)
-    return cuts.select("key", F.to_json("point")).take(MAX_CUTS)
+    return cuts.orderBy("point").limit(MAX_CUTS).select("key", F.to_json("point")).collect()
 
 
-def _count_not_above(ascending: Column, length: int, value: Column) -> Column:
-    """How many entries of a sorted array are at most ``value``, found by binary search."""
-    strides = [1 << power for power in reversed(range(length.bit_length()))]
+def _with_slice_number(rows: DataFrame, point: Column, cuts: Sequence[str]) -> DataFrame:
+    """Number each row by how many of the ascending cuts are not above its point; 0 for null.
 
-    def advance(count: Column, stride: Column) -> Column:
-        reached = F.get(ascending, count + stride - 1) <= value
-        return F.when(reached, count + stride).otherwise(count)
-
-    return F.aggregate(F.lit(strides), F.lit(0), advance)
+    This is a binary search with one projection per step, which Spark compiles. A loop inside a
+    higher-order function would be interpreted, at several times the cost of the whole scan.
+    """
+    fields = rows.select(point).schema[0].dataType
+    point_type = StructType([StructField(field.name, field.dataType) for field in fields])
+    rows = rows.withColumns({"_point": point.cast(point_type), _SLICE: F.lit(0)})
+    for power in reversed(range(len(cuts).bit_length())):
+        stride = 1 << power
+        level = ",".join(cuts[stride - 1 :: 2 * stride])
+        pivots = F.from_json(F.lit(f"[{level}]"), ArrayType(point_type))
+        is_past = F.when(F.get(pivots, F.col(_SLICE)) <= F.col("_point"), 1).otherwise(0)
+        rows = rows.withColumn(_SLICE, F.col(_SLICE) * 2 + is_past)
+    return rows.drop("_point")
 
 
 def _has_file_position(rows: DataFrame) -> bool:
