@@ -65,7 +65,12 @@ def build(seed: int = 7) -> dict[str, list[tuple]]:
             (PLANTS[5], None, None, None),
             ("Silent", "007", "elsewhere", "B01"),
         ],
-        "production_types": [("B16", "Sun Light"), ("B18", "Wind"), ("B19", "Wind"), ("B04", "Gas")],
+        "production_types": [
+            ("B16", "Sun Light"),
+            ("B18", "Wind"),
+            ("B19", "Wind"),
+            ("B04", "Gas"),
+        ],
         "day_ahead_prices": downloads(rng, [(area,) for area in AREAS[:3]], 60),
         "grid_load": downloads(rng, [(area,) for area in AREAS], 15),
         "area_generation": downloads(
@@ -114,7 +119,9 @@ def meter_readings(rng: random.Random) -> list[tuple]:
                 rows += [row] * rng.choice([1, 1, 1, 1, 1, 3])
     rows += [("Alpha", text, 5.0, datetime(2024, 2, 2)) for text in BAD_TIMES]
     rows.append(("Only once", "05.01.2024 10:30", 1.0, datetime(2024, 1, 5, 11)))
-    rows += [("New", f"11.02.2024 {hour}:00", 9.0 * hour, datetime(2024, 2, 11, 9)) for hour in (1, 2)]
+    rows += [
+        ("New", f"11.02.2024 {hour}:00", 9.0 * hour, datetime(2024, 2, 11, 9)) for hour in (1, 2)
+    ]
     rng.shuffle(rows)
     return rows
 
@@ -126,7 +133,9 @@ def downloads(rng: random.Random, series: list[tuple], step: int, values: int =
             for minutes in [*range(0, step * 10, step), step + 7]:
                 for fetch_day in rng.sample([6, 7, 11], rng.choice([0, 1, 1, 1, 2, 3])):
                     numbers = [_value(rng) for _ in range(values)]
-                    row = (*key, start + timedelta(minutes=minutes), *numbers, utc(2024, 2, fetch_day))
+                    row = (
+                        *key, start + timedelta(minutes=minutes), *numbers, utc(2024, 2, fetch_day)
+                    )
                     rows += [row] * rng.choice([1, 1, 2])
     rng.shuffle(rows)
     return rows
@@ -139,13 +148,19 @@ def market_documents(rng: random.Random) -> list[tuple]:
 
     def point(number: int) -> str:
         position = element("position", *[f" {number}\n"] * 8, "1", "-2", "1.0", "x", "9" * 12, None)
-        quantity = element("quantity", *[str(rng.randrange(9))] * 9, "-.5e1", "NaN", "1e999", "1d", None)
+        quantity = element(
+            "quantity", *[str(rng.randrange(9))] * 9, "-.5e1", "NaN", "1e999", "1d", None
+        )
         return f"<Point>{position}{quantity}</Point>"
 
     def period() -> str:
         start = element("start", *[" 2024-02-05T04:00Z"] * 9, "2024-02-30T04:00Z", "2024-02-05", "")
-        interval = element("timeInterval", *[start + element("end", "2024-02-05T08:00Z", None)] * 9, None)
-        resolution = element("resolution", *["PT15M"] * 6, "PT60M", "PT1H", "PT" + "9" * 20 + "M", None)
+        interval = element(
+            "timeInterval", *[start + element("end", "2024-02-05T08:00Z", None)] * 9, None
+        )
+        resolution = element(
+            "resolution", *["PT15M"] * 6, "PT60M", "PT1H", "PT" + "9" * 20 + "M", None
+        )
         points = "".join(point(number + 1) for number in range(rng.choice([0, 3, 12, 12])))
         return f"<Period>{interval}{resolution}{points}</Period>"
 
@@ -174,7 +189,14 @@ def market_documents(rng: random.Random) -> list[tuple]:
     ]
     requests = [(xml, kind) for xml in texts for kind in ("A73", "A75", rng.choice(["A75", "a75"]))]
     return [
-        (doc_id, rng.choice(AREAS[:2]), kind, rng.choice(["A16", ""]), utc(2024, 2, 6 + doc_id % 2), xml)
+        (
+            doc_id,
+            rng.choice(AREAS[:2]),
+            kind,
+            rng.choice(["A16", ""]),
+            utc(2024, 2, 6 + doc_id % 2),
+            xml,
+        )
         for doc_id, (xml, kind) in enumerate(requests)
     ]
 
@@ -206,7 +228,9 @@ def _meter_files(rng: random.Random, readings: list[tuple]) -> list[tuple]:
                 "Note": rng.choice(["", "by hand; checked", 'the "new" meter']),
             }
             line = ";".join(quoted(fields[name]) for name in header)
-            lines += rng.choice([[line]] * 12 + [[line, line], [""], [line + ";"], ["x"], lines[:1]])
+            lines += rng.choice(
+                [[line]] * 12 + [[line, line], [""], [line + ";"], ["x"], lines[:1]]
+            )
         ending = rng.choice(["\n", "\r\n"])
         contents.append(rng.choice(["", "\ufeff"]) + ending.join(lines) + rng.choice(["", ending]))
     return [

@@ -17,12 +17,15 @@ FEED_SCHEMA = "area string, psr_type string, ts timestamp, note string, value do
 
 
 def accepted(content):
-    header, *lines = list(csv.reader((content or "").lstrip("\ufeff").splitlines(), delimiter=";")) or [[]]
+    lines = csv.reader((content or "").lstrip("\ufeff").splitlines(), delimiter=";")
+    header = next(lines, [])
     if not set(meter_csv.HEADER_NAMES.values()) <= set(header):
         return
     for fields in lines:
         if len(fields) == len(header):
-            plant, ts_text, number = (fields[header.index(n)] for n in meter_csv.HEADER_NAMES.values())
+            plant, ts_text, number = (
+                fields[header.index(n)] for n in meter_csv.HEADER_NAMES.values()
+            )
             if number in ("", "NaN"):
                 yield plant or None, ts_text or None, None
             elif re.fullmatch(r"[-+.e\d]+", number):
@@ -68,7 +71,17 @@ def test_rejections_name_their_file_line_and_reason(spark, tmp_path, target, cap
 
 
 def test_any_text_and_number_survives_the_feed_files(spark, target):
-    texts = ["", " a ", 'say "hi", ok', "back\\", "two\nlines", "cr\r\nlf", "#1", "Öl/../x", "x" * 400]
+    texts = [
+        "",
+        " a ",
+        'say "hi", ok',
+        "back\\",
+        "two\nlines",
+        "cr\r\nlf",
+        "#1",
+        "Öl/../x",
+        "x" * 400,
+    ]
     numbers = [None, 0.1 + 0.2, -0.0, 1e-300, 1.7976931348623157e308]
     rows = [
         (text, "B01", utc(2024, 2, 5, 0, 0, 0, index), note, numbers[index % len(numbers)])
@@ -102,15 +115,23 @@ def test_the_reader_selects_by_area_type_and_period(spark, target):
     ]
     write_feed_csv(spark.createDataFrame(rows, FEED_SCHEMA), target, by)
     period = {"start": "2024-02-05 02:00+01:00", "end": "2024-02-05 02:00+00:00"}
-    chosen = read_feed(spark, target, FEED_SCHEMA, by, areas=["A", "b/c"], psr_types=["B04"], **period)
-    assert_rows(chosen.select(*by, "ts"), [(area, "B04", utc(2024, 2, 5, 1)) for area in ("A", "b/c")])
+    chosen = read_feed(
+        spark, target, FEED_SCHEMA, by, areas=["A", "b/c"], psr_types=["B04"], **period
+    )
+    assert_rows(
+        chosen.select(*by, "ts"), [(area, "B04", utc(2024, 2, 5, 1)) for area in ("A", "b/c")]
+    )
 
 
 def test_a_later_export_replaces_the_files_and_skips_empty_series(spark, odd_source, target):
+    def feeds_with_files():
+        return {file.relative_to(target).parts[1] for file in Path(target).rglob("*.csv")}
+
     exports.market_feed_export(spark, odd_source, target)
-    assert len({file.relative_to(target).parts[1] for file in Path(target).rglob("*.csv")}) == 7
-    assert exports.market_feed_export(spark, odd_source, target, as_of="2030-01-01T00:00Z").isEmpty()
-    assert {file.relative_to(target).parts[1] for file in Path(target).rglob("*.csv")} == {"capacity"}
+    assert len(feeds_with_files()) == 7
+    summary = exports.market_feed_export(spark, odd_source, target, as_of="2030-01-01T00:00Z")
+    assert summary.isEmpty()
+    assert feeds_with_files() == {"capacity"}
 
 
 @pytest.mark.parametrize(

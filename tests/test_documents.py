@@ -11,7 +11,7 @@ from xml.parsers.expat import ExpatError
 import pytest
 
 from tests import odd_tables
-from tests.support import assert_rows, defined_rows, rows_of, sql_result, write_source
+from tests.support import assert_rows, defined_rows, sql_result, write_source
 from wattledger.plans import documents
 from wattledger.sources.archive import read_xml_files
 from wattledger.streaming.market import stream_document_points
@@ -54,7 +54,9 @@ def point_time(period, position):
 
 
 def points(response):
-    for series_no, series in enumerate(response["dom"] and named(response["dom"], "TimeSeries") or []):
+    if response["dom"] is None:
+        return
+    for series_no, series in enumerate(named(response["dom"], "TimeSeries")):
         for period_no, period in enumerate(named(series, "Period")):
             for point_no, point in enumerate(named(period, "Point")):
                 position = attempt(int, text(point, "position"))
@@ -101,7 +103,9 @@ def malformed_ids(chosen):
 def test_summary_and_preview(spark, source):
     everything = list(responses(source))
     assert_rows(documents.xml_summary(spark, source), map(summary, everything))
-    assert_rows(documents.xml_points(spark, source), [p for one in everything for p in preview(one)])
+    assert_rows(
+        documents.xml_points(spark, source), [p for one in everything for p in preview(one)]
+    )
 
 
 def test_all_points_and_the_record_of_malformed_documents(spark, source, target):
@@ -112,7 +116,9 @@ def test_all_points_and_the_record_of_malformed_documents(spark, source, target)
 
 
 def test_ingest_archives_summarises_and_extracts_repeatably(spark, odd_source, target):
-    per_unit = [response for response in responses(odd_source) if response["document_type"] == "A73"]
+    per_unit = [
+        response for response in responses(odd_source) if response["document_type"] == "A73"
+    ]
     for _ in range(2):
         extract = documents.market_document_ingest(spark, odd_source, target)
         assert_rows(extract, [point for response in per_unit for point in preview(response)])

@@ -45,18 +45,22 @@ def reading(day, hour, value, plant="A"):
 
 
 @pytest.mark.parametrize(("job", "inputs"), STREAMS, ids=[job.__name__ for job, _ in STREAMS])
-def test_random_arrival_order_and_a_replayed_batch(spark, tmp_path, target, monkeypatch, job, inputs):
+def test_random_arrival_order_and_a_replayed_batch(
+    spark, tmp_path, target, monkeypatch, job, inputs
+):
     tables = odd_tables.build()
 
     def land(start, end):
         shares = {name: tables[name] for name in inputs}
-        parts = {n: rows[int(start * len(rows)) : int(end * len(rows))] for n, rows in shares.items()}
+        parts = {
+            n: rows[int(start * len(rows)) : int(end * len(rows))] for n, rows in shares.items()
+        }
         return write_source(tmp_path, **parts)
 
     source = land(0, 0.6)
     assert_as_defined(job(spark, source, target), source, job.__name__)
     land(0.6, 0.97)
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="Interrupted"):
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="Interrupt"):
         stop_after_the_next_batch(patch)
         job(spark, source, target)
     land(0.97, 1)
@@ -85,7 +89,9 @@ def test_one_plant_starting_a_new_day_moves_all_plants(spark, tmp_path, target):
 
 
 def test_a_file_delivered_twice_is_ingested_once(spark, tmp_path, target):
-    file = (1, "export.csv", datetime(2024, 1, 3), "Kraftwerk;Timestamp;Zaehlerstand\nA;2.1.2024 8:00;5")
+    file = (
+        1, "export.csv", datetime(2024, 1, 3), "Kraftwerk;Timestamp;Zaehlerstand\nA;2.1.2024 8:00;5"
+    )
     for _ in range(2):
         source = write_source(tmp_path, meter_files=[file])
         assert meters.stream_meter_file_ingest(spark, source, target).count() == 1
@@ -102,7 +108,9 @@ def test_a_cost_follows_a_late_price_and_a_withdrawn_load(spark, tmp_path, targe
     assert market.stream_load_cost(spark, source, target).isEmpty()
 
 
-def test_daily_metrics_resume_after_a_stop_with_other_batches(spark, odd_source, target, monkeypatch):
+def test_daily_metrics_resume_after_a_stop_with_other_batches(
+    spark, odd_source, target, monkeypatch
+):
     replace_keys, calls = UpsertTable.replace_keys, []
 
     def stop_in_the_second_batch(table, keys, rows):
@@ -114,14 +122,18 @@ def test_daily_metrics_resume_after_a_stop_with_other_batches(spark, odd_source,
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(UpsertTable, "replace_keys", stop_in_the_second_batch)
         incremental.incremental_daily_metrics(spark, odd_source, target, batch_ends=["2024-01-29"])
-    report = incremental.incremental_daily_metrics(spark, odd_source, target, batch_ends=["2024-02-12"])
+    report = incremental.incremental_daily_metrics(
+        spark, odd_source, target, batch_ends=["2024-02-12"]
+    )
     assert_as_defined(report, odd_source, "daily_metrics")
     applied = spark.read.parquet(f"{target}/daily/applied_batches").select("batch_id")
     assert_rows(applied, [(0,), (1,), (2,)])
 
 
 def test_a_late_row_rewrites_only_its_day_and_the_plants_next(spark, tmp_path, target):
-    source = write_source(tmp_path, meter_readings=[reading(day, 8, 9 * day) for day in (2, 4, 7, 9)])
+    source = write_source(
+        tmp_path, meter_readings=[reading(day, 8, 9 * day) for day in (2, 4, 7, 9)]
+    )
     incremental.incremental_daily_metrics(spark, source, target)
     report = Path(target, "live", "daily_metrics")
     before = set(report.rglob("*.parquet"))

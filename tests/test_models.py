@@ -28,7 +28,8 @@ def measured(source, definition):
 
 
 def hourly(rows):
-    return rows.assign(ts=rows.ts.dt.floor("h")).groupby(["plant", "ts", "hour"]).energy.sum().reset_index()
+    cut = rows.assign(ts=rows.ts.dt.floor("h"))
+    return cut.groupby(["plant", "ts", "hour"]).energy.sum().reset_index()
 
 
 def test_arima_recovers_a_daily_pattern_despite_gaps_and_peaks():
@@ -58,7 +59,8 @@ def test_arima_covers_the_latest_day_and_keeps_up_with_the_hourly_mean(spark, fl
     means = history.groupby(["plant", "hour"]).energy.mean().rename("usual").reset_index()
     scored = forecast.merge(values, on=["plant", "ts"]).merge(means, on=["plant", "hour"])
     assert scored.energy.between(scored.lower_bound, scored.upper_bound).mean() >= 0.85
-    errors = scored[["forecast", "usual"]].sub(scored.energy, axis=0).abs().groupby(scored.plant).mean()
+    misses = scored[["forecast", "usual"]].sub(scored.energy, axis=0).abs()
+    errors = misses.groupby(scored.plant).mean()
     assert (errors.forecast <= errors.usual).mean() >= 0.5
 
 
@@ -78,7 +80,8 @@ def test_clusters_are_a_good_and_repeatable_k_means_solution(spark, fleet_source
     assert distances == pytest.approx(distances_to_means(labels).min(axis=1))
     rng, costs = np.random.default_rng(0), []
     for _ in range(50):
-        trial = np.linalg.norm(points[:, None] - rng.choice(points, 4, False), axis=2).argmin(axis=1)
+        start = rng.choice(points, 4, replace=False)
+        trial = np.linalg.norm(points[:, None] - start, axis=2).argmin(axis=1)
         for _ in range(20):
             trial = distances_to_means(trial).argmin(axis=1)
         costs.append((distances_to_means(trial).min(axis=1) ** 2).sum())
@@ -101,11 +104,13 @@ def test_types_are_predicted_far_better_than_by_the_commonest(spark, fleet_sourc
 
 def test_a_plants_own_label_has_no_say_in_its_prediction(spark):
     rows = [(f"plant {n}", [n % 2 + n / 100], "AB"[n % 2]) for n in range(30)]
-    examples = spark.createDataFrame(rows, "plant string, features array<double>, psr_type string")
+    examples = spark.createDataFrame(rows, "plant string, behaviour array<double>, psr_type string")
     is_probe = F.col("plant") == "plant 4"
 
     def prediction(label):
-        plants = examples.withColumn("psr_type", F.when(is_probe, label).otherwise(F.col("psr_type")))
+        plants = examples.withColumn(
+            "psr_type", F.when(is_probe, label).otherwise(F.col("psr_type"))
+        )
         predicted = plant_types.predict_plant_types(examples.drop("psr_type"), plants)
         return predicted.where(is_probe).select("predicted_type", "confidence").first()
 
@@ -136,7 +141,9 @@ def test_hourly_features_know_nothing_of_their_own_or_later_days(spark, small_so
     clean = materialize(inputs.clean)
     context = inputs.plants, price_by_day(inputs.feed(PRICE)), inputs.study_weather()
     day = F.to_date("ts")
-    halved = clean.withColumn("energy", F.col("energy") / F.when(day >= "2024-02-07", 2).otherwise(1))
+    halved = clean.withColumn(
+        "energy", F.col("energy") / F.when(day >= "2024-02-07", 2).otherwise(1)
+    )
 
     def known(rows):
         examples = hourly_energy.hourly_examples(rows, *context).where(day == "2024-02-07")
@@ -150,11 +157,17 @@ def test_peak_probabilities_beat_the_overall_share(spark, fleet_source, target):
     rows["is_peak"] = rows.energy > 50
     training, test = rows[rows.ts < TRAINING_END], rows[rows.ts >= TRAINING_END]
     counts = defaultdict(lambda: (0, 0))
-    counts.update((key, (len(cell), cell.sum())) for key, cell in test.groupby(["plant", "hour"]).is_peak)
+    counts.update(
+        (key, (len(cell), cell.sum())) for key, cell in test.groupby(["plant", "hour"]).is_peak
+    )
     result = learning.peak_probability_model(spark, fleet_source, target)
     assert_rows(
         result.drop("probability"),
-        [(plant, hour, *counts[plant, hour]) for plant in set(training.plant) for hour in range(24)],
+        [
+            (plant, hour, *counts[plant, hour])
+            for plant in set(training.plant)
+            for hour in range(24)
+        ],
     )
     scored = test.merge(result.toPandas().rename(columns={"hour_of_day": "hour"}))
     assert scored.probability.between(0, 1).all()

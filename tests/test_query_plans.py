@@ -55,4 +55,6 @@ def test_unused_columns_are_not_read(plan_of):
 
 
 def test_the_exported_week_is_pushed_to_the_scan(plan_of):
-    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(ts.*LessThan\(ts", plan_of(exports.trailing_window))
+    assert re.search(
+        r"PushedFilters: .*GreaterThanOrEqual\(ts.*LessThan\(ts", plan_of(exports.trailing_window)
+    )

@@ -42,7 +42,9 @@ CASES = {
 
 def test_each_kind_of_fault_is_named_and_undone(spark, tmp_path, whole_and_sliced):
     rows = [row for plant, (shown, _, _) in CASES.items() for row in hourly_rows(plant, shown)]
-    repaired = rows_of(health.repair_meter_series(spark, write_source(tmp_path, meter_readings=rows)))
+    repaired = rows_of(
+        health.repair_meter_series(spark, write_source(tmp_path, meter_readings=rows))
+    )
     for plant, (_, true_counter, faults) in CASES.items():
         own = [row for row in repaired if row[0] == plant]
         assert [row[3] for row in own] == pytest.approx(true_counter), plant
@@ -58,7 +60,10 @@ def test_odd_counters_come_out_whole_and_rising(spark, odd_source):
 
 def test_interpolation_bridges_a_gap_of_years(spark, tmp_path):
     hours = (datetime(2024, 1, 1) - datetime(2021, 1, 1)).days * 24
-    rows = [meter_row("A", datetime(2021, 1, 1), 0), meter_row("A", datetime(2024, 1, 1), 2 * hours)]
+    rows = [
+        meter_row("A", datetime(2021, 1, 1), 0),
+        meter_row("A", datetime(2024, 1, 1), 2 * hours),
+    ]
     grid = health.hourly_interpolation(spark, write_source(tmp_path, meter_readings=rows))
     assert_rows(
         grid.agg(F.count("*"), F.count_distinct("ts"), F.min("energy"), F.max("energy")),

@@ -96,7 +96,9 @@ def test_numbering_without_keys_has_no_gaps_and_no_single_task(spark):
 @pytest.mark.parametrize("place", ["id", "0"], ids=["distinct rows", "identical rows"])
 def test_a_key_with_a_third_of_the_rows_is_spread(spark, configure, place):
     configure("spark.wattledger.min_slice_rows", 1_000)
-    rows = spark.range(90_000).selectExpr("if(id % 3 = 0, -1, id % 1000) AS key", f"{place} AS place")
+    rows = spark.range(90_000).selectExpr(
+        "if(id % 3 = 0, -1, id % 1000) AS key", f"{place} AS place"
+    )
     assert largest_slice(Series.of(materialize(rows), ["key"], ["place"])) < 90_000 / 16
 
 

@@ -149,9 +149,12 @@ def test_fleet_report_stores_the_study_and_sums_it_up(spark, odd_source, target)
 def test_histograms_agree_with_numpy_at_and_beside_every_edge(spark):
     edges = {band: np.linspace(low, high, 50) for band, (low, high) in distributions.BANDS.items()}
     on_edge = np.concatenate(list(edges.values()))
-    values = np.concatenate([on_edge, np.nextafter(on_edge, -np.inf), np.nextafter(on_edge, np.inf)])
+    values = np.concatenate(
+        [on_edge, np.nextafter(on_edge, -np.inf), np.nextafter(on_edge, np.inf)]
+    )
+    histogram = distributions.energy_histogram(energies(spark, values))
     assert_rows(
-        distributions.energy_histogram(energies(spark, values)).select("band", "bin", "value_count"),
+        histogram.select("band", "bin", "value_count"),
         [
             (band, number, count)
             for band in edges
@@ -230,7 +233,9 @@ def test_load_duration_is_within_its_rank_error(spark, source):
     areas = grouped((area, load) for _, load, area in defined_rows(source, "load_feed"))
     result = rows_of(market.approx_load_duration(spark, source))
     assert [row[:3] for row in result] == [
-        (area, exceeded, len(areas[area])) for area in sorted(areas) for exceeded in range(5, 100, 5)
+        (area, exceeded, len(areas[area]))
+        for area in sorted(areas)
+        for exceeded in range(5, 100, 5)
     ]
     for area, exceeded, _, load in result:
         assert_near_quantile(load, areas[area], 1 - exceeded / 100, 0.01)
@@ -243,7 +248,9 @@ def test_reporting_plants_are_within_five_percent(spark, tmp_path, odd_source):
         for row in hourly_rows(f"plant {number}", [None] * (24 * (number % 3)) + [1.0])[-1:]
     ]
     for source in (odd_source, write_source(tmp_path, meter_readings=many)):
-        days = grouped((ts.date(), plant) for plant, ts, _ in defined_rows(source, "usable_readings"))
+        days = grouped(
+            (ts.date(), plant) for plant, ts, _ in defined_rows(source, "usable_readings")
+        )
         result = rows_of(health.approx_reporting_plants(spark, source))
         assert [row[:2] for row in result] == sorted((day, len(seen)) for day, seen in days.items())
         for day, _, on_the_day, in_the_week in result:

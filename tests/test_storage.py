@@ -65,8 +65,12 @@ def test_validation_accounts_for_every_row(spark, odd_source, target):
     health.validate_readings(spark, odd_source, target)
     warehouse = Warehouse(spark, target)
     placed = defined_rows(odd_source, "placed_readings")
-    assert_rows(warehouse.read_table("raw.accepted_readings").select("plant", "ts", "reading"), placed)
-    ((rows, named),) = rows_of(sql_result(odd_source, "SELECT count(*), count(plant) FROM meter_readings"))
+    assert_rows(
+        warehouse.read_table("raw.accepted_readings").select("plant", "ts", "reading"), placed
+    )
+    ((rows, named),) = rows_of(
+        sql_result(odd_source, "SELECT count(*), count(plant) FROM meter_readings")
+    )
     assert_rows(
         warehouse.read_table("quarantine.readings").groupBy("reason").count(),
         [("missing_plant", rows - named), ("invalid_time", named - len(placed))],
@@ -95,7 +99,9 @@ def test_replacing_keys_can_empty_a_partition(spark, table):
     assert_rows(table.read(), [("a", 9, MONDAY), ("b", 5, MONDAY)])
 
 
-def test_a_merge_stopped_while_swapping_a_partition_loses_nothing(spark, table, target, monkeypatch):
+def test_a_merge_stopped_while_swapping_a_partition_loses_nothing(
+    spark, table, target, monkeypatch
+):
     def lose_the_partition_and_stop(*_):
         no_rows = spark.createDataFrame([], "key string, value int")
         no_rows.write.parquet(f"{target}/day={MONDAY}", mode="overwrite")

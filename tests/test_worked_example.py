@@ -79,14 +79,20 @@ def test_the_two_forecasts_differ_for_a_silent_plant(spark, source):
     columns = ("plant", "ts", "forecast")
     assert_rows(reports.remaining_hour_forecast(spark, source).select(*columns), shared)
     assert_rows(
-        reports.missing_hour_forecast(spark, source).select(*columns), [*shared, ("B", at(3, 1), 20)]
+        reports.missing_hour_forecast(spark, source).select(*columns), [
+            *shared,
+            ("B", at(3, 1), 20),
+        ]
     )
 
 
 def test_key_figures_weigh_days_by_their_rows(spark, source):
     assert_rows(
         reports.plant_kpis(spark, source),
-        [("A", 27.5, 100, 1430 / 7, 1000 / 29, 500 / 29, 260), ("B", 20, None, 30, 0, 800 / 17, 20)],
+        [
+            ("A", 27.5, 100, 1430 / 7, 1000 / 29, 500 / 29, 260),
+            ("B", 20, None, 30, 0, 800 / 17, 20),
+        ],
     )
     assert_rows(
         reports.day_weighted_kpis(spark, source),

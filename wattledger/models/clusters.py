@@ -9,13 +9,11 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattledger.models.features import HOURS, base_profile
+from wattledger.models.features import HOURS, base_profile, repeatably_arranged
 from wattledger.operators.frames import calendar_columns
 from wattledger.runtime import materialize, run_together
 from wattledger.settings import DEFAULTS
 
-_PLANTS_PER_TASK = 200_000
-
 
 def plant_profile_clusters(
     clean: DataFrame,
@@ -50,9 +48,7 @@ def _assign(profiles: DataFrame, clusters: int, starts: int) -> DataFrame:
     if plant_count < 2:
         return profiles.withColumn("cluster", F.lit(0))
     points = profiles.withColumn("features", array_to_vector("profile"))
-    # The seeded starts are drawn by position, so the plants get a repeatable arrangement.
-    arranged = points.repartition(plant_count // _PLANTS_PER_TASK + 1, "plant")
-    arranged = arranged.sortWithinPartitions("plant").select("features").checkpoint()
+    arranged = repeatably_arranged(points, plant_count, "plant").select("features").checkpoint()
     fits = [
         partial(KMeans(k=clusters, seed=seed, maxIter=50, predictionCol="cluster").fit, arranged)
         for seed in range(starts)

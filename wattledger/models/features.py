@@ -10,6 +10,9 @@ from wattledger.operators.readings import measured
 
 HOURS = range(24)
 
+_MIN_TASKS = 8
+_PLANTS_PER_TASK = 200_000
+
 
 def hourly_energy(rows: DataFrame) -> DataFrame:
     """Each plant's energy per wall-clock hour. However often it is polled, that is 8,760 a year."""
@@ -20,6 +23,14 @@ def hourly_energy(rows: DataFrame) -> DataFrame:
     )
 
 
+def repeatably_arranged(plants: DataFrame, count: int, by: str) -> DataFrame:
+    """Partition and sort ``count`` rows the same way on any cluster.
+
+    MLlib draws its seeded samples by position, so only then does a second fit equal the first.
+    """
+    return plants.repartition(_MIN_TASKS + count // _PLANTS_PER_TASK, by).sortWithinPartitions(by)
+
+
 def base_energy(threshold: float) -> Column:
     """The energy if it is neither negative nor a peak, else null."""
     return F.when(F.col("energy").between(0, threshold), F.col("energy"))

@@ -79,7 +79,7 @@ def fit_hourly_model(examples: DataFrame) -> LinearRegressionModel | None:
     if training.isEmpty():
         return None
     regression = LinearRegression(labelCol="departure", solver="normal", regParam=1e-4)
-    return regression.fit(training.select(array_to_vector("features").alias("features"), "departure"))
+    return regression.fit(training.withColumn("features", array_to_vector("features")))
 
 
 def predict_hours(examples: DataFrame, model: LinearRegressionModel | None) -> DataFrame:

@@ -57,8 +57,9 @@ def fit_peak_model(counts: DataFrame) -> DataFrame:
         F.sum("train_count").alias("rows"), F.sum("train_peaks").alias("peaks")
     )
     # One imagined row at the overall rate gives a rate to hours that have no rows.
+    rate = (F.col("peaks") + F.col("overall")) / (F.col("rows") + 1)
     hour_rates = with_overall(hours, overall=F.try_divide(F.sum("peaks"), F.sum("rows"))).select(
-        "hour_of_day", ((F.col("peaks") + F.col("overall")) / (F.col("rows") + 1)).alias("hour_rate")
+        "hour_of_day", rate.alias("hour_rate")
     )
     plant, expected = Window.partitionBy("plant"), F.col("train_count") * F.col("hour_rate")
     cells = materialize(
@@ -70,10 +71,11 @@ def fit_peak_model(counts: DataFrame) -> DataFrame:
         )
     )
     cells = _with_factor(cells, F.col("plant_peaks"), F.col("plant_expected"), "plant_factor")
-    cells = _with_factor(cells, F.col("train_peaks"), expected * F.col("plant_factor"), "cell_factor")
-    factors = ("hour_rate", "plant_factor", "cell_factor")
-    probability = F.least(F.col(factors[0]) * F.col(factors[1]) * F.col(factors[2]), F.lit(1.0))
-    return cells.select(*counts.columns, *factors, probability.alias("probability"))
+    plant_rate = F.col("hour_rate") * F.col("plant_factor")
+    expected_in_cell = F.col("train_count") * plant_rate
+    cells = _with_factor(cells, F.col("train_peaks"), expected_in_cell, "cell_factor")
+    probability = F.least(plant_rate * F.col("cell_factor"), F.lit(1.0))
+    return cells.withColumn("probability", probability).drop("plant_peaks", "plant_expected")
 
 
 def _with_factor(cells: DataFrame, observed: Column, expected: Column, name: str) -> DataFrame:

@@ -9,15 +9,14 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattledger.models.features import base_energy
+from wattledger.models.features import base_energy, repeatably_arranged
 from wattledger.operators.frames import calendar_columns, union_all
 from wattledger.operators.readings import measured
 from wattledger.runtime import materialize, run_together
 from wattledger.settings import DEFAULTS
 
 # The stretches of the day whose output tells the types apart, as first and last hour.
-_DAY_PARTS = ((0, 5), (7, 10), (11, 15), (17, 20))
-_PLANTS_PER_TASK = 200_000
+_DAY_PARTS = {"night": (0, 5), "morning": (7, 10), "midday": (11, 15), "evening": (17, 20)}
 
 
 def behaviour_features(
@@ -29,7 +28,9 @@ def behaviour_features(
     and how often it stands still.
     """
     base, hour = base_energy(threshold), F.col("hour_of_day")
-    parts = [f"part_{index}" for index in range(len(_DAY_PARTS))]
+    part_levels = [
+        F.avg(F.when(hour.between(*hours), base)).alias(part) for part, hours in _DAY_PARTS.items()
+    ]
     days = (
         calendar_columns(measured(clean))
         .groupBy("plant", "day")
@@ -38,12 +39,12 @@ def behaviour_features(
             F.avg(base).alias("level"),
             F.stddev_pop(base).alias("spread"),
             F.avg((base == 0).cast("int")).alias("idle"),
-            *(F.avg(F.when(hour.between(*span), base)).alias(n) for n, span in zip(parts, _DAY_PARTS)),
+            *part_levels,
         )
     )
     on_weekend = F.weekday("day") >= 5
     levels = [
-        *(F.avg(part) for part in parts),
+        *(F.avg(part) for part in _DAY_PARTS),
         F.avg(F.when(on_weekend, F.col("level"))),
         F.avg("spread"),
         F.stddev_pop("level"),
@@ -54,7 +55,7 @@ def behaviour_features(
     steady = F.array(*(F.round(F.zeroifnull(feature), 6) for feature in features))
     return (
         days.groupBy("plant")
-        .agg(F.sum("values").alias("values"), steady.alias("features"))
+        .agg(F.sum("values").alias("values"), steady.alias("behaviour"))
         .where(F.col("values") >= min_values)
         .drop("values")
     )
@@ -63,11 +64,12 @@ def behaviour_features(
 def predict_plant_types(features: DataFrame, plants: DataFrame, folds: int = 5) -> DataFrame:
     """Predict every plant's type with a random forest that has not seen the plant's own label.
 
-    Plants are dealt into ``folds``, and each fold is predicted from the labels of the others.
+    Plants are dealt into ``folds``, and each fold is predicted from the labels of the others. The
+    dealing goes by behaviour, so names play no part and copies of a plant share a fold.
     """
     examples = materialize(
         features.join(plants.select("plant", "psr_type"), "plant", "left").withColumn(
-            "fold", F.pmod(F.xxhash64("plant"), F.lit(folds))
+            "fold", F.pmod(F.xxhash64("behaviour"), F.lit(folds))
         )
     )
     predictions = run_together(
@@ -77,7 +79,7 @@ def predict_plant_types(features: DataFrame, plants: DataFrame, folds: int = 5)
 
 
 def held_out_accuracy(predictions: DataFrame) -> DataFrame:
-    """One row: how often the prediction matches the register, and how often the commonest type does."""
+    """One row: how often the prediction, and the commonest type, match the register."""
     per_type = (
         predictions.where(F.col("psr_type").isNotNull())
         .groupBy("psr_type")
@@ -94,7 +96,7 @@ def held_out_accuracy(predictions: DataFrame) -> DataFrame:
 
 
 def _predict_fold(examples: DataFrame, fold: int) -> DataFrame:
-    examples = examples.withColumn("features", array_to_vector("features"))
+    examples = examples.withColumn("features", array_to_vector("behaviour"))
     held_out = examples.where(F.col("fold") == fold)
     training = examples.where((F.col("fold") != fold) & F.col("psr_type").isNotNull())
     types, size = training.agg(F.sort_array(F.collect_set("psr_type")), F.count("*")).first()
@@ -103,9 +105,7 @@ def _predict_fold(examples: DataFrame, fold: int) -> DataFrame:
         confidence = F.when(predicted.isNotNull(), 1.0)
     else:
         label = F.array_position(F.lit(types), F.col("psr_type")) - 1
-        # The forest draws its samples by position, so the plants get a repeatable arrangement.
-        arranged = training.repartition(size // _PLANTS_PER_TASK + 1, "plant")
-        arranged = arranged.sortWithinPartitions("plant").withColumn("label", label)
+        arranged = repeatably_arranged(training, size, "behaviour").withColumn("label", label)
         forest = RandomForestClassifier(numTrees=40, maxDepth=6, seed=0).fit(arranged)
         held_out = forest.transform(held_out)
         predicted = F.get(F.lit(types), F.col("prediction").cast("int"))

@@ -51,6 +51,10 @@ def _small_star(links: DataFrame) -> DataFrame:
 
 def _are_stars(links: DataFrame) -> bool:
     """Whether every node that has a smaller neighbour has no other link."""
-    ends = links.select(F.posexplode(F.array("root", "node")).alias("is_upper_end", "node"))
-    degrees = ends.groupBy("node").agg(F.max("is_upper_end").alias("is_leaf"), F.count("*").alias("n"))
-    return degrees.where((F.col("is_leaf") == 1) & (F.col("n") > 1)).isEmpty()
+    ends = links.select(F.posexplode(F.array("root", "node")).alias("end", "node"))
+    return (
+        ends.groupBy("node")
+        .agg(F.bool_or(F.col("end") == 1).alias("has_smaller"), F.count("*").alias("links"))
+        .where(F.col("has_smaller") & (F.col("links") > 1))
+        .isEmpty()
+    )

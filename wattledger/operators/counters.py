@@ -44,7 +44,8 @@ def hourly_interpolation(readings: DataFrame) -> DataFrame:
 
     A reading is trusted if it is the greatest for its time and not below any earlier one.
     """
-    highest = usable_readings(readings).groupBy("plant", "ts").agg(F.max("reading").alias("reading"))
+    usable = usable_readings(readings)
+    highest = usable.groupBy("plant", "ts").agg(F.max("reading").alias("reading"))
     anchors = (
         _record_highs(Series.of(highest, ["plant"], ["ts"], like=readings))
         .with_columns(end=F.struct(to_minutes("ts").alias("minute"), "reading"))

@@ -171,8 +171,8 @@ def _counts_around_incidents(
     through_end = week.rangeBetween(Window.unboundedPreceding, reach)
     before_start = week.rangeBetween(Window.unboundedPreceding, -reach - 1)
     counts = [
-        (F.sum(count).over(through_end) - F.zeroifnull(F.sum(count).over(before_start))).alias(count)
-        for count in ("readings", "drops")
+        (total.over(through_end) - F.zeroifnull(total.over(before_start))).alias(column)
+        for column, total in (("readings", F.sum("readings")), ("drops", F.sum("drops")))
     ]
     return (
         minutes.withColumn("week", F.explode(weeks_in_reach))

@@ -74,9 +74,9 @@ def generation_feed(downloads: DataFrame, labels: DataFrame) -> DataFrame:
     )
 
 
-def file_label(label: str) -> Column:
-    """A production type's label in a form fit for a file name."""
-    return F.lower(F.translate(label, " ", "_"))
+def with_file_label(generation: DataFrame) -> DataFrame:
+    """Add the production type's label in a form fit for a file name."""
+    return generation.withColumn("file_label", F.lower(F.translate("generation_type", " ", "_")))
 
 
 def capacity_feed(downloads: DataFrame, as_of: Column) -> DataFrame:

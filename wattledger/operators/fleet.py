@@ -31,7 +31,7 @@ def fleet_hourly_split(clean: DataFrame, threshold: float = DEFAULTS.peak_thresh
 
 
 def fleet_daily_split(clean: DataFrame, threshold: float = DEFAULTS.peak_threshold) -> DataFrame:
-    """Base and peak energy per plant for each day, counting all plants, reporting that day or not."""
+    """Base and peak energy per plant for each day, counting even the plants silent that day."""
     # One pass sums the days and lists the plants; the plants then fold into one row without a day.
     days = (
         calendar_columns(clean)
@@ -56,7 +56,7 @@ def fleet_daily_split(clean: DataFrame, threshold: float = DEFAULTS.peak_thresho
 
 
 def lag_temperature(weather: DataFrame, rows_back: int = 2) -> DataFrame:
-    """Add the temperature of an earlier observation, which across missing days lies further back."""
+    """Add the temperature of an earlier observation. Missing days push it further back."""
     by_day = Window.partitionBy("location").orderBy("day")
     return weather.withColumn(f"tavg_lag{rows_back}", F.lag("tavg", rows_back).over(by_day))
 
@@ -76,7 +76,7 @@ def daily_context(split: DataFrame, daily_prices: DataFrame, weather: DataFrame)
 
 
 def scale_context(context: DataFrame, temperature: str = "tavg") -> DataFrame:
-    """Add price and temperature of :func:`daily_context` on one 0-100 scale, colder being higher."""
+    """Add price and temperature of :func:`daily_context` scaled to 0-100, colder being higher."""
     extremes = with_overall(
         context,
         cheapest=F.min("price"),

@@ -30,7 +30,7 @@ def last_measurement(staged: DataFrame) -> DataFrame:
 
 
 def missing_hour_forecast(staged: DataFrame) -> DataFrame:
-    """Forecast each full hour of the latest day at which a plant has no row, not even a faulty one."""
+    """Forecast each full hour of the latest day at which a plant has no row of any kind."""
     hours = staged.groupBy("plant", "hour_of_day").agg(
         F.avg("energy").alias("forecast"),
         F.max(F.when(F.minute("ts") == 0, F.col("ts"))).alias("last_on_the_hour"),

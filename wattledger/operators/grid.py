@@ -29,7 +29,9 @@ _QUARTERS_PER_HOUR = 4
 _QUANTILE_ACCURACY = 1_000
 
 
-def generation_mix(generation: DataFrame, labels: DataFrame, zone: str = DEFAULTS.zone) -> DataFrame:
+def generation_mix(
+    generation: DataFrame, labels: DataFrame, zone: str = DEFAULTS.zone
+) -> DataFrame:
     """Energy per area, local day and production type, with the type's share of that day."""
     daily = (
         current_values(generation, GENERATION)

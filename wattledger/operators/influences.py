@@ -29,7 +29,7 @@ def plant_days(
 
 
 def price_temperature_correlation(days: DataFrame) -> DataFrame:
-    """Pearson correlations of each plant's totals with price, temperature and lagged temperature."""
+    """Correlate each plant's totals with price, temperature and lagged temperature."""
     return days.groupBy("plant").agg(
         F.count("*").alias("day_count"),
         *(_correlation(name).alias(f"corr_{name}") for name in ("price", "tavg", "tavg_lag2")),

@@ -19,14 +19,9 @@ def as_of_join(rows: DataFrame, versions: DataFrame, keys: Sequence[str]) -> Dat
     instead of being paired, so the cost is one sort however many versions a key has.
     """
     values = [name for name in versions.columns if name not in (*keys, "ts")]
-    timeline = union_all(
-        [
-            rows.withColumn("_is_row", F.lit(True)),
-            versions.select(
-                *keys, "ts", F.lit(False).alias("_is_row"), F.struct("ts", *values).alias("_version")
-            ),
-        ]
-    )
+    packed = versions.select(*keys, "ts", F.struct("ts", *values).alias("_version"))
+    # False sorts first, so a version applies from its own instant on.
+    timeline = union_all([rows, packed]).withColumn("_is_row", F.col("_version").isNull())
     return (
         Series.of(materialize(timeline), keys, ["ts", "_is_row"])
         .earlier_max("_version", "_in_force")

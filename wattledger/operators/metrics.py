@@ -44,7 +44,7 @@ def incomplete_days(rows: DataFrame, expected: int = 24) -> DataFrame:
 
 
 def daily_totals(staged: DataFrame) -> DataFrame:
-    """Unrounded sums and counts per plant and day of the history, which ends before the last day."""
+    """Unrounded sums and counts per plant and day of the history, the days before the last."""
     return (
         staged.where(~F.col("is_last_day"))
         .groupBy("plant", _day())

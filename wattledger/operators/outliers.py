@@ -77,7 +77,7 @@ def _clip_in_windows(values: DataFrame, sigmas: float, passes: int) -> DataFrame
 
 
 def _clip_by_aggregation(values: DataFrame, sigmas: float, passes: int) -> DataFrame:
-    """For heavy plants only: there are at most ``MAX_CUTS``, so their summaries can be broadcast."""
+    """For heavy plants. There are at most ``MAX_CUTS``, so their summaries can be broadcast."""
     moments = F.struct("base_load", "base_sd")
     summary = materialize(values.groupBy("plant").agg(*_summary(F.col("energy"))))
     history = summary

@@ -16,7 +16,7 @@ _SKETCH_BITS = 14
 def quality_scorecard(readings: DataFrame) -> DataFrame:
     """Count each plant's bad, missing, repeated, conflicting and late rows among parsed readings.
 
-    Rows without a plant are scored together. A row is late if it arrived over an hour after its time.
+    Rows without a plant are scored together. Late means more than an hour after the row's time.
     """
     is_late = F.col("received_at") > F.timestamp_add("HOUR", F.lit(1), "ts")
     values = readings.groupBy("plant", "ts", "reading").agg(

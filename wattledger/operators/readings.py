@@ -64,6 +64,21 @@ def current_readings(readings: DataFrame) -> DataFrame:
     )
 
 
+def last_day_readings(readings: DataFrame) -> DataFrame:
+    """The placed rows of the latest day, and each plant's last row before it.
+
+    That is all the latest day's deltas need, so the history does not have to be shuffled for them.
+    """
+    flagged = flag_last_day(placed_readings(readings))
+    predecessors = (
+        flagged.where(~F.col("is_last_day"))
+        .groupBy("plant")
+        .agg(F.max(F.struct("ts", "reading")).alias("last"))
+        .select("plant", "last.*")
+    )
+    return flagged.where("is_last_day").select(*READING_COLUMNS).unionByName(predecessors)
+
+
 def plant_series(readings: DataFrame, before: str | None = None) -> Series:
     """Each plant's placed rows, optionally before a time, in order of time and then reading."""
     series = Series.of(readings.select(*READING_COLUMNS), ["plant"], ["ts", "reading"])

@@ -98,7 +98,8 @@ def _mark_dips_and_freezes(series: Series, threshold: float) -> Series:
     habits = rows.groupBy("plant", "hour").agg(
         (F.count_if(level > high) >= F.count_if(level == high)).alias("usually_produces")
     )
-    is_frozen = (level == high) & F.col("usually_produces") & (F.col("next_high") - level > threshold)
+    catches_up = F.col("next_high") - level > threshold
+    is_frozen = (level == high) & F.col("usually_produces") & catches_up
     # Rounding can leave a spliced level a hair below the old one; that is still the replacement.
     is_replaced = is_true(F.col("repair") == "replaced")
     return replace(series, rows=rows.join(habits, ["plant", "hour"])).with_columns(
@@ -110,7 +111,7 @@ def _mark_dips_and_freezes(series: Series, threshold: float) -> Series:
 
 
 def _estimate_marked(series: Series) -> Series:
-    """Draw marked rows on the line between the sound rows around them; at the end, hold the level."""
+    """Put marked rows on the line between the sound rows around them, or else hold the level."""
     is_marked = is_true(F.col("repair").isin(*_ESTIMATED_FAULTS))
     sound = F.when(~is_marked, F.struct(to_minutes("ts").alias("minute"), "level"))
     start, end = F.col("start"), F.col("end")

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructField, StructType
 
 from wattledger.functions.columns import ColumnOrName, as_column
-from wattledger.runtime import materialize
+from wattledger.runtime import materialize, task_count
 from wattledger.settings import Settings
 
 # The cuts are collected and the per-slice tables are broadcast. This bounds both: there are at
@@ -62,11 +62,8 @@ class Series:
         The rows are read more than once, so they should be a scan or cheap to compute. ``like``
         names a cheaper frame with the same key and order columns to sample in their place.
         """
-        place = [*keys, *order]
-        if like is None and _has_file_position(rows):
-            # The position in the file lets a cut fall inside a long run of identical rows.
-            place.append("_metadata.row_index")
-        point = F.struct(*place)
+        tie_breaker = _file_position(rows) if like is None else []
+        point = F.struct(*keys, *order, *tie_breaker)
         identity = F.col(keys[0]) if len(keys) == 1 else F.xxhash64(F.lit(0), *keys)
 
         cuts = _choose_cuts(rows if like is None else like, keys, point, identity)
@@ -118,9 +115,7 @@ class Series:
 
     def earlier_sum(self, value: ColumnOrName, name: str) -> Series:
         """Add the sum of the value over all earlier rows; 0 if they have none."""
-        summed = self._running(
-            value, name, F.sum, lambda own, carried: F.zeroifnull(own) + F.zeroifnull(carried), F.asc
-        )
+        summed = self._running(value, name, F.sum, _add_known, F.asc)
         return summed.with_columns(**{name: F.zeroifnull(name)})
 
     def numbered(self, name: str) -> Series:
@@ -202,18 +197,19 @@ class Series:
         return replace(self, rows=joined.withColumns(results).drop("_carried", "_in_slice"))
 
 
+def _add_known(one: str, other: str) -> Column:
+    return F.zeroifnull(one) + F.zeroifnull(other)
+
+
 def _choose_cuts(
     rows: DataFrame, keys: Sequence[str], point: Column, identity: Column
 ) -> list[tuple[object, str]]:
     """Evenly spaced points of each key too heavy for one slice: ascending, as key and JSON."""
     spark = rows.sparkSession
-    tasks = max(
-        int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism
-    )
     row_count = rows.count()
     # Rows without keys are always cut, since they would otherwise all meet in one task.
     shortest = Settings.of(spark).min_slice_rows if keys else 1
-    slice_rows = max(shortest, row_count // min(tasks * _SLICES_PER_TASK, MAX_CUTS))
+    slice_rows = max(shortest, row_count // min(task_count(spark) * _SLICES_PER_TASK, MAX_CUTS))
     if row_count <= slice_rows:
         return []
     spacing = min(_SAMPLES_PER_SLICE, slice_rows)
@@ -245,9 +241,14 @@ def _with_slice_number(rows: DataFrame, point: Column, cuts: Sequence[str]) -> D
     return rows.drop("_point")
 
 
-def _has_file_position(rows: DataFrame) -> bool:
+def _file_position(rows: DataFrame) -> list[Column]:
+    """A row's number in its Parquet file, if known. It lets a cut fall among identical rows.
+
+    Unlike a random salt it is the same on every read, also after an executor is lost.
+    """
     try:
-        metadata = rows.select(rows.metadataColumn("_metadata"))
+        metadata = rows.metadataColumn("_metadata")
+        fields = rows.select(metadata).schema[0].dataType.names
     except AnalysisException:
-        return False
-    return "row_index" in metadata.schema[0].dataType.names
+        return []
+    return [metadata["row_index"].alias("_position")] if "row_index" in fields else []

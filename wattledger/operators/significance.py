@@ -26,9 +26,9 @@ def anova_base(
     between_df = F.col("group_count") - 1
     within_df = F.col("value_count") - F.col("group_count")
     ratio = F.try_divide(F.col("between") * within_df, F.col("within") * between_df)
-    return squares.select(
-        *by, "group_count", "value_count", F.when(F.col("a_plant_varies"), ratio).alias("f_statistic")
-    ).withColumn("p_value", f_upper_tail(F.col("f_statistic"), between_df, within_df))
+    statistic = F.when(F.col("a_plant_varies"), ratio)
+    tests = squares.select(*by, "group_count", "value_count", statistic.alias("f_statistic"))
+    return tests.withColumn("p_value", f_upper_tail(F.col("f_statistic"), between_df, within_df))
 
 
 def peer_group_anova(

@@ -13,7 +13,9 @@ from wattledger.sources.tables import read_input
 from wattledger.sources.warehouse import Warehouse
 
 
-def market_document_ingest(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def market_document_ingest(
+    spark: SparkSession, source: str, target: str | None = None
+) -> DataFrame:
     """Archive the responses, and extract the first ten points of each per-unit document to CSV."""
     responses, warehouse = _responses(spark, source), Warehouse(spark, target)
     per_unit = documents.of_type(responses, PER_UNIT_DOCUMENT)
@@ -68,7 +70,8 @@ def document_feed_reconciliation(spark: SparkSession, source: str) -> DataFrame:
     """The per-type documents checked against the generation feed, and the holes they could fill."""
     per_type = documents.of_type(_responses(spark, source), documents.PER_TYPE_DOCUMENT)
     points = documents.newest_points(documents.complete_points(documents.parse_documents(per_type)))
-    return reconcile.document_feed_reconciliation(points, read_input(spark, source, GENERATION.table))
+    downloads = read_input(spark, source, GENERATION.table)
+    return reconcile.document_feed_reconciliation(points, downloads)
 
 
 def _responses(spark: SparkSession, source: str) -> DataFrame:

@@ -49,7 +49,7 @@ class _Export:
     def generation(self) -> DataFrame:
         labels = self.inputs.table("production_types")
         rows = feeds.generation_feed(self._week_of(GENERATION), labels)
-        return self.write("generation", rows, by=GENERATION.series)
+        return self.write("generation", feeds.with_file_label(rows), by=GENERATION.series)
 
     def all_types(self) -> DataFrame:
         rows = feeds.all_type_generation_feed(self._week_of(GENERATION))
@@ -91,8 +91,9 @@ def generation_feed_export(
 ) -> DataFrame:
     """Export the last week of generation per area and production type, with the type's label."""
     written = _Export(spark, source, target, as_of).generation()
-    label = feeds.file_label("generation_type").alias("file_label")
-    return written.select("area", "psr_type", "ts", "generation_mw", "generation_type", label)
+    return written.select(
+        "area", "psr_type", "ts", "generation_mw", "generation_type", "file_label"
+    )
 
 
 def capacity_feed_export(

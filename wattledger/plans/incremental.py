@@ -112,7 +112,9 @@ def incremental_daily_metrics(
     return stored.select("plant", "day", *stored.drop("plant", "day").columns)
 
 
-def upsert_generation_feed(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def upsert_generation_feed(
+    spark: SparkSession, source: str, target: str | None = None
+) -> DataFrame:
     """Fold each day's downloads into one generation table that remembers the first values."""
     downloads = Inputs(spark, source).feed(feeds.GENERATION)
     table = current_generation(Warehouse(spark, target))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from wattledger.functions.clock import local_day
 from wattledger.operators import readings
 from wattledger.operators.feeds import PRICE, Feed
+from wattledger.runtime import materialize
 from wattledger.settings import Settings
 from wattledger.sources.tables import read_input, read_weather
 
@@ -56,7 +57,20 @@ class Inputs:
     @cached_property
     def staged(self) -> DataFrame:
         """What the report tables are built from."""
-        return readings.staged_readings(self.deltas, self.settings.report_start, self.threshold)
+        return self.stage(self.deltas)
+
+    @cached_property
+    def stored_staged(self) -> DataFrame:
+        """The same, sorted only once, for a query that reads it several times."""
+        return self.stage(materialize(self.deltas))
+
+    @cached_property
+    def last_day_deltas(self) -> DataFrame:
+        """Raw deltas that are complete for the latest day only."""
+        return readings.raw_delta(materialize(readings.last_day_readings(self.readings)))
+
+    def stage(self, deltas: DataFrame) -> DataFrame:
+        return readings.staged_readings(deltas, self.settings.report_start, self.threshold)
 
     @cached_property
     def clean(self) -> DataFrame:

@@ -29,7 +29,7 @@ def plant_profile_clusters(spark: SparkSession, source: str) -> DataFrame:
 
 
 def plant_type_classifier(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Predict each plant's type from its meter, to fill blanks in the register and query entries."""
+    """Predict each plant's type from its meter, to fill in and to check the register."""
     inputs, warehouse = Inputs(spark, source), Warehouse(spark, target)
     features = plant_types.behaviour_features(inputs.clean, threshold=inputs.threshold)
     predictions = warehouse.write_table(
@@ -61,7 +61,9 @@ def hourly_energy_model(spark: SparkSession, source: str, target: str | None = N
     return predictions
 
 
-def peak_probability_model(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def peak_probability_model(
+    spark: SparkSession, source: str, target: str | None = None
+) -> DataFrame:
     """Fit and store each plant's chance of a peak per hour of day, beside what happened later."""
     inputs = Inputs(spark, source)
     counts = peaks.peak_counts(inputs.clean, inputs.settings.training_end, inputs.threshold)

@@ -70,7 +70,7 @@ def rebuild_warehouse(
 
 
 def refresh_report_tables(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Replace the staging table and the six reports, and give control totals per table and plant."""
+    """Replace the staging table and the six reports; give control totals per table and plant."""
     tables = _store_reports(Warehouse(spark, target), read_input(spark, source, "meter_readings"))
     energies = union_all(
         rows.select(_name(name), "plant", F.coalesce(*_ENERGY_COLUMNS[name]).alias("energy"))
@@ -99,7 +99,9 @@ def transform_daily_deviation(
 
     def store() -> DataFrame:
         deviations = metrics.daily_deviation(_deviation_deltas(inputs))
-        stored = warehouse.write_table(deviations, "analysis.daily_deviation", DAILY_DEVIATION_SCHEMA)
+        stored = warehouse.write_table(
+            deviations, "analysis.daily_deviation", DAILY_DEVIATION_SCHEMA
+        )
         means = stored.groupBy("plant").agg(F.max("overall_mean").alias("mean_energy"))
         warehouse.write_table(means, "analysis.mean_energy", MEAN_ENERGY_SCHEMA)
         return stored

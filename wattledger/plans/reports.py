@@ -28,13 +28,14 @@ def daily_metrics(spark: SparkSession, source: str, target: str | None = None) -
 
 def last_day_metrics(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Store each plant's figures for the latest day, from measured energy only."""
-    report = metrics.last_day_metrics(Inputs(spark, source).staged)
+    inputs = Inputs(spark, source)
+    report = metrics.last_day_metrics(inputs.stage(inputs.last_day_deltas))
     return Warehouse(spark, target).write_table(report, "analysis.last_day_metrics")
 
 
 def plant_kpis(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Store each plant's historical key figures and the energy expected of it today."""
-    staged = Inputs(spark, source).staged
+    staged = Inputs(spark, source).stored_staged
     report = metrics.plant_kpis(staged, forecast.expected_energy(forecast.today_energy(staged)))
     return Warehouse(spark, target).write_table(report, "analysis.plant_kpis")
 
@@ -47,7 +48,7 @@ def missing_hour_forecast(spark: SparkSession, source: str, target: str | None =
 
 def today_energy(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Store the latest day's measured energy, followed by forecasts for the rest of the day."""
-    report = forecast.today_energy(Inputs(spark, source).staged)
+    report = forecast.today_energy(Inputs(spark, source).stored_staged)
     return Warehouse(spark, target).write_table(report, "analysis.today_energy")
 
 
@@ -75,7 +76,7 @@ def ordered_report(spark: SparkSession, source: str) -> DataFrame:
 def last_day_exceptions(spark: SparkSession, source: str) -> DataFrame:
     """Every measured change of the latest day, flagged as peak or negative, for the hourly view."""
     inputs = Inputs(spark, source)
-    return exceptions.last_day_exceptions(inputs.deltas, inputs.threshold)
+    return exceptions.last_day_exceptions(inputs.last_day_deltas, inputs.threshold)
 
 
 def incomplete_days(spark: SparkSession, source: str) -> DataFrame:
@@ -128,7 +129,7 @@ def remaining_hour_forecast(spark: SparkSession, source: str) -> DataFrame:
 
 def expected_energy(spark: SparkSession, source: str) -> DataFrame:
     """Each plant's energy for the latest day: measured so far plus the forecast for the rest."""
-    return forecast.expected_energy(forecast.today_energy(Inputs(spark, source).staged))
+    return forecast.expected_energy(forecast.today_energy(Inputs(spark, source).stored_staged))
 
 
 def forecast_backtest(spark: SparkSession, source: str) -> DataFrame:

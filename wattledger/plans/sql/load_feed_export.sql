@@ -1,5 +1,6 @@
 -- uses: load_feed
 SELECT area, ts,
-    printf('%s+%02d:00', local::VARCHAR, date_diff('hour', timezone('UTC', ts), local)) AS local_time,
+    printf('%s+%02d:00', local::VARCHAR, date_diff('hour', timezone('UTC', ts), local))
+        AS local_time,
     load_mw
 FROM (SELECT *, timezone('Europe/Berlin', ts) AS local FROM load_feed)

@@ -104,7 +104,7 @@ def distribution_summary(spark: SparkSession, source: str) -> DataFrame:
 
 
 def approx_energy_quantiles(spark: SparkSession, source: str) -> DataFrame:
-    """Approximate quantiles of the fleet's production per hour of day, to judge the threshold."""
+    """Approximate quantiles of the fleet's production per hour of day, to vet the threshold."""
     return distributions.approx_energy_quantiles(Inputs(spark, source).staged)
 
 
@@ -162,7 +162,7 @@ def daily_context(spark: SparkSession, source: str) -> DataFrame:
 
 
 def scale_context(spark: SparkSession, source: str) -> DataFrame:
-    """The daily context with the lagged temperature scaled, to see whether output trails the cold."""
+    """The daily context with the lagged temperature scaled, to see if output trails the cold."""
     inputs = Inputs(spark, source)
     return fleet.scale_context(_daily_context(inputs, inputs.clean), temperature="tavg_lag2")
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from wattledger.functions.clock import instant, local_text
+from wattledger.runtime import task_count
 from wattledger.settings import DEFAULTS
 
 # Quoted text may span lines, so a file cannot be split between tasks when it is read.
@@ -24,8 +25,8 @@ def write_feed_csv(
     """Replace the files under ``path``, with a folder for each value of ``by`` that has rows."""
     folders = {_folder_column(name): _folder_name(F.col(name)) for name in by}
     (
-        # Rebalancing gives a small series one file and spreads a large one over many tasks.
-        rows.hint("rebalance", *by)
+        # A small series gets one file; a large one is spread over tasks by stretches of time.
+        rows.repartitionByRange(task_count(rows.sparkSession), *by, "ts")
         .withColumns(folders)
         .sortWithinPartitions(*folders, "ts")
         .withColumn("ts", local_text("ts", zone))
@@ -52,14 +53,16 @@ def read_feed(
     psr_types: Sequence[str] | None = None,
     start: str | None = None,
     end: str | None = None,
+    time_header: str = "ts",
 ) -> DataFrame:
     """Read a feed back under the ``schema`` and ``by`` that it was written with.
 
     ``ts`` is the instant and ``local_time`` the text in the file. Choosing areas or types skips the
-    other folders. ``start`` is included and ``end`` is not.
+    other folders. ``start`` is included and ``end`` is not. Files from elsewhere can lie in one
+    flat folder, with an empty ``by``, and can head their time column with ``time_header``.
     """
     declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    in_files = [StructField("ts", StringType()) if f.name == "ts" else f for f in declared]
+    in_files = [StructField(time_header, StringType()) if f.name == "ts" else f for f in declared]
     folders = [StructField(_folder_column(name), StringType()) for name in by]
     rows = spark.read.csv(
         path,
@@ -72,7 +75,8 @@ def read_feed(
         # Left at its default, this would also turn a quoted empty text into null.
         nullValue="\0",
         mode="FAILFAST",
-    ).withColumns({"local_time": F.col("ts"), "ts": F.col("ts").cast("timestamp")})
+    ).withColumnRenamed(time_header, "local_time")
+    rows = rows.withColumn("ts", F.col("local_time").cast("timestamp"))
     for name, wanted in (("area", areas), ("psr_type", psr_types)):
         if wanted is not None:
             rows = rows.where(F.col(name).isin(*wanted))

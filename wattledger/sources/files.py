@@ -21,6 +21,12 @@ class StoragePath:
     def is_file(self) -> bool:
         return self._file_system.isFile(self._path)
 
+    def children(self) -> list[str]:
+        """The names in the folder; none if it is absent."""
+        if not self.exists():
+            return []
+        return [entry.getPath().getName() for entry in self._file_system.listStatus(self._path)]
+
     def make_folder(self) -> None:
         """Create the folder and its parents, if absent."""
         self._file_system.mkdirs(self._path)

@@ -82,8 +82,11 @@ def rejected_lines(checked: DataFrame) -> DataFrame:
 
 def _layout(header: Column, separator: str) -> Column:
     """A header's number of fields and the place, from 1, of each needed column."""
-    names = F.transform(_split_fields(F.regexp_replace(header, r"\A\uFEFF", ""), separator), _unquote)
-    places = {name: F.array_position(names, label).cast("int") for name, label in HEADER_NAMES.items()}
+    without_byte_order_mark = F.regexp_replace(header, r"\A\uFEFF", "")
+    names = F.transform(_split_fields(without_byte_order_mark, separator), _unquote)
+    places = {
+        name: F.array_position(names, label).cast("int") for name, label in HEADER_NAMES.items()
+    }
     return F.struct(
         (header == "").alias("is_empty"),
         (F.least(*places.values()) > 0).alias("is_usable"),
@@ -95,7 +98,8 @@ def _layout(header: Column, separator: str) -> Column:
 def _check_lines(lines: DataFrame, separator: str) -> DataFrame:
     layout, text = F.col("layout"), F.col("reading")
     fields = {
-        name: F.nullif(_unquote(F.get("fields", layout[name] - 1)), F.lit("")) for name in HEADER_NAMES
+        name: F.nullif(_unquote(F.get("fields", layout[name] - 1)), F.lit(""))
+        for name in HEADER_NAMES
     }
     reason = (
         F.when(layout["is_empty"], "no_header")

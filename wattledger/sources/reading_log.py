@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattledger.functions.columns import is_true
@@ -31,12 +31,14 @@ class Revision:
 
     Attributes:
         plant_days: The ``plant`` and ``day`` pairs whose energy may now be different.
-        readings: Their readings, and the reading that precedes each stretch of such days.
+        readings: Their readings with the ``batch`` that brought each, and the predecessors.
+        predecessors: The reading before each stretch of such days.
     """
 
     batch_id: int
     plant_days: DataFrame
     readings: DataFrame
+    predecessors: DataFrame
 
     def deltas(self) -> DataFrame:
         """The raw deltas of the changed plant days."""
@@ -47,8 +49,7 @@ class Revision:
         return self._deltas_of(self.readings.where(~F.col("batch").eqNullSafe(self.batch_id)))
 
     def _deltas_of(self, readings: DataFrame) -> DataFrame:
-        deltas = raw_delta(readings).withColumn("day", F.to_date("ts"))
-        return deltas.join(self.plant_days, _PLANT_DAY, "left_semi")
+        return raw_delta(readings).join(self.predecessors, ["plant", "ts"], "left_anti")
 
 
 class ReadingLog:
@@ -58,7 +59,7 @@ class ReadingLog:
     closing readings show which day that is and supply each changed day's predecessor, so only the
     changed days are read again, however late the row.
 
-    Batch numbers belong to one job, so each job keeps its log in a ``namespace`` of its own.
+    Batches are numbered from 0 by one job, so each job keeps its log in its own ``namespace``.
     """
 
     def __init__(self, warehouse: Warehouse, namespace: str) -> None:
@@ -81,21 +82,28 @@ class ReadingLog:
         )
         touched = materialize(_closing_readings(batch))
         self._closings.merge(touched, _closing_readings)
+        if batch_id == 0:
+            # The first batch, usually by far the largest, is the whole history by itself.
+            readings = batch.withColumn("batch", F.lit(batch_id))
+            return Revision(batch_id, touched.select(*_PLANT_DAY), readings, touched.limit(0))
+        return self._revision(batch_id, touched)
 
+    def latest_day(self) -> Column:
+        """The latest date of the whole fleet."""
+        return F.lit(max(self._closings.partitions(), default=None)).cast("date")
+
+    def _revision(self, batch_id: int, touched: DataFrame) -> Revision:
         changed = materialize(self._changed_days(touched))
         plant_days = changed.select(*_PLANT_DAY)
         days = [F.lit(day).cast("date") for day in self._closings.partitions_of(plant_days)]
-        readings = (
-            warehouse.read_table(self._readings, _LOG_SCHEMA)
+        own_readings = (
+            self._warehouse.read_table(self._readings, _LOG_SCHEMA)
             .where(F.col("day").isin(*days))
             .join(plant_days, _PLANT_DAY, "left_semi")
         )
         predecessors = changed.where(F.col("before").isNotNull()).select("plant", "before.*")
-        return Revision(batch_id, plant_days, materialize(union_all([readings, predecessors])))
-
-    def latest_day(self) -> DataFrame:
-        """One row: the latest ``day`` of the whole fleet."""
-        return self._closings.read().agg(F.max("day").alias("day"))
+        readings = materialize(union_all([own_readings, predecessors]))
+        return Revision(batch_id, plant_days, readings, predecessors)
 
     def _changed_days(self, touched: DataFrame) -> DataFrame:
         """The changed plant days, with the closing reading ``before`` where that is unchanged."""

@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wattledger.operators.frames import union_all
+from wattledger.operators.frames import no_rows, union_all
+from wattledger.runtime import run_together
 from wattledger.sources.files import StoragePath
 
 _BUCKETS = 16
@@ -27,9 +28,11 @@ class UpsertTable:
     that it meant to keep. New content is therefore first written in full to ``<path>.pending`` and
     announced in ``<path>.journal``. Opening the table finishes whatever the journal announces.
 
+    Partitions are named by their value as text.
+
     Args:
-        schema: The columns, with the partition column last. That column must have few values,
-            such as days or a fixed number of buckets, because lists of them are collected.
+        schema: The columns, with the partition column last. That column must be a date or a small
+            integer, because lists of its values are collected.
         partition_value: Derives the partition column from the others, if rows come without it.
     """
 
@@ -41,22 +44,29 @@ class UpsertTable:
         self._pending = f"{path}.pending"
         self._journal = StoragePath(spark, f"{path}.journal")
         self._schema = StructType.fromDDL(schema)
-        self._partition = self._schema[-1]
-        self._partition_value = (
-            F.col(self._partition.name) if partition_value is None else partition_value
-        )
-        StoragePath(spark, path).make_folder()
+        self._column = self._schema.names[-1]
+        self._partition_value = F.col(self._column) if partition_value is None else partition_value
         if announced := self._announced_partitions():
             self._publish_pending(announced)
 
-    def read(self, partitions: Sequence[str] | None = None) -> DataFrame:
-        """Scan the table as it is now, or only some of its partitions."""
-        rows = self._spark.read.schema(self._schema).parquet(self._path)
-        return rows if partitions is None else rows.where(self._is_in(partitions))
+    def partitions(self) -> list[str]:
+        """The partitions that the table has."""
+        prefix = f"{self._column}="
+        folders = StoragePath(self._spark, self._path).children()
+        return [name.removeprefix(prefix) for name in folders if name.startswith(prefix)]
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions in which ``rows`` belong."""
-        return rows.agg(F.collect_set(self._partition_value).cast("array<string>")).first()[0]
+        values = rows.select(self._partition_value.alias("value")).distinct()
+        return [row.value for row in values.select(F.col("value").cast("string")).collect()]
+
+    def read(self, partitions: Sequence[str] | None = None) -> DataFrame:
+        """Scan the table as it is now, or only some partitions, without listing the others."""
+        chosen = self.partitions() if partitions is None else self._existing(partitions)
+        if not chosen:
+            return no_rows(self._spark, self._schema)
+        reader = self._spark.read.schema(self._schema).option("basePath", self._path)
+        return reader.parquet(*map(self._folder, chosen))
 
     def merge(self, changes: DataFrame, resolve: Callable[[DataFrame], DataFrame]) -> list[str]:
         """Add ``changes``, let ``resolve`` reduce old and new rows to one per key, and store that.
@@ -64,50 +74,44 @@ class UpsertTable:
         Returns the partitions that were rewritten.
         """
         partitions = self.partitions_of(changes)
-        stored = self.read(partitions)
-        self._rewrite(stored, partitions, resolve(union_all([stored, changes])))
+        self.replace_partitions(partitions, resolve(union_all([self.read(partitions), changes])))
         return partitions
 
     def replace_keys(self, keys: DataFrame, rows: DataFrame) -> None:
-        """Remove the stored rows that match ``keys`` on all its columns, and add ``rows``."""
+        """Put ``rows`` in place of the stored rows that match ``keys`` on all its columns."""
         partitions = self.partitions_of(keys)
-        stored = self.read(partitions)
-        kept = stored.join(keys, keys.columns, "left_anti")
-        self._rewrite(stored, partitions, union_all([kept, rows]))
+        kept = self.read(partitions).join(keys, keys.columns, "left_anti")
+        self.replace_partitions(partitions, union_all([kept, rows]))
 
     def replace_partitions(self, partitions: Sequence[str], rows: DataFrame) -> None:
         """Make ``rows`` the whole content of ``partitions``."""
-        self._rewrite(self.read(partitions), partitions, rows)
+        if self._existing(partitions):
+            self._conform(rows).write.parquet(self._pending, mode="overwrite")
+            self._journal.write_text(json.dumps(list(partitions)))
+            self._publish_pending(partitions)
+        elif partitions:
+            self._overwrite(self._conform(rows), "dynamic")
 
     def replace_all(self, rows: DataFrame) -> None:
         """Make ``rows``, which must not be read from this table, its whole content."""
         self._overwrite(self._conform(rows), "static")
 
-    def _conform(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn(self._partition.name, self._partition_value).to(self._schema)
-
-    def _rewrite(self, stored: DataFrame, partitions: Sequence[str], rows: DataFrame) -> None:
-        if not partitions:
-            return
-        if stored.isEmpty():
-            self._overwrite(self._conform(rows), "dynamic")
-            return
-        self._conform(rows).write.parquet(self._pending, mode="overwrite")
-        self._journal.write_text(json.dumps(list(partitions)))
-        self._publish_pending(partitions)
-
     def _publish_pending(self, partitions: Sequence[str]) -> None:
         pending = self._spark.read.schema(self._schema).parquet(self._pending)
-        self._overwrite(pending, "dynamic")
-        no_rows = pending.drop(self._partition.name).limit(0)
-        for emptied in set(partitions) - set(self.partitions_of(pending)):
-            no_rows.write.parquet(f"{self._path}/{self._partition.name}={emptied}", mode="overwrite")
+        filled, _ = run_together(
+            self._spark,
+            lambda: self.partitions_of(pending),
+            lambda: self._overwrite(pending, "dynamic"),
+        )
+        nothing = pending.drop(self._column).limit(0)
+        for emptied in set(partitions) - set(filled):
+            nothing.write.parquet(self._folder(emptied), mode="overwrite")
         self._journal.write_text("[]")
 
     def _overwrite(self, rows: DataFrame, partition_mode: str) -> None:
-        balanced = rows.hint("rebalance", self._partition.name)
+        balanced = rows.hint("rebalance", self._column)
         balanced.write.option("partitionOverwriteMode", partition_mode).parquet(
-            self._path, mode="overwrite", partitionBy=self._partition.name
+            self._path, mode="overwrite", partitionBy=self._column
         )
 
     def _announced_partitions(self) -> list[str]:
@@ -119,6 +123,11 @@ class UpsertTable:
             # Cut off while being written, which happens only before or after partitions change.
             return []
 
-    def _is_in(self, partitions: Sequence[str]) -> Column:
-        values = [F.lit(value).cast(self._partition.dataType) for value in partitions]
-        return F.col(self._partition.name).isin(*values)
+    def _conform(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(self._column, self._partition_value).to(self._schema)
+
+    def _existing(self, partitions: Sequence[str]) -> list[str]:
+        return sorted(set(partitions) & set(self.partitions()))
+
+    def _folder(self, partition: str) -> str:
+        return f"{self._path}/{self._column}={partition}"

@@ -8,6 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from wattledger.operators.frames import no_rows
 from wattledger.runtime import run_together, scratch_folder
 from wattledger.settings import Settings
 from wattledger.sources.files import StoragePath
@@ -86,5 +87,5 @@ class Warehouse:
         if schema is None:
             return self.spark.read.parquet(path)
         if not StoragePath(self.spark, path).exists():
-            return self.spark.createDataFrame([], schema)
+            return no_rows(self.spark, schema)
         return self.spark.read.schema(schema).parquet(path)

@@ -91,7 +91,8 @@ class _Outlook:
                 .alias(name)
                 for name in ("energy", "samples")
             ]
-            return rows.groupBy("plant", "hour_of_day").agg(*sums, F.lit(batch_id).alias("batch_id"))
+            hours = rows.groupBy("plant", "hour_of_day").agg(*sums)
+            return hours.withColumn("batch_id", F.lit(batch_id))
 
         self._hour_sums.merge(corrections, add_once)
 
@@ -100,14 +101,15 @@ class _Outlook:
         is_today = F.col("day") == F.col("forecast_date")
         so_far = (
             self._day_sums.read()
-            .withColumn("forecast_date", self._log.latest_day().scalar())
+            .withColumn("forecast_date", self._log.latest_day())
             .groupBy("plant", "forecast_date")
             .agg(
                 sum_or_zero(F.when(is_today, F.col("energy"))).alias("actual_energy"),
                 F.hour(F.max("last_ts")).alias("last_hour"),
             )
         )
-        to_come = F.when(F.col("hour_of_day") > F.col("last_hour"), F.try_divide("energy", "samples"))
+        mean = F.try_divide("energy", "samples")
+        to_come = F.when(F.col("hour_of_day") > F.col("last_hour"), mean)
         return (
             so_far.join(self._hour_sums.read(), "plant")
             .groupBy("plant", "forecast_date", "actual_energy")
