@@ -1,10 +1,15 @@
 """The command line."""
 
+import re
+from dataclasses import fields
+from pathlib import Path
+
 import pytest
 
 from tests.support import assert_as_defined
 from wattledger import cli
 from wattledger.jobs import all_jobs
+from wattledger.settings import Settings
 
 
 def test_help_lists_every_job():
@@ -29,3 +34,11 @@ def test_a_job_takes_its_options(spark, small_source, target, capsys):
     assert "2024-01-13 " in capsys.readouterr().out
     cli.main(["stream_latest_reading", *folders, "--files-per-batch", "1"])
     assert "last_received_at" in capsys.readouterr().out
+
+
+def test_the_documentation_lists_every_job_and_setting():
+    root = Path(__file__).parents[1]
+    listed = re.findall(r"^\| `(\w+)`", (root / "docs" / "jobs.md").read_text(), re.MULTILINE)
+    assert listed == list(all_jobs())
+    readme = (root / "README.md").read_text()
+    assert all(f"`{field.name}`" in readme for field in fields(Settings))

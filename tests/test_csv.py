@@ -150,3 +150,21 @@ def test_unknown_value_columns_are_passed_through(spark, odd_source, tmp_path, t
 def test_an_export_time_needs_its_offset(spark, odd_source):
     with pytest.raises(ValueError, match="needs an offset"):
         exports.price_feed_export(spark, odd_source, as_of="2024-02-11 15:00")
+
+
+def test_feed_files_from_elsewhere_can_lie_in_one_flat_folder(spark, tmp_path):
+    (tmp_path / "load_A.csv").write_text(
+        "timestamp,load_mw,area\n2025-07-01 13:30:00+02:00,6.5,A\n"
+    )
+    schema = "ts timestamp, load_mw double, area string"
+    rows = read_feed(spark, str(tmp_path), schema, by=(), areas=["A"], time_header="timestamp")
+    assert_rows(rows.drop("local_time"), [(utc(2025, 7, 1, 11, 30), 6.5, "A")])
+
+
+def test_a_heavy_area_is_written_by_several_tasks(spark, target, configure):
+    configure("spark.wattledger.min_slice_rows", 500)
+    rows = spark.range(6_000).selectExpr("if(id < 10, 'A', 'B') AS area", "timestamp(id) AS ts")
+    write_feed_csv(rows, target)
+    assert len(list(Path(target, "by_area=A").glob("*.csv"))) == 1
+    assert len(list(Path(target, "by_area=B").glob("*.csv"))) > 3
+    assert read_feed(spark, target, rows.schema).count() == 6_000

@@ -146,7 +146,8 @@ def test_hourly_features_know_nothing_of_their_own_or_later_days(spark, small_so
     )
 
     def known(rows):
-        examples = hourly_energy.hourly_examples(rows, *context).where(day == "2024-02-07")
+        days = hourly_energy.plant_day_examples(rows, *context)
+        examples = hourly_energy.hourly_examples(days).where(day == "2024-02-07")
         return examples.select("plant", "ts", "usual", "size", F.posexplode("features"))
 
     assert_rows(known(halved), rows_of(known(clean)))

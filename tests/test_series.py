@@ -113,3 +113,18 @@ def test_the_number_of_slices_is_bounded(spark, sliced, monkeypatch):
     series = Series.of(spark.range(10_000), [], ["id"])
     assert series.rows.select("_slice").distinct().count() <= 5
     assert series.numbered("number").rows.where("number != id").isEmpty()
+
+
+@pytest.mark.parametrize(
+    "derive",
+    [
+        lambda rows: rows.join(rows.select("id"), "id"),
+        lambda rows: rows.where("id < 50").union(rows.where("id >= 50")),
+        lambda rows: rows.distinct(),
+        lambda rows: rows.repartition(3),
+    ],
+    ids=["join", "union", "aggregate", "shuffle"],
+)
+def test_rows_need_not_come_straight_from_a_file(spark, derive):
+    series = Series.of(derive(materialize(spark.range(100))), [], ["id"])
+    assert_rows(series.numbered("number").select("id", "number"), [(n, n) for n in range(100)])

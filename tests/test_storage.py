@@ -3,11 +3,12 @@
 from datetime import date
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_as_defined, assert_rows, defined_rows, rows_of, sql_result
-from wattledger.plans import health, refresh
+from wattledger.plans import health, refresh, reports
 from wattledger.runtime import materialize, run_together
 from wattledger.sources.schemas import SchemaMismatch
 from wattledger.sources.upsert import UpsertTable
@@ -130,3 +131,12 @@ def test_a_failure_among_parallel_actions_is_raised(spark):
     assert run_together(spark, spark.range(2).count, spark.range(3).count) == [2, 3]
     with pytest.raises(ZeroDivisionError):
         run_together(spark, spark.range(2).count, lambda: 1 / 0)
+
+
+def test_the_files_of_the_exception_list_read_in_report_order(spark, odd_source, target, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    count = reports.ordered_exception_report(spark, odd_source, target).count()
+    files = sorted(Path(target, "analysis", "ordered_exception_report").glob("*.parquet"))
+    numbers = [number for file in files for number in pq.read_table(file)["row_no"].to_pylist()]
+    assert len(files) > 1
+    assert numbers == list(range(1, count + 1))

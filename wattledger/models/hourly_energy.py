@@ -1,4 +1,9 @@
-"""One fleet-wide model of hourly production, predicting a day ahead."""
+"""One fleet-wide model of hourly production, predicting a day ahead.
+
+It starts from the plant's *usual* energy for the hour of day, which unlike the plain mean leaves
+out peaks, and learns the *departure* from it in units of the plant's size. Everything here works
+on hourly sums, so the calendar bounds what a window over one plant holds.
+"""
 
 from __future__ import annotations
 
@@ -7,76 +12,76 @@ from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wattledger.functions.clock import wall_clock
 from wattledger.models.features import hourly_energy
 from wattledger.operators.frames import calendar_columns
 from wattledger.settings import DEFAULTS
 
-# An hour is ordinary if its energy lies between 0 and this many times the plant's mean.
-_ORDINARY_LIMIT = 4.0
-_RECENT_HOURS = 3
+# An hour is ordinary if its energy lies between 0 and this many times the plant's size.
+_ORDINARY_LIMIT = 3.0
+_EVENING_FROM = 21
+# What is known about a day when it begins.
+_CUES = ("yesterday", "last_evening", "is_weekend", "price", "tavg")
 
 
-def hourly_examples(
+def plant_day_examples(
     clean: DataFrame,
     plants: DataFrame,
     daily_prices: DataFrame,
     weather: DataFrame,
-    training_end: str = DEFAULTS.training_end,
+    first_test_day: str = DEFAULTS.first_test_day,
 ) -> DataFrame:
-    """One row per plant and hour, with what was known about it by the end of the day before.
+    """One row per plant and day with its ``hours``, and the departure that each cue suggests.
 
-    ``baseline`` is the plant's training mean for the hour of day, and ``usual`` is that mean over
-    ordinary hours only. The ``features`` explain how far an hour departs from the usual, in units
-    of the plant's ``size``. All windows run over hourly sums, so the calendar bounds them.
+    A cue is scaled by how the plant answered it on its training days. That is how one set of
+    coefficients can serve a wind farm as well as a dam that follows the price.
     """
-    energy, size, usual = F.col("energy"), F.col("size"), F.col("usual")
-    is_training, is_ordinary = F.col("is_training"), F.col("is_ordinary")
-    plant, plant_hour = Window.partitionBy("plant"), Window.partitionBy("plant", "hour_of_day")
-    ordinary_mean = F.avg(F.when(is_training & is_ordinary, energy)).over(plant_hour)
-    hours = (
-        calendar_columns(hourly_energy(clean))
-        .withColumn("is_training", F.col("ts") < wall_clock(training_end))
-        .withColumn("size", F.avg(F.when(is_training & (energy > 0), energy)).over(plant))
-        .withColumn("is_ordinary", energy.between(0, _ORDINARY_LIMIT * size))
-        .withColumn("baseline", F.avg(F.when(is_training, energy)).over(plant_hour))
-        .withColumn("usual", F.coalesce(ordinary_mean, "baseline"))
-        .where(F.col("baseline").isNotNull())
-        .withColumn("departure", F.when(is_ordinary, (energy - usual) / size))
-    )
-    context = (
-        _with_recent_departures(hours)
+    departure = F.col("departure")
+    day_before = Window.partitionBy("plant").orderBy(F.unix_date("day")).rangeBetween(-1, -1)
+    days = (
+        _departures(clean, first_test_day)
+        .groupBy("plant", "day", "is_training", "size")
+        .agg(
+            F.collect_list(F.struct("ts", "energy", "baseline", "usual", departure)).alias("hours"),
+            F.avg(departure).alias("whole_day"),
+            F.avg(F.when(F.col("hour_of_day") >= _EVENING_FROM, departure)).alias("evening"),
+        )
         .join(plants.select("plant", "area", "location"), "plant", "left")
-        .join(_anomalies(daily_prices, "area", "price"), ["area", "day"], "left")
-        .join(_anomalies(weather, "location", "tavg"), ["location", "day"], "left")
+        .join(daily_prices.select("area", "day", "price"), ["area", "day"], "left")
+        .join(weather.select("location", "day", "tavg"), ["location", "day"], "left")
+        .withColumns(
+            {
+                "yesterday": F.max("whole_day").over(day_before),
+                "last_evening": F.max("evening").over(day_before),
+                "is_weekend": (F.weekday("day") >= 5).cast("double"),
+            }
+        )
     )
-    shape, fading = usual / size, F.exp(-F.col("hour_of_day") / 12)
+    plant, answer = Window.partitionBy("plant"), F.when(F.col("is_training"), F.col("whole_day"))
+    suggestions = {
+        cue: F.regr_slope(answer, cue).over(plant)
+        * (F.col(cue) - F.avg(F.when(answer.isNotNull(), F.col(cue))).over(plant))
+        for cue in _CUES
+    }
+    return days.withColumns(suggestions).select("plant", "is_training", "size", "hours", *_CUES)
+
+
+def hourly_examples(days: DataFrame) -> DataFrame:
+    """One row per hour of :func:`plant_day_examples`, with its ``features``."""
+    shape, morning = F.col("usual") / F.col("size"), F.exp(-F.hour("ts") / 12)
     features = [
         shape,
-        *(shape * F.col(name) for name in ("like_days", "yesterday", "price", "tavg")),
-        *(
-            shape * F.col(name) * F.col("persistence") * weight
-            for name in ("yesterday", "last_evening", "like_days")
-            for weight in (F.lit(1.0), fading)
-        ),
+        *(shape * F.col(cue) for cue in _CUES),
+        shape * morning * F.col("yesterday"),
+        shape * morning * F.col("last_evening"),
     ]
-    return context.select(
-        "plant",
-        "ts",
-        "energy",
-        "is_training",
-        "baseline",
-        "usual",
-        F.zeroifnull(size).alias("size"),
-        "departure",
-        F.array(*map(F.zeroifnull, features)).alias("features"),
-    )
+    hours = days.select("*", F.inline("hours")).drop("hours")
+    return hours.withColumn("features", F.array(*map(F.zeroifnull, features)))
 
 
 def fit_hourly_model(examples: DataFrame) -> LinearRegressionModel | None:
-    """A ridge regression on the ordinary training hours; None if there are none."""
+    """A ridge regression on the ordinary training hours; None if they never depart."""
     training = examples.where(F.col("is_training") & F.col("departure").isNotNull())
-    if training.isEmpty():
+    if training.where(F.col("departure") != 0).isEmpty():
         return None
     regression = LinearRegression(labelCol="departure", solver="normal", regParam=1e-4)
     return regression.fit(training.withColumn("features", array_to_vector("features")))
@@ -89,9 +94,9 @@ def predict_hours(examples: DataFrame, model: LinearRegressionModel | None) -> D
         scored = later.withColumn("prediction", F.lit(0.0))
     else:
         scored = model.transform(later.withColumn("features", array_to_vector("features")))
-    predicted = F.when(F.col("usual") > 0, F.col("usual") + F.col("size") * F.col("prediction"))
+    predicted = F.col("usual") + F.zeroifnull("size") * F.col("prediction")
     # Rounding hides the order in which the cluster happened to add things up.
-    predicted = F.round(F.greatest(predicted, F.lit(0.0)), 6)
+    predicted = F.round(F.greatest(F.when(F.col("usual") > 0, predicted), F.lit(0.0)), 6)
     return scored.select("plant", "ts", "energy", "baseline", predicted.alias("predicted"))
 
 
@@ -105,29 +110,22 @@ def prediction_errors(predictions: DataFrame) -> DataFrame:
     return predictions.agg(*figures)
 
 
-def _with_recent_departures(hours: DataFrame) -> DataFrame:
-    """Add the departures of the day and the evening before, and how much such departures last."""
-    departure = F.col("departure")
-    trained = F.when(F.col("is_training"), departure)
-    day_before = Window.partitionBy("plant").orderBy(F.unix_date("day")).rangeBetween(-1, -1)
-    evening = F.when(F.col("hour_of_day") >= 24 - _RECENT_HOURS, departure)
-    plant = Window.partitionBy("plant")
+def _departures(clean: DataFrame, first_test_day: str) -> DataFrame:
+    """Hourly energy with the plant's size, and its plain and its usual mean for the hour of day."""
+    energy, size, is_training = F.col("energy"), F.col("size"), F.col("is_training")
+    is_ordinary = energy.between(0, _ORDINARY_LIMIT * size)
+    plant, plant_hour = Window.partitionBy("plant"), Window.partitionBy("plant", "hour_of_day")
     return (
-        hours.withColumn(
-            "like_days", F.avg(trained).over(Window.partitionBy("plant", F.weekday("day") >= 5))
-        )
+        calendar_columns(hourly_energy(clean))
+        .withColumn("is_training", F.col("day") < F.lit(first_test_day).cast("date"))
+        .withColumn("size", F.median(F.when(is_training & (energy > 0), energy)).over(plant))
         .withColumns(
             {
-                "yesterday": F.avg(departure).over(day_before),
-                "last_evening": F.avg(evening).over(day_before),
+                "baseline": F.avg(F.when(is_training, energy)).over(plant_hour),
+                "usual": F.avg(F.when(is_training & is_ordinary, energy)).over(plant_hour),
             }
         )
-        .withColumn("persistence", F.regr_slope(trained, "last_evening").over(plant))
-        .withColumn("persistence", F.least(F.greatest("persistence", F.lit(0.0)), F.lit(1.0)))
+        .where(F.col("baseline").isNotNull())
+        .withColumn("usual", F.coalesce("usual", "baseline"))
+        .withColumn("departure", F.when(is_ordinary, (energy - F.col("usual")) / size))
     )
-
-
-def _anomalies(daily: DataFrame, place: str, value: str) -> DataFrame:
-    """Each day's value less the mean of the place's last four weeks."""
-    recent = Window.partitionBy(place).orderBy(F.unix_date("day")).rangeBetween(-27, 0)
-    return daily.select(place, "day", (F.col(value) - F.avg(value).over(recent)).alias(value))

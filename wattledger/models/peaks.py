@@ -18,11 +18,11 @@ _MIN_VARIANCE = 1e-6
 
 def peak_counts(
     clean: DataFrame,
-    training_end: str = DEFAULTS.training_end,
+    first_test_day: str = DEFAULTS.first_test_day,
     threshold: float = DEFAULTS.peak_threshold,
 ) -> DataFrame:
     """Training and test rows and peaks for all 24 hours of every plant that has a training row."""
-    is_training, is_peak = F.col("ts") < wall_clock(training_end), F.col("energy") > threshold
+    is_training, is_peak = F.col("ts") < wall_clock(first_test_day), F.col("energy") > threshold
     counts = F.struct(
         F.count_if(is_training).alias("train_count"),
         F.count_if(is_training & is_peak).alias("train_peaks"),

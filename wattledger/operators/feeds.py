@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wattledger.functions.clock import instant
 from wattledger.functions.numeric import finite
 from wattledger.operators.frames import union_all
 from wattledger.operators.series import Series
@@ -79,9 +80,9 @@ def with_file_label(generation: DataFrame) -> DataFrame:
     return generation.withColumn("file_label", F.lower(F.translate("generation_type", " ", "_")))
 
 
-def capacity_feed(downloads: DataFrame, as_of: Column) -> DataFrame:
+def capacity_feed(downloads: DataFrame, as_of: str) -> DataFrame:
     """Each area's capacity row in force just before ``as_of``, with all its value columns."""
-    in_force = downloads.where(F.col("ts") < as_of)
+    in_force = downloads.where(F.col("ts") < instant(as_of))
     return _greatest_row(in_force, ["area"], F.struct("ts", "fetched_at"))
 
 

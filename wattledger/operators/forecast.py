@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from wattledger.functions.clock import at_hour
 from wattledger.operators.frames import latest_day, union_all
 from wattledger.operators.readings import measured
+from wattledger.operators.series import by_weight
 
 
 def hourly_profile(staged: DataFrame) -> DataFrame:
@@ -73,25 +74,17 @@ def expected_energy(today: DataFrame) -> DataFrame:
     return today.groupBy("plant").agg(F.sum(either).alias("expected_energy"))
 
 
-def forecast_backtest(staged: DataFrame) -> DataFrame:
-    """Each plant's errors, had every row been forecast by the mean of its hour on earlier days."""
-    slot = ["plant", "hour_of_day", "day"]
-    rows = measured(staged).select("plant", "hour_of_day", F.to_date("ts").alias("day"), "energy")
-    earlier_days = (
-        Window.partitionBy("plant", "hour_of_day")
-        .orderBy("day")
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    earlier_mean = F.sum("total").over(earlier_days) / F.sum("values").over(earlier_days)
-    forecasts = (
-        rows.groupBy(*slot)
-        .agg(F.sum("energy").alias("total"), F.count("*").alias("values"))
-        .select(*slot, earlier_mean.alias("forecast"))
-        .where(F.col("forecast").isNotNull())
-    )
+def forecast_backtest(staged: DataFrame, like: DataFrame | None = None) -> DataFrame:
+    """Each plant's errors, had every row been forecast by the mean of its hour on earlier days.
+
+    ``like`` is an optional, cheaper frame with the same plants, in which to look for heavy ones.
+    """
+    day = F.unix_date(F.to_date("ts"))
+    rows = measured(staged).select("plant", "hour_of_day", day.alias("day"), "energy")
     error = F.col("forecast") - F.col("energy")
     return (
-        rows.join(forecasts, slot)
+        by_weight(rows, "plant", _hindcast_in_windows, _hindcast_from_daily_sums, like)
+        .where(F.col("forecast").isNotNull())
         .groupBy("plant")
         .agg(
             F.count("*").alias("scored_count"),
@@ -100,3 +93,23 @@ def forecast_backtest(staged: DataFrame) -> DataFrame:
             F.avg(error).alias("bias"),
         )
     )
+
+
+def _earlier_days() -> WindowSpec:
+    by_day = Window.partitionBy("plant", "hour_of_day").orderBy("day")
+    return by_day.rangeBetween(Window.unboundedPreceding, -1)
+
+
+def _hindcast_in_windows(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("forecast", F.avg("energy").over(_earlier_days()))
+
+
+def _hindcast_from_daily_sums(rows: DataFrame) -> DataFrame:
+    slot = ["plant", "hour_of_day", "day"]
+    earlier_mean = F.sum("total").over(_earlier_days()) / F.sum("values").over(_earlier_days())
+    forecasts = (
+        rows.groupBy(*slot)
+        .agg(F.sum("energy").alias("total"), F.count("*").alias("values"))
+        .select(*slot, earlier_mean.alias("forecast"))
+    )
+    return rows.join(forecasts, slot)

@@ -1,102 +1,119 @@
-"""What is unusual for a plant by its own standards, where one fixed threshold is blind."""
+"""What is unusual for a plant by its own standards, where one fixed threshold is blind.
+
+``like`` is an optional, cheaper frame with the same plants, in which to look for heavy ones.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattledger.operators.readings import measured
-from wattledger.operators.series import Series
+from wattledger.operators.series import Series, by_weight
 from wattledger.runtime import materialize
 
 # The modified z-score of Iglewicz and Hoaglin (1993): its scale factor and its usual limit.
 _MAD_TO_SIGMA = 0.6745
 _SCORE_LIMIT = 3.5
 
+_PLANT_HOUR = ["plant", "hour_of_day"]
+
 
-def hourly_outliers(staged: DataFrame, limit: float = _SCORE_LIMIT) -> DataFrame:
+def hourly_outliers(
+    staged: DataFrame, limit: float = _SCORE_LIMIT, like: DataFrame | None = None
+) -> DataFrame:
     """Rows far from the exact median of their plant and hour of day, in median absolute deviations.
 
     A plant and hour whose median deviation is 0 has no scale, and gives no rows.
     """
-    group = ["plant", "hour_of_day"]
-    rows = measured(staged).select(*group, "ts", "energy")
-    deviation = F.col("energy") - F.col("median_energy")
-    rows = with_median(rows, group, "energy", "median_energy").withColumn("gap", F.abs(deviation))
-    score = F.try_divide(_MAD_TO_SIGMA * deviation, "mad")
+    rows = measured(staged).select(*_PLANT_HOUR, "ts", "energy")
+    score = F.try_divide(_MAD_TO_SIGMA * _deviation(), "mad")
     return (
-        with_median(rows, group, "gap", "mad")
+        by_weight(rows, "plant", _medians_in_windows, _medians_from_counts, like)
         .select("plant", "ts", "energy", "median_energy", "mad", score.alias("score"))
         .where(F.abs("score") > limit)
     )
 
 
-def with_median(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
-    """Add each group's exact median of a non-null value, without holding a group in one task."""
-    off_centre = F.abs(2 * F.col("_rank") + 1 - F.col("_size"))
-    share = F.when(off_centre == 0, F.col(value)).when(off_centre == 1, F.col(value) / 2)
-    return (
-        Series.of(materialize(rows), keys, [value])
-        .numbered("_rank")
-        .total(F.lit(1), "_size")
-        .total(share, name)
-        .select(*rows.columns, name)
-    )
-
-
-def clipped_base_load(staged: DataFrame, sigmas: float = 3.0, passes: int = 10) -> DataFrame:
+def clipped_base_load(
+    staged: DataFrame, sigmas: float = 3.0, passes: int = 10, like: DataFrame | None = None
+) -> DataFrame:
     """Each plant's own base load and peak threshold, by sigma clipping.
 
     A pass removes the values more than ``sigmas`` population standard deviations from the mean of
     those still there. An ordinary plant goes through all passes within one task; a plant too heavy
     for that is aggregated across the cluster once per pass.
     """
-    values = materialize(measured(staged).select("plant", "energy"))
-    heavy = Series.of(values, ["plant"], ["energy"]).heavy
-    if heavy is None:
-        clipped = _clip_in_windows(values, sigmas, passes)
-    else:
-        clipped = _clip_in_windows(values.where(~heavy), sigmas, passes).unionByName(
-            _clip_by_aggregation(values.where(heavy), sigmas, passes)
-        )
+    ordinary = partial(_clip_in_windows, sigmas=sigmas, passes=passes)
+    heavy = partial(_clip_by_aggregation, sigmas=sigmas, passes=passes)
+    clipped = by_weight(measured(staged).select("plant", "energy"), "plant", ordinary, heavy, like)
     return clipped.withColumn("peak_threshold", F.col("base_load") + sigmas * F.col("base_sd"))
 
 
+def _deviation() -> Column:
+    return F.col("energy") - F.col("median_energy")
+
+
+def _medians_in_windows(rows: DataFrame) -> DataFrame:
+    group = Window.partitionBy(*_PLANT_HOUR)
+    centred = rows.withColumn("median_energy", F.median("energy").over(group))
+    return centred.withColumn("mad", F.median(F.abs(_deviation())).over(group))
+
+
+def _medians_from_counts(rows: DataFrame) -> DataFrame:
+    """For heavy plants. Their number is bounded, so their 24 medians each can be broadcast."""
+    for name, value in (("median_energy", F.col("energy")), ("mad", F.abs(_deviation()))):
+        counts = materialize(rows.groupBy(*_PLANT_HOUR, value.alias("value")).count())
+        # The values that reach the halfway point are the middle one, or the middle two.
+        halfway = F.col("size") / 2
+        medians = (
+            Series.of(counts, _PLANT_HOUR, ["value"])
+            .earlier_sum("count", "smaller")
+            .total("count", "size")
+            .where(halfway.between(F.col("smaller"), F.col("smaller") + F.col("count")))
+            .rows.groupBy(*_PLANT_HOUR)
+            .agg(F.avg("value").alias(name))
+        )
+        rows = rows.join(F.broadcast(materialize(medians)), _PLANT_HOUR)
+    return rows
+
+
 def _clip_in_windows(values: DataFrame, sigmas: float, passes: int) -> DataFrame:
     plant = Window.partitionBy("plant")
     moments = {
         "base_load": F.avg("energy").over(plant),
         "base_sd": F.stddev_pop("energy").over(plant),
     }
-    survivor = F.when(_is_near(F.col("base_load"), F.col("base_sd"), sigmas), F.col("energy"))
+    survivor = F.when(_is_near(sigmas), F.col("energy"))
     for _ in range(passes):
         values = values.withColumns(moments).select("plant", survivor.alias("energy"))
     return values.groupBy("plant").agg(*_summary(F.col("energy")))
 
 
 def _clip_by_aggregation(values: DataFrame, sigmas: float, passes: int) -> DataFrame:
-    """For heavy plants. There are at most ``MAX_CUTS``, so their summaries can be broadcast."""
-    moments = F.struct("base_load", "base_sd")
-    summary = materialize(values.groupBy("plant").agg(*_summary(F.col("energy"))))
-    history = summary
-    survivor = F.when(
-        F.forall("passes", lambda seen: _is_near(seen["base_load"], seen["base_sd"], sigmas)),
-        F.col("energy"),
-    )
+    """For heavy plants. Their number is bounded, so their summaries can be broadcast."""
+
+    def summarize(rows: DataFrame, kept: Column) -> tuple[DataFrame, int | None]:
+        span = F.min(kept).alias("lowest"), F.max(kept).alias("highest")
+        stored = materialize(rows.groupBy("plant").agg(*_summary(kept), *span))
+        return stored, stored.agg(F.sum("kept_count")).first()[0]
+
+    # Clipping only ever trims the two ends, so what is still there is a range of values.
+    still_there = F.col("energy").between(F.col("lowest"), F.col("highest"))
+    stays = still_there & _is_near(sigmas)
+    summary, kept_count = summarize(values, F.col("energy"))
     for _ in range(passes):
-        kept_before = summary.agg(F.sum("kept_count")).first()
-        earlier_passes = history.groupBy("plant").agg(F.collect_list(moments).alias("passes"))
-        tested = values.join(F.broadcast(earlier_passes), "plant")
-        summary = materialize(tested.groupBy("plant").agg(*_summary(survivor)))
-        if summary.agg(F.sum("kept_count")).first() == kept_before:
+        count_before, tested = kept_count, values.join(F.broadcast(summary), "plant")
+        summary, kept_count = summarize(tested, F.when(stays, F.col("energy")))
+        if kept_count == count_before:
             break
-        history = history.unionByName(summary)
-    return summary
+    return summary.drop("lowest", "highest")
 
 
-def _is_near(mean: Column, sd: Column, sigmas: float) -> Column:
+def _is_near(sigmas: float) -> Column:
+    mean, sd = F.col("base_load"), F.col("base_sd")
     # The mean of equal values can be off by a rounding error, which must not remove them all.
     return (sd == 0) | (F.abs(F.col("energy") - mean) <= sigmas * sd)
 

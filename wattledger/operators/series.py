@@ -87,6 +87,11 @@ class Series:
     def select(self, *columns: ColumnOrName) -> DataFrame:
         return self.rows.select(*columns)
 
+    def spread(self) -> DataFrame:
+        """The rows dealt out to all tasks, keeping each ordinary key and each slice together."""
+        tasks = task_count(self.rows.sparkSession)
+        return self.rows.repartition(tasks, *self._slice_keys).drop(_SLICE)
+
     def keep(self, *columns: ColumnOrName) -> Series:
         """Keep only these columns beside keys and order, and cut the lineage if sliced.
 
@@ -197,6 +202,26 @@ class Series:
         return replace(self, rows=joined.withColumns(results).drop("_carried", "_in_slice"))
 
 
+def by_weight(
+    rows: DataFrame,
+    key: str,
+    ordinary: Callable[[DataFrame], DataFrame],
+    heavy: Callable[[DataFrame], DataFrame],
+    like: DataFrame | None = None,
+) -> DataFrame:
+    """Compute one result in two ways, for work on whole groups that slices cannot share.
+
+    ``ordinary`` gets the rows of the keys that fit a task. ``heavy`` gets the rows of the other
+    keys, of which there are at most ``MAX_CUTS``, and may read them often.
+    """
+    cuts = _choose_cuts(rows if like is None else like, [key], F.struct(key), F.col(key))
+    if not cuts:
+        return ordinary(rows)
+    is_heavy = F.col(key).isin(sorted({value for value, _ in cuts}))
+    of_ordinary = ordinary(rows.where(~is_heavy | F.col(key).isNull()))
+    return of_ordinary.unionByName(heavy(materialize(rows.where(is_heavy))))
+
+
 def _add_known(one: str, other: str) -> Column:
     return F.zeroifnull(one) + F.zeroifnull(other)
 

@@ -6,11 +6,11 @@ The weekly jobs cover the seven days before ``as_of``, an ISO time with offset.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wattledger.functions.clock import instant
 from wattledger.operators import feeds, frames
 from wattledger.operators.feeds import FLOW, GENERATION, LOAD, PRICE, UNIT, Feed
 from wattledger.plans.inputs import Inputs
@@ -25,42 +25,53 @@ class _Export:
     def __init__(
         self, spark: SparkSession, source: str, target: str | None, as_of: str | None = None
     ) -> None:
-        self.inputs = Inputs(spark, source)
+        self._inputs = Inputs(spark, source)
         self._warehouse = Warehouse(spark, target)
-        self._as_of = as_of or self.inputs.settings.as_of
-
-    def write(self, name: str, rows: DataFrame, by: Sequence[str] = ("area",)) -> DataFrame:
-        path = self._warehouse.path(f"feeds.{name}")
-        write_feed_csv(rows, path, by, self.inputs.zone)
-        return read_feed(rows.sparkSession, path, rows.schema, by)
+        self._as_of = as_of or self._inputs.settings.as_of
 
     def prices(self) -> DataFrame:
-        return self.write("prices", feeds.price_feed(self._week_of(PRICE)))
+        return self._write("prices", self._week_of(PRICE), feeds.price_feed)
 
     def load(self) -> DataFrame:
-        return self.write("load", feeds.load_feed(self._week_of(LOAD)))
+        return self._write("load", self._week_of(LOAD), feeds.load_feed)
+
+    def load_history(self) -> DataFrame:
+        return self._write("load_history", self._inputs.feed(LOAD), feeds.load_feed)
 
     def flows(self) -> DataFrame:
-        return self.write("flows", feeds.crossborder_feed(self._week_of(FLOW)))
+        return self._write("flows", self._week_of(FLOW), feeds.crossborder_feed)
 
     def units(self) -> DataFrame:
-        return self.write("unit_generation", feeds.unit_generation_feed(self._week_of(UNIT)))
+        return self._write("unit_generation", self._week_of(UNIT), feeds.unit_generation_feed)
+
+    def all_types(self) -> DataFrame:
+        downloads = self._week_of(GENERATION)
+        return self._write("all_type_generation", downloads, feeds.all_type_generation_feed)
 
     def generation(self) -> DataFrame:
-        labels = self.inputs.table("production_types")
-        rows = feeds.generation_feed(self._week_of(GENERATION), labels)
-        return self.write("generation", feeds.with_file_label(rows), by=GENERATION.series)
+        def labelled(downloads: DataFrame) -> DataFrame:
+            labels = self._inputs.table("production_types")
+            return feeds.with_file_label(feeds.generation_feed(downloads, labels))
 
-    def all_types(self) -> DataFrame:
-        rows = feeds.all_type_generation_feed(self._week_of(GENERATION))
-        return self.write("all_type_generation", rows)
+        return self._write("generation", self._week_of(GENERATION), labelled, GENERATION.series)
 
     def capacity(self) -> DataFrame:
-        rows = feeds.capacity_feed(self.inputs.table("installed_capacity"), instant(self._as_of))
-        return self.write("capacity", rows)
+        in_force = partial(feeds.capacity_feed, as_of=self._as_of)
+        return self._write("capacity", self._inputs.table("installed_capacity"), in_force)
 
     def _week_of(self, feed: Feed) -> DataFrame:
-        return frames.trailing_window(self.inputs.feed(feed), self._as_of)
+        return frames.trailing_window(self._inputs.feed(feed), self._as_of)
+
+    def _write(
+        self,
+        name: str,
+        downloads: DataFrame,
+        shape: Callable[[DataFrame], DataFrame],
+        by: Sequence[str] = ("area",),
+    ) -> DataFrame:
+        rows, path = shape(downloads), self._warehouse.path(f"feeds.{name}")
+        write_feed_csv(rows, path, by, self._inputs.zone, like=downloads)
+        return read_feed(rows.sparkSession, path, rows.schema, by)
 
 
 def market_feed_export(
@@ -81,8 +92,7 @@ def market_feed_export(
 
 def load_feed_export(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Export the whole consumption history per area in local time, without losing an instant."""
-    export = _Export(spark, source, target)
-    written = export.write("load_history", feeds.load_feed(export.inputs.feed(LOAD)))
+    written = _Export(spark, source, target).load_history()
     return written.select("area", "ts", "local_time", "load_mw")
 
 
@@ -162,7 +172,7 @@ def control_area_generation_feed(spark: SparkSession, source: str) -> DataFrame:
 def capacity_feed(spark: SparkSession, source: str) -> DataFrame:
     """Each area's installed capacity now in force."""
     inputs = Inputs(spark, source)
-    return feeds.capacity_feed(inputs.table("installed_capacity"), instant(inputs.settings.as_of))
+    return feeds.capacity_feed(inputs.table("installed_capacity"), inputs.settings.as_of)
 
 
 def trailing_window(spark: SparkSession, source: str) -> DataFrame:

@@ -84,9 +84,11 @@ def repair_meter_series(spark: SparkSession, source: str) -> DataFrame:
 
 def hourly_outliers(spark: SparkSession, source: str) -> DataFrame:
     """Production that is unusually high or low for its plant and hour of day."""
-    return outliers.hourly_outliers(Inputs(spark, source).staged)
+    inputs = Inputs(spark, source)
+    return outliers.hourly_outliers(inputs.staged, like=inputs.raw)
 
 
 def clipped_base_load(spark: SparkSession, source: str) -> DataFrame:
     """Each plant's own base load and peak threshold, found by repeatedly clipping outliers."""
-    return outliers.clipped_base_load(Inputs(spark, source).staged)
+    inputs = Inputs(spark, source)
+    return outliers.clipped_base_load(inputs.staged, like=inputs.raw)

@@ -42,15 +42,14 @@ def plant_type_classifier(spark: SparkSession, source: str, target: str | None =
 def hourly_energy_model(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Fit and store a day-ahead model of hourly production, and test it against the hourly mean."""
     inputs, warehouse = Inputs(spark, source), Warehouse(spark, target)
-    examples = materialize(
-        hourly_energy.hourly_examples(
-            inputs.clean,
-            inputs.plants,
-            price_by_day(inputs.feed(PRICE), inputs.zone),
-            read_weather(spark, source),
-            inputs.settings.training_end,
-        )
+    days = hourly_energy.plant_day_examples(
+        inputs.clean,
+        inputs.plants,
+        price_by_day(inputs.feed(PRICE), inputs.zone),
+        read_weather(spark, source),
+        inputs.settings.first_test_day,
     )
+    examples = hourly_energy.hourly_examples(materialize(days))
     model = hourly_energy.fit_hourly_model(examples)
     if model is not None:
         model.write().overwrite().save(warehouse.path("models.hourly_energy"))
@@ -66,7 +65,7 @@ def peak_probability_model(
 ) -> DataFrame:
     """Fit and store each plant's chance of a peak per hour of day, beside what happened later."""
     inputs = Inputs(spark, source)
-    counts = peaks.peak_counts(inputs.clean, inputs.settings.training_end, inputs.threshold)
+    counts = peaks.peak_counts(inputs.clean, inputs.settings.first_test_day, inputs.threshold)
     model = peaks.fit_peak_model(materialize(counts))
     stored = Warehouse(spark, target).write_table(model, "models.peak_probability")
     return stored.select("plant", "hour_of_day", "probability", "test_count", "test_peaks")

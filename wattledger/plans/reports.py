@@ -134,7 +134,8 @@ def expected_energy(spark: SparkSession, source: str) -> DataFrame:
 
 def forecast_backtest(spark: SparkSession, source: str) -> DataFrame:
     """How well the hour-of-day mean would have forecast each plant, using only earlier days."""
-    return forecast.forecast_backtest(Inputs(spark, source).staged)
+    inputs = Inputs(spark, source)
+    return forecast.forecast_backtest(inputs.staged, like=inputs.raw)
 
 
 def _exceptions(inputs: Inputs) -> DataFrame:

@@ -18,7 +18,7 @@ class Settings:
         report_start: Reports cover readings after this wall-clock time.
         deviation_end: The deviation job covers readings before this wall-clock time.
         study_end: The fleet study covers readings before this wall-clock time.
-        training_end: Models learn from readings before this time and are tested on the rest.
+        first_test_day: Models learn from the days before this one and are tested on the rest.
         first_price_day, last_price_day: Local days whose prices the fleet study uses.
         first_weather_day, last_weather_day: Days whose temperatures the fleet study uses.
         as_of: The instant at which the weekly exports end, unless the caller gives one.
@@ -32,7 +32,7 @@ class Settings:
     report_start: str = "2024-01-01 00:00:00"
     deviation_end: str = "2024-02-11 01:00:00"
     study_end: str = "2024-02-11 00:00:00"
-    training_end: str = "2024-02-04 00:00:00"
+    first_test_day: str = "2024-02-04"
     first_price_day: str = "2024-01-01"
     last_price_day: str = "2024-02-09"
     first_weather_day: str = "2023-12-30"

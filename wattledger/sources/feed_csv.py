@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from wattledger.functions.clock import instant, local_text
-from wattledger.runtime import task_count
+from wattledger.operators.series import Series
 from wattledger.settings import DEFAULTS
 
 # Quoted text may span lines, so a file cannot be split between tasks when it is read.
@@ -20,13 +20,21 @@ _ROWS_PER_FILE = 2_000_000
 
 
 def write_feed_csv(
-    rows: DataFrame, path: str, by: Sequence[str] = ("area",), zone: str = DEFAULTS.zone
+    rows: DataFrame,
+    path: str,
+    by: Sequence[str] = ("area",),
+    zone: str = DEFAULTS.zone,
+    like: DataFrame | None = None,
 ) -> None:
-    """Replace the files under ``path``, with a folder for each value of ``by`` that has rows."""
+    """Replace the files under ``path``, with a folder for each value of ``by`` that has rows.
+
+    A folder gets one file, unless it is so heavy that several tasks each write a stretch of its
+    time. ``like`` is an optional, cheaper frame in which to look for such folders.
+    """
     folders = {_folder_column(name): _folder_name(F.col(name)) for name in by}
     (
-        # A small series gets one file; a large one is spread over tasks by stretches of time.
-        rows.repartitionByRange(task_count(rows.sparkSession), *by, "ts")
+        Series.of(rows, by, ["ts"], like)
+        .spread()
         .withColumns(folders)
         .sortWithinPartitions(*folders, "ts")
         .withColumn("ts", local_text("ts", zone))
