@@ -126,8 +126,9 @@ def test_daily_metrics_resume_after_a_stop_with_other_batches(
         spark, odd_source, target, batch_ends=["2024-02-12"]
     )
     assert_as_defined(report, odd_source, "daily_metrics")
-    applied = spark.read.parquet(f"{target}/daily/applied_batches").select("batch_id")
-    assert_rows(applied, [(0,), (1,), (2,)])
+    # The stopped batch was repeated with its own bounds, which left nothing for a third.
+    applied = spark.read.parquet(f"{target}/daily/batches").where("is_applied")
+    assert_rows(applied.select("number", "start"), [(0, None), (1, "2024-01-29T00:00:00")])
 
 
 def test_a_late_row_rewrites_only_its_day_and_the_plants_next(spark, tmp_path, target):

@@ -30,9 +30,9 @@ def plant_day_examples(
     weather: DataFrame,
     first_test_day: str = DEFAULTS.first_test_day,
 ) -> DataFrame:
-    """One row per plant and day with its ``hours``, and the departure that each cue suggests.
+    """One row per plant and day with its ``hours``, its cues and the plant's ``response``.
 
-    A cue is scaled by how the plant answered it on its training days. That is how one set of
+    The response is how the plant answered each cue on its training days. That is how one set of
     coefficients can serve a wind farm as well as a dam that follows the price.
     """
     departure = F.col("departure")
@@ -57,25 +57,40 @@ def plant_day_examples(
         )
     )
     plant, answer = Window.partitionBy("plant"), F.when(F.col("is_training"), F.col("whole_day"))
-    suggestions = {
-        cue: F.regr_slope(answer, cue).over(plant)
-        * (F.col(cue) - F.avg(F.when(answer.isNotNull(), F.col(cue))).over(plant))
+    responses = [
+        F.struct(
+            F.regr_slope(answer, cue).over(plant).alias("slope"),
+            F.regr_avgx(answer, cue).over(plant).alias("centre"),
+        ).alias(cue)
         for cue in _CUES
-    }
-    return days.withColumns(suggestions).select("plant", "is_training", "size", "hours", *_CUES)
+    ]
+    response = F.struct(*responses).alias("response")
+    return days.select("plant", "is_training", "size", "hours", *_CUES, response)
 
 
 def hourly_examples(days: DataFrame) -> DataFrame:
     """One row per hour of :func:`plant_day_examples`, with its ``features``."""
     shape, morning = F.col("usual") / F.col("size"), F.exp(-F.hour("ts") / 12)
-    features = [
-        shape,
-        *(shape * F.col(cue) for cue in _CUES),
-        shape * morning * F.col("yesterday"),
-        shape * morning * F.col("last_evening"),
-    ]
+    suggested = {
+        cue: shape * F.col(f"response.{cue}.slope") * (F.col(cue) - F.col(f"response.{cue}.centre"))
+        for cue in _CUES
+    }
+    fading = [morning * suggested["yesterday"], morning * suggested["last_evening"]]
+    features = map(F.zeroifnull, [shape, *suggested.values(), *fading])
     hours = days.select("*", F.inline("hours")).drop("hours")
-    return hours.withColumn("features", F.array(*map(F.zeroifnull, features)))
+    return hours.withColumn("features", F.array(*features))
+
+
+def plant_parameters(days: DataFrame) -> DataFrame:
+    """The part of the model that is each plant's own: size, responses and usual energy by hour."""
+    usual_by_hour = (
+        hourly_examples(days)
+        .groupBy("plant", F.hour("ts").alias("hour"))
+        .agg(F.max("usual").alias("usual"))
+        .groupBy("plant")
+        .agg(F.map_from_entries(F.collect_list(F.struct("hour", "usual"))).alias("usual"))
+    )
+    return days.select("plant", "size", "response").distinct().join(usual_by_hour, "plant")
 
 
 def fit_hourly_model(examples: DataFrame) -> LinearRegressionModel | None:

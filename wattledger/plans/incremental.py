@@ -3,18 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattledger.functions.clock import parse_meter_time, utc_day, wall_clock
+from wattledger.functions.clock import instant, parse_meter_time, utc_day
 from wattledger.functions.numeric import finite
 from wattledger.operators import feeds, metrics, readings
 from wattledger.plans.inputs import Inputs
 from wattledger.runtime import materialize, run_together
 from wattledger.sources import meter_csv
 from wattledger.sources.files import StoragePath
+from wattledger.sources.ledger import BatchLedger
 from wattledger.sources.reading_log import ReadingLog
 from wattledger.sources.schemas import check_schema
 from wattledger.sources.upsert import UpsertTable
@@ -32,7 +33,6 @@ CURRENT_GENERATION_SCHEMA = (
     "area string, psr_type string, ts timestamp, generation_mw double, last_fetched_at timestamp, "
     "first_mw double, first_fetched_at timestamp, is_revised boolean, day date"
 )
-APPLIED_BATCHES_SCHEMA = "batch_id bigint, received_before string"
 
 # The arrival times at which the daily report is brought up to date, unless the caller gives others.
 BATCH_ENDS = ("2024-02-01", "2024-02-10")
@@ -90,24 +90,12 @@ def incremental_daily_metrics(
     inputs, warehouse = Inputs(spark, source), Warehouse(spark, target)
     log = ReadingLog(warehouse, "daily")
     report = UpsertTable(spark, warehouse.path("live.daily_metrics"), DAILY_METRICS_SCHEMA)
-    ledger = warehouse.path("daily.applied_batches")
-    StoragePath(spark, ledger).make_folder()
-    applied = spark.read.schema(APPLIED_BATCHES_SCHEMA).parquet(ledger)
-    last_id, reached = applied.agg(F.max(F.struct(*applied.columns))).first()[0] or (-1, None)
-
-    received = F.col("received_at")
-    for batch_id, end in enumerate(_open_ends(inputs.raw, batch_ends, reached), last_id + 1):
-        batch = inputs.raw.where(received < wall_clock(end))
-        if reached is not None:
-            batch = batch.where(received >= wall_clock(reached))
-        revision = log.append(batch, batch_id)
-        staged = readings.staged_readings(
-            revision.deltas(), inputs.settings.report_start, inputs.threshold
-        )
-        report.replace_keys(revision.plant_days, metrics.daily_metrics(staged))
-        entry = spark.range(1, numPartitions=1).select(F.lit(batch_id).cast("long"), F.lit(end))
-        entry.toDF(*applied.columns).write.parquet(ledger, mode="append")
-        reached = end
+    ledger = BatchLedger(spark, warehouse.path("daily.batches"))
+    for batch in ledger.open_batches(inputs.raw, batch_ends):
+        with ledger.applying(batch):
+            revision = log.append(batch.rows_of(inputs.raw), batch.number)
+            daily = metrics.daily_metrics(inputs.stage(revision.deltas()))
+            report.replace_keys(revision.plant_days, daily)
     stored = report.read()
     return stored.select("plant", "day", *stored.drop("plant", "day").columns)
 
@@ -118,10 +106,9 @@ def upsert_generation_feed(
     """Fold each day's downloads into one generation table that remembers the first values."""
     downloads = Inputs(spark, source).feed(feeds.GENERATION)
     table = current_generation(Warehouse(spark, target))
-    fetch_day = F.floor(F.unix_seconds("fetched_at") / 86_400)
-    for day in sorted(downloads.agg(F.collect_set(fetch_day)).first()[0]):
-        start, end = (F.timestamp_seconds(F.lit(bound * 86_400)) for bound in (day, day + 1))
-        fetched = F.col("fetched_at")
+    fetched = F.col("fetched_at")
+    for day in sorted(downloads.agg(F.collect_set(utc_day(fetched))).first()[0]):
+        start, end = (instant(f"{bound} 00:00+00:00") for bound in (day, day + timedelta(days=1)))
         apply_generation_batch(table, downloads.where((fetched >= start) & (fetched < end)))
     return table.read().drop("day")
 
@@ -153,13 +140,3 @@ def _latest_delivery(rows: DataFrame) -> DataFrame:
         )
         .select("plant", "ts", "winner.*", "starting_reading")
     )
-
-
-def _open_ends(raw: DataFrame, batch_ends: Sequence[str], reached: str | None) -> list[str]:
-    """The exclusive ends of the batches still to apply. The last lies just after the newest row."""
-    horizon = raw.agg(F.timestamp_add("MICROSECOND", F.lit(1), F.max("received_at"))).first()[0]
-    if horizon is None:
-        return []
-    done = datetime.min if reached is None else datetime.fromisoformat(reached)
-    ends = {*map(datetime.fromisoformat, batch_ends), horizon}
-    return [end.isoformat() for end in sorted(ends) if done < end <= horizon]

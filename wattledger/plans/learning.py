@@ -10,7 +10,7 @@ from wattledger.models import arima, clusters, hourly_energy, peaks, plant_types
 from wattledger.operators.feeds import PRICE
 from wattledger.operators.prices import price_by_day
 from wattledger.plans.inputs import Inputs
-from wattledger.runtime import materialize
+from wattledger.runtime import materialize, run_together
 from wattledger.sources.tables import read_weather
 from wattledger.sources.warehouse import Warehouse
 
@@ -49,8 +49,13 @@ def hourly_energy_model(spark: SparkSession, source: str, target: str | None = N
         read_weather(spark, source),
         inputs.settings.first_test_day,
     )
-    examples = hourly_energy.hourly_examples(materialize(days))
-    model = hourly_energy.fit_hourly_model(examples)
+    days = materialize(days)
+    examples, parameters = hourly_energy.hourly_examples(days), hourly_energy.plant_parameters(days)
+    model, _ = run_together(
+        spark,
+        lambda: hourly_energy.fit_hourly_model(examples),
+        lambda: warehouse.write_table(parameters, "models.hourly_energy_plants"),
+    )
     if model is not None:
         model.write().overwrite().save(warehouse.path("models.hourly_energy"))
     predictions = warehouse.write_table(

@@ -60,25 +60,26 @@ def rebuild_warehouse(
     warehouse = Warehouse(spark, target)
     raw = _load_raw_table(warehouse, source, files)
     tables = {"raw_readings": raw, **_store_reports(warehouse, raw)}
-    sizes = (
-        union_all(rows.select(_name(name), "plant") for name, rows in tables.items())
-        .groupBy("table_name")
-        .agg(F.count("*").alias("row_count"), F.count_distinct("plant").alias("plant_count"))
+    return union_all(
+        rows.agg(
+            _name(name),
+            F.count("*").alias("row_count"),
+            F.count_distinct("plant").alias("plant_count"),
+        )
+        for name, rows in tables.items()
     )
-    names = spark.range(1).select(F.explode(F.lit(list(tables))).alias("table_name"))
-    return names.join(sizes, "table_name", "left").fillna(0)
 
 
 def refresh_report_tables(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Replace the staging table and the six reports; give control totals per table and plant."""
     tables = _store_reports(Warehouse(spark, target), read_input(spark, source, "meter_readings"))
-    energies = union_all(
-        rows.select(_name(name), "plant", F.coalesce(*_ENERGY_COLUMNS[name]).alias("energy"))
+    return union_all(
+        rows.groupBy(_name(name), "plant").agg(
+            F.count("*").alias("row_count"),
+            F.sum(F.coalesce(*_ENERGY_COLUMNS[name])).alias("energy_sum"),
+        )
         for name, rows in tables.items()
     )
-    return energies.groupBy("table_name", "plant").agg(
-        F.count("*").alias("row_count"), F.sum("energy").alias("energy_sum")
-    )
 
 
 def mean_energy(spark: SparkSession, source: str) -> DataFrame:
@@ -119,17 +120,20 @@ def materialize_reports(warehouse: Warehouse, raw: DataFrame) -> dict[str, DataF
     rules = settings.report_start, settings.peak_threshold
     deltas = materialize(readings.raw_delta(readings.parse_timestamps(raw)))
     staged = readings.staged_readings(deltas, *rules)
-    today = forecast.today_energy(staged)
-    tables = {
-        "staged_readings": staged,
-        "daily_metrics": metrics.daily_metrics(staged),
-        "last_day_metrics": metrics.last_day_metrics(staged),
-        "plant_kpis": metrics.plant_kpis(staged, forecast.expected_energy(today)),
-        "missing_hour_forecast": forecast.missing_hour_forecast(staged),
-        "today_energy": today,
-        "all_exceptions": exceptions.all_exceptions(deltas, *rules),
-    }
-    stored = warehouse.write_tables("analysis", tables)
+    stored = warehouse.write_tables(
+        "analysis",
+        {
+            "staged_readings": staged,
+            "today_energy": forecast.today_energy(staged),
+            "missing_hour_forecast": forecast.missing_hour_forecast(staged),
+            "daily_metrics": metrics.daily_metrics(staged),
+            "last_day_metrics": metrics.last_day_metrics(staged),
+            "all_exceptions": exceptions.all_exceptions(deltas, *rules),
+        },
+    )
+    expected = forecast.expected_energy(stored["today_energy"])
+    kpis = metrics.plant_kpis(stored["staged_readings"], expected)
+    stored["plant_kpis"] = warehouse.write_table(kpis, "analysis.plant_kpis")
     report_row_counts(stored)
     return stored
 

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from contextlib import closing
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 class StoragePath:
@@ -21,11 +23,10 @@ class StoragePath:
     def is_file(self) -> bool:
         return self._file_system.isFile(self._path)
 
-    def children(self) -> list[str]:
-        """The names in the folder; none if it is absent."""
-        if not self.exists():
-            return []
-        return [entry.getPath().getName() for entry in self._file_system.listStatus(self._path)]
+    def glob(self, pattern: str) -> list[str]:
+        """The locations below this folder that match a pattern; none if the folder is absent."""
+        matches = self._file_system.globStatus(self._path.suffix(f"/{pattern}")) or []
+        return [match.getPath().toString() for match in matches]
 
     def make_folder(self) -> None:
         """Create the folder and its parents, if absent."""
@@ -45,3 +46,13 @@ class StoragePath:
     def write_text(self, text: str) -> None:
         with closing(self._file_system.create(self._path, True)) as stream:
             stream.write(bytearray(text.encode()))
+
+
+def read_partitions(
+    spark: SparkSession, table: str, folders: Sequence[str], schema: StructType | str
+) -> DataFrame:
+    """Scan some folders of the Parquet table at ``table``. No folders give no rows."""
+    if not folders:
+        # The limit lets the optimizer drop the unions and joins that this frame takes part in.
+        return spark.createDataFrame([], schema).limit(0)
+    return spark.read.schema(schema).option("basePath", table).parquet(*folders)

@@ -10,18 +10,17 @@ from pyspark.sql import functions as F
 from wattledger.functions.columns import is_true
 from wattledger.operators.frames import union_all
 from wattledger.operators.readings import (
-    READING_COLUMNS,
     parse_timestamps,
     placed_readings,
     raw_delta,
     rejected_readings,
 )
 from wattledger.runtime import materialize, run_together
+from wattledger.sources.append import AppendTable
 from wattledger.sources.upsert import UpsertTable
 from wattledger.sources.warehouse import Warehouse
 
-_LOG_SCHEMA = "plant string, ts timestamp_ntz, reading double, batch bigint, day date"
-_CLOSINGS_SCHEMA = "plant string, ts timestamp_ntz, reading double, day date"
+_SCHEMA = "plant string, ts timestamp_ntz, reading double, day date"
 _PLANT_DAY = ["plant", "day"]
 
 
@@ -64,28 +63,25 @@ class ReadingLog:
 
     def __init__(self, warehouse: Warehouse, namespace: str) -> None:
         self._warehouse = warehouse
-        self._readings = f"{namespace}.readings"
         self._quarantine = f"quarantine.{namespace}_readings"
-        self._closings = UpsertTable(
-            warehouse.spark, warehouse.path(f"{namespace}.closing_readings"), _CLOSINGS_SCHEMA
-        )
+        spark, folder = warehouse.spark, warehouse.path(namespace)
+        self._readings = AppendTable(spark, f"{folder}/readings", _SCHEMA)
+        self._closings = UpsertTable(spark, f"{folder}/closing_readings", _SCHEMA)
 
     def append(self, raw: DataFrame, batch_id: int) -> Revision:
-        """Store a batch of raw rows and quarantine the unusable. Repeating a batch replaces it."""
-        warehouse = self._warehouse
-        placed = placed_readings(parse_timestamps(raw))
-        dated = placed.select(*READING_COLUMNS, F.to_date("ts").alias("day"))
-        batch, _ = run_together(
-            warehouse.spark,
-            lambda: warehouse.write_batch(dated, self._readings, batch_id, partition_by=["day"]),
-            lambda: warehouse.write_batch(rejected_readings(raw), self._quarantine, batch_id),
+        """Store a batch of raw rows and quarantine the unusable. The last batch may be repeated."""
+        placed = placed_readings(parse_timestamps(raw)).withColumn("day", F.to_date("ts"))
+        run_together(
+            self._warehouse.spark,
+            lambda: self._readings.append(placed, batch_id),
+            lambda: self._warehouse.write_batch(rejected_readings(raw), self._quarantine, batch_id),
         )
+        batch = self._readings.read(batch_id=batch_id)
         touched = materialize(_closing_readings(batch))
         self._closings.merge(touched, _closing_readings)
         if batch_id == 0:
             # The first batch, usually by far the largest, is the whole history by itself.
-            readings = batch.withColumn("batch", F.lit(batch_id))
-            return Revision(batch_id, touched.select(*_PLANT_DAY), readings, touched.limit(0))
+            return Revision(batch_id, touched.select(*_PLANT_DAY), batch, touched.limit(0))
         return self._revision(batch_id, touched)
 
     def latest_day(self) -> Column:
@@ -95,12 +91,8 @@ class ReadingLog:
     def _revision(self, batch_id: int, touched: DataFrame) -> Revision:
         changed = materialize(self._changed_days(touched))
         plant_days = changed.select(*_PLANT_DAY)
-        days = [F.lit(day).cast("date") for day in self._closings.partitions_of(plant_days)]
-        own_readings = (
-            self._warehouse.read_table(self._readings, _LOG_SCHEMA)
-            .where(F.col("day").isin(*days))
-            .join(plant_days, _PLANT_DAY, "left_semi")
-        )
+        on_those_days = self._readings.read(self._closings.partitions_of(plant_days))
+        own_readings = on_those_days.join(plant_days, _PLANT_DAY, "left_semi")
         predecessors = changed.where(F.col("before").isNotNull()).select("plant", "before.*")
         readings = materialize(union_all([own_readings, predecessors]))
         return Revision(batch_id, plant_days, readings, predecessors)

@@ -9,9 +9,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wattledger.operators.frames import no_rows, union_all
+from wattledger.operators.frames import union_all
 from wattledger.runtime import run_together
-from wattledger.sources.files import StoragePath
+from wattledger.sources.files import StoragePath, read_partitions
 
 _BUCKETS = 16
 
@@ -51,9 +51,8 @@ class UpsertTable:
 
     def partitions(self) -> list[str]:
         """The partitions that the table has."""
-        prefix = f"{self._column}="
-        folders = StoragePath(self._spark, self._path).children()
-        return [name.removeprefix(prefix) for name in folders if name.startswith(prefix)]
+        folders = StoragePath(self._spark, self._path).glob(f"{self._column}=*")
+        return [folder.rpartition("=")[2] for folder in folders]
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions in which ``rows`` belong."""
@@ -63,10 +62,8 @@ class UpsertTable:
     def read(self, partitions: Sequence[str] | None = None) -> DataFrame:
         """Scan the table as it is now, or only some partitions, without listing the others."""
         chosen = self.partitions() if partitions is None else self._existing(partitions)
-        if not chosen:
-            return no_rows(self._spark, self._schema)
-        reader = self._spark.read.schema(self._schema).option("basePath", self._path)
-        return reader.parquet(*map(self._folder, chosen))
+        folders = [self._folder(partition) for partition in chosen]
+        return read_partitions(self._spark, self._path, folders, self._schema)
 
     def merge(self, changes: DataFrame, resolve: Callable[[DataFrame], DataFrame]) -> list[str]:
         """Add ``changes``, let ``resolve`` reduce old and new rows to one per key, and store that.

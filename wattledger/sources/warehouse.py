@@ -8,10 +8,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from wattledger.operators.frames import no_rows
 from wattledger.runtime import run_together, scratch_folder
 from wattledger.settings import Settings
-from wattledger.sources.files import StoragePath
+from wattledger.sources.files import StoragePath, read_partitions
 
 
 class Warehouse:
@@ -67,25 +66,14 @@ class Warehouse:
         ]
         return dict(zip(tables, run_together(self.spark, *writes)))
 
-    def write_batch(
-        self, rows: DataFrame, name: str, batch_id: int, partition_by: Sequence[str] = ()
-    ) -> DataFrame:
-        """Append a batch to a table and return a scan of the batch.
-
-        Each batch has its own folder, so writing one again after a stop repeats no rows.
-        """
-        folder = f"{self.path(name)}/batch={batch_id}"
-        balanced = rows.hint("rebalance", *partition_by) if partition_by else rows
-        balanced.write.option("partitionOverwriteMode", "static").parquet(
-            folder, mode="overwrite", partitionBy=list(partition_by)
-        )
-        return self.spark.read.schema(rows.schema).parquet(folder)
+    def write_batch(self, rows: DataFrame, name: str, batch_id: int) -> None:
+        """Add a batch to a table, in a folder of its own so that a replay repeats no rows."""
+        rows.write.parquet(f"{self.path(name)}/batch={batch_id}", mode="overwrite")
 
     def read_table(self, name: str, schema: StructType | str | None = None) -> DataFrame:
         """Scan a stored table. Given its ``schema``, it may also be empty or not yet written."""
         path = self.path(name)
         if schema is None:
             return self.spark.read.parquet(path)
-        if not StoragePath(self.spark, path).exists():
-            return no_rows(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(path)
+        folders = [path] if StoragePath(self.spark, path).exists() else []
+        return read_partitions(self.spark, path, folders, schema)

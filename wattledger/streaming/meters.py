@@ -10,6 +10,7 @@ from wattledger.operators import exceptions, readings
 from wattledger.runtime import materialize, run_together
 from wattledger.settings import Settings
 from wattledger.sources import meter_csv
+from wattledger.sources.append import AppendTable
 from wattledger.sources.reading_log import ReadingLog
 from wattledger.sources.tables import stream_input
 from wattledger.sources.upsert import UpsertTable, bucket_of
@@ -27,8 +28,8 @@ def stream_meter_file_ingest(
     spark: SparkSession, source: str, target: str | None = None, *, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Append each valid line of each landing meter file, once, to a typed table."""
-    warehouse, table = Warehouse(spark, target), "live.file_readings"
-    columns = ("file_id", "plant", "ts", "day", "reading")
+    warehouse = Warehouse(spark, target)
+    table = AppendTable(spark, warehouse.path("live.file_readings"), FILE_READINGS_SCHEMA)
 
     def apply_batch(files: DataFrame, batch_id: int) -> None:
         lines = materialize(
@@ -37,17 +38,17 @@ def stream_meter_file_ingest(
             .withColumn("reason", F.coalesce("reason", readings.rejection_reason(F.col("ts"))))
             .withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line")))
         )
-        valid = meter_csv.accepted_lines(lines).withColumn("day", F.to_date("ts")).select(*columns)
+        valid = meter_csv.accepted_lines(lines).withColumn("day", F.to_date("ts"))
         invalid = meter_csv.rejected_lines(lines).drop("ts")
         run_together(
             spark,
-            lambda: warehouse.write_batch(valid, table, batch_id, partition_by=["day"]),
+            lambda: table.append(valid, batch_id),
             lambda: warehouse.write_batch(invalid, "quarantine.streamed_lines", batch_id),
         )
 
     files = stream_input(spark, source, "meter_files", pace.files_per_batch)
     run_stream(files.dropDuplicates(["file_id"]), apply_batch, warehouse, "file_readings", pace)
-    return warehouse.read_table(table, FILE_READINGS_SCHEMA).select(*columns)
+    return table.read().select("file_id", "plant", "ts", "day", "reading")
 
 
 def stream_latest_reading(
