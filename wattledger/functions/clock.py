@@ -15,6 +15,7 @@ from wattledger.functions.columns import ColumnOrName, as_column
 # A meter time is day first, such as 31.01.2024 07:00 or 1.2.2024 7:00. The last alternative
 # matches any other text and leaves the groups empty.
 _METER_TIME = r"(?s)\A(?:(\d{1,2})\.(\d{1,2})\.(?!0000)(\d{4}) (\d{1,2}:\d{1,2})\z|.*)"
+_PADDED_METER_TIME = r"\A\d\d\.\d\d\.(?!0000)\d\d\d\d \d\d:\d\d\z"
 
 _EPOCH = "1970-01-01 00:00:00"
 
@@ -34,7 +35,14 @@ def instant(text: str) -> Column:
 
 def parse_meter_time(text: ColumnOrName) -> Column:
     """A meter's day-first time as wall clock; null unless the whole text is a real time."""
-    return F.regexp_replace(text, _METER_TIME, "$3-$2-$1 $4").try_cast("timestamp_ntz")
+    # Most times are padded, and cutting those at fixed bytes takes half as long as the pattern.
+    part, dash = as_column(text).cast("binary").substr, F.lit(b"-")
+    rearranged = F.concat(part(7, 4), dash, part(4, 2), dash, part(1, 2), part(11, 6))
+    return (
+        F.when(as_column(text).rlike(_PADDED_METER_TIME), rearranged.cast("string"))
+        .otherwise(F.regexp_replace(text, _METER_TIME, "$3-$2-$1 $4"))
+        .try_cast("timestamp_ntz")
+    )
 
 
 def hour_of_day(wall_time: ColumnOrName) -> Column:
@@ -93,5 +101,7 @@ def local_text(ts: ColumnOrName, zone: str) -> Column:
     """An instant as local text with its offset, such as ``2024-02-05 14:00:00+01:00``."""
     local = local_time(ts, zone)
     offset = (local - utc_time(ts)).cast("long")
-    hours_and_minutes = F.substring(from_minutes(F.floor(F.abs(offset) / 60)).cast("string"), 12, 5)
-    return F.concat(local.cast("string"), F.when(offset < 0, "-").otherwise("+"), hours_and_minutes)
+    as_time = F.timestamp_add("SECOND", F.abs(offset), wall_clock(_EPOCH)).cast("string")
+    # Only offsets from before the days of standard time have seconds.
+    digits = F.substring(as_time, 12, F.when(offset % 60 == 0, 5).otherwise(8))
+    return F.concat(local.cast("string"), F.when(offset < 0, "-").otherwise("+"), digits)

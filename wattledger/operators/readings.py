@@ -21,6 +21,7 @@ from wattledger.functions.columns import evaluated_once, is_true
 from wattledger.functions.numeric import finite
 from wattledger.operators.frames import latest_day, time_range
 from wattledger.operators.series import Series
+from wattledger.runtime import materialize
 from wattledger.settings import DEFAULTS
 
 READING_COLUMNS = ("plant", "ts", "reading")
@@ -64,19 +65,29 @@ def current_readings(readings: DataFrame) -> DataFrame:
     )
 
 
+def closing_readings(placed: DataFrame) -> DataFrame:
+    """Each plant's last row of every ``day``."""
+    return (
+        placed.groupBy("plant", F.to_date("ts").alias("day"))
+        .agg(F.max(F.struct("ts", "reading")).alias("closing"))
+        .select("plant", "day", "closing.*")
+    )
+
+
 def last_day_readings(readings: DataFrame) -> DataFrame:
     """The placed rows of the latest day, and each plant's last row before it.
 
     That is all the latest day's deltas need, so the history does not have to be shuffled for them.
     """
-    flagged = flag_last_day(placed_readings(readings))
+    placed = placed_readings(readings).select(*READING_COLUMNS)
+    closings = materialize(closing_readings(placed))
+    last_day = latest_day(closings)
     predecessors = (
-        flagged.where(~F.col("is_last_day"))
+        closings.where(F.col("day") < last_day)
         .groupBy("plant")
-        .agg(F.max(F.struct("ts", "reading")).alias("last"))
-        .select("plant", "last.*")
+        .agg(F.max_by("ts", "day").alias("ts"), F.max_by("reading", "day").alias("reading"))
     )
-    return flagged.where("is_last_day").select(*READING_COLUMNS).unionByName(predecessors)
+    return placed.where(F.to_date("ts") == last_day).unionByName(predecessors)
 
 
 def plant_series(readings: DataFrame, before: str | None = None) -> Series:

@@ -6,9 +6,15 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+_DEFAULTS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
+    # One refresh or micro-batch compiles more classes than the 100 that Spark keeps by default.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+}
+
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Without ``master``, Spark's own configuration decides where."""
-    defaults = {"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false"}
-    builder = SparkSession.builder.appName("wattledger").config(map={**defaults, **(conf or {})})
+    builder = SparkSession.builder.appName("wattledger").config(map={**_DEFAULTS, **(conf or {})})
     return (builder.master(master) if master else builder).getOrCreate()

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from wattledger.functions.columns import is_true
 from wattledger.operators.frames import union_all
 from wattledger.operators.readings import (
+    closing_readings,
     parse_timestamps,
     placed_readings,
     raw_delta,
@@ -77,8 +78,8 @@ class ReadingLog:
             lambda: self._warehouse.write_batch(rejected_readings(raw), self._quarantine, batch_id),
         )
         batch = self._readings.read(batch_id=batch_id)
-        touched = materialize(_closing_readings(batch))
-        self._closings.merge(touched, _closing_readings)
+        touched = materialize(closing_readings(batch))
+        self._closings.merge(touched, closing_readings)
         if batch_id == 0:
             # The first batch, usually by far the largest, is the whole history by itself.
             return Revision(batch_id, touched.select(*_PLANT_DAY), batch, touched.limit(0))
@@ -111,8 +112,3 @@ class ReadingLog:
             .where("is_changed")
             .select(*_PLANT_DAY, "before")
         )
-
-
-def _closing_readings(rows: DataFrame) -> DataFrame:
-    closing = F.max(F.struct("ts", "reading")).alias("closing")
-    return rows.groupBy(*_PLANT_DAY).agg(closing).select(*_PLANT_DAY, "closing.*")
