@@ -32,7 +32,10 @@ def plant_profile_clusters(
         .agg(base_profile(threshold).alias("profile"))
         .where(F.array_size(F.array_compact("profile")) == len(HOURS))
     )
-    members = _assign(profiles, clusters, starts)
+    plant_count = profiles.count()
+    if plant_count < 2:
+        return profiles.select("plant", F.lit(0).alias("cluster"), F.lit(0.0).alias("distance"))
+    members = _assign(profiles, plant_count, clusters, starts)
     centres = members.groupBy("cluster").agg(
         F.array(*(F.avg(F.col("profile")[hour]) for hour in HOURS)).alias("centre")
     )
@@ -43,10 +46,7 @@ def plant_profile_clusters(
     )
 
 
-def _assign(profiles: DataFrame, clusters: int, starts: int) -> DataFrame:
-    plant_count = profiles.count()
-    if plant_count < 2:
-        return profiles.withColumn("cluster", F.lit(0))
+def _assign(profiles: DataFrame, plant_count: int, clusters: int, starts: int) -> DataFrame:
     points = profiles.withColumn("features", array_to_vector("profile"))
     arranged = repeatably_arranged(points, plant_count, "plant").select("features").checkpoint()
     fits = [
