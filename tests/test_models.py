@@ -5,6 +5,7 @@ from datetime import datetime
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.ml.regression import LinearRegressionModel
 from pyspark.sql import functions as F
@@ -38,13 +39,14 @@ def test_arima_recovers_a_daily_pattern_despite_gaps_and_peaks():
     pattern = 20 + 8 * np.sin(np.arange(24) / 24 * 2 * np.pi)
     energy = pattern[hours % 24] + rng.normal(0, 1, len(hours)) + 500 * (hours % 211 == 0)
     history = pd.DataFrame({"plant": "A", "hour": hours, "energy": energy})
-    forecast = forecast_day(history.sample(frac=0.8, random_state=0))
+    forecast = forecast_day(pa.table(history.sample(frac=0.8, random_state=0))).to_pandas()
     assert np.abs(forecast.forecast - pattern).mean() < 0.5
     assert ((forecast.lower_bound < pattern) & (pattern < forecast.upper_bound)).all()
 
 
 def test_arima_handles_a_plant_that_never_produces():
-    forecast = forecast_day(pd.DataFrame({"plant": "A", "hour": range(-900, -500), "energy": 0.0}))
+    history = pd.DataFrame({"plant": "A", "hour": range(-900, -500), "energy": 0.0})
+    forecast = forecast_day(pa.table(history)).to_pandas()
     assert (forecast[["forecast", "lower_bound", "upper_bound"]] == 0).all(axis=None)
 
 

@@ -45,7 +45,7 @@ def test_deltas_add_up_to_the_counters_progress(spark, whole_and_sliced, rows):
         progress = own[-1][2] - own[0][2]
         fallen = sum(max(before[2] - row[2], 0) for before, row in pairwise(own))
         expected.append((plant, progress, progress + fallen, without_drops(own)[-1][2] - own[0][2]))
-    totals = faults.delta_reconciliation(parsed(spark, rows))
+    totals = faults.delta_reconciliation(faults.fault_trace(parsed(spark, rows)))
     assert_rows(totals.select("plant", "raw_total", "masked_total", "bridged_total"), expected)
 
 

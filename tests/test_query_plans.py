@@ -50,6 +50,10 @@ def test_a_heavy_plant_is_shuffled_by_slice_and_rescanned_alone(plan_of, sliced)
     assert re.search(r"PushedFilters: .*In\(plant", plan)
 
 
+def test_unused_columns_of_the_fault_trace_cost_no_further_scan(plan_of, sliced):
+    assert operators(plan_of(study.consecutive_drops)).count("Scan") == 2
+
+
 def test_unused_columns_are_not_read(plan_of):
     assert "ReadSchema: struct<plant:string,ts_text:string>" in plan_of(reports.incomplete_days)
 

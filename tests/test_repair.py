@@ -1,7 +1,9 @@
 """Faults are put into known counters, and the repair has to give those counters back."""
 
+import math
+import random
 from datetime import datetime
-from itertools import accumulate
+from itertools import accumulate, pairwise
 
 import pytest
 from pyspark.sql import functions as F
@@ -25,6 +27,11 @@ CASES = {
     "dip": (changed({30: 5.0}), STEADY, {30: "dip"}),
     "double dip": (changed({30: 500.0, 31: 5.0}), STEADY, {30: "dip", 31: "dip"}),
     "two dips": (changed({30: 5.0, 32: 500.0}), STEADY, {30: "dip", 32: "dip"}),
+    "no values": (
+        changed({0: None, 30: None, 31: math.nan}),
+        changed({0: STEADY[1]}),
+        dict.fromkeys([0, 30, 31], "missing"),
+    ),
     "spike": (changed({30: 99_999.0}), STEADY, {30: "spike"}),
     "freeze": (
         changed(dict.fromkeys(range(31, 35), STEADY[30])),
@@ -51,9 +58,29 @@ def test_each_kind_of_fault_is_named_and_undone(spark, tmp_path, whole_and_slice
         assert {hour: row[5] for hour, row in enumerate(own) if row[5]} == faults, plant
 
 
+def test_noisy_counters_with_random_faults_come_close_to_the_truth(spark, tmp_path):
+    rng, rows, true_energy = random.Random(1), [], []
+    for plant in "ABCDE":
+        counter = list(accumulate(rng.uniform(15, 25) for _ in range(600)))
+        true_energy += [later - earlier for earlier, later in pairwise(counter)]
+        shown = counter[:300] + [reading - counter[299] for reading in counter[300:]]
+        for hour in rng.sample(range(15, 590, 10), 25):
+            first, second = shown[hour : hour + 2]
+            faults = [[second, first], [first - 700, second], [None, second], [first] * 5]
+            fault = rng.choice(faults)
+            shown[hour : hour + len(fault)] = fault
+        rows += hourly_rows(plant, shown)
+    source = write_source(tmp_path, meter_readings=rows)
+    energy = [row[4] for row in rows_of(health.repair_meter_series(spark, source))]
+    known = [value for value in energy if value is not None]
+    errors = [abs(found - true) for found, true in zip(known, true_energy, strict=True)]
+    assert max(known) <= 25
+    assert sum(errors) < 0.015 * sum(true_energy)
+
+
 def test_odd_counters_come_out_whole_and_rising(spark, odd_source):
     repaired = rows_of(health.repair_meter_series(spark, odd_source))
-    times = {row[:2] for row in defined_rows(odd_source, "usable_readings")}
+    times = {row[:2] for row in defined_rows(odd_source, "placed_readings")}
     assert [row[:2] for row in repaired] == sorted(times)
     assert all(row[3] is not None and (row[4] is None or row[4] >= 0) for row in repaired)
 

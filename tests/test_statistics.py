@@ -2,7 +2,7 @@
 
 import math
 from collections import Counter, defaultdict
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 import numpy as np
 import pytest
@@ -201,6 +201,34 @@ def test_regression_agrees_with_least_squares(spark, source):
     assert_rows(study.energy_driver_regression(spark, source), expected)
 
 
+def test_trends_agree_with_a_fitted_line(spark, source):
+    days = grouped(
+        (plant, (day.toordinal(), total))
+        for plant, day, total, *_ in defined_rows(source, "priced_plant_days")
+    )
+    expected = []
+    for plant, points in days.items():
+        x, y = (values - values.mean() for values in np.array(points).T)
+        explained = (x @ y) ** 2 / ((x @ x) * (y @ y))
+        p_value = beta_cdf(1 - explained, (len(x) - 2) / 2, 0.5)
+        expected.append((plant, len(x), (x @ y) / (x @ x), explained, p_value))
+    assert_rows(study.production_trend(spark, source), expected)
+
+
+def test_trends_of_too_few_constant_and_perfectly_rising_days(spark):
+    plants = {"two days": [1, 5], "constant": [3, 3, 3], "rising": [0, 2, 4, 6]}
+    rows = [
+        (plant, datetime(2024, 1, day), float(total))
+        for plant, totals in plants.items()
+        for day, total in enumerate(totals, 1)
+    ]
+    clean = spark.createDataFrame(rows, "plant string, ts timestamp_ntz, energy double")
+    assert_rows(
+        influences.production_trend(clean),
+        [("two days", 2, 4, None, None), ("constant", 3, 0, None, None), ("rising", 4, 2, 1, 0)],
+    )
+
+
 def test_degenerate_regressions(spark):
     plants = {
         "constant total": [(0.1, step, step**2) for step in range(5)],

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 
 _PERIOD = 24
 _SEASONAL_MA_GRID = np.linspace(0.0, 1.0, 21)
@@ -13,42 +13,33 @@ _COVERAGE = 0.95
 _NORMAL_QUANTILE = 1.96
 
 
-def forecast_day(history: pd.DataFrame) -> pd.DataFrame:
+def forecast_day(history: pa.Table) -> pa.Table:
     """Forecast hours 0 to 23 from a plant's ``energy`` at earlier, hence negative, ``hour``s.
 
-    The model is fitted by conditional least squares. Its seasonal part amounts to an exponentially
-    smoothed level for each hour of day, so each candidate for that coefficient costs one pass over
-    the days, and the autoregressive coefficient then has a closed form. Gaps are skipped.
+    The model is fitted by conditional least squares: the seasonal moving-average coefficient over
+    a grid, and for each candidate the autoregressive coefficient in closed form. Gaps are skipped.
     """
-    history = history.sort_values("hour")
+    history = history.sort_by("hour")
     hours = history["hour"].to_numpy()
-    day, hour_of_day = np.unique(hours // _PERIOD, return_inverse=True)[1], hours % _PERIOD
-    typical, energy = _clip_outliers(history["energy"].to_numpy(), hour_of_day)
-    days = np.full((day[-1] + 1, _PERIOD), np.nan)
-    days[day, hour_of_day] = energy
+    levels, surprises = _seasonal_filter(hours, _clip_outliers(history["energy"].to_numpy()))
 
-    levels = np.tile(typical, (len(_SEASONAL_MA_GRID), 1))
-    surprises = np.empty((len(_SEASONAL_MA_GRID), *days.shape))
-    for index, observed in enumerate(days):
-        surprises[:, index] = observed - levels
-        levels += (1 - _SEASONAL_MA_GRID[:, None]) * np.nan_to_num(surprises[:, index])
-    current = surprises[:, day, hour_of_day]
-    lagged = np.pad(current[:, :-1] * (np.diff(hours) == 1), ((0, 0), (1, 0)))
-    ar = (current * lagged).sum(axis=1) / np.maximum((lagged**2).sum(axis=1), 1e-12)
+    lagged = np.zeros_like(surprises)
+    lagged[:, 1:] = surprises[:, :-1] * (np.diff(hours) == 1)
+    ar = (surprises * lagged).sum(axis=1) / np.maximum((lagged**2).sum(axis=1), 1e-12)
     ar = ar.clip(-_MAX_AR, _MAX_AR)
-    innovations = current - ar[:, None] * lagged
+    innovations = surprises - ar[:, None] * lagged
     best = (innovations**2).sum(axis=1).argmin()
 
     decay = ar[best] ** (np.arange(_PERIOD) - hours[-1])
-    forecast = np.maximum(levels[best] + decay * current[best, -1], 0)
+    forecast = np.maximum(levels[best] + decay * surprises[best, -1], 0)
     # Innovations have heavier tails than the normal, so take the wider of the two quantiles.
     errors = np.abs(innovations[best])
     one_step = max(_NORMAL_QUANTILE * np.sqrt(np.mean(errors**2)), np.quantile(errors, _COVERAGE))
     margin = one_step * np.sqrt((1 - decay**2) / (1 - ar[best] ** 2))
-    return pd.DataFrame(
+    return pa.table(
         {
-            "plant": history["plant"].iloc[0],
-            "hour": np.arange(_PERIOD),
+            "plant": pa.repeat(history["plant"][0], _PERIOD),
+            "hour": np.arange(_PERIOD, dtype=np.int32),
             "forecast": forecast,
             "lower_bound": np.maximum(forecast - margin, 0),
             "upper_bound": forecast + margin,
@@ -56,11 +47,29 @@ def forecast_day(history: pd.DataFrame) -> pd.DataFrame:
     )
 
 
-def _clip_outliers(energy: np.ndarray, hour_of_day: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Pull peaks in to Tukey's far fences; return the mean per hour of day and the values."""
+def _seasonal_filter(hours: np.ndarray, energy: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each candidate coefficient: the final level of each hour of day, and each value's error.
+
+    A seasonal difference with one moving-average term amounts to smoothing each hour of day
+    exponentially. The levels start from the hours' means.
+    """
+    day, hour_of_day = np.unique(hours // _PERIOD, return_inverse=True)[1], hours % _PERIOD
+    values, is_known = np.zeros((2, day[-1] + 1, _PERIOD))
+    values[day, hour_of_day], is_known[day, hour_of_day] = energy, 1
+    counts = is_known.sum(axis=0)
+    means = np.where(counts > 0, values.sum(axis=0) / np.maximum(counts, 1), energy.mean())
+
+    gains = 1 - _SEASONAL_MA_GRID[:, None]
+    levels = np.tile(means, (len(gains), 1))
+    surprises = np.empty((len(gains), *values.shape))
+    for index in range(len(values)):
+        surprises[:, index] = (values[index] - levels) * is_known[index]
+        levels += gains * surprises[:, index]
+    return levels, surprises[:, day, hour_of_day]
+
+
+def _clip_outliers(energy: np.ndarray) -> np.ndarray:
+    """Pull peaks in to Tukey's far fences, unless the middle half of the values is all the same."""
     low, high = np.quantile(energy, [0.25, 0.75])
-    if high > low:
-        energy = energy.clip(low - _FENCE_IQRS * (high - low), high + _FENCE_IQRS * (high - low))
-    counts = np.bincount(hour_of_day, minlength=_PERIOD)
-    means = np.bincount(hour_of_day, energy, _PERIOD) / np.maximum(counts, 1)
-    return np.where(counts > 0, means, energy.mean()), energy
+    reach = _FENCE_IQRS * (high - low)
+    return energy.clip(low - reach, high + reach) if reach > 0 else energy

@@ -32,7 +32,7 @@ def seasonal_arima_forecast(staged: DataFrame, min_hours: int = 14 * 24) -> Data
     )
     return (
         history.groupBy("plant")
-        .applyInPandas(sarima.forecast_day, _FORECAST_SCHEMA)
+        .applyInArrow(sarima.forecast_day, _FORECAST_SCHEMA)
         .withColumn("ts", at_hour(last_day, "hour"))
         .select("plant", "ts", "forecast", "lower_bound", "upper_bound")
     )

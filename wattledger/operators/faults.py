@@ -1,4 +1,4 @@
-"""Diagnosing falling meters. Everything here starts from parsed readings."""
+"""Diagnosing falling meters. ``readings`` are parsed rows, a ``trace`` is their fault trace."""
 
 from __future__ import annotations
 
@@ -8,26 +8,45 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattledger.functions.clock import from_minutes, to_minutes
-from wattledger.operators.readings import counter_series, fell, plant_series
+from wattledger.operators.readings import READING_COLUMNS, counter_series, fell, plant_series
 from wattledger.runtime import materialize
 from wattledger.settings import DEFAULTS
 
 _MINUTES_PER_WEEK = 7 * 24 * 60
 
 
-def consecutive_drops(readings: DataFrame, before: str | None = None) -> DataFrame:
-    """Every *double drop*: a row that falls right after another fall."""
+def fault_trace(readings: DataFrame, before: str | None = None) -> DataFrame:
+    """Every placed row with the two readings before it, and its ``bridged`` delta unless it fell.
+
+    One sort thus serves all who look at drops. Columns that a query leaves unused cost nothing.
+    """
+    is_kept = ~fell("reading", "previous_reading")
+    bridged = F.when(is_kept, F.col("reading") - F.col("last_kept.reading"))
     return (
         plant_series(readings, before)
         .lag("reading", "previous_reading", "start_reading")
-        .where(fell("reading", "previous_reading") & fell("previous_reading", "start_reading"))
-        .select("plant", "ts", "reading", "previous_reading", "start_reading")
+        .earlier_max(F.when(is_kept, F.struct("ts", "reading")), "last_kept")
+        .select(
+            *READING_COLUMNS,
+            "previous_reading",
+            "start_reading",
+            (~is_kept).alias("is_drop"),
+            fell("previous_reading", "start_reading").alias("follows_drop"),
+            bridged.alias("bridged"),
+        )
+    )
+
+
+def consecutive_drops(trace: DataFrame) -> DataFrame:
+    """Every *double drop*: a row that falls right after another fall."""
+    return trace.where("is_drop AND follows_drop").select(
+        *READING_COLUMNS, "previous_reading", "start_reading"
     )
 
 
-def first_double_drop(readings: DataFrame, before: str | None = None) -> DataFrame:
+def first_double_drop(trace: DataFrame) -> DataFrame:
     """The earliest double drop, ties going to the first plant by name; no row if there is none."""
-    return consecutive_drops(readings, before).orderBy("ts", "plant").limit(1)
+    return consecutive_drops(trace).orderBy("ts", "plant").limit(1)
 
 
 def incident_window(placed: DataFrame, incident: DataFrame, hours: int = 3) -> DataFrame:
@@ -88,26 +107,13 @@ def fault_episodes(readings: DataFrame) -> DataFrame:
     )
 
 
-def delta_reconciliation(
-    readings: DataFrame, threshold: float = DEFAULTS.peak_threshold
-) -> DataFrame:
-    """Each plant's energy and peaks under the raw, masked and bridged delta, from one sort.
+def delta_reconciliation(trace: DataFrame, threshold: float = DEFAULTS.peak_threshold) -> DataFrame:
+    """Each plant's energy and peaks under the raw, masked and bridged delta.
 
     A *false peak* is a masked peak that is merely the recovery from a drop.
     """
-    rows = (
-        plant_series(readings)
-        .lag("reading", "previous", "two_back")
-        .earlier_max(F.when(~fell(), F.struct("ts", "reading")), "last_kept")
-        .select(
-            "plant",
-            (F.col("reading") - F.col("previous")).alias("raw"),
-            F.when(~fell(), F.col("reading") - F.col("last_kept.reading")).alias("bridged"),
-            fell("previous", "two_back").alias("follows_drop"),
-        )
-    )
-    raw = F.col("raw")
-    return rows.groupBy("plant").agg(
+    raw = F.col("reading") - F.col("previous_reading")
+    return trace.groupBy("plant").agg(
         F.sum(raw).alias("raw_total"),
         F.sum(F.when(raw >= 0, raw)).alias("masked_total"),
         F.sum("bridged").alias("bridged_total"),
@@ -118,20 +124,18 @@ def delta_reconciliation(
     )
 
 
-def incident_neighbourhoods(readings: DataFrame, plants: DataFrame, hours: int = 3) -> DataFrame:
+def incident_neighbourhoods(trace: DataFrame, plants: DataFrame, hours: int = 3) -> DataFrame:
     """For each double drop, the readings and drops of the area's other plants within ``hours``.
 
     Incidents are never paired with readings. Rows are counted per minute, and an incident's
     neighbours are its area's count around that minute less its own plant's.
     """
     minutes = materialize(
-        plant_series(readings)
-        .lag("reading", "previous", "two_back")
-        .rows.groupBy("plant", to_minutes("ts").alias("minute"))
+        trace.groupBy("plant", to_minutes("ts").alias("minute"))
         .agg(
             F.count("*").alias("readings"),
-            F.count_if(fell()).alias("drops"),
-            F.bool_or(fell() & fell("previous", "two_back")).alias("has_incident"),
+            F.count_if("is_drop").alias("drops"),
+            F.bool_or(F.col("is_drop") & F.col("follows_drop")).alias("has_incident"),
         )
         .join(plants.select("plant", "area"), "plant", "left")
     )

@@ -1,4 +1,4 @@
-"""Whether a plant's daily production follows the power price or the temperature."""
+"""Whether production follows the power price, the temperature, demand or the passing of time."""
 
 from __future__ import annotations
 
@@ -6,9 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattledger.functions.numeric import varies
+from wattledger.functions.tails import f_upper_tail
+from wattledger.operators.feeds import LOAD, current_values
+from wattledger.operators.frames import calendar_columns
 from wattledger.operators.readings import measured
+from wattledger.settings import DEFAULTS
 
-_MIN_CORRELATION_DAYS = 3
+_MIN_CORRELATION_POINTS = 3
 _MIN_REGRESSION_DAYS = 4
 # Beyond this squared correlation the effects of price and temperature cannot be told apart.
 _COLLINEAR = 0.999999
@@ -19,9 +23,7 @@ def plant_days(
 ) -> DataFrame:
     """Each plant's daily ``total`` with its area's price and its location's weather, if known."""
     return (
-        measured(clean)
-        .groupBy("plant", F.to_date("ts").alias("day"))
-        .agg(F.sum("energy").alias("total"))
+        _daily_totals(clean)
         .join(plants.select("plant", "area", "location"), "plant", "left")
         .join(daily_prices.select("area", "day", "price"), ["area", "day"], "left")
         .join(weather, ["location", "day"], "left")
@@ -32,7 +34,10 @@ def price_temperature_correlation(days: DataFrame) -> DataFrame:
     """Correlate each plant's totals with price, temperature and lagged temperature."""
     return days.groupBy("plant").agg(
         F.count("*").alias("day_count"),
-        *(_correlation(name).alias(f"corr_{name}") for name in ("price", "tavg", "tavg_lag2")),
+        *(
+            _correlation("total", name).alias(f"corr_{name}")
+            for name in ("price", "tavg", "tavg_lag2")
+        ),
     )
 
 
@@ -73,8 +78,61 @@ def price_temperature_regression(days: DataFrame) -> DataFrame:
     )
 
 
-def _correlation(other: str) -> Column:
-    total = F.when(F.col(other).isNotNull(), F.col("total"))
-    is_defined = (F.count(other) >= _MIN_CORRELATION_DAYS) & varies(total) & varies(other)
-    spread = F.stddev_pop(total) * F.stddev_pop(other)
-    return F.when(is_defined, F.try_divide(F.covar_pop(total, other), spread))
+def production_trend(clean: DataFrame) -> DataFrame:
+    """Each plant's linear trend in its daily totals, in MWh per day, with a two-sided p-value.
+
+    The test takes the days as independent, so it overstates trends of plants with long spells.
+    """
+    days = _daily_totals(clean).withColumn("day_number", F.unix_date("day"))
+    fits = days.groupBy("plant").agg(
+        F.count("*").alias("day_count"),
+        F.regr_slope("total", "day_number").alias("slope"),
+        (_correlation("total", "day_number") ** 2).alias("r_squared"),
+    )
+    explained, df = F.col("r_squared"), F.col("day_count") - 2
+    statistic = F.when(explained < 1, F.try_divide(explained * df, 1 - explained))
+    p_value = F.when(explained >= 1, 0.0).otherwise(f_upper_tail(statistic, F.lit(1), df))
+    return fits.withColumn("p_value", p_value)
+
+
+def peak_demand_alignment(
+    clean: DataFrame,
+    plants: DataFrame,
+    load_downloads: DataFrame,
+    threshold: float = DEFAULTS.peak_threshold,
+    zone: str = DEFAULTS.zone,
+) -> DataFrame:
+    """Per area, how its plants' peak rate and its mean consumption go together over the day."""
+    demand = (
+        calendar_columns(current_values(load_downloads, LOAD), zone)
+        .groupBy("area", "hour_of_day")
+        .agg(F.avg(LOAD.value).alias("demand"))
+    )
+    return (
+        calendar_columns(measured(clean))
+        .groupBy("plant", "hour_of_day")
+        .agg(F.count("*").alias("rows"), F.count_if(F.col("energy") > threshold).alias("peaks"))
+        .join(plants.select("plant", "area"), "plant")
+        .groupBy("area", "hour_of_day")
+        .agg(F.sum("peaks").alias("peaks"), (F.sum("peaks") / F.sum("rows")).alias("peak_rate"))
+        .join(demand, ["area", "hour_of_day"])
+        .groupBy("area")
+        .agg(
+            F.count("*").alias("hour_count"),
+            F.sum("peaks").alias("peak_count"),
+            _correlation("peak_rate", "demand").alias("corr_demand"),
+        )
+    )
+
+
+def _daily_totals(clean: DataFrame) -> DataFrame:
+    days = measured(clean).groupBy("plant", F.to_date("ts").alias("day"))
+    return days.agg(F.sum("energy").alias("total"))
+
+
+def _correlation(own: str, other: str) -> Column:
+    """Pearson's coefficient where ``other`` is known; null for too few points or a constant."""
+    paired = F.when(F.col(other).isNotNull(), F.col(own))
+    is_defined = (F.count(other) >= _MIN_CORRELATION_POINTS) & varies(paired) & varies(other)
+    spread = F.stddev_pop(paired) * F.stddev_pop(other)
+    return F.when(is_defined, F.try_divide(F.covar_pop(paired, other), spread))

@@ -2,20 +2,21 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattledger.functions.clock import to_minutes
 from wattledger.functions.columns import is_true
 from wattledger.functions.numeric import interpolate
-from wattledger.operators.readings import current_readings, fell
+from wattledger.operators.frames import union_all
+from wattledger.operators.readings import fell, placed_readings
 from wattledger.operators.series import Series
 from wattledger.runtime import materialize
 from wattledger.settings import DEFAULTS
 
-_ESTIMATED_FAULTS = ("spike", "dip", "frozen")
+_ESTIMATED_FAULTS = ("missing", "spike", "dip", "frozen")
+# What each step hands to the next. ``level`` is the counter as repaired so far.
+_PROGRESS = ("reading", "level", "repair")
 
 
 def repair_meter_series(
@@ -29,15 +30,21 @@ def repair_meter_series(
     * ``swapped``: two neighbouring values came in the wrong order and were exchanged;
     * ``replaced``: the counter fell and stayed low for ``patience`` more readings. From here on it
       is lifted to continue the old one, with no energy assumed for the change-over;
-    * ``spike`` and ``dip``: a value far too high or too low, now estimated from the sound ones;
+    * ``missing``, ``spike`` and ``dip``: no value, or one too high or too low, now estimated from
+      the sound values around it;
     * ``frozen``: the counter stood still at an hour when the plant usually produces, and then
       caught up by more than ``threshold``. That energy is spread over the standstill.
     """
-    current = current_readings(readings).select("plant", "ts", "reading")
-    series = Series.of(current, ["plant"], ["ts"], like=readings)
-    series = _undo_swaps_and_mark_spikes(series).keep("reading", "level", "repair")
-    series = _splice_replacements(series, patience).keep("reading", "level", "repair")
-    series = _mark_dips_and_freezes(series, threshold).keep("reading", "level", "repair")
+    has_value = F.col("reading").isNotNull()
+    last_received = F.max(F.when(has_value, F.struct("received_at", "reading")))["reading"]
+    current = placed_readings(readings).groupBy("plant", "ts").agg(last_received.alias("reading"))
+    times = Series.of(current, ["plant"], ["ts"], like=readings)
+    missing = times.where(~has_value).with_columns(repair=F.lit("missing")).rows
+
+    series = _undo_swaps_and_mark_spikes(times.where(has_value)).keep(*_PROGRESS)
+    series = _splice_replacements(series, patience).keep(*_PROGRESS)
+    series = _mark_dips_and_freezes(series, threshold)
+    series = series.transform(lambda rows: union_all([rows, missing])).keep(*_PROGRESS)
     energy = F.col("level") - F.col("previous")
     return (
         _estimate_marked(series)
@@ -54,7 +61,7 @@ def repair_meter_series(
 
 
 def _undo_swaps_and_mark_spikes(series: Series) -> Series:
-    """Start ``level``, the counter as repaired so far. A spike holds the level before it."""
+    """Start the level. For now, a spike holds the level before it."""
     two_back, previous, reading, following, two_on = map(
         F.col, ("two_back", "previous", "reading", "following", "two_on")
     )
@@ -93,34 +100,39 @@ def _splice_replacements(series: Series, patience: int) -> Series:
 
 def _mark_dips_and_freezes(series: Series, threshold: float) -> Series:
     level, high = F.col("level"), F.col("high")
-    series = series.earlier_max("level", "high").later_min(F.when(level > high, level), "next_high")
-    rows = materialize(series.rows.withColumn("hour", F.hour("ts")))
-    habits = rows.groupBy("plant", "hour").agg(
-        (F.count_if(level > high) >= F.count_if(level == high)).alias("usually_produces")
-    )
+
+    def with_habits(rows: DataFrame) -> DataFrame:
+        stored = materialize(rows.withColumn("hour", F.hour("ts")))
+        usually_produces = F.count_if(level > high) >= F.count_if(level == high)
+        habits = stored.groupBy("plant", "hour").agg(usually_produces.alias("usually_produces"))
+        return stored.join(habits, ["plant", "hour"])
+
     catches_up = F.col("next_high") - level > threshold
     is_frozen = (level == high) & F.col("usually_produces") & catches_up
     # Rounding can leave a spliced level a hair below the old one; that is still the replacement.
-    is_replaced = is_true(F.col("repair") == "replaced")
-    return replace(series, rows=rows.join(habits, ["plant", "hour"])).with_columns(
-        level=F.greatest(level, high),
-        repair=F.when((level < high) & ~is_replaced, "dip").otherwise(
-            F.coalesce("repair", F.when(is_frozen, "frozen"))
-        ),
+    is_dip = (level < high) & ~is_true(F.col("repair") == "replaced")
+    return (
+        series.earlier_max("level", "high")
+        .later_min(F.when(level > high, level), "next_high")
+        .transform(with_habits)
+        .with_columns(
+            level=F.greatest(level, high),
+            repair=F.coalesce(F.when(is_dip, "dip"), "repair", F.when(is_frozen, "frozen")),
+        )
     )
 
 
 def _estimate_marked(series: Series) -> Series:
-    """Put marked rows on the line between the sound rows around them, or else hold the level."""
+    """Put marked rows on the line between the sound rows around them, or level with the nearest."""
     is_marked = is_true(F.col("repair").isin(*_ESTIMATED_FAULTS))
     sound = F.when(~is_marked, F.struct(to_minutes("ts").alias("minute"), "level"))
     start, end = F.col("start"), F.col("end")
-    estimate = interpolate(
+    on_the_line = interpolate(
         to_minutes("ts"), start["minute"], end["minute"], start["level"], end["level"]
     )
-    is_enclosed = is_marked & start.isNotNull() & end.isNotNull()
-    return (
-        series.later_min(sound, "end")
-        .earlier_max(sound, "start")
-        .with_columns(level=F.when(is_enclosed, estimate).otherwise(F.col("level")))
+    level = (
+        F.when(~is_marked, F.col("level"))
+        .when(start.isNotNull() & end.isNotNull(), on_the_line)
+        .otherwise(F.coalesce(start, end)["level"])
     )
+    return series.later_min(sound, "end").earlier_max(sound, "start").with_columns(level=level)

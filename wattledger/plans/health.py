@@ -47,7 +47,7 @@ def approx_reporting_plants(spark: SparkSession, source: str) -> DataFrame:
 def delta_reconciliation(spark: SparkSession, source: str) -> DataFrame:
     """The three definitions of energy side by side per plant, with the peaks that faults fake."""
     inputs = Inputs(spark, source)
-    return faults.delta_reconciliation(inputs.readings, inputs.threshold)
+    return faults.delta_reconciliation(faults.fault_trace(inputs.readings), inputs.threshold)
 
 
 def drop_causes(spark: SparkSession, source: str) -> DataFrame:
@@ -63,7 +63,7 @@ def fault_episodes(spark: SparkSession, source: str) -> DataFrame:
 def incident_neighbourhoods(spark: SparkSession, source: str) -> DataFrame:
     """Whether other plants of the area fell around each double drop, a sign of an import fault."""
     inputs = Inputs(spark, source)
-    return faults.incident_neighbourhoods(inputs.readings, inputs.plants)
+    return faults.incident_neighbourhoods(faults.fault_trace(inputs.readings), inputs.plants)
 
 
 def repeated_drop_removal(spark: SparkSession, source: str) -> DataFrame:

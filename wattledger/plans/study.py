@@ -14,11 +14,12 @@ from wattledger.operators import (
     prices,
     significance,
 )
-from wattledger.operators.feeds import PRICE
+from wattledger.operators.feeds import LOAD, PRICE
 from wattledger.operators.frames import time_range
+from wattledger.operators.readings import READING_COLUMNS
 from wattledger.plans.inputs import Inputs
 from wattledger.plans.publish import with_quarantine
-from wattledger.runtime import run_together
+from wattledger.runtime import materialize, run_together
 from wattledger.sources.tables import read_weather
 from wattledger.sources.warehouse import Warehouse
 
@@ -31,23 +32,25 @@ def fleet_analysis_report(spark: SparkSession, source: str, target: str | None =
     def store(name: str, rows: DataFrame) -> DataFrame:
         return warehouse.write_table(rows, f"study.{name}")
 
-    clean = with_quarantine(warehouse, inputs.raw, lambda: store("clean_readings", inputs.clean))
-    anova, kruskal, reading_count, context, *_ = run_together(
+    trace = with_quarantine(warehouse, inputs.raw, lambda: materialize(_fault_trace(inputs)))
+    energy = F.col("bridged")
+    clean = trace.where(~F.col("is_drop")).select(*READING_COLUMNS, energy.alias("energy"))
+    incident = faults.incident_window(trace, faults.first_double_drop(trace))
+    kruskal, anova, context, *_ = run_together(
         spark,
-        lambda: store("anova_base", significance.anova_base(clean, threshold)),
         lambda: store("kruskal_peak", significance.kruskal_peak(clean, threshold)),
-        lambda: _studied_readings(inputs).count(),
+        lambda: store("anova_base", significance.anova_base(clean, threshold)),
         lambda: store("daily_context", fleet.scale_context(_daily_context(inputs, clean))),
         lambda: store("hourly_price_overlay", _hourly_overlay(inputs, clean)),
-        lambda: store("incident_window", _incident_window(inputs)),
+        lambda: store("clean_readings", clean),
+        lambda: store("incident_window", incident),
         lambda: store("energy_histogram", distributions.energy_histogram(clean)),
         lambda: store("distribution_summary", distributions.distribution_summary(clean, threshold)),
     )
-    energy = F.col("energy")
-    totals = clean.agg(
+    totals = trace.agg(
         F.count_distinct("plant").alias("plant_count"),
-        F.lit(reading_count).cast("long").alias("reading_count"),
-        (reading_count - F.count("*")).alias("drop_count"),
+        F.count("*").alias("reading_count"),
+        F.count_if("is_drop").alias("drop_count"),
         F.count_if(energy > threshold).alias("peak_count"),
         F.avg(F.when(energy <= threshold, energy)).alias("base_mean"),
     )
@@ -77,19 +80,19 @@ def daily_counter_curve(spark: SparkSession, source: str) -> DataFrame:
 
 def consecutive_drops(spark: SparkSession, source: str) -> DataFrame:
     """Every place in the study period where a meter falls twice in a row."""
-    inputs = Inputs(spark, source)
-    return faults.consecutive_drops(inputs.readings, inputs.settings.study_end)
+    return faults.consecutive_drops(_fault_trace(Inputs(spark, source)))
 
 
 def first_double_drop(spark: SparkSession, source: str) -> DataFrame:
     """The first time that any meter fell twice in a row."""
-    inputs = Inputs(spark, source)
-    return faults.first_double_drop(inputs.readings, inputs.settings.study_end)
+    return faults.first_double_drop(_fault_trace(Inputs(spark, source)))
 
 
 def incident_window(spark: SparkSession, source: str) -> DataFrame:
     """All plants' readings within three hours of the first double drop."""
-    return _incident_window(Inputs(spark, source))
+    inputs = Inputs(spark, source)
+    incident = faults.first_double_drop(_fault_trace(inputs))
+    return faults.incident_window(_studied_readings(inputs), incident)
 
 
 def energy_histogram(spark: SparkSession, source: str) -> DataFrame:
@@ -180,13 +183,25 @@ def energy_driver_regression(spark: SparkSession, source: str) -> DataFrame:
     return influences.price_temperature_regression(days)
 
 
+def production_trend(spark: SparkSession, source: str) -> DataFrame:
+    """Test whether each plant's daily production drifts, which the hourly mean would miss."""
+    return influences.production_trend(Inputs(spark, source).clean)
+
+
+def peak_demand_alignment(spark: SparkSession, source: str) -> DataFrame:
+    """Whether an area's peaks come at its hours of high demand, as real ones and not faults do."""
+    inputs = Inputs(spark, source)
+    return influences.peak_demand_alignment(
+        inputs.clean, inputs.plants, inputs.feed(LOAD), inputs.threshold, inputs.zone
+    )
+
+
 def _studied_readings(inputs: Inputs) -> DataFrame:
     return time_range(inputs.placed, before=inputs.settings.study_end)
 
 
-def _incident_window(inputs: Inputs) -> DataFrame:
-    incident = faults.first_double_drop(inputs.readings, inputs.settings.study_end)
-    return faults.incident_window(_studied_readings(inputs), incident)
+def _fault_trace(inputs: Inputs) -> DataFrame:
+    return faults.fault_trace(inputs.readings, inputs.settings.study_end)
 
 
 def _hourly_overlay(inputs: Inputs, clean: DataFrame) -> DataFrame:
