@@ -21,9 +21,12 @@ def scratch_folder(spark: SparkSession) -> str:
     return folder.location
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into a scratch table, which outlives any executor, and scan that."""
-    spark = rows.sparkSession
+def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+    """Compute ``rows`` once into a scratch table, which outlives any executor, and scan that.
+
+    The scan belongs to ``spark`` if given, else to the session of ``rows``.
+    """
+    spark = spark or rows.sparkSession
     path = f"{scratch_folder(spark)}/rows"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

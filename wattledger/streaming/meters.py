@@ -32,12 +32,14 @@ def stream_meter_file_ingest(
     table = AppendTable(spark, warehouse.path("live.file_readings"), FILE_READINGS_SCHEMA)
 
     def apply_batch(files: DataFrame, batch_id: int) -> None:
-        lines = materialize(
+        checked = (
             meter_csv.split_meter_files(files)
             .withColumn("ts", parse_meter_time("ts_text"))
             .withColumn("reason", F.coalesce("reason", readings.rejection_reason(F.col("ts"))))
             .withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line")))
         )
+        # A stateful stream's own session has no adaptive execution, which the append relies on.
+        lines = materialize(checked, spark)
         valid = meter_csv.accepted_lines(lines).withColumn("day", F.to_date("ts"))
         invalid = meter_csv.rejected_lines(lines).drop("ts")
         run_together(
@@ -61,7 +63,7 @@ def stream_latest_reading(
     )
 
     def apply_batch(updates: DataFrame, _batch_id: int) -> None:
-        changed = materialize(updates)
+        changed = materialize(updates, spark)
         status.replace_keys(changed.select("plant"), changed)
 
     raw = stream_input(spark, source, "meter_readings", pace.files_per_batch)
