@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattledger.models.features import hourly_energy
@@ -71,10 +71,7 @@ def plant_day_examples(
 def hourly_examples(days: DataFrame) -> DataFrame:
     """One row per hour of :func:`plant_day_examples`, with its ``features``."""
     shape, morning = F.col("usual") / F.col("size"), F.exp(-F.hour("ts") / 12)
-    suggested = {
-        cue: shape * F.col(f"response.{cue}.slope") * (F.col(cue) - F.col(f"response.{cue}.centre"))
-        for cue in _CUES
-    }
+    suggested = {cue: shape * _suggested_departure(cue) for cue in _CUES}
     fading = [morning * suggested["yesterday"], morning * suggested["last_evening"]]
     features = map(F.zeroifnull, [shape, *suggested.values(), *fading])
     hours = days.select("*", F.inline("hours")).drop("hours")
@@ -125,6 +122,13 @@ def prediction_errors(predictions: DataFrame) -> DataFrame:
     return predictions.agg(*figures)
 
 
+def _suggested_departure(cue: str) -> Column:
+    """What a cue suggests, held to one plant size, since a slope from few days can be wild."""
+    response = F.col("response")[cue]
+    departure = F.zeroifnull(response["slope"] * (F.col(cue) - response["centre"]))
+    return F.least(F.greatest(departure, F.lit(-1.0)), F.lit(1.0))
+
+
 def _departures(clean: DataFrame, first_test_day: str) -> DataFrame:
     """Hourly energy with the plant's size, and its plain and its usual mean for the hour of day."""
     energy, size, is_training = F.col("energy"), F.col("size"), F.col("is_training")

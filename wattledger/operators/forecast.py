@@ -9,6 +9,7 @@ from wattledger.functions.clock import at_hour
 from wattledger.operators.frames import latest_day, union_all
 from wattledger.operators.readings import measured
 from wattledger.operators.series import by_weight
+from wattledger.runtime import materialize
 
 
 def hourly_profile(staged: DataFrame) -> DataFrame:
@@ -32,12 +33,15 @@ def last_measurement(staged: DataFrame) -> DataFrame:
 
 def missing_hour_forecast(staged: DataFrame) -> DataFrame:
     """Forecast each full hour of the latest day at which a plant has no row of any kind."""
-    hours = staged.groupBy("plant", "hour_of_day").agg(
-        F.avg("energy").alias("forecast"),
-        F.max(F.when(F.minute("ts") == 0, F.col("ts"))).alias("last_on_the_hour"),
+    hours = materialize(
+        staged.groupBy("plant", "hour_of_day").agg(
+            F.avg("energy").alias("forecast"),
+            F.max("ts").alias("ts"),
+            F.max(F.when(F.minute("ts") == 0, F.col("ts"))).alias("last_on_the_hour"),
+        )
     )
     return (
-        hours.withColumn("ts", at_hour(latest_day(staged), "hour_of_day"))
+        hours.withColumn("ts", at_hour(latest_day(hours), "hour_of_day"))
         .where(F.col("forecast").isNotNull() & ~F.col("last_on_the_hour").eqNullSafe(F.col("ts")))
         .select("plant", "ts", "hour_of_day", "forecast", F.lit(True).alias("is_forecast"))
     )

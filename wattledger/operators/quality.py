@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from wattledger.functions.clock import to_minutes
 from wattledger.functions.numeric import sum_or_zero
 from wattledger.operators.readings import counter_series, usable_readings
+from wattledger.runtime import materialize
 
 # 2**14 registers give a standard error below one percent.
 _SKETCH_BITS = 14
@@ -59,11 +60,13 @@ def reading_gaps(readings: DataFrame, longest_step: int = 60) -> DataFrame:
 
 def plant_freshness(staged: DataFrame) -> DataFrame:
     """How many minutes each plant's last measurement lies behind the fleet's newest row."""
-    latest = staged.groupBy("plant").agg(
-        F.max("ts").alias("last_ts"),
-        F.max(F.when(F.col("energy").isNotNull(), F.col("ts"))).alias("last_measured_ts"),
+    latest = materialize(
+        staged.groupBy("plant").agg(
+            F.max("ts").alias("last_ts"),
+            F.max(F.when(F.col("energy").isNotNull(), F.col("ts"))).alias("last_measured_ts"),
+        )
     )
-    return latest.withColumn("horizon_ts", staged.agg(F.max("ts")).scalar()).withColumns(
+    return latest.withColumn("horizon_ts", latest.agg(F.max("last_ts")).scalar()).withColumns(
         {
             "horizon_date": F.to_date("horizon_ts"),
             "minutes_behind": to_minutes("horizon_ts") - to_minutes("last_measured_ts"),

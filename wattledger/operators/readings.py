@@ -55,16 +55,6 @@ def rejected_readings(raw: DataFrame) -> DataFrame:
     return raw.withColumn("reason", reason).where(F.col("reason").isNotNull())
 
 
-def current_readings(readings: DataFrame) -> DataFrame:
-    """One usable reading per plant and time: the one received last, and then the greater."""
-    return (
-        usable_readings(readings)
-        .groupBy("plant", "ts")
-        .agg(F.max(F.struct("received_at", "reading")).alias("winner"))
-        .select("plant", "ts", "winner.reading", "winner.received_at")
-    )
-
-
 def closing_readings(placed: DataFrame) -> DataFrame:
     """Each plant's last row of every ``day``."""
     return (

@@ -8,9 +8,8 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattledger.functions.clock import instant, parse_meter_time, utc_day
-from wattledger.functions.numeric import finite
-from wattledger.operators import feeds, metrics, readings
+from wattledger.functions.clock import instant, utc_day
+from wattledger.operators import deliveries, feeds, metrics, readings
 from wattledger.plans.inputs import Inputs
 from wattledger.runtime import materialize, run_together
 from wattledger.sources import meter_csv
@@ -47,32 +46,31 @@ def merge_meter_files(spark: SparkSession, source: str, target: str | None = Non
     inputs, warehouse = Inputs(spark, source), Warehouse(spark, target)
     path = warehouse.path("raw.current_readings")
     table = UpsertTable(spark, path, CURRENT_READINGS_SCHEMA, F.to_date("ts"))
-    lines = meter_csv.split_meter_files(inputs.table("meter_files"))
-    delivered = meter_csv.accepted_lines(lines)
 
     def start_table() -> None:
         started = StoragePath(spark, f"{path}.started")
         if not started.exists():
-            start = readings.current_readings(inputs.readings)
-            table.replace_all(start.withColumn("starting_reading", F.col("reading")))
+            skipped = deliveries.unusable_readings(inputs.raw)
+            run_together(
+                spark,
+                lambda: table.replace_all(deliveries.starting_readings(inputs.readings)),
+                lambda: warehouse.write_table(skipped, "quarantine.starting_readings"),
+            )
             started.write_text("")
 
-    skipped = _unusable(inputs.raw.unionByName(delivered, allowMissingColumns=True))
-    changes, *_ = run_together(
-        spark,
-        lambda: materialize(readings.current_readings(readings.parse_timestamps(delivered))),
-        start_table,
-        lambda: warehouse.write_table(meter_csv.rejected_lines(lines), "quarantine.lines"),
-        lambda: warehouse.write_table(skipped, "quarantine.readings"),
-    )
-    table.merge(changes, _latest_delivery)
-    start = F.col("starting_reading")
-    outcome = (
-        F.when(start.isNull(), "inserted")
-        .when(start != F.col("reading"), "updated")
-        .otherwise("unchanged")
-    )
-    return table.read().select("plant", "ts", "reading", "received_at", outcome.alias("outcome"))
+    def read_files() -> DataFrame:
+        lines = materialize(meter_csv.split_meter_files(inputs.table("meter_files")))
+        delivered = meter_csv.accepted_lines(lines)
+        rejects = {
+            "lines": meter_csv.rejected_lines(lines),
+            "delivered_readings": deliveries.unusable_readings(delivered),
+        }
+        warehouse.write_tables("quarantine", rejects)
+        return readings.usable_readings(readings.parse_timestamps(delivered))
+
+    changes, _ = run_together(spark, read_files, start_table)
+    table.merge(changes, deliveries.merged_readings)
+    return deliveries.with_outcome(table.read())
 
 
 def incremental_daily_metrics(
@@ -85,7 +83,8 @@ def incremental_daily_metrics(
     """Keep the daily report current, repairing only the plant days that new readings affect.
 
     Readings are taken by ``received_at``: one batch up to each of ``batch_ends`` and one for the
-    rest. Each applied batch is recorded, and the next run continues where the record ends.
+    rest. Each applied batch is recorded, and the next run continues where the record ends, so rows
+    must not be added to the table with an arrival time that a run has already passed.
     """
     inputs, warehouse = Inputs(spark, source), Warehouse(spark, target)
     log = ReadingLog(warehouse, "daily")
@@ -123,20 +122,3 @@ def apply_generation_batch(table: UpsertTable, downloads: DataFrame) -> None:
     """Upsert one batch of downloads. Batches may come in any order, and more than once."""
     checked = check_schema(downloads, feeds.GENERATION.table)
     table.merge(feeds.as_revisions(checked), feeds.fold_revisions)
-
-
-def _unusable(raw: DataFrame) -> DataFrame:
-    unplaced = readings.rejection_reason(parse_meter_time("ts_text"))
-    reason = F.coalesce(unplaced, F.when(finite("reading").isNull(), "missing_reading"))
-    return raw.withColumn("reason", reason).where(F.col("reason").isNotNull())
-
-
-def _latest_delivery(rows: DataFrame) -> DataFrame:
-    return (
-        rows.groupBy("plant", "ts")
-        .agg(
-            F.max(F.struct("received_at", "reading")).alias("winner"),
-            F.max("starting_reading").alias("starting_reading"),
-        )
-        .select("plant", "ts", "winner.*", "starting_reading")
-    )

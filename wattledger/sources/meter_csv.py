@@ -3,8 +3,8 @@
 Columns are bound by name for each file, because sites order them differently. Spark's CSV reader
 binds all files by position, and would swap plant and time without an error.
 
-Both readers give *checked lines*: ``plant``, ``ts_text``, ``reading``, the ``line`` itself, and a
-``reason`` that is null if the line is accepted. No field may span lines.
+Both readers give *checked lines*: ``plant``, ``ts_text`` and ``reading``, and for a rejected line
+also the ``reason`` and the ``line`` itself. No field may span lines.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from wattledger.functions.columns import evaluated_once
 from wattledger.functions.numeric import parse_decimal
+from wattledger.runtime import materialize
 
 # The name of each column in the header of an export.
 HEADER_NAMES = {"plant": "Kraftwerk", "ts_text": "Timestamp", "reading": "Zaehlerstand"}
@@ -57,7 +58,8 @@ def read_meter_csv(spark: SparkSession, path: str, separator: str = ";") -> Data
         F.col("_metadata.file_block_start").alias("split_start"),
         F.col("value").alias("line"),
     )
-    layouts = (
+    # Stored, the layouts have a known size, so Spark broadcasts them unless there are too many.
+    layouts = materialize(
         lines.where(F.col("split_start") == 0)
         .withColumn("position", F.monotonically_increasing_id())
         .groupBy("file_name")
@@ -112,6 +114,7 @@ def _check_lines(lines: DataFrame, separator: str) -> DataFrame:
         .withColumns(fields)
         .withColumn("number", evaluated_once(parse_decimal(text)))
         .withColumns({"reason": reason, "reading": F.col("number")})
+        .withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line")))
         .drop("layout", "fields", "number")
     )
 

@@ -36,12 +36,11 @@ def stream_meter_file_ingest(
             meter_csv.split_meter_files(files)
             .withColumn("ts", parse_meter_time("ts_text"))
             .withColumn("reason", F.coalesce("reason", readings.rejection_reason(F.col("ts"))))
-            .withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line")))
         )
         # A stateful stream's own session has no adaptive execution, which the append relies on.
         lines = materialize(checked, spark)
         valid = meter_csv.accepted_lines(lines).withColumn("day", F.to_date("ts"))
-        invalid = meter_csv.rejected_lines(lines).drop("ts")
+        invalid = lines.where(F.col("reason").isNotNull()).drop("ts")
         run_together(
             spark,
             lambda: table.append(valid, batch_id),
