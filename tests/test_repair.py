@@ -33,6 +33,9 @@ CASES = {
         dict.fromkeys([0, 30, 31], "missing"),
     ),
     "spike": (changed({30: 99_999.0}), STEADY, {30: "spike"}),
+    "double spike": (changed({30: 9e4, 31: 9e5}), STEADY, {30: "spike", 31: "spike"}),
+    "two spikes": (changed({30: 9e4, 32: 9e5}), STEADY, {30: "spike", 32: "spike"}),
+    "spike after dip": (changed({30: 5.0, 31: 9e5}), STEADY, {30: "dip", 31: "spike"}),
     "freeze": (
         changed(dict.fromkeys(range(31, 35), STEADY[30])),
         STEADY,

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattledger.functions.clock import to_minutes
@@ -15,6 +15,8 @@ from wattledger.runtime import materialize
 from wattledger.settings import DEFAULTS
 
 _ESTIMATED_FAULTS = ("missing", "spike", "dip", "frozen")
+# A spike is told by the medians of this many readings on either side of it.
+_SPIKE_REACH = 5
 # What each step hands to the next. ``level`` is the counter as repaired so far.
 _PROGRESS = ("reading", "level", "repair")
 
@@ -38,7 +40,7 @@ def repair_meter_series(
     has_value = F.col("reading").isNotNull()
     last_received = F.max(F.when(has_value, F.struct("received_at", "reading")))["reading"]
     current = placed_readings(readings).groupBy("plant", "ts").agg(last_received.alias("reading"))
-    times = Series.of(current, ["plant"], ["ts"], like=readings)
+    times = Series.of(materialize(current), ["plant"], ["ts"])
     missing = times.where(~has_value).with_columns(repair=F.lit("missing")).rows
 
     series = _undo_swaps_and_mark_spikes(times.where(has_value)).keep(*_PROGRESS)
@@ -61,30 +63,32 @@ def repair_meter_series(
 
 
 def _undo_swaps_and_mark_spikes(series: Series) -> Series:
-    """Start the level. For now, a spike holds the level before it."""
-    two_back, previous, reading, following, two_on = map(
-        F.col, ("two_back", "previous", "reading", "following", "two_on")
-    )
-    # A sound value between two dips also sticks out, so the value before must not have fallen.
-    sticks_out = (previous <= following) & (following < reading) & ~fell("previous", "two_back")
-    follows_one = (two_back <= reading) & (reading < previous) & ~fell("two_back", "three_back")
-    came_early = sticks_out & (reading <= two_on)
-    came_late = follows_one & (previous <= following)
-    is_spike = sticks_out & (following <= two_on) & (two_on < reading)
+    """Start the level. For now, a spike gets the level that was typical just before it."""
+    back, ahead = _step_names("back", _SPIKE_REACH), _step_names("ahead", _SPIKE_REACH)
+    reading, previous, following = F.col("reading"), F.col(back[0]), F.col(ahead[0])
+    before, after = _upper_median(back), _upper_median(ahead)
+    # After a spike the counter goes on from where it was; after a replacement it does not.
+    is_undercut = (F.least(*ahead) < reading) & F.col(ahead[1]).isNotNull()
+    is_spike = is_undercut & (before <= after) & (after < reading)
+    # A sound value between two dips, or between two spikes, must not pass for half of a swap.
+    came_early = _ascend(previous, following, reading, F.col(ahead[1])) & ~fell(*back[:2])
+    came_late = _ascend(F.col(back[1]), reading, previous, following) & ~fell(*back[1:3])
+    came_late &= previous <= after
     return (
-        series.lag("reading", "previous", "two_back", "three_back")
-        .lead("reading", "following", "two_on")
+        series.lag("reading", *back)
+        .lead("reading", *ahead)
         .with_columns(
-            level=F.when(came_early, following)
-            .when(came_late | is_spike, previous)
+            repair=F.when(is_spike, "spike").when(came_early | came_late, "swapped"),
+            level=F.when(is_spike, before)
+            .when(came_early, following)
+            .when(came_late, previous)
             .otherwise(reading),
-            repair=F.when(came_early | came_late, "swapped").when(is_spike, "spike"),
         )
     )
 
 
 def _splice_replacements(series: Series, patience: int) -> Series:
-    ahead = [f"ahead_{steps}" for steps in range(1, patience + 1)]
+    ahead = _step_names("ahead", patience)
     stays_low = F.col(ahead[-1]).isNotNull() & (F.greatest("level", *ahead) < F.col("previous"))
     return (
         series.lag("level", "previous")
@@ -110,7 +114,7 @@ def _mark_dips_and_freezes(series: Series, threshold: float) -> Series:
     catches_up = F.col("next_high") - level > threshold
     is_frozen = (level == high) & F.col("usually_produces") & catches_up
     # Rounding can leave a spliced level a hair below the old one; that is still the replacement.
-    is_dip = (level < high) & ~is_true(F.col("repair") == "replaced")
+    is_dip = (level < high) & ~is_true(F.col("repair").isin("replaced", "spike"))
     return (
         series.earlier_max("level", "high")
         .later_min(F.when(level > high, level), "next_high")
@@ -136,3 +140,17 @@ def _estimate_marked(series: Series) -> Series:
         .otherwise(F.coalesce(start, end)["level"])
     )
     return series.later_min(sound, "end").earlier_max(sound, "start").with_columns(level=level)
+
+
+def _step_names(direction: str, count: int) -> list[str]:
+    return [f"{direction}_{steps}" for steps in range(1, count + 1)]
+
+
+def _ascend(first: Column, lower: Column, higher: Column, last: Column) -> Column:
+    return (first <= lower) & (lower < higher) & (higher <= last)
+
+
+def _upper_median(names: list[str]) -> Column:
+    """The median of those columns that are not null; of two middle values, the greater."""
+    known = sum(F.col(name).isNotNull().cast("int") for name in names)
+    return F.get(F.sort_array(F.array(*names), asc=False), ((known - 1) / 2).cast("int"))

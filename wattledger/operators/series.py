@@ -90,7 +90,7 @@ class Series:
     def spread(self) -> DataFrame:
         """The rows dealt out to all tasks, keeping each ordinary key and each slice together."""
         tasks = task_count(self.rows.sparkSession)
-        return self.rows.repartition(tasks, *self._slice_keys).drop(_SLICE)
+        return self.rows.repartition(tasks, F.xxhash64(*self._slice_keys)).drop(_SLICE)
 
     def keep(self, *columns: ColumnOrName) -> Series:
         """Keep only these columns beside keys and order, and cut the lineage if sliced.
