@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tests import odd_tables
 from tests.support import assert_as_defined, assert_rows, meter_row, rows_of, utc, write_source
 from wattledger.plans import incremental
+from wattledger.sources.ledger import BatchLedger
 from wattledger.sources.schemas import SchemaMismatch
 from wattledger.sources.upsert import UpsertTable
 from wattledger.sources.warehouse import Warehouse
@@ -127,7 +128,7 @@ def test_daily_metrics_resume_after_a_stop_with_other_batches(
     )
     assert_as_defined(report, odd_source, "daily_metrics")
     # The stopped batch was repeated with its own bounds, which left nothing for a third.
-    applied = spark.read.parquet(f"{target}/daily/batches").where("is_applied")
+    applied = BatchLedger(spark, f"{target}/daily/batches").entries().where("is_applied")
     assert_rows(applied.select("number", "start"), [(0, None), (1, "2024-01-29T00:00:00")])
 
 

@@ -4,12 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import astuple, dataclass
+from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from wattledger.functions.clock import wall_clock
 from wattledger.sources.files import StoragePath
@@ -37,16 +36,17 @@ class BatchLedger:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._spark = spark
         self._path = path
-        self._schema = StructType.fromDDL(_SCHEMA)
         StoragePath(spark, path).make_folder()
 
+    def entries(self) -> DataFrame:
+        return self._spark.read.schema(_SCHEMA).parquet(self._path)
+
     def open_batches(self, table: DataFrame, ends: Sequence[str]) -> list[Batch]:
         """What is left to apply: one batch up to each of ``ends``, and one for the rest.
 
         A batch that was begun but not applied comes first, with the bounds that it had then.
         """
-        entries = self._spark.read.schema(self._schema).parquet(self._path)
-        entry = entries.orderBy(F.desc("number"), F.desc("is_applied")).first()
+        entry = self.entries().orderBy(F.desc("number"), F.desc("is_applied")).first()
         last = None if entry is None else Batch(entry.number, entry.start, entry.end)
         batches = [] if entry is None or entry.is_applied else [last]
 
@@ -72,8 +72,6 @@ class BatchLedger:
         self._record(batch, is_applied=True)
 
     def _record(self, batch: Batch, is_applied: bool) -> None:
-        entry = [
-            F.lit(value).cast(field.dataType).alias(field.name)
-            for field, value in zip(self._schema, (*astuple(batch), is_applied))
-        ]
-        self._spark.range(1, numPartitions=1).select(*entry).write.parquet(self._path, "append")
+        bounds = F.lit(batch.start).cast("string").alias("start"), F.lit(batch.end).alias("end")
+        folder = f"{self._path}/number={batch.number}/is_applied={is_applied}"
+        self._spark.range(1, numPartitions=1).select(*bounds).write.parquet(folder, "overwrite")
