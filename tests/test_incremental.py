@@ -147,6 +147,20 @@ def test_a_late_row_rewrites_only_its_day_and_the_plants_next(spark, tmp_path, t
     assert rewritten == {"day=2024-01-04", "day=2024-01-07"}
 
 
+def test_a_late_row_in_an_unbroken_history_needs_only_adjacent_days(spark, tmp_path, target):
+    history = [reading(day, 8, 9 * day) for day in range(2, 12)]
+    source = write_source(tmp_path, meter_readings=history)
+    incremental.incremental_daily_metrics(spark, source, target)
+    # Unreadable files, made up for the test, in days that the late row has nothing to do with.
+    unrelated = list(Path(target, "daily").glob("*/day=2024-01-0[239]/**/*.parquet"))
+    assert len(unrelated) == 6
+    for file in unrelated:
+        file.write_text("not Parquet")
+    write_source(tmp_path, meter_readings=[(*reading(6, 20, 60)[:3], datetime(2024, 1, 20))])
+    result = incremental.incremental_daily_metrics(spark, source, target)
+    assert_as_defined(result, source, "daily_metrics")
+
+
 def test_merging_the_same_files_again_changes_nothing(spark, odd_source, target):
     first = rows_of(incremental.merge_meter_files(spark, odd_source, target))
     assert {row[-1] for row in first} == {"inserted", "updated", "unchanged"}

@@ -10,6 +10,7 @@ from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wattledger.sources.files import StoragePath
 
@@ -48,6 +49,19 @@ def task_count(spark: SparkSession) -> int:
     return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
 
 
+def on_all_cores(rows: DataFrame, key: str) -> DataFrame:
+    """Deal out rows that are costly to parse if their scan would leave most cores idle.
+
+    Text compresses so well that few bytes on storage can be much work. A large input is not
+    shuffled.
+    """
+    if rows.isStreaming:
+        return rows
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    busy = rows.select(F.spark_partition_id()).distinct().count()
+    return rows.repartition(cores, key) if 2 * busy <= cores else rows
+
+
 def _checkpoint_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from wattledger.functions.columns import evaluated_once
 from wattledger.functions.numeric import parse_decimal
-from wattledger.runtime import materialize
+from wattledger.runtime import materialize, on_all_cores
 
 # The name of each column in the header of an export.
 HEADER_NAMES = {"plant": "Kraftwerk", "ts_text": "Timestamp", "reading": "Zaehlerstand"}
@@ -33,8 +33,10 @@ def split_meter_files(files: DataFrame, separator: str = ";") -> DataFrame:
     """
     content = F.coalesce("content", F.lit(""))
     first_line = F.regexp_extract(content, r"\A([^\n]*?)(?:\r?\n|\z)", 1)
-    headed = files.withColumn("first_line", first_line).withColumn(
-        "layout", evaluated_once(_layout(F.col("first_line"), separator))
+    headed = (
+        on_all_cores(files, "file_id")
+        .withColumn("first_line", first_line)
+        .withColumn("layout", evaluated_once(_layout(F.col("first_line"), separator)))
     )
     usable = F.col("layout.is_usable")
     lines = F.when(usable, F.split(content, r"\r?\n")).otherwise(F.array("first_line"))

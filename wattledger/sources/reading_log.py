@@ -104,11 +104,27 @@ class ReadingLog:
         is_touched = is_true(F.col("is_touched"))
         closing_before = F.lag(F.struct("ts", "reading")).over(by_day)
         return (
-            self._closings.read()
-            .join(touched, "plant", "left_semi")
+            self._closings_around(touched)
             .join(touched.select(*_PLANT_DAY, F.lit(True).alias("is_touched")), _PLANT_DAY, "left")
             .withColumn("is_changed", is_touched | F.lag(is_touched, 1, False).over(by_day))
             .withColumn("before", F.when(~F.lag("is_changed").over(by_day), closing_before))
             .where("is_changed")
             .select(*_PLANT_DAY, "before")
         )
+
+    def _closings_around(self, touched: DataFrame) -> DataFrame:
+        """The closing readings of the touched days and of their plants' nearest days with rows.
+
+        Those are nearly always the adjacent dates. The whole history is searched only for plants
+        that have no rows on one of them.
+        """
+        day_after = F.least(F.date_add("day", 1), self.latest_day())
+        dates = F.explode(F.sequence(F.date_sub("day", 1), day_after)).alias("day")
+        wanted = touched.select("plant", dates).distinct()
+        on_those_dates = self._closings.read(self._closings.partitions_of(wanted))
+        adjacent = materialize(wanted.join(on_those_dates, _PLANT_DAY, "left"))
+        with_gaps = adjacent.where(F.col("ts").isNull()).select("plant")
+        if with_gaps.isEmpty():
+            return adjacent
+        histories = self._closings.read().join(materialize(with_gaps), "plant", "left_semi")
+        return adjacent.join(with_gaps, "plant", "left_anti").unionByName(histories)
