@@ -32,7 +32,9 @@ def accepted(content):
                 yield plant or None, ts_text or None, float(number)
 
 
-def test_files_in_a_table(spark, odd_source):
+@pytest.mark.parametrize("huge_from", [1_000, 1_000_000])
+def test_files_in_a_table(spark, odd_source, monkeypatch, huge_from):
+    monkeypatch.setattr(meter_csv, "HUGE_FILE_BYTES", huge_from)
     files = odd_tables.build()["meter_files"]
     expected = [(file_id, *line) for file_id, _, _, content in files for line in accepted(content)]
     assert_rows(refresh.load_meter_csv(spark, odd_source), expected)

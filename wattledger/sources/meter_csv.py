@@ -14,7 +14,7 @@ import re
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattledger.functions.columns import evaluated_once
+from wattledger.functions.columns import evaluated_once, is_true
 from wattledger.functions.numeric import parse_decimal
 from wattledger.runtime import materialize, on_all_cores
 
@@ -23,6 +23,9 @@ HEADER_NAMES = {"plant": "Kraftwerk", "ts_text": "Timestamp", "reading": "Zaehle
 
 RAW_READINGS_SCHEMA = "file_id bigint, plant string, ts_text string, reading double"
 
+# The lines of a larger file in a table are dealt out to several tasks before they are checked.
+HUGE_FILE_BYTES = 2 * 1024 * 1024
+
 _QUOTED_FIELD = r'"(?:[^"]++|"")*+"'
 
 
@@ -31,22 +34,10 @@ def split_meter_files(files: DataFrame, separator: str = ";") -> DataFrame:
 
     The table's other columns are passed on. A file without a usable header gives one rejected row.
     """
-    content = F.coalesce("content", F.lit(""))
-    first_line = F.regexp_extract(content, r"\A([^\n]*?)(?:\r?\n|\z)", 1)
-    headed = (
-        on_all_cores(files, "file_id")
-        .withColumn("first_line", first_line)
-        .withColumn("layout", evaluated_once(_layout(F.col("first_line"), separator)))
-    )
-    usable = F.col("layout.is_usable")
-    lines = F.when(usable, F.split(content, r"\r?\n")).otherwise(F.array("first_line"))
-    passed_on = [name for name in files.columns if name != "content"]
-    body = (
-        headed.select(*passed_on, "layout", F.posexplode(lines).alias("line_no", "line"))
-        .where(~usable | ((F.col("line_no") > 0) & (F.col("line") != "")))
-        .withColumn("line_no", F.col("line_no") + 1)
-    )
-    return _check_lines(body, separator)
+    is_huge = is_true(F.octet_length("content") > HUGE_FILE_BYTES)
+    ordinary = _body_lines(on_all_cores(files, "file_id").where(~is_huge), separator)
+    huge = _body_lines(files.where(is_huge), separator).repartition("file_id", "line_no")
+    return _check_lines(ordinary.unionByName(huge), separator)
 
 
 def read_meter_csv(spark: SparkSession, path: str, separator: str = ";") -> DataFrame:
@@ -84,6 +75,20 @@ def rejected_lines(checked: DataFrame) -> DataFrame:
     return checked.where(F.col("reason").isNotNull()).drop(*HEADER_NAMES)
 
 
+def _body_lines(files: DataFrame, separator: str) -> DataFrame:
+    """Each file's non-empty lines after the header, or the header if unusable, with its layout."""
+    content, usable = F.coalesce("content", F.lit("")), F.col("layout.is_usable")
+    lines = F.when(usable, F.split(content, r"\r?\n")).otherwise(F.array("first_line"))
+    passed_on = [name for name in files.columns if name != "content"]
+    return (
+        files.withColumn("first_line", F.regexp_extract(content, r"\A([^\n]*?)(?:\r?\n|\z)", 1))
+        .withColumn("layout", evaluated_once(_layout(F.col("first_line"), separator)))
+        .select(*passed_on, "layout", F.posexplode(lines).alias("line_no", "line"))
+        .where(~usable | ((F.col("line_no") > 0) & (F.col("line") != "")))
+        .withColumn("line_no", F.col("line_no") + 1)
+    )
+
+
 def _layout(header: Column, separator: str) -> Column:
     """A header's number of fields and the place, from 1, of each needed column."""
     without_byte_order_mark = F.regexp_replace(header, r"\A\uFEFF", "")
