@@ -57,7 +57,7 @@ def read_meter_csv(spark: SparkSession, path: str, separator: str = ";") -> Data
         .withColumn("position", F.monotonically_increasing_id())
         .groupBy("file_name")
         .agg(F.min_by("line", "position").alias("header"))
-        .withColumn("layout", _layout(F.col("header"), separator))
+        .transform(_with_layout, separator)
     )
     body = (
         lines.join(layouts, "file_name")
@@ -77,31 +77,35 @@ def rejected_lines(checked: DataFrame) -> DataFrame:
 
 def _body_lines(files: DataFrame, separator: str) -> DataFrame:
     """Each file's non-empty lines after the header, or the header if unusable, with its layout."""
-    content, usable = F.coalesce("content", F.lit("")), F.col("layout.is_usable")
-    lines = F.when(usable, F.split(content, r"\r?\n")).otherwise(F.array("first_line"))
+    content = F.replace(F.coalesce("content", F.lit("")), F.lit("\r\n"), F.lit("\n"))
+    usable = F.col("layout.is_usable")
+    lines = F.when(usable, F.split("content", "\n")).otherwise(F.array("header"))
     passed_on = [name for name in files.columns if name != "content"]
     return (
-        files.withColumn("first_line", F.regexp_extract(content, r"\A([^\n]*?)(?:\r?\n|\z)", 1))
-        .withColumn("layout", evaluated_once(_layout(F.col("first_line"), separator)))
+        files.withColumn("content", content)
+        .withColumn("header", F.substring_index("content", "\n", 1))
+        .transform(_with_layout, separator)
         .select(*passed_on, "layout", F.posexplode(lines).alias("line_no", "line"))
         .where(~usable | ((F.col("line_no") > 0) & (F.col("line") != "")))
         .withColumn("line_no", F.col("line_no") + 1)
     )
 
 
-def _layout(header: Column, separator: str) -> Column:
-    """A header's number of fields and the place, from 1, of each needed column."""
-    without_byte_order_mark = F.regexp_replace(header, r"\A\uFEFF", "")
+def _with_layout(files: DataFrame, separator: str) -> DataFrame:
+    """Add the ``header``'s number of fields and the place, from 1, of each needed column."""
+    without_byte_order_mark = F.regexp_replace("header", r"\A\uFEFF", "")
     names = F.transform(_split_fields(without_byte_order_mark, separator), _unquote)
     places = {
-        name: F.array_position(names, label).cast("int") for name, label in HEADER_NAMES.items()
+        name: F.array_position("names", label).cast("int") for name, label in HEADER_NAMES.items()
     }
-    return F.struct(
-        (header == "").alias("is_empty"),
+    layout = F.struct(
+        (F.col("header") == "").alias("is_empty"),
         (F.least(*places.values()) > 0).alias("is_usable"),
-        F.array_size(names).alias("width"),
+        F.array_size("names").alias("width"),
         *(place.alias(name) for name, place in places.items()),
     )
+    named = files.withColumn("names", names)
+    return named.withColumn("layout", evaluated_once(layout)).drop("names")
 
 
 def _check_lines(lines: DataFrame, separator: str) -> DataFrame:
