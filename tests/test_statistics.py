@@ -2,7 +2,7 @@
 
 import math
 from collections import Counter, defaultdict
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 import numpy as np
 import pytest
@@ -50,8 +50,18 @@ def beta_cdf(x, a, b):
 
 def chi_squared_tail(statistic, df):
     half = statistic / 2
-    terms = (half**power / math.gamma(power + 1) for power in np.arange(df % 2 / 2, df / 2))
-    return df % 2 * math.erfc(math.sqrt(half)) + math.exp(-half) * sum(terms)
+    powers = np.arange(df % 2 / 2, df / 2)
+    terms = (math.exp(power * math.log(half) - half - math.lgamma(power + 1)) for power in powers)
+    return df % 2 * math.erfc(math.sqrt(half)) + sum(terms)
+
+
+def least_squares(days):
+    """Intercept, slopes and explained share for rows of a total, a 1, and the inputs."""
+    totals, inputs = np.array(days)[:, 0], np.array(days)[:, 1:]
+    fit, residuals, rank, _ = np.linalg.lstsq(inputs, totals)
+    if rank < inputs.shape[1]:
+        return [None] * (inputs.shape[1] + 1)
+    return [*fit, 1 - residuals.sum() / (len(days) * totals.var()) if np.ptp(totals) else None]
 
 
 def anova(groups):
@@ -191,27 +201,25 @@ def test_regression_agrees_with_least_squares(spark, source):
         for plant, day, total, location, price in defined_rows(source, "priced_plant_days")
         if price is not None and tavg.get((location, day)) is not None
     )
-    expected = []
-    for plant, rows in days.items():
-        if len(rows) >= 4:
-            totals, inputs = np.array(rows)[:, 0], np.array(rows)[:, 1:]
-            fit, (residual,), *_ = np.linalg.lstsq(inputs, totals)
-            expected.append((plant, len(rows), *fit, 1 - residual / (len(rows) * totals.var())))
+    enough = {plant: rows for plant, rows in days.items() if len(rows) >= 4}
+    expected = [(plant, len(rows), *least_squares(rows)) for plant, rows in enough.items()]
     assert expected
     assert_rows(study.energy_driver_regression(spark, source), expected)
 
 
 def test_trends_agree_with_a_fitted_line(spark, source):
     days = grouped(
-        (plant, (day.toordinal(), total))
+        (plant, (total, 1, (day - date(2024, 1, 1)).days))
         for plant, day, total, *_ in defined_rows(source, "priced_plant_days")
     )
     expected = []
     for plant, points in days.items():
-        x, y = (values - values.mean() for values in np.array(points).T)
-        explained = (x @ y) ** 2 / ((x @ x) * (y @ y))
-        p_value = beta_cdf(1 - explained, (len(x) - 2) / 2, 0.5)
-        expected.append((plant, len(x), (x @ y) / (x @ x), explained, p_value))
+        _, slope, explained = least_squares(points)
+        if explained is None or len(points) < 3:
+            expected.append((plant, len(points), slope, None, None))
+        else:
+            p_value = beta_cdf(1 - explained, (len(points) - 2) / 2, 0.5)
+            expected.append((plant, len(points), slope, explained, p_value))
     assert_rows(study.production_trend(spark, source), expected)
 
 
