@@ -2,6 +2,7 @@
 
 from datetime import date
 from pathlib import Path
+from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_as_defined, assert_rows, defined_rows, rows_of, sql_result
 from wattledger.plans import health, refresh, reports
-from wattledger.runtime import materialize, run_together
+from wattledger.runtime import materialize, run_together, scratch_folder
 from wattledger.sources.schemas import SchemaMismatch
 from wattledger.sources.upsert import UpsertTable
 from wattledger.sources.warehouse import Warehouse
@@ -47,6 +48,14 @@ def test_a_refresh_replaces_whatever_was_stored(spark, small_source, odd_source,
         assert_as_defined(warehouse.read_table(f"analysis.{name}"), odd_source, name)
 
 
+def test_loaded_files_can_be_the_source_of_later_jobs(spark, odd_source, target):
+    refresh.load_meter_csv(spark, odd_source, target)
+    totals = refresh.refresh_report_tables(spark, source=target, target=target)
+    sizes = totals.groupBy("table_name").agg(F.sum("row_count"), F.count("plant"))
+    rebuilt = defined_rows(odd_source, "rebuild_warehouse")
+    assert_rows(sizes, [row for row in rebuilt if row[0] in REPORTS])
+
+
 def test_the_deviation_job_also_stores_the_means(spark, odd_source, target):
     refresh.transform_daily_deviation(spark, odd_source, target)
     means = Warehouse(spark, target).read_table("analysis.mean_energy")
@@ -127,6 +136,12 @@ def test_scratch_tables_lie_in_the_shared_checkpoint_folder(spark):
     assert files and all(shared.removeprefix("file:") in file for file in files)
 
 
+def test_a_cluster_never_falls_back_to_a_local_scratch_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        scratch_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
 def test_a_failure_among_parallel_actions_is_raised(spark):
     assert run_together(spark, spark.range(2).count, spark.range(3).count) == [2, 3]
     with pytest.raises(ZeroDivisionError):

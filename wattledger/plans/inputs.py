@@ -12,7 +12,9 @@ from wattledger.operators import readings
 from wattledger.operators.feeds import PRICE, Feed
 from wattledger.runtime import materialize
 from wattledger.settings import Settings
-from wattledger.sources.tables import read_input, read_weather
+from wattledger.sources.meter_csv import RAW_READINGS
+from wattledger.sources.tables import has_input, read_input, read_weather
+from wattledger.sources.warehouse import Warehouse
 
 
 class Inputs:
@@ -38,6 +40,11 @@ class Inputs:
 
     @cached_property
     def raw(self) -> DataFrame:
+        """The raw meter table; if the source is a warehouse without one, its loaded CSV rows."""
+        if not has_input(self.spark, self.source, "meter_readings"):
+            warehouse = Warehouse(self.spark, self.source)
+            if warehouse.has_table(RAW_READINGS):
+                return warehouse.read_table(RAW_READINGS)
         return self.table("meter_readings")
 
     @cached_property

@@ -15,6 +15,7 @@ from wattledger.plans.publish import report_row_counts, with_quarantine
 from wattledger.runtime import materialize, run_together
 from wattledger.settings import Settings
 from wattledger.sources import meter_csv
+from wattledger.sources.meter_csv import RAW_READINGS, RAW_READINGS_SCHEMA
 from wattledger.sources.schemas import INPUT_SCHEMAS
 from wattledger.sources.tables import read_input
 from wattledger.sources.warehouse import Warehouse
@@ -72,7 +73,7 @@ def rebuild_warehouse(
 
 def refresh_report_tables(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Replace the staging table and the six reports; give control totals per table and plant."""
-    tables = _store_reports(Warehouse(spark, target), read_input(spark, source, "meter_readings"))
+    tables = _store_reports(Warehouse(spark, target), Inputs(spark, source).raw)
     return union_all(
         rows.groupBy(_name(name), "plant").agg(
             F.count("*").alias("row_count"),
@@ -151,7 +152,7 @@ def _load_raw_table(warehouse: Warehouse, source: str, files: str | None) -> Dat
     accepted, rejected = meter_csv.accepted_lines(lines), meter_csv.rejected_lines(lines)
     raw, quarantined = run_together(
         spark,
-        lambda: warehouse.write_table(accepted, "raw.raw_readings", meter_csv.RAW_READINGS_SCHEMA),
+        lambda: warehouse.write_table(accepted, RAW_READINGS, RAW_READINGS_SCHEMA),
         lambda: warehouse.write_table(rejected, "quarantine.lines"),
     )
     report_row_counts({"raw_readings": raw, "quarantined lines": quarantined})

@@ -21,6 +21,8 @@ from wattledger.runtime import materialize, on_all_cores
 # The name of each column in the header of an export.
 HEADER_NAMES = {"plant": "Kraftwerk", "ts_text": "Timestamp", "reading": "Zaehlerstand"}
 
+# The table of a warehouse into which the exports are loaded.
+RAW_READINGS = "raw.raw_readings"
 RAW_READINGS_SCHEMA = "file_id bigint, plant string, ts_text string, reading double"
 
 # The lines of a larger file in a table are dealt out to several tasks before they are checked.

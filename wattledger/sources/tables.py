@@ -10,6 +10,10 @@ from wattledger.sources.files import StoragePath
 from wattledger.sources.schemas import INPUT_SCHEMAS, check_schema
 
 
+def has_input(spark: SparkSession, source: str, table: str) -> bool:
+    return StoragePath(spark, f"{source}/{table}.parquet").exists()
+
+
 def read_input(spark: SparkSession, source: str, table: str) -> DataFrame:
     """Scan an input table, after checking it against its declared schema."""
     return check_schema(spark.read.parquet(f"{source}/{table}.parquet"), table)

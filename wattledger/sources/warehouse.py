@@ -70,10 +70,12 @@ class Warehouse:
         """Add a batch to a table, in a folder of its own so that a replay repeats no rows."""
         rows.write.parquet(f"{self.path(name)}/batch={batch_id}", mode="overwrite")
 
+    def has_table(self, name: str) -> bool:
+        return StoragePath(self.spark, self.path(name)).exists()
+
     def read_table(self, name: str, schema: StructType | str | None = None) -> DataFrame:
         """Scan a stored table. Given its ``schema``, it may also be empty or not yet written."""
         path = self.path(name)
         if schema is None:
             return self.spark.read.parquet(path)
-        folders = [path] if StoragePath(self.spark, path).exists() else []
-        return read_partitions(self.spark, path, folders, schema)
+        return read_partitions(self.spark, path, [path] if self.has_table(name) else [], schema)
