@@ -50,6 +50,13 @@ def test_arima_handles_a_plant_that_never_produces():
     assert (forecast[["forecast", "lower_bound", "upper_bound"]] == 0).all(axis=None)
 
 
+def test_arima_stays_finite_after_absurd_readings():
+    energy = [20.0] * 398 + [1e200, np.inf]
+    history = pd.DataFrame({"plant": "A", "hour": range(-400, 0), "energy": energy})
+    forecast = forecast_day(pa.table(history)).to_pandas()
+    assert np.isfinite(forecast.select_dtypes("number")).all(axis=None)
+
+
 def test_arima_covers_the_latest_day_and_keeps_up_with_the_hourly_mean(spark, fleet_source):
     values = hourly(measured(fleet_source, "staged_readings"))
     history = values[values.ts < values.ts.max().floor("D")]

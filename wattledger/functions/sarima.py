@@ -9,6 +9,8 @@ _PERIOD = 24
 _SEASONAL_MA_GRID = np.linspace(0.0, 1.0, 21)
 _MAX_AR = 0.99
 _FENCE_IQRS = 3.0
+# Far beyond any plant, and small enough that squares of it stay finite.
+_MAX_ENERGY = 1e12
 _COVERAGE = 0.95
 _NORMAL_QUANTILE = 1.96
 
@@ -70,6 +72,7 @@ def _seasonal_filter(hours: np.ndarray, energy: np.ndarray) -> tuple[np.ndarray,
 
 def _clip_outliers(energy: np.ndarray) -> np.ndarray:
     """Pull peaks in to Tukey's far fences, unless the middle half of the values is all the same."""
+    energy = np.minimum(energy, _MAX_ENERGY)
     low, high = np.quantile(energy, [0.25, 0.75])
     reach = _FENCE_IQRS * (high - low)
     return energy.clip(low - reach, high + reach) if reach > 0 else energy

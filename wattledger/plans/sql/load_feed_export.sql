@@ -1,6 +1,6 @@
 -- uses: load_feed
 SELECT area, ts,
-    printf('%s+%02d:00', local::VARCHAR, date_diff('hour', timezone('UTC', ts), local))
+    local::VARCHAR || '+' || regexp_replace((local - timezone('UTC', ts))::VARCHAR, ':00$', '')
         AS local_time,
     load_mw
 FROM (SELECT *, timezone('Europe/Berlin', ts) AS local FROM load_feed)
