@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_as_defined, assert_rows, defined_rows, rows_of, sql_result
 from wattledger.plans import health, refresh, reports
-from wattledger.runtime import materialize, run_together, scratch_folder
+from wattledger.runtime import materialize, run_together, scratch_folder, scratch_scope
+from wattledger.sources.files import StoragePath
 from wattledger.sources.schemas import SchemaMismatch
 from wattledger.sources.upsert import UpsertTable
 from wattledger.sources.warehouse import Warehouse
@@ -136,6 +137,15 @@ def test_scratch_tables_lie_in_the_shared_checkpoint_folder(spark):
     assert files and all(shared.removeprefix("file:") in file for file in files)
 
 
+def test_a_scope_removes_the_scratch_folders_made_in_it_and_no_others(spark):
+    outer = scratch_folder(spark)
+    with scratch_scope():
+        inner = [scratch_folder(spark), *run_together(spark, lambda: scratch_folder(spark))]
+        assert all(StoragePath(spark, folder).exists() for folder in inner)
+    assert not any(StoragePath(spark, folder).exists() for folder in inner)
+    assert StoragePath(spark, outer).exists()
+
+
 def test_a_cluster_never_falls_back_to_a_local_scratch_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from wattledger.functions.clock import instant, utc_day
 from wattledger.operators import deliveries, feeds, metrics, readings
 from wattledger.plans.inputs import Inputs
-from wattledger.runtime import materialize, run_together
+from wattledger.runtime import materialize, run_together, scratch_scope
 from wattledger.sources import meter_csv
 from wattledger.sources.files import StoragePath
 from wattledger.sources.ledger import BatchLedger
@@ -68,8 +68,9 @@ def merge_meter_files(spark: SparkSession, source: str, target: str | None = Non
         warehouse.write_tables("quarantine", rejects)
         return readings.usable_readings(readings.parse_timestamps(delivered))
 
-    changes, _ = run_together(spark, read_files, start_table)
-    table.merge(changes, deliveries.merged_readings)
+    with scratch_scope():
+        changes, _ = run_together(spark, read_files, start_table)
+        table.merge(changes, deliveries.merged_readings)
     return deliveries.with_outcome(table.read())
 
 
@@ -91,7 +92,7 @@ def incremental_daily_metrics(
     report = UpsertTable(spark, warehouse.path("live.daily_metrics"), DAILY_METRICS_SCHEMA)
     ledger = BatchLedger(spark, warehouse.path("daily.batches"))
     for batch in ledger.open_batches(inputs.raw, batch_ends):
-        with ledger.applying(batch):
+        with ledger.applying(batch), scratch_scope():
             revision = log.append(batch.rows_of(inputs.raw), batch.number)
             daily = metrics.daily_metrics(inputs.stage(revision.deltas()))
             report.replace_keys(revision.plant_days, daily)

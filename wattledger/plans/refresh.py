@@ -12,7 +12,7 @@ from wattledger.operators import exceptions, forecast, metrics, readings
 from wattledger.operators.frames import time_range, union_all
 from wattledger.plans.inputs import Inputs
 from wattledger.plans.publish import report_row_counts, with_quarantine
-from wattledger.runtime import materialize, run_together
+from wattledger.runtime import materialize, run_together, scratch_scope
 from wattledger.settings import Settings
 from wattledger.sources import meter_csv
 from wattledger.sources.meter_csv import RAW_READINGS, RAW_READINGS_SCHEMA
@@ -111,6 +111,7 @@ def transform_daily_deviation(
     return with_quarantine(warehouse, inputs.raw, store)
 
 
+@scratch_scope()
 def materialize_reports(warehouse: Warehouse, raw: DataFrame) -> dict[str, DataFrame]:
     """Replace the staging table and the six reports, and return scans of them by name.
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 from contextlib import closing
 
@@ -32,13 +33,6 @@ class StoragePath:
         """Create the folder and its parents, if absent."""
         self._file_system.mkdirs(self._path)
 
-    def make_temporary_folder(self) -> None:
-        """Create a folder that must not exist yet, and remove it when the application ends."""
-        if self.exists():
-            raise FileExistsError(self.location)
-        self.make_folder()
-        self._file_system.deleteOnExit(self._path)
-
     def read_text(self) -> str:
         with closing(self._file_system.open(self._path)) as stream:
             return bytes(stream.readAllBytes()).decode()
@@ -48,6 +42,21 @@ class StoragePath:
             stream.write(bytearray(text.encode()))
 
 
+class TemporaryFolder(StoragePath):
+    """A new folder inside ``parent``, removed when the application ends at the latest."""
+
+    def __init__(self, spark: SparkSession, parent: str) -> None:
+        super().__init__(spark, f"{parent}/wattledger-{uuid.uuid4().hex}")
+        if self.exists():
+            raise FileExistsError(self.location)
+        self.make_folder()
+        self._file_system.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        self._file_system.delete(self._path, True)
+        self._file_system.cancelDeleteOnExit(self._path)
+
+
 def read_partitions(
     spark: SparkSession, table: str, folders: Sequence[str], schema: StructType | str
 ) -> DataFrame:

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from wattledger.runtime import scratch_scope
 from wattledger.sources.warehouse import Warehouse
 
 
@@ -39,11 +40,16 @@ def run_stream(
 
     After a stop, Spark hands over the unfinished batch again with the same rows and the same id.
     """
+
+    def apply_and_tidy_up(rows: DataFrame, batch_id: int) -> None:
+        with scratch_scope():
+            apply_batch(rows, batch_id)
+
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     query = (
         stream.writeStream.outputMode(output_mode)
         .option("checkpointLocation", warehouse.path(f"progress.{name}"))
-        .foreachBatch(apply_batch)
+        .foreachBatch(apply_and_tidy_up)
         .trigger(**trigger)
         .start()
     )
