@@ -237,6 +237,21 @@ def test_trends_of_too_few_constant_and_perfectly_rising_days(spark):
     )
 
 
+def test_a_correlation_needs_three_paired_days_and_change_on_both_sides(spark):
+    rows = [
+        ("A", 1.0, 5.0, 0.1, 3.0),
+        ("A", 2.0, 6.0, 0.1, 2.0),
+        ("A", 3.0, None, 0.1, 1.0),
+        *(("B", 0.1, float(day), None, None) for day in range(3)),
+        ("B", 9.0, None, None, None),
+    ]
+    schema = "plant string, total double, price double, tavg double, tavg_lag2 double"
+    assert_rows(
+        influences.price_temperature_correlation(spark.createDataFrame(rows, schema)),
+        [("A", 3, None, None, -1), ("B", 4, None, None, None)],
+    )
+
+
 def test_degenerate_regressions(spark):
     plants = {
         "constant total": [(0.1, step, step**2) for step in range(5)],
