@@ -1,15 +1,19 @@
-"""Joins that Spark has no operator for."""
+"""Joins that Spark has no operator for, or whose size and skew it cannot see."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattledger.operators.frames import union_all
 from wattledger.operators.series import Series
-from wattledger.runtime import materialize
+from wattledger.runtime import materialize, task_count
+from wattledger.settings import Settings
+
+MAX_SALTS = 1024
 
 
 def as_of_join(rows: DataFrame, versions: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -28,3 +32,57 @@ def as_of_join(rows: DataFrame, versions: DataFrame, keys: Sequence[str]) -> Dat
         .where(F.col("_is_row"))
         .select(*rows.columns, *(F.col("_in_force")[name].alias(name) for name in values))
     )
+
+
+def broadcast_if_small(stored: DataFrame) -> DataFrame:
+    """Measure a table, and mark it for broadcast if it is within ``max_broadcast_bytes``.
+
+    Its columns must be numbers, texts or arrays of numbers. A larger table is joined by a shuffle,
+    whose heavy keys adaptive execution can split as long as the table is a scan.
+    """
+    row_bytes = F.lit(16 + 8 * len(stored.columns)).cast("long")
+    for name, kind in stored.dtypes:
+        if kind in ("string", "binary"):
+            row_bytes += F.zeroifnull(F.octet_length(name))
+        elif kind.startswith("array"):
+            row_bytes += 8 * F.zeroifnull(F.array_size(name))
+    size = stored.agg(F.zeroifnull(F.sum(row_bytes))).first()[0]
+    fits = size <= Settings.of(stored.sparkSession).max_broadcast_bytes
+    return F.broadcast(stored) if fits else stored
+
+
+@dataclass(frozen=True)
+class Salts:
+    """Into how many parts a join splits each heavy value of ``column``."""
+
+    column: str
+    parts: dict[object, int]
+
+    @classmethod
+    def of(cls, rows: DataFrame, column: str) -> Salts:
+        """Split the values that hold over half a task's share of ``rows``.
+
+        There are fewer than ``MAX_SALTS`` such values however many rows there are.
+        """
+        share = max(rows.count(), 1) / min(2 * task_count(rows.sparkSession), MAX_SALTS)
+        heavy = (
+            rows.dropna(subset=column)
+            .groupBy(column)
+            .agg(F.ceil(F.count("*") / max(share, 1)).cast("int").alias("parts"))
+            .where(F.col("parts") > 1)
+        )
+        return cls(column, dict(heavy.collect()))
+
+    def join(
+        self, many: DataFrame, one: DataFrame, on: Sequence[str], spread_by: str, how: str = "inner"
+    ) -> DataFrame:
+        """An inner or left join that deals heavy keys of ``many`` out by a hash of ``spread_by``."""
+        if not self.parts:
+            return many.join(one, list(on), how)
+        dealt = many.withColumn("_salt", F.pmod(F.hash(spread_by), self._parts()))
+        repeated = one.withColumn("_salt", F.explode(F.sequence(F.lit(0), self._parts() - 1)))
+        return dealt.join(repeated, [*on, "_salt"], how).drop("_salt")
+
+    def _parts(self) -> Column:
+        heavy = F.create_map(*(F.lit(item) for pair in self.parts.items() for item in pair))
+        return F.coalesce(F.try_element_at(heavy, F.col(self.column)), F.lit(1))

@@ -25,6 +25,7 @@ class Settings:
         zone: The time zone of the meters' wall clock and of the markets' local days.
         home_area, home_location: The market and the weather that the fleet is set against.
         min_slice_rows: An ordered series is never cut into slices shorter than this.
+        max_broadcast_bytes: A table that grows with the data is broadcast only up to this size.
         register_tables: Also enter namespaces and replaced tables in the session's catalog.
     """
 
@@ -42,6 +43,7 @@ class Settings:
     home_area: str = "CENTRAL"
     home_location: str = "WX-CENTRAL"
     min_slice_rows: int = 131_072
+    max_broadcast_bytes: int = 16 << 20
     register_tables: bool = False
 
     @classmethod
