@@ -12,8 +12,8 @@ def connected_components(edges: DataFrame, one_end: str, other_end: str) -> Data
     """Map each ``node`` to ``root``, the smallest node of its component. Roots have no row.
 
     Alternates the large-star and small-star steps of Kiveris et al. (2014) until every component
-    is a star. That takes a logarithmic number of passes even on a long chain, never adds edges,
-    and never gathers a node's neighbours in one place.
+    is a star. That takes a logarithmic number of passes even on a long chain and never adds edges.
+    The links of a hub are spread over several tasks by adaptive execution.
     """
     links = materialize(
         edges.where(F.col(one_end) != F.col(other_end))
@@ -28,7 +28,8 @@ def connected_components(edges: DataFrame, one_end: str, other_end: str) -> Data
 
 
 def _smallest_neighbours(links: DataFrame) -> DataFrame:
-    return links.groupBy("node").agg(F.min("root").alias("smallest"))
+    # Stored, because adaptive execution does not split a join that sits on an aggregate.
+    return materialize(links.groupBy("node").agg(F.min("root").alias("smallest")))
 
 
 def _large_star(links: DataFrame) -> DataFrame:

@@ -18,6 +18,7 @@ from wattledger.operators.feeds import (
     latest_download,
 )
 from wattledger.operators.joins import as_of_join
+from wattledger.runtime import materialize
 from wattledger.settings import DEFAULTS
 from wattledger.sources.schemas import TYPE_COLUMNS
 
@@ -157,7 +158,7 @@ def connected_grid_regions(flows: DataFrame) -> DataFrame:
     """Each area's region: all areas that power flows link it to, named after the first of them."""
     links = current_values(flows, FLOW).where(F.col(FLOW.value) > 0)
     roots = connected_components(links, "area", "to_area").withColumnRenamed("node", "area")
-    others = roots.groupBy(F.col("root").alias("region")).count()
+    others = materialize(roots.groupBy(F.col("root").alias("region")).count())
     return (
         flows.select(F.explode(F.array("area", "to_area")).alias("area"))
         .distinct()
