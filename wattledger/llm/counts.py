@@ -1,0 +1,21 @@
+"""The frequent end of a table of counts that is itself too large to collect."""
+
+from __future__ import annotations
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def most_frequent(stored: DataFrame, key: str, limit: int) -> pa.Table:
+    """The ``limit`` rows with the greatest ``count``; of equal counts, the smaller keys.
+
+    Left alone, Spark would send that many rows from every partition to one task. A histogram of the
+    counts' magnitudes first finds the least count that can still be among them.
+    """
+    magnitude = F.length(F.bin("count")) - 1
+    floor, above = 0, 0
+    for power, rows in sorted(stored.groupBy(magnitude).count().collect(), reverse=True):
+        if above < limit:
+            floor, above = 1 << power, above + rows
+    return stored.where(F.col("count") >= floor).orderBy(F.desc("count"), key).limit(limit).toArrow()
