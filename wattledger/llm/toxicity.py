@@ -28,10 +28,11 @@ from wattledger.llm.words import ALPHANUMERIC, Words, byte_class, distinct, in_c
 _STEM_LENGTHS = (4, 5, 6, 7)
 _STOPS = byte_class(rb"[.!?]")
 _FOLDS = 5
-# The chi-squared value of p = 0.001, which a cue's link to the label must reach.
-_SIGNIFICANT = 10.83
-_SPARSITY = 0.3
-_MAX_HITS = 4_000_000
+# The chi-squared values at which a cue's link to the label is considered (p = 0.001), and at which
+# it is as likely real as chance, given how many cues are tried.
+_SIGNIFICANT, _CONVINCING = 10.83, 24.0
+_WRONG_LABELS = 0.005
+_MAX_HITS = 2_000_000
 _NO_SCALING = np.array([0.0, 1.0, 0.0])
 _SCHEMA = (
     "score double, predicted int, n_sentences long, "
@@ -43,7 +44,8 @@ _SCHEMA = (
 class ToxicityModel:
     """The weights of the sentence model, and those of the factor that scales a document.
 
-    A cue is the stem of a word, or a whole word followed by a space.
+    A cue is the stem of a word, or a whole word followed by a space. The most telling cues come
+    first, and a word has the weight of the first one that it matches.
     """
 
     cues: pa.Array
@@ -79,10 +81,12 @@ def fit_toxicity(
 
     def gradient(scaling: np.ndarray) -> np.ndarray:
         hazard = _scaled_hazard(context, scaling)
-        return context.T @ (_loss_slope(hazard, bags.toxic) * hazard) + (scaling - _NO_SCALING) / 4
+        slope = _loss_slope(hazard, bags.toxic, _WRONG_LABELS)
+        return context.T @ (slope * hazard) + (scaling - _NO_SCALING)
 
-    scaling = minimize(gradient, _NO_SCALING, 600, 0.1, np.array([-np.inf, 0.1, -np.inf]))
-    return ToxicityModel(cues, *bags.fit(fold >= 0), scaling)
+    scaling = minimize(gradient, _NO_SCALING, 600, 0.1, np.array([-np.inf, 1.0, -np.inf]))
+    order, weights, bias = bags.fit(fold >= 0)
+    return ToxicityModel(cues.take(order), weights, bias, scaling)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.3) -> DataFrame:
@@ -102,7 +106,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.3
         sentences, offsets = _sentences(chunk["text"])
         words = Words.of(sentences, ALPHANUMERIC)
         vocabulary, codes = distinct(words.strings)
-        word_weights = sum(weights[positions_in(form, model.cues)] for form in _forms(vocabulary))
+        word_weights = weights[_matches(vocabulary, model.cues).min(axis=1)]
         worded = np.diff(words.offsets) > 0
         logits = model.bias + arrays.run_sums(word_weights[codes], words.offsets)
         hazards = np.logaddexp(0, logits) * worded
@@ -149,30 +153,34 @@ def _forms(vocabulary: pa.Array) -> list[pa.Array]:
     return [pc.binary_join_element_wise(bare, "", " "), *stems]
 
 
+def _matches(vocabulary: pa.Array, cues: pa.Array) -> np.ndarray:
+    """For each word and form its position among the cues, or one past the last."""
+    found = np.stack([positions_in(form, cues) for form in _forms(vocabulary)], axis=1)
+    return found % (len(cues) + 1)
+
+
 def _candidate_cues(sample: DataFrame, limit: int) -> pa.Array:
-    """The cues found in at least twice the share of toxic documents as of clean ones."""
+    """The cues whose words lean most to toxic documents. A word counts once per document."""
 
     def count(chunk: pa.RecordBatch) -> Columns:
         words = Words.of(chunk["text"], ALPHANUMERIC)
         vocabulary, codes = distinct(words.strings)
-        forms = _forms(vocabulary)
-        cues, cue_codes = distinct(pa.concat_arrays(forms).fill_null(""))
-        found = cue_codes.reshape(len(forms), -1)[:, codes].astype(np.int64)
-        pairs = arrays.sorted_distinct((found * len(chunk) + arrays.owners(words.offsets)).ravel())
-        cue, row = np.divmod(pairs, len(chunk))
-        toxic = np.asarray(chunk["label"])[row]
-        counted = (cue[toxic], cue[~toxic], found.ravel())
-        return cues, *(np.bincount(part, minlength=len(cues)) for part in counted)
-
-    n_toxic, n_clean = sample.agg(F.count_if("label"), F.count_if(~F.col("label"))).first()
-    toxic, clean = F.col("toxic"), F.col("clean")
-    lift = toxic / (toxic + clean) * (n_toxic + n_clean) / max(n_toxic, 1)
+        pairs = arrays.sorted_distinct(arrays.owners(words.offsets) << 32 | codes)
+        row, word = np.divmod(pairs, 1 << 32)
+        toxic, forms = np.asarray(chunk["label"])[row], _forms(vocabulary)
+        counts = (np.bincount(part, minlength=len(vocabulary)) for part in (word[toxic], word, codes))
+        return pa.concat_arrays(forms), *(np.tile(each, len(forms)) for each in counts)
+
+    share = sample.agg(F.avg(F.col("label").cast("int"))).first()[0] or 1.0
+    toxic, clean = F.col("toxic"), F.col("all") - F.col("toxic")
     best = (
-        map_chunks(sample, "cue string, toxic long, clean long, hits long", count)
+        map_chunks(sample, "cue string, toxic long, all long, hits long", count)
+        .dropna()
         .groupBy("cue")
-        .agg(*(F.sum(name).alias(name) for name in ("toxic", "clean", "hits")))
-        .where((F.col("cue") != "") & (toxic >= 2) & (toxic * n_clean >= 2 * clean * n_toxic))
-        .orderBy((toxic * F.log(lift)).desc(), "cue")
+        .agg(*(F.sum(name).alias(name) for name in ("toxic", "all", "hits")))
+        .where((toxic >= 2) & (toxic * (1 - share) > 3 * clean * share))
+        # A stem that tells no more than the whole word must not take its place.
+        .orderBy(-toxic * F.log(toxic / F.col("all") / share), -F.length("cue"), "cue")
         .limit(limit)
         .toArrow()
     )
@@ -182,52 +190,63 @@ def _candidate_cues(sample: DataFrame, limit: int) -> pa.Array:
 
 @dataclass(frozen=True)
 class _Bags:
-    """The labelled documents as bags of sentences. Those without a cue are only counted."""
+    """The labelled documents as bags of sentences, of which only the words with a cue are kept.
+
+    Such a hit has its sentence and its word as ``document << 32 | number``, and a row of cues.
+    """
 
     n_cues: int
     toxic: np.ndarray
     sentences: np.ndarray
-    hit_document: np.ndarray
     hit_sentence: np.ndarray
-    hit_cue: np.ndarray
+    hit_word: np.ndarray
+    hit_cues: np.ndarray
 
     @classmethod
     def of(cls, sample: DataFrame, cues: pa.Array) -> _Bags:
+        forms = len(_STEM_LENGTHS) + 1
+
         def locate(chunk: pa.RecordBatch) -> Columns:
             sentences, offsets = _sentences(chunk["text"])
             words = Words.of(sentences, ALPHANUMERIC)
             vocabulary, codes = distinct(words.strings)
-            found = np.stack([positions_in(form, cues) for form in _forms(vocabulary)], 1)[codes]
-            word, form = np.nonzero(found >= 0)
-            bounds = np.searchsorted(word, words.offsets[offsets])
-            sentence = arrays.places(offsets)[arrays.owners(words.offsets)[word]]
+            matches = _matches(vocabulary, cues)
+            hits = np.flatnonzero((matches.min(axis=1) < len(cues))[codes])
+            bounds = np.searchsorted(hits, words.offsets[offsets])
             return (
                 chunk["doc_id"],
                 chunk["label"],
                 arrays.run_sums(np.diff(words.offsets) > 0, offsets),
-                arrays.to_lists(sentence, bounds),
-                arrays.to_lists(found[word, form], bounds),
+                arrays.to_lists(arrays.owners(words.offsets)[hits], bounds),
+                arrays.to_lists(codes[hits], bounds),
+                arrays.to_lists(matches[codes[hits]].ravel(), bounds * forms),
             )
 
-        schema = "doc_id long, toxic boolean, sentences long, sentence array<int>, cue array<int>"
-        located = map_chunks(sample, schema, locate).where(F.col("sentences") > 0)
-        table = located.toArrow().sort_by("doc_id")
+        lists = "sentence array<int>, word array<int>, cues array<int>"
+        located = map_chunks(sample, f"doc_id long, toxic boolean, sentences long, {lists}", locate)
+        table = located.where(F.col("sentences") > 0).toArrow().sort_by("doc_id")
         sentence, offsets = arrays.from_lists(table["sentence"])
-        document = arrays.owners(offsets)
+        document = arrays.owners(offsets) << 32
         return cls(
             len(cues),
             table["toxic"].to_numpy(),
             table["sentences"].to_numpy(),
-            document,
-            document << 32 | sentence,
-            arrays.from_lists(table["cue"])[0],
+            document | sentence,
+            document | arrays.from_lists(table["word"])[0],
+            arrays.from_lists(table["cues"])[0].reshape(-1, forms),
         )
 
-    def fit(self, seen: np.ndarray) -> tuple[np.ndarray, float]:
-        """The nonnegative weights and the bias that make the labels of ``seen`` most likely."""
-        used = seen[self.hit_document] & self._significant(seen)[self.hit_cue]
-        document, sentence, cue = self._hits(used)
+    def fit(self, seen: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
+        """The significant cues in order, their weights and the bias, from the ``seen`` documents.
+
+        Insults come several to a document, so the likelihood alone would learn a few and explain
+        the rest away. Each weight is therefore drawn towards what its cue says on its own.
+        """
+        statistic, precision = self._associations(seen)
+        order = np.argsort(-statistic, kind="stable")[: np.count_nonzero(statistic >= _SIGNIFICANT)]
+        document, sentence, cue = self._hits(order)
         plain = self.sentences - np.bincount(document, minlength=len(seen))
+        belief = precision[order] ** 4 / (1 + np.exp((_CONVINCING - statistic[order]) / 2))
 
         def gradient(point: np.ndarray) -> np.ndarray:
             weights, bias = point[:-1], point[-1]
@@ -236,41 +255,54 @@ class _Bags:
             total = plain * floor + np.bincount(document, hazards, len(seen))
             slope = _loss_slope(total, self.toxic) * seen
             by_sentence = -slope[document] * np.expm1(-hazards)
-            by_cue = np.bincount(cue, by_sentence[sentence], self.n_cues) + _SPARSITY
-            return np.append(by_cue, by_sentence.sum() - (slope * plain).sum() * np.expm1(-floor))
+            pull = bias + weights - np.log(belief + 1e-12)
+            by_cue = np.bincount(cue, by_sentence[sentence], len(order)) + pull
+            by_bias = by_sentence.sum() + pull[weights > 0].sum() - plain @ slope * np.expm1(-floor)
+            return np.append(by_cue, by_bias)
 
-        rate = (self.toxic[seen].sum() + 0.01) / (self.sentences[seen].sum() + 1)
-        zeros = np.zeros(self.n_cues)
-        point = minimize(gradient, np.append(zeros, np.log(rate)), 250, 0.2, np.append(zeros, -20))
-        return point[:-1], float(point[-1])
+        start = np.log((self.toxic[seen].sum() + 0.01) / (self.sentences[seen].sum() + 1))
+        zeros = np.zeros(len(order))
+        point = minimize(gradient, np.append(zeros, start), 200, 0.3, np.append(zeros, start - 4))
+        return order, point[:-1], float(point[-1])
 
-    def evidence(self, weights: np.ndarray, bias: float) -> np.ndarray:
+    def evidence(self, order: np.ndarray, weights: np.ndarray, bias: float) -> np.ndarray:
         """How much hazard the cues add to each document."""
-        document, sentence, cue = self._hits(weights[self.hit_cue] > 0)
+        document, sentence, cue = self._hits(order)
         hazards = np.logaddexp(0, bias + np.bincount(sentence, weights[cue]))
         return np.bincount(document, hazards - np.logaddexp(0, bias), len(self.toxic))
 
-    def _hits(self, used: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The document of each sentence with a used hit, and the sentence and cue of those hits."""
-        keys, sentence = np.unique(self.hit_sentence[used], return_inverse=True)
-        return keys >> 32, sentence, self.hit_cue[used]
-
-    def _significant(self, seen: np.ndarray) -> np.ndarray:
-        """A likelihood-ratio test of whether each cue's documents are toxic unusually often."""
-        pairs = arrays.sorted_distinct(self.hit_document << 32 | self.hit_cue)
-        document, cue = np.divmod(pairs, 1 << 32)
-        having = np.bincount(cue, seen[document], self.n_cues)
-        statistic = np.zeros(self.n_cues)
-        for side in (seen & self.toxic, seen & ~self.toxic):
-            observed = np.bincount(cue, side[document], self.n_cues)
-            expected = having * side.sum() / max(seen.sum(), 1)
-            statistic += 2 * observed * np.log((observed + 1e-9) / (expected + 1e-9))
-        return statistic >= _SIGNIFICANT
-
-
-def _loss_slope(hazard: np.ndarray, toxic: np.ndarray) -> np.ndarray:
-    """The derivative of the noisy-or's negative log-likelihood by a document's hazard."""
-    return np.where(toxic, -1 / np.expm1(np.clip(hazard, 1e-12, 50)), 1.0)
+    def _hits(self, order: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The document of each sentence with one of these cues, and each hit's sentence and cue."""
+        place = np.full(self.n_cues + 1, len(order), np.int32)
+        place[order] = np.arange(len(order))
+        cue = place[self.hit_cues].min(axis=1)
+        keys, sentence = np.unique(self.hit_sentence[cue < len(order)], return_inverse=True)
+        return keys >> 32, sentence, cue[cue < len(order)]
+
+    def _associations(self, seen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Per cue, the likelihood-ratio statistic of its leaning to toxic documents, and the share
+        of its uses that are in those. A cue of fewer than two toxic documents has no standing."""
+        words, first = np.unique(self.hit_word, return_index=True)
+        document, cues = words >> 32, self.hit_cues[first]
+        toxic, clean = seen & self.toxic, seen & ~self.toxic
+
+        def uses(found: np.ndarray) -> np.ndarray:
+            return np.bincount(found.ravel(), minlength=self.n_cues + 1)[:-1]
+
+        observed = np.stack([uses(cues[side[document]]) for side in (toxic, clean)]) + 1e-9
+        sizes = np.array([self.sentences[side].sum() + 1e-9 for side in (toxic, clean)])
+        expected = np.outer(sizes / sizes.sum(), observed.sum(axis=0))
+        statistic = 2 * (observed * np.log(observed / expected)).sum(axis=0)
+        places = arrays.sorted_distinct((document[:, None] << 32 | cues)[toxic[document]].ravel())
+        stands = (uses(places % (1 << 32)) >= 2) & (observed[0] > expected[0])
+        return statistic * stands, observed[0] / (observed.sum(axis=0) + 1)
+
+
+def _loss_slope(hazard: np.ndarray, toxic: np.ndarray, wrong: float = 1e-12) -> np.ndarray:
+    """The derivative of the noisy-or's negative log-likelihood by a document's hazard, if about the
+    share ``wrong`` of the labels is wrong."""
+    calm = np.exp(-np.minimum(hazard, 20))
+    return calm / np.where(toxic, calm - 1 - wrong, calm + wrong)
 
 
 def _context(evidence: np.ndarray, sentences: np.ndarray) -> np.ndarray:
