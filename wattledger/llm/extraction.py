@@ -24,7 +24,7 @@ def infer_wrappers(pages: DataFrame, pages_per_host: int = 24) -> DataFrame:
     """One row per ``host`` of ``url``: its ``wrapper`` and, for people to read, its ``pattern``.
 
     A wrapper is aligned with up to ``pages_per_host`` pages, drawn by hash before the shuffle, so a
-    huge host costs no more than a modest one. Pages with the same main text count once, and a page
+    huge host costs no more than a modest one. Pages with the same texts count once, and a page
     that would make the wrapper unwieldy is passed over. Pages without a host or HTML teach nothing.
     """
     draw = Window.partitionBy("host").orderBy(F.xxhash64("text"))
@@ -93,9 +93,9 @@ def _generalize(htmls: Iterable[str]) -> Term | None:
     wrapper, seen = None, set()
     for html in htmls:
         page = expression(parse(html))
-        text = main_text(page)
-        if text not in seen:
-            seen.add(text)
+        texts = tuple(run.text for term in page.walk() for run in term.captures)
+        if texts not in seen:
+            seen.add(texts)
             widened = align(page, wrapper) if wrapper else page
             if sum(1 for _ in widened.walk()) <= _MAX_TERMS:
                 wrapper = widened

@@ -26,15 +26,15 @@ _WITHOUT_TEXT = frozenset(
     "area base body col embed head html img input link meta param source track wbr".split()
 )
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-# The open tags that a start tag closes, beside a paragraph or a heading.
+_HOLD_NO_BLOCKS = HEADINGS | {"p"}
+# The open tags that a start tag closes, and those beyond which it does not look for them.
 _ENDS = {
-    "li": {"li"},
-    "dt": {"dt", "dd"},
-    "dd": {"dt", "dd"},
-    "td": {"td", "th"},
-    "th": {"td", "th"},
-    "tr": {"td", "th", "tr"},
-    "option": {"option"},
+    "li": ({"li"}, {"ol", "ul", "table"}),
+    "dt": ({"dt", "dd"}, {"dl", "table"}),
+    "dd": ({"dt", "dd"}, {"dl", "table"}),
+    "td": ({"td", "th"}, {"table"}),
+    "th": ({"td", "th"}, {"table"}),
+    "tr": ({"tr"}, {"table"}),
 }
 # The tags, and the words in a class, id or role, by which pages mark what surrounds an article.
 _FURNITURE_TAGS = frozenset("aside button dialog footer header menu nav select".split())
@@ -112,10 +112,13 @@ class _Page:
         if tag in _INLINE and not element.is_furniture and tag not in self.open_tags:
             return
         self._flush()
-        if tag not in _INLINE:
-            ended = _ENDS.get(tag, ())
-            while (last := self.open_tags[-1]) == "p" or last in HEADINGS or last in ended:
-                self._close()
+        while tag not in _INLINE and self.open_tags[-1] in _HOLD_NO_BLOCKS:
+            self._close()
+        if tag in _ENDS:
+            ended, limits = _ENDS[tag]
+            nearest = next((t for t in reversed(self.open_tags) if t in ended or t in limits), None)
+            if nearest in ended:
+                self.end_tag(nearest)
         if len(self.open) > _MAX_DEPTH:
             self._close()
         self.open[-1].children.append(element)
