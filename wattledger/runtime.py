@@ -52,6 +52,15 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_alone(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Like :func:`materialize`, and remove the scratch tables that ``build`` needed on the way."""
+    path = f"{scratch_folder(spark)}/rows"
+    with scratch_scope():
+        rows = build()
+        rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent actions at the same time and return their results in order.
 
