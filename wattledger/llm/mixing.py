@@ -74,6 +74,7 @@ class Mixture:
         return rates
 
 
+@scratch_scope()
 def fit_domain_classifier(
     docs: DataFrame, labels: DataFrame, max_documents: int = 8_000, max_bytes: int = 64 << 20
 ) -> DomainClassifier:

@@ -24,6 +24,7 @@ from wattledger.llm import arrays
 from wattledger.llm.batches import Columns, annotate, map_chunks
 from wattledger.llm.fitting import labelled_sample, minimize
 from wattledger.llm.words import ALPHANUMERIC, Words, byte_class, distinct, in_class, positions_in
+from wattledger.runtime import scratch_scope
 
 _STEM_LENGTHS = (4, 5, 6, 7)
 _STOPS = byte_class(rb"[.!?]")
@@ -54,6 +55,7 @@ class ToxicityModel:
     scaling: np.ndarray
 
 
+@scratch_scope()
 def fit_toxicity(
     docs: DataFrame,
     labels: DataFrame,
