@@ -27,6 +27,13 @@ from wattledger.llm.batches import Columns, annotate, whole_text
 _ROUNDS = 10
 _DAYS = range(date(1900, 1, 1).toordinal(), date(2100, 1, 1).toordinal())
 _OCTETS_BY_WIDTH = {1: range(10), 2: range(10, 100), 3: range(100, 256)}
+_MAILBOX_ALPHABETS = (
+    string.digits,
+    string.ascii_lowercase,
+    "àáâãäåæçèéêëìíîïðñòóôõöøùúûüýþ",
+    "αβγδεζηθικλμνξοπρστυφχψω",
+    "абвгдежзийклмнопрстуфхцчшщъыьэюя",
+)
 # The areas, groups and serials that US social security numbers are issued with.
 _SSN_FIELDS = ([*range(1, 666), *range(667, 900)], range(1, 100), range(1, 10_000))
 _MONTHS = (
@@ -73,9 +80,12 @@ class Feistel:
         return fields[::-1]
 
     def permute_characters(self, text: str, alphabets: Sequence[str], tweak: str) -> str:
-        """Keep each character within its alphabet, and leave those that are in none."""
-        domains = [next((known for known in alphabets if char in known), char) for char in text]
-        return "".join(self.permute_fields(text, domains, tweak))
+        """Keep each character in its lower-case alphabet and in its case; leave those in none."""
+        to_lower = {char.upper(): char for alphabet in alphabets for char in alphabet}
+        lowered = [to_lower.get(char, char) for char in text]
+        domains = [next((known for known in alphabets if char in known), char) for char in lowered]
+        permuted = zip(text, lowered, self.permute_fields(lowered, domains, tweak))
+        return "".join(new if old == lower else new.upper() for old, lower, new in permuted)
 
     def _noise(self, half: int, size: int, tweak: str, turn: int) -> int:
         message = self.key + f"{tweak}|{size}|{turn}|{half}".encode()
@@ -152,16 +162,12 @@ def _refill(value: str, field: str, fields: Iterable[str]) -> str:
 
 def _email(value: str, cipher: Feistel) -> str:
     mailbox, _, domain = value.partition("@")
-    alphabets = (string.digits, string.ascii_lowercase)
-    lowered = re.sub("[A-Z]+", lambda capitals: capitals[0].lower(), mailbox)
-    permuted = cipher.permute_characters(lowered, alphabets, f"email {domain.lower()}")
-    cased = (new.upper() if "A" <= old <= "Z" else new for old, new in zip(mailbox, permuted))
-    return f"{''.join(cased)}@{domain}"
+    permuted = cipher.permute_characters(mailbox, _MAILBOX_ALPHABETS, f"email {domain.lower()}")
+    return f"{permuted}@{domain}"
 
 
 def _secret(value: str, cipher: Feistel) -> str:
-    permuted = cipher.permute_characters(value.lower(), (string.digits, "abcdef"), "secret")
-    return "".join(new.upper() if old.isupper() else new for old, new in zip(value, permuted))
+    return cipher.permute_characters(value, (string.digits, "abcdef"), "secret")
 
 
 def _iban(value: str, cipher: Feistel) -> str | None:
