@@ -55,14 +55,21 @@ def whole_and_sliced(request: pytest.FixtureRequest) -> None:
 
 
 @pytest.fixture(scope="session")
-def small_source() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+def sample_tables() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder with the sample tables.", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"])
 
 
 @pytest.fixture(scope="session")
-def fleet_source() -> str:
+def small_source(sample_tables: Path) -> str:
+    return str(sample_tables / "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def fleet_source(sample_tables: Path) -> str:
     """Enough plants for the models to be judged on."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return str(sample_tables / "sf0.01")
 
 
 @pytest.fixture(scope="session")
