@@ -22,10 +22,13 @@ class Settings:
         first_price_day, last_price_day: Local days whose prices the fleet study uses.
         first_weather_day, last_weather_day: Days whose temperatures the fleet study uses.
         as_of: The instant at which the weekly exports end, unless the caller gives one.
+        feed_time_header: What the time column is called in exported feed files.
         zone: The time zone of the meters' wall clock and of the markets' local days.
         home_area, home_location: The market and the weather that the fleet is set against.
         min_slice_rows: An ordered series is never cut into slices shorter than this.
         max_broadcast_bytes: A table that grows with the data is broadcast only up to this size.
+        table_buckets: Into how many parts a new live table of plants is divided. A batch rewrites
+            the parts of its plants, so a large fleet with small batches wants many.
         register_tables: Also enter namespaces and replaced tables in the session's catalog.
     """
 
@@ -39,11 +42,13 @@ class Settings:
     first_weather_day: str = "2023-12-30"
     last_weather_day: str = "2024-02-10"
     as_of: str = "2024-02-11 15:00:00+00:00"
+    feed_time_header: str = "ts"
     zone: str = "Europe/Berlin"
     home_area: str = "CENTRAL"
     home_location: str = "WX-CENTRAL"
     min_slice_rows: int = 131_072
     max_broadcast_bytes: int = 16 << 20
+    table_buckets: int = 16
     register_tables: bool = False
 
     @classmethod

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import json
+import re
 import uuid
 from collections.abc import Sequence
 from contextlib import closing
+from typing import Any
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -24,6 +28,14 @@ class StoragePath:
     def is_file(self) -> bool:
         return self._file_system.isFile(self._path)
 
+    def modified(self) -> int:
+        """When it was last written, in milliseconds since 1970."""
+        return self._file_system.getFileStatus(self._path).getModificationTime()
+
+    def qualified(self) -> str:
+        """The absolute location with its scheme."""
+        return self._file_system.makeQualified(self._path).toString()
+
     def glob(self, pattern: str) -> list[str]:
         """The locations below this folder that match a pattern; none if the folder is absent."""
         matches = self._file_system.globStatus(self._path.suffix(f"/{pattern}")) or []
@@ -41,6 +53,16 @@ class StoragePath:
         with closing(self._file_system.create(self._path, True)) as stream:
             stream.write(bytearray(text.encode()))
 
+    def read_json(self) -> Any:
+        """The file's value; None if it is absent or was cut off while being written."""
+        try:
+            return json.loads(self.read_text()) if self.exists() else None
+        except json.JSONDecodeError:
+            return None
+
+    def write_json(self, value: Any) -> None:
+        self.write_text(json.dumps(value))
+
 
 class TemporaryFolder(StoragePath):
     """A new folder inside ``parent``, removed when the application ends at the latest."""
@@ -57,6 +79,21 @@ class TemporaryFolder(StoragePath):
         self._file_system.cancelDeleteOnExit(self._path)
 
 
+def literal_path(path: str) -> str:
+    """Escape a path so that Spark's readers do not take it for a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
+def with_unseen_files(rows: DataFrame, scan: DataFrame) -> DataFrame:
+    """Add a row of nulls for each file of ``scan`` that ``rows`` has no ``file_name`` for.
+
+    Spark's readers pass over empty files without a trace.
+    """
+    names = [re.sub(r"^(\w+):///", r"\1:/", name) for name in scan.inputFiles()]
+    listed = scan.sparkSession.createDataFrame(pa.table({"file_name": pa.array(names, "string")}))
+    return listed.join(rows, "file_name", "full")
+
+
 def read_partitions(
     spark: SparkSession, table: str, folders: Sequence[str], schema: StructType | str
 ) -> DataFrame:
