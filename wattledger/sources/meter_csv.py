@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from wattledger.functions.columns import evaluated_once, is_true
 from wattledger.functions.numeric import parse_decimal
 from wattledger.runtime import materialize, on_all_cores
+from wattledger.sources.files import with_unseen_files
 
 # The name of each column in the header of an export.
 HEADER_NAMES = {"plant": "Kraftwerk", "ts_text": "Timestamp", "reading": "Zaehlerstand"}
@@ -45,28 +46,35 @@ def split_meter_files(files: DataFrame, separator: str = ";") -> DataFrame:
 def read_meter_csv(spark: SparkSession, path: str, separator: str = ";") -> DataFrame:
     """Checked lines of the files under ``path``, with ``file_name`` and a ``file_id`` made from it.
 
-    Files are read line by line, so a huge one is split between tasks. Lines that repeat the header
-    are skipped.
+    Files are read line by line, so a huge one is split between tasks. The same lines and files are
+    accepted and rejected as by :func:`split_meter_files`.
     """
-    lines = spark.read.text(path).select(
+    scan = spark.read.text(path, lineSep="\n")
+    line = F.col("line")
+    lines = scan.select(
         F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_block_start").alias("split_start"),
-        F.col("value").alias("line"),
+        F.regexp_replace("value", r"\r\z", "").alias("line"),
     )
-    # Stored, the layouts have a known size, so Spark broadcasts them unless there are too many.
-    layouts = materialize(
-        lines.where(F.col("split_start") == 0)
-        .withColumn("position", F.monotonically_increasing_id())
+    # Counting the copies of each possible header tells later how often a file repeats its own.
+    could_be_header = F.least(*(line.contains(name) for name in HEADER_NAMES.values()))
+    firsts = (
+        lines.withColumn("position", F.struct("split_start", F.monotonically_increasing_id()))
+        .groupBy("file_name", F.when(could_be_header, line))
+        .agg(F.min(F.struct("position", "line")).alias("first"), F.count("*").alias("copies"))
         .groupBy("file_name")
-        .agg(F.min_by("line", "position").alias("header"))
-        .transform(_with_layout, separator)
+        .agg(F.min("first")["line"].alias("header"), F.min_by("copies", "first").alias("copies"))
     )
-    body = (
-        lines.join(layouts, "file_name")
-        .where((F.col("line") != F.col("header")) & (F.col("line") != ""))
-        .select(F.xxhash64("file_name").alias("file_id"), "file_name", "layout", "line")
+    # Stored, the layouts have a known size, so Spark broadcasts them unless there are too many.
+    layouts = materialize(
+        with_unseen_files(firsts, scan).fillna({"header": ""}).transform(_with_layout, separator)
     )
-    return _check_lines(body, separator)
+    usable = F.col("layout.is_usable")
+    body = lines.join(layouts.where(usable), "file_name").where(~line.isin("", F.col("header")))
+    rejected_copies = F.when(usable, F.col("copies") - 1).otherwise(1).cast("int")
+    headers = layouts.withColumn("line", F.explode(F.array_repeat("header", rejected_copies)))
+    columns = F.xxhash64("file_name").alias("file_id"), "file_name", "layout", "line"
+    return _check_lines(body.select(*columns).unionByName(headers.select(*columns)), separator)
 
 
 def accepted_lines(checked: DataFrame) -> DataFrame:
