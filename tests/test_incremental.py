@@ -1,5 +1,6 @@
 """Incremental and streaming jobs: after every arrival, the table is what a full run would give."""
 
+import json
 from datetime import datetime
 from pathlib import Path
 
@@ -10,7 +11,6 @@ from pyspark.sql import functions as F
 from tests import odd_tables
 from tests.support import assert_as_defined, assert_rows, meter_row, rows_of, utc, write_source
 from wattledger.plans import incremental
-from wattledger.sources.ledger import BatchLedger
 from wattledger.sources.schemas import SchemaMismatch
 from wattledger.sources.upsert import UpsertTable
 from wattledger.sources.warehouse import Warehouse
@@ -96,6 +96,7 @@ def test_a_file_delivered_twice_is_ingested_once(spark, tmp_path, target):
     for _ in range(2):
         source = write_source(tmp_path, meter_files=[file])
         assert meters.stream_meter_file_ingest(spark, source, target).count() == 1
+    assert "RocksDB" in Path(target, "progress", "file_readings", "offsets", "1").read_text()
 
 
 def test_a_cost_follows_a_late_price_and_a_withdrawn_load(spark, tmp_path, target):
@@ -112,13 +113,8 @@ def test_a_cost_follows_a_late_price_and_a_withdrawn_load(spark, tmp_path, targe
 def test_daily_metrics_resume_after_a_stop_with_other_batches(
     spark, odd_source, target, monkeypatch
 ):
-    replace_keys, calls = UpsertTable.replace_keys, []
-
-    def stop_in_the_second_batch(table, keys, rows):
-        calls.append(table)
-        if len(calls) == 2:
-            raise InterruptedError
-        replace_keys(table, keys, rows)
+    def stop_in_the_second_batch(*_):
+        raise InterruptedError
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(UpsertTable, "replace_keys", stop_in_the_second_batch)
@@ -128,8 +124,74 @@ def test_daily_metrics_resume_after_a_stop_with_other_batches(
     )
     assert_as_defined(report, odd_source, "daily_metrics")
     # The stopped batch was repeated with its own bounds, which left nothing for a third.
-    applied = BatchLedger(spark, f"{target}/daily/batches").entries().where("is_applied")
-    assert_rows(applied.select("number", "start"), [(0, None), (1, "2024-01-29T00:00:00")])
+    applied = sorted(Path(target, "daily", "batches", "applied").glob("0-*"))
+    cut = "2024-01-29T00:00:00"
+    assert [json.loads(marker.read_text()) for marker in applied] == [[None, cut], [cut, None]]
+
+
+def test_new_rows_are_applied_whatever_their_arrival_time(spark, tmp_path, target):
+    newest = datetime(2024, 1, 5)
+    for plant, received in enumerate([newest, newest, datetime(2999, 1, 1), datetime(2020, 1, 1)]):
+        rows = [(*reading(2, hour, 9 * hour, f"P{plant}")[:3], received) for hour in (8, 9)]
+        source = write_source(tmp_path, meter_readings=rows)
+        report = incremental.incremental_daily_metrics(spark, source, target)
+        assert_as_defined(report, source, "daily_metrics")
+
+
+def test_a_rewritten_input_file_rebuilds_the_report(spark, tmp_path, target):
+    for days in ([2, 3], [3, 4, 5]):
+        write_source(tmp_path / f"{len(days)}", meter_readings=[reading(d, 8, 9 * d) for d in days])
+        (landed,) = (tmp_path / f"{len(days)}").rglob("part-*")
+        (tmp_path / "meter_readings.parquet").write_bytes(landed.read_bytes())
+        report = incremental.incremental_daily_metrics(spark, str(tmp_path), target)
+        assert_as_defined(report, str(tmp_path), "daily_metrics")
+
+
+def test_generation_reruns_take_only_new_files_however_old(spark, tmp_path, target):
+    def download(day, value):
+        return "A", "B01", utc(2024, 2, 1), value, utc(2024, 2, day)
+
+    def written():
+        return {file: file.stat().st_mtime_ns for file in Path(target).rglob("*")}
+
+    source = write_source(tmp_path, area_generation=[download(5, 2.0), download(6, 3.0)])
+    incremental.upsert_generation_feed(spark, source, target)
+    before = written()
+    incremental.upsert_generation_feed(spark, source, target)
+    assert written() == before
+    write_source(tmp_path, area_generation=[download(2, 1.0)])
+    table = incremental.upsert_generation_feed(spark, source, target)
+    assert_rows(table.select("first_mw", "generation_mw"), [(1, 3)])
+
+
+@pytest.mark.parametrize("absurd", [1e18, 1e300])
+def test_an_absurd_reading_leaves_no_trace_once_it_is_disproved(spark, tmp_path, target, absurd):
+    history = [reading(2, 8, 0), reading(2, 9, 10), reading(3, 9, absurd)]
+    late = reading(3, 8, 2 * absurd)
+    for rows in ([*history, reading(4, 7, 20), reading(4, 8, 25)], [late]):
+        source = write_source(tmp_path, meter_readings=rows)
+        figures = outlook.stream_expected_energy(spark, source, target)
+    assert_rows(figures, [("A", datetime(2024, 1, 4).date(), 5, 10, 15)])
+
+
+def test_the_outlook_reads_no_unrelated_days_unless_it_loses_its_last_measurement(
+    spark, tmp_path, target
+):
+    history = [reading(day, 20 - day, 9 * day) for day in range(2, 12)]
+    source = write_source(tmp_path, meter_readings=history)
+    outlook.stream_expected_energy(spark, source, target)
+    # Unreadable files, made up for the test, in days that the late row has nothing to do with.
+    files = Path(target, "outlook").glob("**/day=2024-01-0[239]/**/*.parquet")
+    unrelated = {file: file.read_bytes() for file in files}
+    assert len(unrelated) == 8
+    for file in unrelated:
+        file.write_text("not Parquet")
+    for late in (reading(6, 20, 60), reading(10, 23, None)):
+        write_source(tmp_path, meter_readings=[late])
+        figures = outlook.stream_expected_energy(spark, source, target)
+        assert_as_defined(figures, source, "stream_expected_energy")
+        for file, content in unrelated.items():
+            file.write_bytes(content)
 
 
 def test_a_late_row_rewrites_only_its_day_and_the_plants_next(spark, tmp_path, target):
@@ -143,7 +205,7 @@ def test_a_late_row_rewrites_only_its_day_and_the_plants_next(spark, tmp_path, t
     for _ in range(2):
         result = incremental.incremental_daily_metrics(spark, source, target)
         assert_as_defined(result, source, "daily_metrics")
-    rewritten = {file.parent.name for file in set(report.rglob("*.parquet")) - before}
+    rewritten = {file.parents[1].name for file in set(report.rglob("*.parquet")) - before}
     assert rewritten == {"day=2024-01-04", "day=2024-01-07"}
 
 
@@ -152,7 +214,7 @@ def test_a_late_row_in_an_unbroken_history_needs_only_adjacent_days(spark, tmp_p
     source = write_source(tmp_path, meter_readings=history)
     incremental.incremental_daily_metrics(spark, source, target)
     # Unreadable files, made up for the test, in days that the late row has nothing to do with.
-    unrelated = list(Path(target, "daily").glob("*/day=2024-01-0[239]/**/*.parquet"))
+    unrelated = list(Path(target, "daily").glob("**/day=2024-01-0[239]/**/*.parquet"))
     assert len(unrelated) == 6
     for file in unrelated:
         file.write_text("not Parquet")

@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import timedelta
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattledger.functions.clock import instant, utc_day
+from wattledger.functions.clock import instant, utc_day, wall_clock
 from wattledger.operators import deliveries, feeds, metrics, readings
 from wattledger.plans.inputs import Inputs
 from wattledger.runtime import materialize, run_together, scratch_scope
@@ -83,19 +83,29 @@ def incremental_daily_metrics(
 ) -> DataFrame:
     """Keep the daily report current, repairing only the plant days that new readings affect.
 
-    Readings are taken by ``received_at``: one batch up to each of ``batch_ends`` and one for the
-    rest. Each applied batch is recorded, and the next run continues where the record ends, so rows
-    must not be added to the table with an arrival time that a run has already passed.
+    Each run takes the files of the table that no earlier run has, whatever their ``received_at``,
+    and applies them in one batch up to each of ``batch_ends`` and one for the rest. If a file that
+    was taken has since been rewritten or removed, the report is built anew.
     """
     inputs, warehouse = Inputs(spark, source), Warehouse(spark, target)
-    log = ReadingLog(warehouse, "daily")
     report = UpsertTable(spark, warehouse.path("live.daily_metrics"), DAILY_METRICS_SCHEMA)
-    ledger = BatchLedger(spark, warehouse.path("daily.batches"))
-    for batch in ledger.open_batches(inputs.raw, batch_ends):
-        with ledger.applying(batch), scratch_scope():
-            revision = log.append(batch.rows_of(inputs.raw), batch.number)
+
+    def cuts(raw: DataFrame) -> list[str]:
+        first, last = raw.agg(F.min("received_at"), F.max("received_at")).first()
+        ends = sorted(set(map(datetime.fromisoformat, batch_ends)))
+        return [end.isoformat() for end in ends if first and first < end <= last]
+
+    ledger = BatchLedger(spark, warehouse.path("daily.batches"), "received_at", wall_clock)
+    for batch in ledger.open_batches(source, "meter_readings", cuts):
+        with scratch_scope():
+            log = ReadingLog(warehouse, f"daily{batch.era or ''}")
+            revision = log.append(batch.rows, batch.number)
             daily = metrics.daily_metrics(inputs.stage(revision.deltas()))
-            report.replace_keys(revision.plant_days, daily)
+            if batch.number == 0:
+                report.replace_all(daily)
+            else:
+                report.replace_keys(revision.plant_days, daily)
+        ledger.mark_applied(batch)
     stored = report.read()
     return stored.select("plant", "day", *stored.drop("plant", "day").columns)
 
@@ -103,13 +113,21 @@ def incremental_daily_metrics(
 def upsert_generation_feed(
     spark: SparkSession, source: str, target: str | None = None
 ) -> DataFrame:
-    """Fold each day's downloads into one generation table that remembers the first values."""
-    downloads = Inputs(spark, source).feed(feeds.GENERATION)
-    table = current_generation(Warehouse(spark, target))
-    fetched = F.col("fetched_at")
-    for day in sorted(downloads.agg(F.collect_set(utc_day(fetched))).first()[0]):
-        start, end = (instant(f"{bound} 00:00+00:00") for bound in (day, day + timedelta(days=1)))
-        apply_generation_batch(table, downloads.where((fetched >= start) & (fetched < end)))
+    """Fold each day's downloads into one generation table that remembers the first values.
+
+    Each run takes only the files that no earlier run has applied, however old their downloads.
+    """
+    warehouse = Warehouse(spark, target)
+    table = current_generation(warehouse)
+
+    def cuts(downloads: DataFrame) -> list[str]:
+        days = downloads.agg(F.sort_array(F.collect_set(utc_day("fetched_at")))).first()[0]
+        return [f"{day} 00:00+00:00" for day in days[1:]]
+
+    ledger = BatchLedger(spark, warehouse.path("progress.generation"), "fetched_at", instant)
+    for batch in ledger.open_batches(source, feeds.GENERATION.table, cuts):
+        apply_generation_batch(table, batch.rows)
+        ledger.mark_applied(batch)
     return table.read().drop("day")
 
 

@@ -1,77 +1,116 @@
-"""Cutting a growing table into batches by arrival time, and recording which are applied."""
+"""Taking the new files of a growing table in batches, and recording which are applied."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
-from dataclasses import dataclass
-from datetime import datetime
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import asdict, dataclass
+from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattledger.functions.clock import wall_clock
-from wattledger.sources.files import StoragePath
-
-_SCHEMA = "number bigint, start string, end string, is_applied boolean"
+from wattledger.sources.files import StoragePath, literal_path
+from wattledger.sources.schemas import check_schema
 
 
 @dataclass(frozen=True)
 class Batch:
-    """The rows received from ``start``, or from the very beginning, until before ``end``."""
+    """The rows of some files that arrived from ``start`` until before ``end``; None is open.
+
+    Batches are numbered from 0 within an ``era``. A new era begins, with the whole table, when a
+    file that was already taken has been rewritten or removed.
+    """
 
+    era: int
     number: int
     start: str | None
-    end: str
+    end: str | None
+    rows: DataFrame
 
-    def rows_of(self, table: DataFrame) -> DataFrame:
-        received = F.col("received_at")
-        rows = table.where(received < wall_clock(self.end))
-        return rows if self.start is None else rows.where(received >= wall_clock(self.start))
+
+@dataclass(frozen=True)
+class _Delivery:
+    """The files that one run found, each with its size and time, and where they were cut."""
+
+    era: int
+    first_number: int
+    files: dict[str, list[int]]
+    cuts: list[str]
 
 
 class BatchLedger:
-    """A table with one entry for each batch that was begun and one for each that was applied."""
+    """What a job has taken from an input table. New work is told by file, never by time, so a row
+    is applied whatever its arrival time says.
+
+    Args:
+        time_column: The column by which the rows of new files are divided into batches.
+        parse: Makes a value of that column from the text of a cut.
+    """
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, time_column: str, parse: Callable[[str], Column]
+    ) -> None:
         self._spark = spark
         self._path = path
-        StoragePath(spark, path).make_folder()
-
-    def entries(self) -> DataFrame:
-        return self._spark.read.schema(_SCHEMA).parquet(self._path)
+        self._time = F.col(time_column)
+        self._parse = parse
 
-    def open_batches(self, table: DataFrame, ends: Sequence[str]) -> list[Batch]:
-        """What is left to apply: one batch up to each of ``ends``, and one for the rest.
+    def open_batches(
+        self, source: str, table: str, choose_cuts: Callable[[DataFrame], Sequence[str]]
+    ) -> Iterator[Batch]:
+        """What is left to apply, in order. Batches of a stopped run come first, unchanged.
 
-        A batch that was begun but not applied comes first, with the bounds that it had then.
+        New files are recorded, with the ascending cuts chosen for their rows, before any is
+        applied.
         """
-        entry = self.entries().orderBy(F.desc("number"), F.desc("is_applied")).first()
-        last = None if entry is None else Batch(entry.number, entry.start, entry.end)
-        batches = [] if entry is None or entry.is_applied else [last]
-
-        just_after_newest = F.timestamp_add("MICROSECOND", F.lit(1), F.max("received_at"))
-        horizon = table.agg(just_after_newest).first()[0]
-        if horizon is None:
-            return batches
-        for end in sorted({horizon, *(min(datetime.fromisoformat(end), horizon) for end in ends)}):
-            if last is None:
-                last = Batch(0, None, end.isoformat())
-            elif end > datetime.fromisoformat(last.end):
-                last = Batch(last.number + 1, last.end, end.isoformat())
-            else:
-                continue
-            batches.append(last)
-        return batches
-
-    @contextmanager
-    def applying(self, batch: Batch) -> Iterator[None]:
-        """Record a batch as begun, and as applied if the block ends without an error."""
-        self._record(batch, is_applied=False)
-        yield
-        self._record(batch, is_applied=True)
-
-    def _record(self, batch: Batch, is_applied: bool) -> None:
-        bounds = F.lit(batch.start).cast("string").alias("start"), F.lit(batch.end).alias("end")
-        folder = f"{self._path}/number={batch.number}/is_applied={is_applied}"
-        self._spark.range(1, numPartitions=1).select(*bounds).write.parquet(folder, "overwrite")
+        folder = f"{source}/{table}.parquet"
+        present = self._list(folder)
+        recorded = self._deliveries()
+        era = recorded[-1].era if recorded else 0
+        current = [delivery for delivery in recorded if delivery.era == era]
+        taken = {name: state for delivery in current for name, state in delivery.files.items()}
+        if any(present.get(name) != state for name, state in taken.items()):
+            era, current, taken = era + 1, [], {}
+
+        def read(files: dict[str, list[int]]) -> DataFrame:
+            options = {} if "" in files else {"basePath": folder}
+            paths = (folder + literal_path(name) for name in files)
+            return check_schema(self._spark.read.options(**options).parquet(*paths), table)
+
+        if new := {name: state for name, state in present.items() if name not in taken}:
+            number = sum(len(delivery.cuts) + 1 for delivery in current)
+            current.append(_Delivery(era, number, new, list(choose_cuts(read(new)))))
+            self._file(f"deliveries/{len(recorded)}").write_json(asdict(current[-1]))
+        applied = self._file("applied").glob(f"{era}-*")
+        done = {int(marker.rpartition("-")[2]) for marker in applied}
+        for delivery in current:
+            bounds = pairwise([None, *delivery.cuts, None])
+            for number, (start, end) in enumerate(bounds, delivery.first_number):
+                if number not in done:
+                    rows = self._between(read(delivery.files), start, end)
+                    yield Batch(era, number, start, end, rows)
+
+    def mark_applied(self, batch: Batch) -> None:
+        self._file(f"applied/{batch.era}-{batch.number}").write_json([batch.start, batch.end])
+
+    def _between(self, rows: DataFrame, start: str | None, end: str | None) -> DataFrame:
+        rows = rows if start is None else rows.where(self._time >= self._parse(start))
+        if end is None:
+            return rows
+        return rows.where((self._time < self._parse(end)) | self._time.isNull())
+
+    def _deliveries(self) -> list[_Delivery]:
+        deliveries: list[_Delivery] = []
+        while entry := self._file(f"deliveries/{len(deliveries)}").read_json():
+            deliveries.append(_Delivery(**entry))
+        return deliveries
+
+    def _list(self, folder: str) -> dict[str, list[int]]:
+        """The table's files by their path within it, so that the table may be mounted elsewhere."""
+        files = self._spark.read.format("binaryFile").load(folder)
+        states = files.select("path", "length", F.unix_millis("modificationTime")).collect()
+        root = StoragePath(self._spark, folder).qualified()
+        return {path.removeprefix(root): [size, time] for path, size, time in states}
+
+    def _file(self, name: str) -> StoragePath:
+        return StoragePath(self._spark, f"{self._path}/{name}")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattledger.functions.columns import is_true
@@ -85,9 +85,9 @@ class ReadingLog:
             return Revision(batch_id, touched.select(*_PLANT_DAY), batch, touched.limit(0))
         return self._revision(batch_id, touched)
 
-    def latest_day(self) -> Column:
+    def latest_day(self) -> str | None:
         """The latest date of the whole fleet."""
-        return F.lit(max(self._closings.partitions(), default=None)).cast("date")
+        return max(self._closings.partitions(), default=None)
 
     def _revision(self, batch_id: int, touched: DataFrame) -> Revision:
         changed = materialize(self._changed_days(touched))
@@ -118,7 +118,7 @@ class ReadingLog:
         Those are nearly always the adjacent dates. The whole history is searched only for plants
         that have no rows on one of them.
         """
-        day_after = F.least(F.date_add("day", 1), self.latest_day())
+        day_after = F.least(F.date_add("day", 1), F.lit(self.latest_day()).cast("date"))
         dates = F.explode(F.sequence(F.date_sub("day", 1), day_after)).alias("day")
         wanted = touched.select("plant", dates).distinct()
         on_those_dates = self._closings.read(self._closings.partitions_of(wanted))

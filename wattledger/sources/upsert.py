@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,23 +9,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wattledger.operators.frames import union_all
-from wattledger.runtime import run_together
+from wattledger.settings import Settings
 from wattledger.sources.files import StoragePath, read_partitions
 
-_BUCKETS = 16
-
-
-def bucket_of(key: str) -> Column:
-    """A partition value for a table that has no date to be partitioned by."""
-    return F.pmod(F.hash(key), F.lit(_BUCKETS))
-
 
 class UpsertTable:
     """Upserts on plain Parquet, for one writer at a time.
 
-    Spark swaps overwritten partitions one by one, so a job stopped at that moment could lose rows
-    that it meant to keep. New content is therefore first written in full to ``<path>.pending`` and
-    announced in ``<path>.journal``. Opening the table finishes whatever the journal announces.
+    Each partition has two slots, ``<path>/_slots/<column>=<value>/slot=<0 or 1>``, and a manifest
+    names the current one. New content is written once, into the other slot, and published by a new
+    manifest. A stop before that changes nothing, and a reader sees all of an upsert or none.
 
     Partitions are named by their value as text.
 
@@ -34,25 +26,40 @@ class UpsertTable:
         schema: The columns, with the partition column last. That column must be a date or a small
             integer, because lists of its values are collected.
         partition_value: Derives the partition column from the others, if rows come without it.
+        bucket_by: Instead, partition by a hash of this column. A new table takes the number of
+            buckets from the setting ``table_buckets`` and keeps it.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, partition_value: Column | None = None
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        partition_value: Column | None = None,
+        bucket_by: str | None = None,
     ) -> None:
         self._spark = spark
         self._path = path
-        self._pending = f"{path}.pending"
-        self._journal = StoragePath(spark, f"{path}.journal")
+        self._slots = f"{path}/_slots"
         self._schema = StructType.fromDDL(schema)
         self._column = self._schema.names[-1]
+        if StoragePath(spark, path).glob(f"{self._column}=*"):
+            raise FileExistsError(f"{path} holds a table without slots; choose a new target.")
+        new = {"version": 0, "schema": schema, "buckets": Settings.of(spark).table_buckets}
+        self._manifest = _read_manifest(spark, path) or new | {"slots": {}}
+        if bucket_by is not None:
+            partition_value = F.pmod(F.hash(bucket_by), self._manifest["buckets"])
         self._partition_value = F.col(self._column) if partition_value is None else partition_value
-        if announced := self._announced_partitions():
-            self._publish_pending(announced)
+
+    @classmethod
+    def stored_at(cls, spark: SparkSession, path: str) -> UpsertTable | None:
+        """Open for reading the table that some job keeps at ``path``, if there is one."""
+        manifest = _read_manifest(spark, path)
+        return cls(spark, path, manifest["schema"]) if manifest else None
 
     def partitions(self) -> list[str]:
-        """The partitions that the table has."""
-        folders = StoragePath(self._spark, self._path).glob(f"{self._column}=*")
-        return [folder.rpartition("=")[2] for folder in folders]
+        """The partitions that have rows."""
+        return sorted(self._manifest["slots"])
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions in which ``rows`` belong."""
@@ -61,14 +68,16 @@ class UpsertTable:
 
     def read(self, partitions: Sequence[str] | None = None) -> DataFrame:
         """Scan the table as it is now, or only some partitions, without listing the others."""
-        chosen = self.partitions() if partitions is None else self._existing(partitions)
-        folders = [self._folder(partition) for partition in chosen]
-        return read_partitions(self._spark, self._path, folders, self._schema)
+        slots = self._manifest["slots"]
+        chosen = sorted(slots if partitions is None else slots.keys() & set(partitions))
+        folders = [self._folder(partition, slots[partition]) for partition in chosen]
+        rows = read_partitions(self._spark, self._slots, folders, self._schema)
+        return rows.select(*self._schema.names)
 
     def merge(self, changes: DataFrame, resolve: Callable[[DataFrame], DataFrame]) -> list[str]:
         """Add ``changes``, let ``resolve`` reduce old and new rows to one per key, and store that.
 
-        Returns the partitions that were rewritten.
+        The changes are read twice, so they should be a scan. Returns the rewritten partitions.
         """
         partitions = self.partitions_of(changes)
         self.replace_partitions(partitions, resolve(union_all([self.read(partitions), changes])))
@@ -82,49 +91,47 @@ class UpsertTable:
 
     def replace_partitions(self, partitions: Sequence[str], rows: DataFrame) -> None:
         """Make ``rows`` the whole content of ``partitions``."""
-        if self._existing(partitions):
-            self._conform(rows).write.parquet(self._pending, mode="overwrite")
-            self._journal.write_text(json.dumps(list(partitions)))
-            self._publish_pending(partitions)
-        elif partitions:
-            self._overwrite(self._conform(rows), "dynamic")
+        if partitions:
+            self._replace(partitions, rows, f"{{{','.join(partitions)}}}")
 
     def replace_all(self, rows: DataFrame) -> None:
-        """Make ``rows``, which must not be read from this table, its whole content."""
-        self._overwrite(self._conform(rows), "static")
-
-    def _publish_pending(self, partitions: Sequence[str]) -> None:
-        pending = self._spark.read.schema(self._schema).parquet(self._pending)
-        filled, _ = run_together(
-            self._spark,
-            lambda: self.partitions_of(pending),
-            lambda: self._overwrite(pending, "dynamic"),
-        )
-        nothing = pending.drop(self._column).limit(0)
-        for emptied in set(partitions) - set(filled):
-            nothing.write.parquet(self._folder(emptied), mode="overwrite")
-        self._journal.write_text("[]")
-
-    def _overwrite(self, rows: DataFrame, partition_mode: str) -> None:
-        balanced = rows.hint("rebalance", self._column)
-        balanced.write.option("partitionOverwriteMode", partition_mode).parquet(
-            self._path, mode="overwrite", partitionBy=self._column
+        """Make ``rows`` the table's whole content."""
+        self._replace(self.partitions(), rows, "*")
+
+    def _replace(self, partitions: Sequence[str], rows: DataFrame, pattern: str) -> None:
+        def files() -> set[str]:
+            folder = StoragePath(self._spark, self._slots)
+            return set(folder.glob(f"{self._column}={pattern}/slot=*/*.parquet"))
+
+        slots, before = self._manifest["slots"], files()
+        in_first = [partition for partition in partitions if slots.get(partition) == 0]
+        spare = F.col(self._column).cast("string").isin(in_first).cast("int")
+        placed = rows.withColumn(self._column, self._partition_value).to(self._schema)
+        balanced = placed.withColumn("slot", spare).hint("rebalance", self._column)
+        balanced.write.option("partitionOverwriteMode", "dynamic").parquet(
+            self._slots, mode="overwrite", partitionBy=[self._column, "slot"]
         )
+        # A partition that got no new file has lost all its rows.
+        kept = {name: slots[name] for name in slots.keys() - set(partitions)}
+        for file in files() - before:
+            partition, slot = (part.partition("=")[2] for part in file.split("/")[-3:-1])
+            kept[partition] = int(slot)
+        self._publish(kept)
+
+    def _publish(self, slots: dict[str, int]) -> None:
+        manifest = self._manifest | {"version": self._manifest["version"] + 1, "slots": slots}
+        _manifest_file(self._spark, self._path, manifest["version"]).write_json(manifest)
+        self._manifest = manifest
+
+    def _folder(self, partition: str, slot: int) -> str:
+        return f"{self._slots}/{self._column}={partition}/slot={slot}"
 
-    def _announced_partitions(self) -> list[str]:
-        if not self._journal.exists():
-            return []
-        try:
-            return json.loads(self._journal.read_text())
-        except json.JSONDecodeError:
-            # Cut off while being written, which happens only before or after partitions change.
-            return []
 
-    def _conform(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn(self._column, self._partition_value).to(self._schema)
+def _manifest_file(spark: SparkSession, path: str, version: int) -> StoragePath:
+    # Two files take turns, so the former manifest outlives one that is cut off in writing.
+    return StoragePath(spark, f"{path}/_manifest-{version % 2}.json")
 
-    def _existing(self, partitions: Sequence[str]) -> list[str]:
-        return sorted(set(partitions) & set(self.partitions()))
 
-    def _folder(self, partition: str) -> str:
-        return f"{self._path}/{self._column}={partition}"
+def _read_manifest(spark: SparkSession, path: str) -> dict | None:
+    found = filter(None, (_manifest_file(spark, path, turn).read_json() for turn in (0, 1)))
+    return max(found, key=lambda manifest: manifest["version"], default=None)

@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 from wattledger.runtime import run_together, scratch_folder
 from wattledger.settings import Settings
 from wattledger.sources.files import StoragePath, read_partitions
+from wattledger.sources.upsert import UpsertTable
 
 
 class Warehouse:
@@ -77,5 +78,6 @@ class Warehouse:
         """Scan a stored table. Given its ``schema``, it may also be empty or not yet written."""
         path = self.path(name)
         if schema is None:
-            return self.spark.read.parquet(path)
+            upserted = UpsertTable.stored_at(self.spark, path)
+            return upserted.read() if upserted else self.spark.read.parquet(path)
         return read_partitions(self.spark, path, [path] if self.has_table(name) else [], schema)

@@ -13,7 +13,7 @@ from wattledger.sources import meter_csv
 from wattledger.sources.append import AppendTable
 from wattledger.sources.reading_log import ReadingLog
 from wattledger.sources.tables import stream_input
-from wattledger.sources.upsert import UpsertTable, bucket_of
+from wattledger.sources.upsert import UpsertTable
 from wattledger.sources.warehouse import Warehouse
 from wattledger.streaming.runner import CATCH_UP, Pace, run_stream
 
@@ -58,7 +58,7 @@ def stream_latest_reading(
     """Keep each plant's newest reading and its last contact in a status table."""
     warehouse = Warehouse(spark, target)
     status = UpsertTable(
-        spark, warehouse.path("live.latest_reading"), LATEST_READING_SCHEMA, bucket_of("plant")
+        spark, warehouse.path("live.latest_reading"), LATEST_READING_SCHEMA, bucket_by="plant"
     )
 
     def apply_batch(updates: DataFrame, _batch_id: int) -> None:

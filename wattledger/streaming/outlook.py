@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wattledger.functions.columns import is_true
 from wattledger.functions.numeric import sum_or_zero
 from wattledger.operators.frames import union_all
 from wattledger.operators.readings import measured, staged_readings
@@ -12,7 +13,7 @@ from wattledger.runtime import materialize, run_together
 from wattledger.settings import Settings
 from wattledger.sources.reading_log import ReadingLog
 from wattledger.sources.tables import stream_input
-from wattledger.sources.upsert import UpsertTable, bucket_of
+from wattledger.sources.upsert import UpsertTable
 from wattledger.sources.warehouse import Warehouse
 from wattledger.streaming.runner import CATCH_UP, Pace, run_stream
 
@@ -21,9 +22,13 @@ EXPECTED_ENERGY_SCHEMA = (
     "expected_energy double"
 )
 _HOUR_SUMS_SCHEMA = (
-    "plant string, hour_of_day bigint, energy double, samples bigint, batch_id bigint, bucket int"
+    "plant string, hour_of_day bigint, magnitude bigint, units decimal(38, 18), samples bigint, "
+    "batch_id bigint, bucket int"
 )
 _DAY_SUMS_SCHEMA = "plant string, energy double, last_ts timestamp_ntz, day date"
+_LAST_MEASURED_SCHEMA = "plant string, last_ts timestamp_ntz, bucket int"
+# Energy of magnitude m is counted in units of a million to the m. No finite double has the last.
+_UNIT, _INFINITE_MAGNITUDE = 1e6, 52
 _FIGURES = "live.expected_energy"
 
 
@@ -41,18 +46,21 @@ class _Outlook:
     """Running sums per plant and hour of day and per plant day, from which the figures follow.
 
     The forecast depends on a plant's whole history, but a batch never reads that again: it adds
-    what the changed days contribute now, and takes off what they contributed before.
+    what the changed days contribute now, and takes off what they contributed before. The sums are
+    decimals, one per order of magnitude, so taking off even an absurd value leaves no trace.
     """
 
     def __init__(self, warehouse: Warehouse) -> None:
-        spark = warehouse.spark
+        def table(name: str, schema: str, bucket_by: str | None = None) -> UpsertTable:
+            path = warehouse.path(f"outlook.{name}")
+            return UpsertTable(warehouse.spark, path, schema, bucket_by=bucket_by)
+
         self._warehouse = warehouse
-        self._settings = Settings.of(spark)
+        self._settings = Settings.of(warehouse.spark)
         self._log = ReadingLog(warehouse, "outlook")
-        self._day_sums = UpsertTable(spark, warehouse.path("outlook.day_sums"), _DAY_SUMS_SCHEMA)
-        self._hour_sums = UpsertTable(
-            spark, warehouse.path("outlook.hour_sums"), _HOUR_SUMS_SCHEMA, bucket_of("plant")
-        )
+        self._day_sums = table("day_sums", _DAY_SUMS_SCHEMA)
+        self._hour_sums = table("hour_sums", _HOUR_SUMS_SCHEMA, "plant")
+        self._last_measured = table("last_measured", _LAST_MEASURED_SCHEMA, "plant")
 
     def apply_batch(self, raw: DataFrame, batch_id: int) -> None:
         spark = self._warehouse.spark
@@ -62,12 +70,9 @@ class _Outlook:
             lambda: materialize(self._energy(revision.deltas())),
             lambda: materialize(self._energy(revision.former_deltas())),
         )
-        day_sums = now.groupBy("plant", F.to_date("ts").alias("day")).agg(
-            F.sum("energy").alias("energy"), F.max("ts").alias("last_ts")
-        )
         run_together(
             spark,
-            lambda: self._day_sums.replace_keys(revision.plant_days, day_sums),
+            lambda: self._replace_days(revision.plant_days, now),
             lambda: self._correct_hour_sums(now, before, batch_id),
         )
         self._warehouse.write_table(self._figures(), _FIGURES, EXPECTED_ENERGY_SCHEMA)
@@ -76,10 +81,38 @@ class _Outlook:
         staged = staged_readings(deltas, self._settings.report_start, self._settings.peak_threshold)
         return measured(staged).select("plant", "ts", "hour_of_day", "energy")
 
+    def _replace_days(self, changed: DataFrame, now: DataFrame) -> None:
+        day_sums = now.groupBy("plant", F.to_date("ts").alias("day")).agg(
+            F.sum("energy").alias("energy"), F.max("ts").alias("last_ts")
+        )
+        self._day_sums.replace_keys(changed, day_sums)
+
+        # A plant's last measured time stands unless its day changed. Only if that day has lost all
+        # its energy, and no later one has any, are the plant's earlier days searched.
+        stored, fresh = F.col("stored"), F.col("fresh")
+        known = self._last_measured.read(self._last_measured.partitions_of(changed))
+        is_outdated = F.bool_or(F.col("day").eqNullSafe(F.to_date(stored)))
+        touched = materialize(
+            changed.join(known.select("plant", F.col("last_ts").alias("stored")), "plant", "left")
+            .join(day_sums, ["plant", "day"], "left")
+            .groupBy("plant", "stored")
+            .agg(F.max("last_ts").alias("fresh"), is_outdated.alias("is_outdated"))
+        )
+        is_lost = F.col("is_outdated") & ~is_true(F.to_date(fresh) >= F.to_date(stored))
+        last_ts = F.greatest(fresh, F.when(~F.col("is_outdated"), stored)).alias("last_ts")
+        times, lost = touched.where(~is_lost).select("plant", last_ts), touched.where(is_lost)
+        if not lost.isEmpty():
+            histories = self._day_sums.read().join(lost, "plant", "left_semi").groupBy("plant")
+            times = times.unionByName(histories.agg(F.max("last_ts").alias("last_ts")))
+        self._last_measured.replace_keys(touched.select("plant"), times.dropna())
+
     def _correct_hour_sums(self, now: DataFrame, before: DataFrame, batch_id: int) -> None:
+        energy = F.col("energy")
+        magnitude = F.floor(F.least(F.log(_UNIT, energy + 1), F.lit(_INFINITE_MAGNITUDE)))
+        units = F.nanvl(energy / F.pow(_UNIT, magnitude), F.lit(1.0)).cast("decimal(26, 18)")
         corrections = union_all(
-            rows.withColumns({"energy": F.col("energy") * sign, "samples": F.lit(sign)})
-            for rows, sign in ((now, 1), (before, -1))
+            rows.withColumns({"magnitude": magnitude, "units": signed, "samples": F.lit(sign)})
+            for rows, signed, sign in ((now, units, 1), (before, -units, -1))
         )
 
         def add_once(rows: DataFrame) -> DataFrame:
@@ -89,30 +122,31 @@ class _Outlook:
                 F.when(has_batch, F.sum(F.when(is_stored, F.col(name))))
                 .otherwise(F.sum(name))
                 .alias(name)
-                for name in ("energy", "samples")
+                for name in ("units", "samples")
             ]
-            hours = rows.groupBy("plant", "hour_of_day").agg(*sums)
+            hours = rows.groupBy("plant", "hour_of_day", "magnitude").agg(*sums)
             return hours.withColumn("batch_id", F.lit(batch_id))
 
         self._hour_sums.merge(corrections, add_once)
 
     def _figures(self) -> DataFrame:
-        """Every plant's figures, since a new day moves them all."""
-        is_today = F.col("day") == F.col("forecast_date")
-        so_far = (
-            self._day_sums.read()
-            .withColumn("forecast_date", self._log.latest_day())
-            .groupBy("plant", "forecast_date")
-            .agg(
-                sum_or_zero(F.when(is_today, F.col("energy"))).alias("actual_energy"),
-                F.hour(F.max("last_ts")).alias("last_hour"),
-            )
+        """Every plant's figures, since a new day moves them all. No day but today is read."""
+        today = self._log.latest_day()
+        total = F.sum(F.col("units").cast("double") * F.pow(_UNIT, "magnitude"))
+        means = (
+            self._hour_sums.read()
+            .where(F.col("samples") > 0)
+            .groupBy("plant", "hour_of_day")
+            .agg((total / F.sum("samples")).alias("mean"))
         )
-        mean = F.try_divide("energy", "samples")
-        to_come = F.when(F.col("hour_of_day") > F.col("last_hour"), mean)
+        to_come = F.when(F.col("hour_of_day") > F.hour("last_ts"), F.col("mean"))
         return (
-            so_far.join(self._hour_sums.read(), "plant")
-            .groupBy("plant", "forecast_date", "actual_energy")
+            self._last_measured.read()
+            .join(means, "plant")
+            .groupBy("plant")
             .agg(sum_or_zero(to_come).alias("forecast_energy"))
+            .join(self._day_sums.read([today]), "plant", "left")
+            .withColumn("forecast_date", F.lit(today).cast("date"))
+            .withColumn("actual_energy", F.zeroifnull("energy"))
             .withColumn("expected_energy", F.col("actual_energy") + F.col("forecast_energy"))
         )

@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from wattledger.runtime import scratch_scope
 from wattledger.sources.warehouse import Warehouse
 
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -46,14 +50,31 @@ def run_stream(
             apply_batch(rows, batch_id)
 
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-    query = (
-        stream.writeStream.outputMode(output_mode)
-        .option("checkpointLocation", warehouse.path(f"progress.{name}"))
-        .foreachBatch(apply_and_tidy_up)
-        .trigger(**trigger)
-        .start()
-    )
+    with _state_on_disk(stream.sparkSession):
+        query = (
+            stream.writeStream.outputMode(output_mode)
+            .option("checkpointLocation", warehouse.path(f"progress.{name}"))
+            .foreachBatch(apply_and_tidy_up)
+            .trigger(**trigger)
+            .start()
+        )
     try:
         query.awaitTermination()
     finally:
         query.stop()
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Streams started here keep their state in RocksDB, unless the session names a store itself.
+
+    No row is ever too late, so state such as the ids of ingested files outgrows the heap.
+    """
+    if spark.conf.get(_STATE_STORE, None) is not None:
+        yield
+        return
+    spark.conf.set(_STATE_STORE, _ROCKS_DB)
+    try:
+        yield
+    finally:
+        spark.conf.unset(_STATE_STORE)
