@@ -1,11 +1,13 @@
 """Stored tables: replacing them, upserting into them, and surviving a stop."""
 
+import re
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.support import assert_as_defined, assert_rows, defined_rows, rows_of, sql_result
@@ -46,7 +48,45 @@ def test_a_refresh_replaces_whatever_was_stored(spark, small_source, odd_source,
     refresh.refresh_report_tables(spark, odd_source, target)
     warehouse = Warehouse(spark, target)
     for name in REPORTS:
-        assert_as_defined(warehouse.read_table(f"analysis.{name}"), odd_source, name)
+        stored = warehouse.read_table(f"analysis.{name}")
+        layout = ("drop_energy", "day") if name == "staged_readings" else ()
+        assert_as_defined(stored.drop(*layout), odd_source, name)
+
+
+def test_reports_run_from_a_stored_staging_table(spark, odd_source, target, capsys):
+    staged = reports.staged_readings(spark, odd_source, target)
+    staged.where("is_last_day").explain("formatted")
+    assert re.search(r"PartitionFilters: .*\(day#\d+ = 2024", capsys.readouterr().out)
+    for name in REPORTS[1:]:
+        assert_as_defined(getattr(reports, name)(spark, source=target), odd_source, name)
+
+
+def test_a_staging_table_older_than_the_raw_table_is_not_used(spark, odd_source, target):
+    reports.staged_readings(spark, odd_source, target)
+    refresh.load_meter_csv(spark, odd_source, target)
+    sizes = {name: rows for name, rows, _ in defined_rows(odd_source, "rebuild_warehouse")}
+    assert reports.daily_metrics(spark, source=target).count() == sizes["daily_metrics"]
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        reports.today_energy,
+        reports.plant_kpis,
+        reports.expected_energy,
+        refresh.refresh_report_tables,
+    ],
+)
+def test_no_scratch_copy_of_the_history_is_written(spark, small_source, monkeypatch, job):
+    write, written = DataFrameWriter.parquet, []
+
+    def count_and_write(writer, path):
+        write(writer, path)
+        written.append(spark.read.parquet(path).count())
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", count_and_write)
+    job(spark, small_source)
+    assert 0 < sum(written) < len(defined_rows(small_source, "staged_readings")) / 5
 
 
 def test_loaded_files_can_be_the_source_of_later_jobs(spark, odd_source, target):
@@ -96,39 +136,48 @@ def test_a_wrong_input_schema_is_refused(spark, tmp_path):
 
 
 def test_a_merge_leaves_other_partitions_untouched(spark, table, target):
-    tuesday = Path(target, f"day={TUESDAY}")
-    files = set(tuesday.iterdir())
+    (tuesday,) = Path(target).rglob(f"day={TUESDAY}")
+    files = set(tuesday.rglob("*"))
     changes = [("a", 2, MONDAY), ("b", 2, MONDAY), ("c", 2, MONDAY)]
     table.merge(spark.createDataFrame(changes, SCHEMA), greatest)
     assert_rows(table.read(), [changes[0], ("b", 5, MONDAY), changes[2], ("a", 1, TUESDAY)])
-    assert set(tuesday.iterdir()) == files
+    assert set(tuesday.rglob("*")) == files
 
 
 def test_replacing_keys_can_empty_a_partition(spark, table):
+    table.merge(spark.createDataFrame([("a", 2, TUESDAY)], SCHEMA), greatest)
     keys = spark.createDataFrame([("a", MONDAY), ("a", TUESDAY)], "key string, day date")
     table.replace_keys(keys, spark.createDataFrame([("a", 9, MONDAY)], SCHEMA))
     assert_rows(table.read(), [("a", 9, MONDAY), ("b", 5, MONDAY)])
 
 
-def test_a_merge_stopped_while_swapping_a_partition_loses_nothing(
-    spark, table, target, monkeypatch
-):
-    def lose_the_partition_and_stop(*_):
-        no_rows = spark.createDataFrame([], "key string, value int")
-        no_rows.write.parquet(f"{target}/day={MONDAY}", mode="overwrite")
+def test_a_merge_stopped_while_publishing_loses_nothing(spark, table, target, monkeypatch):
+    write_text, before = StoragePath.write_text, rows_of(table.read())
+    change = spark.createDataFrame([("a", 2, MONDAY)], SCHEMA)
+
+    def write_half_and_stop(path, text):
+        write_text(path, text[: len(text) // 2])
         raise InterruptedError
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(UpsertTable, "_overwrite", lose_the_partition_and_stop)
-        table.merge(spark.createDataFrame([("a", 2, MONDAY)], SCHEMA), greatest)
+        patch.setattr(StoragePath, "write_text", write_half_and_stop)
+        table.merge(change, greatest)
     reopened = UpsertTable(spark, target, SCHEMA)
-    assert_rows(reopened.read(), [("a", 2, MONDAY), ("b", 5, MONDAY), ("a", 1, TUESDAY)])
+    assert_rows(reopened.read(), before)
+    reopened.merge(change, greatest)
+    assert_rows(
+        Warehouse(spark, str(Path(target).parent)).read_table("target"),
+        [("a", 2, MONDAY), ("b", 5, MONDAY), ("a", 1, TUESDAY)],
+    )
 
 
-def test_a_journal_cut_off_in_writing_changes_nothing(spark, table, target):
-    before = rows_of(table.read())
-    Path(f"{target}.journal").write_text('["2024-01')
-    assert_rows(UpsertTable(spark, target, SCHEMA).read(), before)
+def test_a_table_keeps_the_number_of_buckets_it_was_made_with(spark, target, configure):
+    rows = spark.range(60)
+    for buckets in (3, 50):
+        configure("spark.wattledger.table_buckets", buckets)
+        table = UpsertTable(spark, target, "id bigint, bucket int", bucket_by="id")
+        table.replace_keys(rows, rows)
+        assert (table.partitions(), table.read().count()) == (["0", "1", "2"], 60)
 
 
 def test_scratch_tables_lie_in_the_shared_checkpoint_folder(spark):

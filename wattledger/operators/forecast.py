@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from wattledger.functions.clock import at_hour
-from wattledger.operators.frames import latest_day, union_all
+from wattledger.operators.frames import latest_day
 from wattledger.operators.readings import measured
 from wattledger.operators.series import by_weight
 from wattledger.runtime import materialize
@@ -52,28 +52,31 @@ def remaining_hour_forecast(staged: DataFrame) -> DataFrame:
 
     Only the number of that hour matters, even if the measurement is days old.
     """
-    hours = (
-        measured(staged)
-        .groupBy("plant", "hour_of_day")
-        .agg(F.avg("energy").alias("forecast"), F.max("ts").alias("last_ts"))
+    hours = materialize(
+        staged.groupBy("plant", "hour_of_day").agg(
+            F.avg("energy").alias("forecast"),
+            F.max("ts").alias("ts"),
+            F.max(F.when(F.col("energy").isNotNull(), F.col("ts"))).alias("last_ts"),
+        )
     )
+    return remaining_hours(hours, hours)
+
+
+def remaining_hours(hours: DataFrame, times: DataFrame) -> DataFrame:
+    """The same from each plant and hour's ``forecast`` and measured ``last_ts``.
+
+    The latest day is that of the latest ``ts`` in ``times``.
+    """
     return (
         hours.withColumn("last_hour", F.hour(F.max("last_ts").over(Window.partitionBy("plant"))))
-        .where(F.col("hour_of_day") > F.col("last_hour"))
-        .withColumn("ts", at_hour(latest_day(staged), "hour_of_day"))
+        .where((F.col("hour_of_day") > F.col("last_hour")) & F.col("forecast").isNotNull())
+        .withColumn("ts", at_hour(latest_day(times), "hour_of_day"))
         .select("plant", "ts", "hour_of_day", "forecast")
     )
 
 
-def today_energy(staged: DataFrame) -> DataFrame:
-    """The latest day's measured rows and remaining forecasts. Earlier gaps stay unfilled."""
-    actuals = measured(staged).where("is_last_day").select("plant", "ts", "hour_of_day", "energy")
-    today = union_all([actuals, remaining_hour_forecast(staged)])
-    return today.withColumn("forecast_date", F.to_date("ts"))
-
-
 def expected_energy(today: DataFrame) -> DataFrame:
-    """Each plant's measured plus forecast energy, from :func:`today_energy`."""
+    """Each plant's sum over the latest day's measured rows and remaining forecasts."""
     either = F.coalesce("energy", "forecast")
     return today.groupBy("plant").agg(F.sum(either).alias("expected_energy"))
 

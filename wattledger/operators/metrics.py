@@ -43,26 +43,27 @@ def incomplete_days(rows: DataFrame, expected: int = 24) -> DataFrame:
     )
 
 
+def totals() -> list[Column]:
+    """The unrounded sums and counts of a group of staged readings."""
+    return [
+        F.sum("energy").alias("total_energy"),
+        F.avg("energy").alias("mean_energy"),
+        F.sum(_base_energy()).alias("base_energy"),
+        F.count(_base_energy()).alias("base_count"),
+        F.sum(_peak_energy()).alias("peak_energy"),
+        F.count_if("is_peak").alias("peak_count"),
+        F.count_if("is_decreasing").alias("drop_count"),
+        F.count("*").alias("row_count"),
+    ]
+
+
 def daily_totals(staged: DataFrame) -> DataFrame:
-    """Unrounded sums and counts per plant and day of the history, the days before the last."""
-    return (
-        staged.where(~F.col("is_last_day"))
-        .groupBy("plant", _day())
-        .agg(
-            F.sum("energy").alias("total_energy"),
-            F.avg("energy").alias("mean_energy"),
-            F.sum(_base_energy()).alias("base_energy"),
-            F.count(_base_energy()).alias("base_count"),
-            F.sum(_peak_energy()).alias("peak_energy"),
-            F.count_if("is_peak").alias("peak_count"),
-            F.count_if("is_decreasing").alias("drop_count"),
-            F.count("*").alias("row_count"),
-        )
-    )
+    """The totals per plant and day of the history, the days before the last."""
+    return staged.where(~F.col("is_last_day")).groupBy("plant", _day()).agg(*totals())
 
 
-def historical_kpis(staged: DataFrame, weighting: Literal["rows", "days"] = "rows") -> DataFrame:
-    """Each plant's base load, peak load, daily total, and peak and fault rates over its history.
+def historical_kpis(days: DataFrame, weighting: Literal["rows", "days"] = "rows") -> DataFrame:
+    """Each plant's base load, peak load, daily total, and peak and fault rates, from daily totals.
 
     With ``rows``, a day weighs as much as it has rows, so partial days count for less in the daily
     total and the two rates. With ``days``, every day weighs the same.
@@ -75,25 +76,16 @@ def historical_kpis(staged: DataFrame, weighting: Literal["rows", "days"] = "row
         return F.sum(weight * F.col(column))
 
     measured_weight = F.sum(F.when(F.col("total_energy").isNotNull(), weight))
-    return (
-        daily_totals(staged)
-        .groupBy("plant")
-        .agg(
-            F.count("*").alias("day_count"),
-            F.try_divide(F.sum("base_energy"), F.sum("base_count")).alias("avg_base"),
-            F.try_divide(F.sum("peak_energy"), F.sum("peak_count")).alias("avg_peak"),
-            (weighted("total_energy") / measured_weight).alias("avg_daily_total"),
-            percent(weighted("peak_count"), weighted("row_count")).alias("pct_peak"),
-            percent(weighted("drop_count"), weighted("row_count")).alias("pct_decreasing"),
-        )
+    return days.groupBy("plant").agg(
+        F.count("*").alias("day_count"),
+        F.try_divide(F.sum("base_energy"), F.sum("base_count")).alias("avg_base"),
+        F.try_divide(F.sum("peak_energy"), F.sum("peak_count")).alias("avg_peak"),
+        (weighted("total_energy") / measured_weight).alias("avg_daily_total"),
+        percent(weighted("peak_count"), weighted("row_count")).alias("pct_peak"),
+        percent(weighted("drop_count"), weighted("row_count")).alias("pct_decreasing"),
     )
 
 
-def plant_kpis(staged: DataFrame, expected: DataFrame) -> DataFrame:
-    """The row-weighted history of each plant that has one, beside its expected energy today."""
-    return historical_kpis(staged).drop("day_count").join(expected, "plant", "left")
-
-
 def mean_energy(deltas: DataFrame) -> DataFrame:
     """Each plant's mean energy per reading, peaks and negatives included."""
     return deltas.groupBy("plant").agg(F.avg("energy").alias("mean_energy"))

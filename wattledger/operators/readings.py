@@ -13,6 +13,8 @@ divided by the time between the readings.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -134,21 +136,24 @@ def flag_peak(deltas: DataFrame, threshold: float = DEFAULTS.peak_threshold) ->
     return deltas.withColumn("is_peak", is_true(F.col("energy") > threshold))
 
 
-def flag_last_day(rows: DataFrame) -> DataFrame:
-    """Add ``is_last_day``: the row lies on the latest date of the whole fleet."""
-    return rows.withColumn("is_last_day", F.to_date("ts") == latest_day(rows))
+def flag_last_day(rows: DataFrame, last_day: Column | None = None) -> DataFrame:
+    """Add ``is_last_day``: the row lies on the fleet's latest date, which is found if not given."""
+    last_day = latest_day(rows) if last_day is None else last_day
+    return rows.withColumn("is_last_day", F.to_date("ts") == last_day)
 
 
 def staged_readings(
     deltas: DataFrame,
     after: str = DEFAULTS.report_start,
     threshold: float = DEFAULTS.peak_threshold,
+    last_day: Column | None = None,
+    also: Sequence[str] = (),
 ) -> DataFrame:
-    """The staging table behind the reports, from raw deltas.
+    """The staging table behind the reports, from raw deltas, and ``also`` these of their columns.
 
     The cut-off comes after the delta, so the rows it removes have served as predecessors.
     """
-    flagged = flag_peak(masked_delta(flag_last_day(deltas)), threshold)
+    flagged = flag_peak(masked_delta(flag_last_day(deltas, last_day)), threshold)
     return time_range(flagged, after=after).select(
         "plant",
         "ts",
@@ -160,6 +165,7 @@ def staged_readings(
         "is_peak",
         F.lit(False).alias("is_forecast"),
         F.lit(None).cast("double").alias("forecast"),
+        *also,
     )
 
 

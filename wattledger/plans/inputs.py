@@ -13,6 +13,7 @@ from wattledger.operators.feeds import PRICE, Feed
 from wattledger.runtime import materialize
 from wattledger.settings import Settings
 from wattledger.sources.meter_csv import RAW_READINGS
+from wattledger.sources.staging import Staging
 from wattledger.sources.tables import has_input, read_input, read_weather
 from wattledger.sources.warehouse import Warehouse
 
@@ -62,14 +63,17 @@ class Inputs:
         return readings.raw_delta(self.readings)
 
     @cached_property
-    def staged(self) -> DataFrame:
-        """What the report tables are built from."""
-        return self.stage(self.deltas)
+    def staging(self) -> Staging | None:
+        """The stored staging table, if the source is a warehouse in which that is current."""
+        if has_input(self.spark, self.source, "meter_readings"):
+            return None
+        staging = Staging(Warehouse(self.spark, self.source))
+        return staging if staging.is_current() else None
 
     @cached_property
-    def stored_staged(self) -> DataFrame:
-        """The same, sorted only once, for a query that reads it several times."""
-        return self.stage(materialize(self.deltas))
+    def staged(self) -> DataFrame:
+        """What the report tables are built from."""
+        return self.staging.read() if self.staging else self.stage(self.deltas)
 
     @cached_property
     def last_day_deltas(self) -> DataFrame:

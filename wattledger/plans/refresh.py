@@ -8,15 +8,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattledger.operators import exceptions, forecast, metrics, readings
+from wattledger.operators import exceptions, forecast, metrics
+from wattledger.operators.digest import Digest
 from wattledger.operators.frames import time_range, union_all
 from wattledger.plans.inputs import Inputs
 from wattledger.plans.publish import report_row_counts, with_quarantine
-from wattledger.runtime import materialize, run_together, scratch_scope
+from wattledger.runtime import run_together, scratch_scope
 from wattledger.settings import Settings
 from wattledger.sources import meter_csv
 from wattledger.sources.meter_csv import RAW_READINGS, RAW_READINGS_SCHEMA
 from wattledger.sources.schemas import INPUT_SCHEMAS
+from wattledger.sources.staging import Staging
 from wattledger.sources.tables import read_input
 from wattledger.sources.warehouse import Warehouse
 
@@ -60,7 +62,7 @@ def rebuild_warehouse(
     """Rebuild everything from the meter files, and count the rows and plants of each table."""
     warehouse = Warehouse(spark, target)
     raw = _load_raw_table(warehouse, source, files)
-    tables = {"raw_readings": raw, **_store_reports(warehouse, raw)}
+    tables = {"raw_readings": raw, **materialize_reports(warehouse, raw)}
     return union_all(
         rows.agg(
             _name(name),
@@ -73,7 +75,7 @@ def rebuild_warehouse(
 
 def refresh_report_tables(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Replace the staging table and the six reports; give control totals per table and plant."""
-    tables = _store_reports(Warehouse(spark, target), Inputs(spark, source).raw)
+    tables = materialize_reports(Warehouse(spark, target), Inputs(spark, source).raw)
     return union_all(
         rows.groupBy(_name(name), "plant").agg(
             F.count("*").alias("row_count"),
@@ -115,35 +117,34 @@ def transform_daily_deviation(
 def materialize_reports(warehouse: Warehouse, raw: DataFrame) -> dict[str, DataFrame]:
     """Replace the staging table and the six reports, and return scans of them by name.
 
-    The readings are sorted once. All seven tables derive from that one result, so they agree with
-    each other even if the raw table changes meanwhile.
+    The history is sorted and written once. The reports are built from that stored table, so they
+    agree with it and with each other.
     """
-    settings = Settings.of(warehouse.spark)
+    settings, staging = Settings.of(warehouse.spark), Staging(warehouse)
+    staging.replace(raw)
+    staged = staging.read()
+
+    def store(**tables: DataFrame) -> dict[str, DataFrame]:
+        return warehouse.write_tables("analysis", tables)
+
+    def from_digest() -> dict[str, DataFrame]:
+        digest = Digest.of(staged, with_days=True)
+        return store(today_energy=digest.today_energy(), plant_kpis=digest.plant_kpis())
+
     rules = settings.report_start, settings.peak_threshold
-    deltas = materialize(readings.raw_delta(readings.parse_timestamps(raw)))
-    staged = readings.staged_readings(deltas, *rules)
-    stored = warehouse.write_tables(
-        "analysis",
-        {
-            "staged_readings": staged,
-            "today_energy": forecast.today_energy(staged),
-            "missing_hour_forecast": forecast.missing_hour_forecast(staged),
-            "daily_metrics": metrics.daily_metrics(staged),
-            "last_day_metrics": metrics.last_day_metrics(staged),
-            "all_exceptions": exceptions.all_exceptions(deltas, *rules),
-        },
+    parts = run_together(
+        warehouse.spark,
+        from_digest,
+        lambda: store(missing_hour_forecast=forecast.missing_hour_forecast(staged)),
+        lambda: store(daily_metrics=metrics.daily_metrics(staged)),
+        lambda: store(last_day_metrics=metrics.last_day_metrics(staged)),
+        lambda: store(all_exceptions=exceptions.all_exceptions(staging.reported_deltas(), *rules)),
     )
-    expected = forecast.expected_energy(stored["today_energy"])
-    kpis = metrics.plant_kpis(stored["staged_readings"], expected)
-    stored["plant_kpis"] = warehouse.write_table(kpis, "analysis.plant_kpis")
+    stored = {"staged_readings": staged} | {name: part[name] for part in parts for name in part}
     report_row_counts(stored)
     return stored
 
 
-def _store_reports(warehouse: Warehouse, raw: DataFrame) -> dict[str, DataFrame]:
-    return with_quarantine(warehouse, raw, lambda: materialize_reports(warehouse, raw))
-
-
 def _load_raw_table(warehouse: Warehouse, source: str, files: str | None) -> DataFrame:
     spark = warehouse.spark
     if files is None:

@@ -5,19 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wattledger.operators import exceptions, forecast, frames, metrics
+from wattledger.operators.digest import Digest
 from wattledger.plans.inputs import Inputs
-from wattledger.plans.publish import with_quarantine
+from wattledger.sources.staging import Staging
 from wattledger.sources.warehouse import Warehouse
 
 
 def staged_readings(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Store the staging table: readings with energy and flags for drops, peaks and the last day."""
-    inputs, warehouse = Inputs(spark, source), Warehouse(spark, target)
-    return with_quarantine(
-        warehouse,
-        inputs.raw,
-        lambda: warehouse.write_table(inputs.staged, "analysis.staged_readings"),
-    )
+    staging = Staging(Warehouse(spark, target))
+    staging.replace(Inputs(spark, source).raw)
+    return staging.read()
 
 
 def daily_metrics(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -29,14 +27,14 @@ def daily_metrics(spark: SparkSession, source: str, target: str | None = None) -
 def last_day_metrics(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Store each plant's figures for the latest day, from measured energy only."""
     inputs = Inputs(spark, source)
-    report = metrics.last_day_metrics(inputs.stage(inputs.last_day_deltas))
+    staged = inputs.staged if inputs.staging else inputs.stage(inputs.last_day_deltas)
+    report = metrics.last_day_metrics(staged)
     return Warehouse(spark, target).write_table(report, "analysis.last_day_metrics")
 
 
 def plant_kpis(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Store each plant's historical key figures and the energy expected of it today."""
-    staged = Inputs(spark, source).stored_staged
-    report = metrics.plant_kpis(staged, forecast.expected_energy(forecast.today_energy(staged)))
+    report = Digest.of(Inputs(spark, source).staged, with_days=True).plant_kpis()
     return Warehouse(spark, target).write_table(report, "analysis.plant_kpis")
 
 
@@ -48,7 +46,7 @@ def missing_hour_forecast(spark: SparkSession, source: str, target: str | None =
 
 def today_energy(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Store the latest day's measured energy, followed by forecasts for the rest of the day."""
-    report = forecast.today_energy(Inputs(spark, source).stored_staged)
+    report = Digest.of(Inputs(spark, source).staged).today_energy()
     return Warehouse(spark, target).write_table(report, "analysis.today_energy")
 
 
@@ -67,10 +65,10 @@ def ordered_exception_report(
     return Warehouse(spark, target).write_table(report, "analysis.ordered_exception_report")
 
 
-def ordered_report(spark: SparkSession, source: str) -> DataFrame:
+def ordered_report(spark: SparkSession, source: str, *, limit: int | None = None) -> DataFrame:
     """The daily metrics in the order in which they are read: by plant, then by day."""
     daily = metrics.daily_metrics(Inputs(spark, source).staged)
-    return frames.ordered_report(daily, ["plant", "day"])
+    return frames.ordered_report(daily, ["plant", "day"], limit)
 
 
 def last_day_exceptions(spark: SparkSession, source: str) -> DataFrame:
@@ -92,12 +90,12 @@ def daily_totals(spark: SparkSession, source: str) -> DataFrame:
 
 def historical_kpis(spark: SparkSession, source: str) -> DataFrame:
     """Each plant's key figures before the latest day, with days weighted by their readings."""
-    return metrics.historical_kpis(Inputs(spark, source).staged)
+    return metrics.historical_kpis(daily_totals(spark, source))
 
 
 def day_weighted_kpis(spark: SparkSession, source: str) -> DataFrame:
     """Each plant's mean daily total and plain peak and fault rates, all days weighing the same."""
-    kpis = metrics.historical_kpis(Inputs(spark, source).staged, weighting="days")
+    kpis = metrics.historical_kpis(daily_totals(spark, source), weighting="days")
     return kpis.drop("avg_base", "avg_peak")
 
 
@@ -129,7 +127,7 @@ def remaining_hour_forecast(spark: SparkSession, source: str) -> DataFrame:
 
 def expected_energy(spark: SparkSession, source: str) -> DataFrame:
     """Each plant's energy for the latest day: measured so far plus the forecast for the rest."""
-    return forecast.expected_energy(forecast.today_energy(Inputs(spark, source).stored_staged))
+    return forecast.expected_energy(Digest.of(Inputs(spark, source).staged).today_energy())
 
 
 def forecast_backtest(spark: SparkSession, source: str) -> DataFrame:
@@ -139,4 +137,5 @@ def forecast_backtest(spark: SparkSession, source: str) -> DataFrame:
 
 
 def _exceptions(inputs: Inputs) -> DataFrame:
-    return exceptions.all_exceptions(inputs.deltas, inputs.settings.report_start, inputs.threshold)
+    deltas = inputs.staging.reported_deltas() if inputs.staging else inputs.deltas
+    return exceptions.all_exceptions(deltas, inputs.settings.report_start, inputs.threshold)
