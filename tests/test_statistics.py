@@ -11,6 +11,8 @@ from tests.support import assert_rows, defined_rows, hourly_rows, rows_of, write
 from wattledger.operators import distributions, influences, outliers, significance
 from wattledger.plans import health, market, study
 
+TOTALS = "plant string, day date, total double"
+
 
 @pytest.fixture(params=["small_source", "odd_source"])
 def source(request):
@@ -208,9 +210,9 @@ def test_regression_agrees_with_least_squares(spark, source):
 
 
 def test_trends_agree_with_a_fitted_line(spark, source):
+    totals = [row[:3] for row in defined_rows(source, "priced_plant_days")]
     days = grouped(
-        (plant, (total, 1, (day - date(2024, 1, 1)).days))
-        for plant, day, total, *_ in defined_rows(source, "priced_plant_days")
+        (plant, (total, 1, (day - date(2024, 1, 1)).days)) for plant, day, total in totals
     )
     expected = []
     for plant, points in days.items():
@@ -220,19 +222,31 @@ def test_trends_agree_with_a_fitted_line(spark, source):
         else:
             p_value = beta_cdf(1 - explained, (len(points) - 2) / 2, 0.5)
             expected.append((plant, len(points), slope, explained, p_value))
-    assert_rows(study.production_trend(spark, source), expected)
+    assert_rows(influences.production_trend(spark.createDataFrame(totals, TOTALS)), expected)
+
+
+def test_meter_faults_and_partial_days_are_no_trend(spark, tmp_path):
+    start = datetime(2024, 2, 5)
+    rising = [5000.0, *(5000 + np.cumsum([10 + hour // 24 / 4 for hour in range(240)]))]
+    replaced = [value - 5500 * (hour > 130) for hour, value in enumerate(rising)]
+    steady = hourly_rows("from noon", [0.1 * hour for hour in range(240)], start.replace(hour=12))
+    rows = hourly_rows("rising", rising, start) + hourly_rows("replaced", replaced, start)
+    source = write_source(tmp_path, meter_readings=rows + steady[:50] + steady[80:])
+    assert_rows(
+        study.production_trend(spark, source),
+        [("rising", 10, 6, 1, 0), ("replaced", 9, 6, 1, 0), ("from noon", 7, 0, None, None)],
+    )
 
 
 def test_trends_of_too_few_constant_and_perfectly_rising_days(spark):
     plants = {"two days": [1, 5], "constant": [3, 3, 3], "rising": [0, 2, 4, 6]}
     rows = [
-        (plant, datetime(2024, 1, day), float(total))
+        (plant, date(2024, 1, day), float(total))
         for plant, totals in plants.items()
         for day, total in enumerate(totals, 1)
     ]
-    clean = spark.createDataFrame(rows, "plant string, ts timestamp_ntz, energy double")
     assert_rows(
-        influences.production_trend(clean),
+        influences.production_trend(spark.createDataFrame(rows, TOTALS)),
         [("two days", 2, 4, None, None), ("constant", 3, 0, None, None), ("rising", 4, 2, 1, 0)],
     )
 

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wattledger.functions.clock import delivery_hour, to_minutes
 from wattledger.functions.numeric import varies
 from wattledger.functions.tails import f_upper_tail
 from wattledger.operators.feeds import LOAD, current_values
 from wattledger.operators.frames import calendar_columns
+from wattledger.operators.joins import Salts
 from wattledger.operators.readings import measured
 from wattledger.settings import DEFAULTS
 
@@ -16,20 +18,29 @@ _MIN_CORRELATION_POINTS = 3
 _MIN_REGRESSION_DAYS = 4
 # Beyond this squared correlation the effects of price and temperature cannot be told apart.
 _COLLINEAR = 0.999999
+_MINUTES_PER_DAY = 24 * 60
 
 
 def plant_days(
     clean: DataFrame, plants: DataFrame, daily_prices: DataFrame, weather: DataFrame
 ) -> DataFrame:
     """Each plant's daily ``total`` with its area's price and its location's weather, if known."""
-    return (
-        _daily_totals(clean)
-        .join(plants.select("plant", "area", "location"), "plant", "left")
-        .join(daily_prices.select("area", "day", "price"), ["area", "day"], "left")
-        .join(weather, ["location", "day"], "left")
+    days = measured(clean).groupBy("plant", F.to_date("ts").alias("day"))
+    return with_price_and_weather(
+        days.agg(F.sum("energy").alias("total")), plants, daily_prices, weather
     )
 
 
+def with_price_and_weather(
+    days: DataFrame, plants: DataFrame, daily_prices: DataFrame, weather: DataFrame
+) -> DataFrame:
+    """Add them to plant days. The plants of a crowded area or location are spread over tasks."""
+    placed = days.join(plants.select("plant", "area", "location"), "plant", "left")
+    prices = daily_prices.select("area", "day", "price")
+    priced = Salts.of(plants, "area").join(placed, prices, ["area", "day"], "plant", "left")
+    return Salts.of(plants, "location").join(priced, weather, ["location", "day"], "plant", "left")
+
+
 def price_temperature_correlation(days: DataFrame) -> DataFrame:
     """Correlate each plant's totals with price, temperature and lagged temperature."""
     return days.groupBy("plant").agg(
@@ -78,16 +89,44 @@ def price_temperature_regression(days: DataFrame) -> DataFrame:
     )
 
 
-def production_trend(clean: DataFrame) -> DataFrame:
+def whole_day_totals(repaired: DataFrame) -> DataFrame:
+    """Each plant's ``total`` on the delivery days that its repaired counter covers from end to end.
+
+    Left out are days that begin or end in a gap, and days on which the meter was replaced. Where a
+    meter is read off the hour, the total is scaled from the time covered to 24 hours.
+    """
+    covered = F.col("closed") - F.lag("closed").over(Window.partitionBy("plant").orderBy("day"))
+    return (
+        repaired.where(F.col("repaired_reading").isNotNull())
+        .groupBy("plant", F.to_date(delivery_hour("ts")).alias("day"))
+        .agg(
+            F.sum("energy").alias("energy"),
+            F.count_if(F.col("repair") == "replaced").alias("replacements"),
+            F.hour(delivery_hour(F.max("ts"))).alias("last_hour"),
+            to_minutes(F.max("ts")).alias("closed"),
+        )
+        .withColumn("share", covered / _MINUTES_PER_DAY)
+        .where((F.col("replacements") == 0) & (F.col("last_hour") == 23))
+        .where(F.abs(F.col("share") - 1) < 59.5 / _MINUTES_PER_DAY)
+        # Rounding keeps the noise of a large counter from passing for change.
+        .select("plant", "day", F.round(F.col("energy") / F.col("share"), 6).alias("total"))
+    )
+
+
+def production_trend(totals: DataFrame) -> DataFrame:
     """Each plant's linear trend in its daily totals, in MWh per day, with a two-sided p-value.
 
     The test takes the days as independent, so it overstates trends of plants with long spells.
     """
-    days = _daily_totals(clean).withColumn("day_number", F.unix_date("day"))
-    fits = days.groupBy("plant").agg(
-        F.count("*").alias("day_count"),
-        F.regr_slope("total", "day_number").alias("slope"),
-        (_correlation("total", "day_number") ** 2).alias("r_squared"),
+    squared = _correlation("total", "day_number") ** 2
+    fits = (
+        totals.withColumn("day_number", F.unix_date("day"))
+        .groupBy("plant")
+        .agg(
+            F.count("*").alias("day_count"),
+            F.regr_slope("total", "day_number").alias("slope"),
+            F.when(squared > 1, 1.0).otherwise(squared).alias("r_squared"),
+        )
     )
     explained, df = F.col("r_squared"), F.col("day_count") - 2
     statistic = F.when(explained < 1, F.try_divide(explained * df, 1 - explained))
@@ -102,14 +141,17 @@ def peak_demand_alignment(
     threshold: float = DEFAULTS.peak_threshold,
     zone: str = DEFAULTS.zone,
 ) -> DataFrame:
-    """Per area, how its plants' peak rate and its mean consumption go together over the day."""
+    """Per area, how its plants' peak rate and its mean consumption go together over the day.
+
+    Both are taken by the hour in which the energy flowed, not that of the reading which closes it.
+    """
     demand = (
         calendar_columns(current_values(load_downloads, LOAD), zone)
         .groupBy("area", "hour_of_day")
         .agg(F.avg(LOAD.value).alias("demand"))
     )
     return (
-        calendar_columns(measured(clean))
+        calendar_columns(measured(clean).withColumn("ts", delivery_hour("ts")))
         .groupBy("plant", "hour_of_day")
         .agg(F.count("*").alias("rows"), F.count_if(F.col("energy") > threshold).alias("peaks"))
         .join(plants.select("plant", "area"), "plant")
@@ -125,11 +167,6 @@ def peak_demand_alignment(
     )
 
 
-def _daily_totals(clean: DataFrame) -> DataFrame:
-    days = measured(clean).groupBy("plant", F.to_date("ts").alias("day"))
-    return days.agg(F.sum("energy").alias("total"))
-
-
 def _correlation(own: str, other: str) -> Column:
     """Pearson's coefficient where ``other`` is known; null for too few points or a constant."""
     paired = F.when(F.col(other).isNotNull(), F.col(own))

@@ -26,8 +26,8 @@ def repair_meter_series(
 ) -> DataFrame:
     """One row per plant and time with a ``repaired_reading`` that never falls, and its ``energy``.
 
-    Of several readings for one time, the one received last counts. ``repair`` names the fault
-    found at the row, and is null for a sound row:
+    Of several readings for one time, the one received last counts, or without arrival times the
+    greatest. ``repair`` names the fault found at the row, and is null for a sound row:
 
     * ``swapped``: two neighbouring values came in the wrong order and were exchanged;
     * ``replaced``: the counter fell and stayed low for ``patience`` more readings. From here on it
@@ -38,7 +38,8 @@ def repair_meter_series(
       caught up by more than ``threshold``. That energy is spread over the standstill.
     """
     has_value = F.col("reading").isNotNull()
-    last_received = F.max(F.when(has_value, F.struct("received_at", "reading")))["reading"]
+    precedence = [name for name in ("received_at", "reading") if name in readings.columns]
+    last_received = F.max(F.when(has_value, F.struct(*precedence)))["reading"]
     current = placed_readings(readings).groupBy("plant", "ts").agg(last_received.alias("reading"))
     times = Series.of(materialize(current), ["plant"], ["ts"])
     missing = times.where(~has_value).with_columns(repair=F.lit("missing")).rows

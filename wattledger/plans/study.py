@@ -16,7 +16,8 @@ from wattledger.operators import (
 )
 from wattledger.operators.feeds import LOAD, PRICE
 from wattledger.operators.frames import time_range
-from wattledger.operators.readings import READING_COLUMNS
+from wattledger.operators.readings import READING_COLUMNS, bridged_delta
+from wattledger.operators.repair import repair_meter_series
 from wattledger.plans.inputs import Inputs
 from wattledger.plans.publish import with_quarantine
 from wattledger.runtime import materialize, run_together
@@ -184,15 +185,20 @@ def energy_driver_regression(spark: SparkSession, source: str) -> DataFrame:
 
 
 def production_trend(spark: SparkSession, source: str) -> DataFrame:
-    """Test whether each plant's daily production drifts, which the hourly mean would miss."""
-    return influences.production_trend(Inputs(spark, source).clean)
+    """Test whether each plant's daily production drifts, which the hourly mean would miss.
+
+    The fit is over the whole days of the repaired counter, so meter faults do not pass for drift.
+    """
+    repaired = repair_meter_series(Inputs(spark, source).readings)
+    return influences.production_trend(influences.whole_day_totals(repaired))
 
 
 def peak_demand_alignment(spark: SparkSession, source: str) -> DataFrame:
     """Whether an area's peaks come at its hours of high demand, as real ones and not faults do."""
     inputs = Inputs(spark, source)
+    history = bridged_delta(inputs.readings)
     return influences.peak_demand_alignment(
-        inputs.clean, inputs.plants, inputs.feed(LOAD), inputs.threshold, inputs.zone
+        history, inputs.plants, inputs.feed(LOAD), inputs.threshold, inputs.zone
     )
 
 
