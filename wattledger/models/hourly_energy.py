@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from wattledger.models.features import hourly_energy
 from wattledger.operators.frames import calendar_columns
+from wattledger.operators.influences import with_price_and_weather
 from wattledger.settings import DEFAULTS
 
 # An hour is ordinary if its energy lies between 0 and this many times the plant's size.
@@ -45,9 +46,7 @@ def plant_day_examples(
             F.avg(departure).alias("whole_day"),
             F.avg(F.when(F.col("hour_of_day") >= _EVENING_FROM, departure)).alias("evening"),
         )
-        .join(plants.select("plant", "area", "location"), "plant", "left")
-        .join(daily_prices.select("area", "day", "price"), ["area", "day"], "left")
-        .join(weather.select("location", "day", "tavg"), ["location", "day"], "left")
+        .transform(with_price_and_weather, plants, daily_prices, weather)
         .withColumns(
             {
                 "yesterday": F.max("whole_day").over(day_before),

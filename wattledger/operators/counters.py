@@ -10,6 +10,7 @@ from wattledger.functions.numeric import interpolate
 from wattledger.operators.frames import time_range
 from wattledger.operators.readings import counter_series, differences, fell, usable_readings
 from wattledger.operators.series import Series
+from wattledger.runtime import task_count
 
 _HOURS_PER_CHUNK = 10_000
 
@@ -54,22 +55,32 @@ def hourly_interpolation(readings: DataFrame) -> DataFrame:
     start, end = F.col("start.minute"), F.col("end.minute")
     # An anchor owns the full hours after the anchor before it, up to and including its own time.
     first_hour, last_hour = F.floor(F.coalesce(start, end - 1) / 60) + 1, F.floor(end / 60)
-    # A mistyped year opens a gap of millions of hours, too many for one array.
-    chunk_end = F.least(F.col("chunk") + _HOURS_PER_CHUNK - 1, last_hour)
-    minute = F.col("hour") * 60
-    grid = (
+
+    def counter_at(hour: Column) -> Column:
+        return interpolate(hour * 60, start, end, F.col("start.reading"), F.col("end.reading"))
+
+    owners = (
         anchors.where(first_hour <= last_hour)
-        .with_columns(chunk=F.explode(F.sequence(first_hour, last_hour, F.lit(_HOURS_PER_CHUNK))))
-        .with_columns(hour=F.explode(F.sequence("chunk", chunk_end)))
-        .with_columns(
-            ts=from_minutes(minute),
-            reading=interpolate(minute, start, end, F.col("start.reading"), F.col("end.reading")),
-            is_interpolated=minute != end,
-        )
+        .with_columns(closing=counter_at(last_hour))
+        .lag("closing", "opening")
+        .select("plant", "start", "end", "opening")
+    )
+    # A mistyped year opens a gap of millions of hours, which is filled in chunks by many tasks.
+    is_long = last_hour - first_hour >= _HOURS_PER_CHUNK
+    dealt_out = (
+        owners.where(is_long)
+        .withColumn("chunk", F.explode(F.sequence(first_hour, last_hour, F.lit(_HOURS_PER_CHUNK))))
+        .repartition(task_count(readings.sparkSession), "plant", "chunk")
     )
-    energy = F.col("reading") - F.col("previous")
-    return grid.lag("reading", "previous").select(
-        "plant", "ts", "reading", "is_interpolated", energy.alias("energy")
+    chunks = owners.where(~is_long).withColumn("chunk", first_hour).unionByName(dealt_out)
+    hour, chunk_end = F.col("hour"), F.least(F.col("chunk") + _HOURS_PER_CHUNK - 1, last_hour)
+    previous = F.when(hour == first_hour, F.col("opening")).otherwise(counter_at(hour - 1))
+    return chunks.withColumn("hour", F.explode(F.sequence("chunk", chunk_end))).select(
+        "plant",
+        from_minutes(hour * 60).alias("ts"),
+        counter_at(hour).alias("reading"),
+        (hour * 60 != end).alias("is_interpolated"),
+        (counter_at(hour) - previous).alias("energy"),
     )
 
 

@@ -17,8 +17,7 @@ from wattledger.operators.feeds import (
     current_values,
     latest_download,
 )
-from wattledger.operators.joins import as_of_join
-from wattledger.runtime import materialize
+from wattledger.operators.joins import Salts, as_of_join
 from wattledger.settings import DEFAULTS
 from wattledger.sources.schemas import TYPE_COLUMNS
 
@@ -157,14 +156,16 @@ def net_border_position(flows: DataFrame, zone: str = DEFAULTS.zone) -> DataFram
 def connected_grid_regions(flows: DataFrame) -> DataFrame:
     """Each area's region: all areas that power flows link it to, named after the first of them."""
     links = current_values(flows, FLOW).where(F.col(FLOW.value) > 0)
-    roots = connected_components(links, "area", "to_area").withColumnRenamed("node", "area")
-    others = materialize(roots.groupBy(F.col("root").alias("region")).count())
-    return (
+    members = connected_components(links, "area", "to_area").toDF("area", "region")
+    areas = (
         flows.select(F.explode(F.array("area", "to_area")).alias("area"))
         .distinct()
-        .join(roots, "area", "left")
-        .withColumn("region", F.coalesce("root", "area"))
-        .join(others, "region", "left")
+        .join(members, "area", "left")
+        .withColumn("region", F.coalesce("region", "area"))
+    )
+    return (
+        Salts.of(members, "region")
+        .join(areas, members.groupBy("region").count(), ["region"], "area", "left")
         .select("area", "region", (F.zeroifnull("count") + 1).alias("region_size"))
     )
 

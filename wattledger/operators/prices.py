@@ -10,6 +10,7 @@ from wattledger.functions.columns import is_true
 from wattledger.functions.numeric import steady_mean
 from wattledger.operators.feeds import PRICE, current_values, feed_series
 from wattledger.operators.frames import calendar_columns
+from wattledger.operators.joins import Salts
 from wattledger.operators.readings import measured
 from wattledger.settings import DEFAULTS
 
@@ -79,10 +80,10 @@ def plant_revenue(
         .agg(F.avg(PRICE.value).alias("price"))
     )
     energy, price = F.col("energy"), F.col("price")
+    hours = delivered_energy(staged).join(plants.select("plant", "area"), "plant", "left")
     return (
-        delivered_energy(staged)
-        .join(plants.select("plant", "area"), "plant", "left")
-        .join(hourly_prices, ["area", "hour"], "left")
+        Salts.of(plants, "area")
+        .join(hours, hourly_prices, ["area", "hour"], "plant", "left")
         .groupBy("plant", F.to_date("hour").alias("day"))
         .agg(
             F.sum(energy).alias("total_energy"),
