@@ -7,28 +7,20 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattledger.functions.numeric import sum_or_zero, varies
+from wattledger.functions.numeric import steady_mean, sum_or_zero, varies
 from wattledger.functions.tails import chi_squared_upper_tail, f_upper_tail
 from wattledger.operators.series import Series
 from wattledger.runtime import materialize
 from wattledger.settings import DEFAULTS
 
 
-def anova_base(
-    clean: DataFrame, threshold: float = DEFAULTS.peak_threshold, by: Sequence[str] = ()
-) -> DataFrame:
+def anova_base(clean: DataFrame, threshold: float = DEFAULTS.peak_threshold) -> DataFrame:
     """One-way analysis of variance of energy strictly below the threshold, across plants.
 
-    Gives one test per value of ``by``, or exactly one without it. The statistic and its p-value
-    are null for fewer than two plants, or if no plant's energy varies.
+    Gives exactly one row. The statistic and its p-value are null for fewer than two plants, or if
+    no plant's energy varies.
     """
-    squares = _sums_of_squares(clean.where(F.col("energy") < threshold), "energy", by)
-    between_df = F.col("group_count") - 1
-    within_df = F.col("value_count") - F.col("group_count")
-    ratio = F.try_divide(F.col("between") * within_df, F.col("within") * between_df)
-    statistic = F.when(F.col("a_plant_varies"), ratio)
-    tests = squares.select(*by, "group_count", "value_count", statistic.alias("f_statistic"))
-    return tests.withColumn("p_value", f_upper_tail(F.col("f_statistic"), between_df, within_df))
+    return _f_tests(_plant_moments(clean.where(F.col("energy") < threshold), "energy"), ())
 
 
 def peer_group_anova(
@@ -36,8 +28,9 @@ def peer_group_anova(
 ) -> DataFrame:
     """:func:`anova_base` within each area and registered type that has at least two plants."""
     peers = ["area", "psr_type"]
-    registered = clean.join(plants.select("plant", *peers).dropna(), "plant")
-    return anova_base(registered, threshold, by=peers).where(F.col("group_count") >= 2)
+    moments = _plant_moments(clean.where(F.col("energy") < threshold), "energy")
+    registered = moments.join(plants.select("plant", *peers).dropna(), "plant")
+    return _f_tests(registered, peers).where(F.col("group_count") >= 2)
 
 
 def kruskal_peak(clean: DataFrame, threshold: float = DEFAULTS.peak_threshold) -> DataFrame:
@@ -56,28 +49,49 @@ def kruskal_peak(clean: DataFrame, threshold: float = DEFAULTS.peak_threshold) -
     df = F.col("group_count") - 1
     statistic = (F.col("value_count") - 1) * F.try_divide("between", "total")
     return (
-        _sums_of_squares(peaks.join(ranks, "energy"), "rank", ())
+        _sums_of_squares(_plant_moments(peaks.join(ranks, "energy"), "rank"), ())
         .select("group_count", "value_count", F.when(df > 0, statistic).alias("h_statistic"))
         .withColumn("p_value", chi_squared_upper_tail(F.col("h_statistic"), df))
     )
 
 
-def _sums_of_squares(rows: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
-    """Split the squared deviations of a value into those within and between plants, in one pass."""
-    spreads = rows.groupingSets([[*by, "plant"], [*by]], *by, "plant").agg(
-        F.count("*").alias("values"),
-        (F.var_pop(value) * F.count("*")).alias("squares"),
-        varies(value).alias("varies"),
+def _f_tests(moments: DataFrame, by: Sequence[str]) -> DataFrame:
+    squares = _sums_of_squares(moments, by)
+    between_df = F.col("group_count") - 1
+    within_df = F.col("value_count") - F.col("group_count")
+    ratio = F.try_divide(F.col("between") * within_df, F.col("within") * between_df)
+    statistic = F.when(F.col("a_plant_varies"), ratio)
+    tests = squares.select(*by, "group_count", "value_count", statistic.alias("f_statistic"))
+    return tests.withColumn("p_value", f_upper_tail(F.col("f_statistic"), between_df, within_df))
+
+
+def _plant_moments(rows: DataFrame, value: str) -> DataFrame:
+    return materialize(
+        rows.groupBy("plant").agg(
+            F.count("*").alias("values"),
+            steady_mean(value).alias("mean"),
+            (F.var_pop(value) * F.count("*")).alias("squares"),
+            varies(value).alias("varies"),
+        )
     )
-    of_plant = F.col("plant").isNotNull()
+
+
+def _sums_of_squares(moments: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Split the squared deviations of a value into those within and between plants."""
+    values, mean = F.col("values"), F.col("mean")
+    centre = F.when(varies(mean), F.sum(values * mean) / F.sum(values)).otherwise(F.min(mean))
+    centres = moments.groupBy(*by).agg(centre.alias("centre"))
+    centred = moments.join(materialize(centres), list(by)) if by else moments
+    offset = mean - (F.col("centre") if by else centres.scalar())
     return (
-        spreads.groupBy(*by)
+        centred.withColumn("offset", offset)
+        .groupBy(*by)
         .agg(
-            F.count("plant").alias("group_count"),
-            sum_or_zero(F.when(of_plant, F.col("values"))).alias("value_count"),
-            F.sum(F.when(of_plant, F.col("squares"))).alias("within"),
-            F.sum(F.when(~of_plant, F.col("squares"))).alias("total"),
-            F.bool_or(of_plant & F.col("varies")).alias("a_plant_varies"),
+            F.count("*").alias("group_count"),
+            sum_or_zero(values).alias("value_count"),
+            F.sum("squares").alias("within"),
+            F.sum(values * F.col("offset") ** 2).alias("between"),
+            F.bool_or("varies").alias("a_plant_varies"),
         )
-        .withColumn("between", F.greatest(F.col("total") - F.col("within"), F.lit(0.0)))
+        .withColumn("total", F.col("within") + F.col("between"))
     )
