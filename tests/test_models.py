@@ -128,6 +128,18 @@ def test_a_plants_own_label_has_no_say_in_its_prediction(spark):
     assert prediction("a label of its own") == honest
 
 
+@pytest.mark.parametrize(
+    ("labels", "predicted"),
+    [("AB-", ["B", "A", "A"]), ("A--", [None, "A", "A"]), ("---", [None] * 3)],
+)
+def test_plants_in_one_fold_learn_from_each_other(spark, labels, predicted):
+    rows = [(f"plant {n}", [1.0], label.strip("-") or None) for n, label in enumerate(labels)]
+    examples = spark.createDataFrame(rows, "plant string, behaviour array<double>, psr_type string")
+    found = rows_of(plant_types.predict_plant_types(examples.drop("psr_type"), examples))
+    assert [row[2] for row in found] == predicted
+    assert [row[3] is None for row in found] == [label is None for label in predicted]
+
+
 def test_the_hourly_model_beats_the_hourly_mean(spark, fleet_source, target):
     values = hourly(measured(fleet_source, "clean_readings"))
     training = values[values.ts < TRAINING_END]

@@ -6,7 +6,7 @@ from functools import partial
 
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattledger.models.features import base_energy, repeatably_arranged
@@ -65,7 +65,8 @@ def predict_plant_types(features: DataFrame, plants: DataFrame, folds: int = 5)
     """Predict every plant's type with a random forest that has not seen the plant's own label.
 
     Plants are dealt into ``folds``, and each fold is predicted from the labels of the others. The
-    dealing goes by behaviour, so names play no part and copies of a plant share a fold.
+    dealing goes by behaviour, so names play no part and copies of a plant share a fold. If all
+    labels fall into one fold, its plants get the commonest label among the other plants.
     """
     examples = materialize(
         features.join(plants.select("plant", "psr_type"), "plant", "left").withColumn(
@@ -100,9 +101,10 @@ def _predict_fold(examples: DataFrame, fold: int) -> DataFrame:
     held_out = examples.where(F.col("fold") == fold)
     training = examples.where((F.col("fold") != fold) & F.col("psr_type").isNotNull())
     types, size = training.agg(F.sort_array(F.collect_set("psr_type")), F.count("*")).first()
-    if len(types) < 2:
-        predicted = F.lit(types[0] if types else None).cast("string")
-        confidence = F.when(predicted.isNotNull(), 1.0)
+    if not types:
+        predicted, confidence = _commonest_other_label(examples)
+    elif len(types) == 1:
+        predicted, confidence = F.lit(types[0]), F.lit(1.0)
     else:
         label = F.array_position(F.lit(types), F.col("psr_type")) - 1
         arranged = repeatably_arranged(training, size, "behaviour").withColumn("label", label)
@@ -113,3 +115,14 @@ def _predict_fold(examples: DataFrame, fold: int) -> DataFrame:
     return held_out.select(
         "plant", "psr_type", predicted.alias("predicted_type"), confidence.alias("confidence")
     )
+
+
+def _commonest_other_label(examples: DataFrame) -> tuple[Column, Column]:
+    """That label and its share, leaving out a row's own; null if no other row has one."""
+    counts = sorted(examples.dropna(subset="psr_type").groupBy("psr_type").count().collect())
+    own = [F.col("psr_type").eqNullSafe(label).cast("int") for label, _ in counts]
+    votes = F.array(*(count - is_own for (_, count), is_own in zip(counts, own)), F.lit(0))
+    most = F.nullif(F.array_max(votes), F.lit(0))
+    labels = F.lit([label for label, _ in counts]).cast("array<string>")
+    others = sum(count for _, count in counts) - F.col("psr_type").isNotNull().cast("int")
+    return F.get(labels, F.array_position(votes, most).cast("int") - 1), F.try_divide(most, others)
