@@ -124,7 +124,14 @@ def test_ingest_archives_summarises_and_extracts_repeatably(spark, odd_source, t
         assert_rows(extract, [point for response in per_unit for point in preview(response)])
     assert_rows(spark.read.parquet(f"{target}/analysis/document_summary"), map(summary, per_unit))
     recorded = spark.read.parquet(f"{target}/quarantine/documents").select("doc_id")
-    assert_rows(recorded, malformed_ids(per_unit))
+    archived = {row[0] for row in defined_rows(odd_source, "archive_documents")}
+    checked = [
+        one
+        for one in responses(odd_source)
+        if one["document_type"] == "A73" or one["doc_id"] in archived
+    ]
+    assert len(malformed_ids(checked)) > len(malformed_ids(per_unit))
+    assert_rows(recorded, malformed_ids(checked))
     archive = f"{target}/archive/documents"
     assert Path(archive, "document_type=A73", "process_type=A16").is_dir()
     assert spark.read.parquet(archive).count() == len(defined_rows(odd_source, "archive_documents"))
@@ -160,3 +167,17 @@ def test_landed_files_are_read_whole(spark, tmp_path):
     (tmp_path / "response.xml").write_bytes(xml.encode())
     landed = read_xml_files(spark, str(tmp_path), "CENTRAL", "A73", "A16")
     assert_rows(landed.select("area", "document_type", "xml"), [("CENTRAL", "A73", xml)])
+
+
+def test_the_ingest_can_start_from_landed_files(spark, tmp_path, target):
+    point = "<Point><position>1</position><quantity>7.5</quantity></Point>"
+    xml = f"<Doc><TimeSeries><Period>{point}</Period></TimeSeries></Doc>"
+    # One of the files is deliberately cut off for the test.
+    files = {"response.xml": xml, "north_A75_A16.xml": xml[:-2], "empty.xml": ""}
+    for name, content in files.items():
+        (tmp_path / name).write_text(content)
+    extract = documents.market_document_ingest(spark, str(tmp_path), target, files="*.xml")
+    assert_rows(extract.drop("doc_id"), [(1, 1, 7.5)])
+    for table in ("archive", "quarantine"):
+        stored = spark.read.parquet(f"{target}/{table}/documents")
+        assert_rows(stored.select("document_type"), [("A73",), ("A75",)])

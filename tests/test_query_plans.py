@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from wattledger.plans import exports, health, market, readings, reports, study
+from wattledger.plans import documents, exports, health, market, readings, reports, study
 
 
 @pytest.fixture
@@ -62,3 +62,10 @@ def test_the_exported_week_is_pushed_to_the_scan(plan_of):
     assert re.search(
         r"PushedFilters: .*GreaterThanOrEqual\(ts.*LessThan\(ts", plan_of(exports.trailing_window)
     )
+
+
+@pytest.mark.parametrize("query", [documents.xml_summary, documents.xml_points])
+def test_only_an_outline_of_each_document_leaves_python(plan_of, query):
+    plan = plan_of(query)
+    assert "ReadSchema: struct<doc_id:bigint,xml:string>" in plan
+    assert "outline#" in plan and "series#" not in plan

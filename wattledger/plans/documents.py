@@ -8,35 +8,50 @@ from pyspark.sql import functions as F
 from wattledger.operators import documents, reconcile
 from wattledger.operators.feeds import GENERATION, PER_UNIT_DOCUMENT
 from wattledger.runtime import materialize, run_together
-from wattledger.sources.archive import write_archive
+from wattledger.settings import Settings
+from wattledger.sources.archive import read_xml_files, write_archive
 from wattledger.sources.tables import read_input
 from wattledger.sources.warehouse import Warehouse
 
+_PREVIEW_POINTS = 10
+
 
 def market_document_ingest(
-    spark: SparkSession, source: str, target: str | None = None
+    spark: SparkSession, source: str, target: str | None = None, *, files: str | None = None
 ) -> DataFrame:
-    """Archive the responses, and extract the first ten points of each per-unit document to CSV."""
-    responses, warehouse = _responses(spark, source), Warehouse(spark, target)
-    per_unit = documents.of_type(responses, PER_UNIT_DOCUMENT)
-    parsed, _ = run_together(
+    """Archive the responses, and extract the first ten points of each per-unit document to CSV.
+
+    The responses come from the table ``market_documents``, or, if ``files`` gives a path or pattern
+    within ``source``, from the XML files there, which are taken to be about the home area. Every
+    archived or per-unit response that is malformed is recorded.
+    """
+    warehouse = Warehouse(spark, target)
+    if files is None:
+        responses = _responses(spark, source)
+    else:
+        responses = read_xml_files(spark, f"{source}/{files}", Settings.of(spark).home_area)
+    checked = responses.where(
+        documents.is_meaningful() | (F.col("document_type") == PER_UNIT_DOCUMENT)
+    )
+    outlined, _ = run_together(
         spark,
-        lambda: materialize(documents.parse_documents(per_unit)),
-        lambda: write_archive(documents.meaningful_documents(responses), warehouse),
+        lambda: materialize(documents.outline_documents(checked, _PREVIEW_POINTS)),
+        lambda: write_archive(responses.where(documents.is_meaningful()), warehouse),
     )
-    extract, path = documents.leading_points(parsed), warehouse.path("feeds.document_extract")
+    per_unit = documents.of_type(outlined, PER_UNIT_DOCUMENT)
+    extract, path = documents.leading_points(per_unit), warehouse.path("feeds.document_extract")
     run_together(
         spark,
         lambda: extract.write.csv(path, mode="overwrite", header=True),
-        lambda: warehouse.write_table(documents.xml_summary(parsed), "analysis.document_summary"),
-        lambda: _record_malformed(parsed, warehouse),
+        lambda: warehouse.write_table(documents.xml_summary(per_unit), "analysis.document_summary"),
+        lambda: _record_malformed(outlined, warehouse),
     )
     return spark.read.csv(path, extract.schema, header=True, mode="FAILFAST")
 
 
 def archive_documents(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Keep the meaningful responses unchanged, and list the archive with lengths and checksums."""
-    meaningful = documents.meaningful_documents(_responses(spark, source))
+    meaningful = _responses(spark, source).where(documents.is_meaningful())
     return write_archive(meaningful, Warehouse(spark, target)).select(
         "doc_id",
         "document_type",
@@ -48,12 +63,14 @@ def archive_documents(spark: SparkSession, source: str, target: str | None = Non
 
 def xml_summary(spark: SparkSession, source: str) -> DataFrame:
     """For every response: whether it parses, its number of series, and its first period."""
-    return documents.xml_summary(documents.parse_documents(_responses(spark, source)))
+    texts = _responses(spark, source).select("doc_id", "xml")
+    return documents.xml_summary(documents.outline_documents(texts))
 
 
 def xml_points(spark: SparkSession, source: str) -> DataFrame:
     """A preview of every response of any type: the first ten points of its first period."""
-    return documents.leading_points(documents.parse_documents(_responses(spark, source)))
+    texts = _responses(spark, source).select("doc_id", "xml")
+    return documents.leading_points(documents.outline_documents(texts, _PREVIEW_POINTS))
 
 
 def xml_all_points(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
