@@ -2,11 +2,12 @@
 
 import re
 from dataclasses import fields
+from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 import pytest
 
-from tests.support import assert_as_defined
+from tests.support import assert_as_defined, assert_rows, utc
 from wattledger import cli
 from wattledger.jobs import all_jobs
 from wattledger.settings import Settings
@@ -36,6 +37,26 @@ def test_a_job_takes_its_options(spark, small_source, target, capsys):
     assert "last_received_at" in capsys.readouterr().out
 
 
+def test_market_jobs_start_from_downloaded_files_and_can_end_now(
+    spark, tmp_path, target, configure
+):
+    recent = datetime.now(UTC).replace(microsecond=0) - timedelta(hours=1)
+    header = "timestamp,price_eur_mwh,area"
+    lines = {"A": "2024-01-02 00:00:00+01:00,-5.5,A", "B": f"{recent},7,B"}
+    for area, line in lines.items():
+        (tmp_path / f"day_ahead_prices_{area}.csv").write_text(f"{header}\n{line}\n")
+    source = ["--source", str(tmp_path)]
+
+    cli.main(["negative_price_spells", *source, "--output", f"{tmp_path}/spells"])
+    spell = ("A", utc(2024, 1, 1, 23), utc(2024, 1, 2), 1, -5.5, -5.5)
+    assert_rows(spark.read.parquet(f"{tmp_path}/spells"), [spell])
+
+    configure("spark.wattledger.feed_time_header", "timestamp")
+    cli.main(["price_feed_export", *source, "--target", target, "--as-of", "now"])
+    (exported,) = Path(target).rglob("*.csv")
+    assert re.fullmatch(f"{header}\n.*,7.0,B\n", exported.read_text())
+
+
 def test_the_documentation_lists_every_job_and_setting():
     root = Path(__file__).parents[1]
     listed = re.findall(r"^\| `(\w+)`", (root / "docs" / "jobs.md").read_text(), re.MULTILINE)

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import odd_tables
-from tests.support import assert_rows, utc, write_source
+from tests.support import assert_rows, rows_of, utc, write_source
 from wattledger.plans import exports, refresh
 from wattledger.sources import meter_csv
 from wattledger.sources.feed_csv import read_feed, write_feed_csv
@@ -49,6 +49,28 @@ def test_files_on_storage_even_when_split_between_tasks(spark, tmp_path, configu
     assert_rows(loaded.drop("file_id"), [line for text in contents for line in accepted(text)])
 
 
+def test_files_on_storage_are_quarantined_like_files_in_a_table(spark, tmp_path, configure):
+    configure("spark.sql.files.maxPartitionBytes", 500)
+    header = "Kraftwerk;Timestamp;Zaehlerstand"
+    # Broken files, made up for the test.
+    broken = ["", "\n", "A;2.1.2024 8:00;5", "Plant;Time", f"{header}\nA;t;1\n{header}\r\n{header}"]
+    contents = broken + [content or "" for *_, content in odd_tables.build()["meter_files"]]
+    for number, content in enumerate(contents):
+        (tmp_path / f"site ü {number}.csv").write_bytes(content.encode())
+    files = [(n, f"{n}.csv", utc(2024, 1, 1), content) for n, content in enumerate(contents)]
+    source = write_source(tmp_path, meter_files=files)
+
+    def quarantined(pattern):
+        target = f"{tmp_path}/{'storage' if pattern else 'table'}"
+        refresh.load_meter_csv(spark, source, target, files=pattern)
+        name = F.substring_index("file_name", "%20", -1)
+        return spark.read.parquet(f"{target}/quarantine/lines").select(name, "reason", "line")
+
+    expected = rows_of(quarantined(None))
+    assert sum(name in [f"{n}.csv" for n in range(len(broken))] for name, *_ in expected) == 6
+    assert_rows(quarantined("*.csv"), expected)
+
+
 def test_rejections_name_their_file_line_and_reason(spark, tmp_path, target, caplog):
     # Broken files, made up for the test.
     contents = [
@@ -81,6 +103,7 @@ def test_any_text_and_number_survives_the_feed_files(spark, target):
         "two\nlines",
         "cr\r\nlf",
         "#1",
+        "\0",
         "Öl/../x",
         "x" * 400,
     ]

@@ -16,8 +16,9 @@ from wattledger.streaming.runner import Pace
 # The options of a job, offered wherever its function has the parameter.
 _JOB_OPTIONS = {
     "target": {"required": True, "help": "folder that the job stores its tables in"},
-    "files": {"help": "path or pattern of CSV files within the source, instead of meter_files"},
-    "as_of": {"help": "end of the exported week, such as 2024-02-11T15:00+00:00"},
+    "files": {"help": "path or pattern of landed files within the source, instead of a table"},
+    "as_of": {"help": "end of the exported week: now, or a time like 2024-02-11T15:00+00:00"},
+    "limit": {"type": int, "help": "give only this many of the first rows"},
     "batch_ends": {"nargs": "*", "help": "arrival times at which batches end"},
 }
 

@@ -76,7 +76,7 @@ class Salts:
     def join(
         self, many: DataFrame, one: DataFrame, on: Sequence[str], spread_by: str, how: str = "inner"
     ) -> DataFrame:
-        """An inner or left join that deals heavy keys of ``many`` out by a hash of ``spread_by``."""
+        """An inner or left join that deals the heavy keys of ``many`` out by ``spread_by``."""
         if not self.parts:
             return many.join(one, list(on), how)
         dealt = many.withColumn("_salt", F.pmod(F.hash(spread_by), self._parts()))

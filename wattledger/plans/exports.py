@@ -1,12 +1,13 @@
 """The market feeds in their exported shape, and the jobs that write them as CSV.
 
-The weekly jobs cover the seven days before ``as_of``, an ISO time with offset. They write to
-``<target>/feeds/<feed>`` and return what can be read back from there.
+The weekly jobs cover the seven days before ``as_of``, an ISO time with offset or ``now``. They
+write to ``<target>/feeds/<feed>`` and return what can be read back from there.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from datetime import UTC, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,6 +29,8 @@ class _Export:
         self._inputs = Inputs(spark, source)
         self._warehouse = Warehouse(spark, target)
         self._as_of = as_of or self._inputs.settings.as_of
+        if self._as_of == "now":
+            self._as_of = datetime.now(UTC).isoformat(timespec="seconds")
 
     def prices(self) -> DataFrame:
         return self._write("prices", self._week_of(PRICE), feeds.price_feed)
@@ -70,8 +73,9 @@ class _Export:
         by: Sequence[str] = ("area",),
     ) -> DataFrame:
         rows, path = shape(downloads), self._warehouse.path(f"feeds.{name}")
-        write_feed_csv(rows, path, by, self._inputs.zone, like=downloads)
-        return read_feed(rows.sparkSession, path, rows.schema, by)
+        header = self._inputs.settings.feed_time_header
+        write_feed_csv(rows, path, by, self._inputs.zone, like=downloads, time_header=header)
+        return read_feed(rows.sparkSession, path, rows.schema, by, time_header=header)
 
 
 def market_feed_export(

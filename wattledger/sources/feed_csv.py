@@ -5,6 +5,7 @@ Each file is complete in itself: the columns that choose its folder are also ins
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,11 +26,13 @@ def write_feed_csv(
     by: Sequence[str] = ("area",),
     zone: str = DEFAULTS.zone,
     like: DataFrame | None = None,
+    time_header: str = "ts",
 ) -> None:
     """Replace the files under ``path``, with a folder for each value of ``by`` that has rows.
 
     A folder gets one file, unless it is so heavy that several tasks each write a stretch of its
-    time. ``like`` is an optional, cheaper frame in which to look for such folders.
+    time. ``like`` is an optional, cheaper frame in which to look for such folders. The time
+    column is headed ``time_header``.
     """
     folders = {_folder_column(name): _folder_name(F.col(name)) for name in by}
     (
@@ -38,6 +41,7 @@ def write_feed_csv(
         .withColumns(folders)
         .sortWithinPartitions(*folders, "ts")
         .withColumn("ts", local_text("ts", zone))
+        .withColumnRenamed("ts", time_header)
         .write.options(partitionOverwriteMode="static", maxRecordsPerFile=_ROWS_PER_FILE)
         .partitionBy(*folders)
         .csv(
@@ -81,7 +85,7 @@ def read_feed(
         multiLine=True,
         lineSep="\n",
         # Left at its default, this would also turn a quoted empty text into null.
-        nullValue="\0",
+        nullValue=uuid.uuid4().hex,
         mode="FAILFAST",
     ).withColumnRenamed(time_header, "local_time")
     rows = rows.withColumn("ts", F.col("local_time").cast("timestamp"))

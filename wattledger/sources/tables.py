@@ -1,14 +1,28 @@
-"""Input tables: ``<source>/<name>.parquet``, each one Parquet file or a folder of them."""
+"""Input tables: ``<source>/<name>.parquet``, each one Parquet file or a folder of them.
+
+A market feed can instead lie in the source as downloaded CSV files.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from wattledger.functions.numeric import finite
 from wattledger.sources.files import StoragePath
 from wattledger.sources.schemas import INPUT_SCHEMAS, check_schema
 
+# The downloaded files that can stand in for a feed's table.
+FEED_FILES = {
+    "day_ahead_prices": "day_ahead_prices*.csv",
+    "grid_load": "{grid_load,load}*.csv",
+    "area_generation": "{area_generation,generation}*.csv",
+    "unit_generation": "unit_generation*.csv",
+    "border_flows": "border_flows*.csv",
+    "installed_capacity": "installed_capacity*.csv",
+}
+
 
 def has_input(spark: SparkSession, source: str, table: str) -> bool:
     return StoragePath(spark, f"{source}/{table}.parquet").exists()
@@ -16,9 +30,26 @@ def has_input(spark: SparkSession, source: str, table: str) -> bool:
 
 def read_input(spark: SparkSession, source: str, table: str) -> DataFrame:
     """Scan an input table, after checking it against its declared schema."""
+    if table in FEED_FILES and not has_input(spark, source, table):
+        if StoragePath(spark, source).glob(FEED_FILES[table]):
+            return read_feed_files(spark, f"{source}/{FEED_FILES[table]}", table)
     return check_schema(spark.read.parquet(f"{source}/{table}.parquet"), table)
 
 
+def read_feed_files(spark: SparkSession, path: str, table: str) -> DataFrame:
+    """Headed CSV files, all with the same columns, as the downloads of a feed.
+
+    The time, with its offset, is headed ``ts`` or ``timestamp``. Without a column ``fetched_at``, a
+    file counts as fetched when it was last written.
+    """
+    texts = spark.read.csv(path, header=True, enforceSchema=False, escape='"', mode="FAILFAST")
+    if "fetched_at" not in texts.columns:
+        texts = texts.withColumn("fetched_at", F.col("_metadata.file_modification_time"))
+    texts = texts.withColumnRenamed("timestamp", "ts")
+    fields = [f for f in StructType.fromDDL(INPUT_SCHEMAS[table]) if f.name in texts.columns]
+    return check_schema(texts.select(*(texts[f.name].cast(f.dataType) for f in fields)), table)
+
+
 def stream_input(
     spark: SparkSession, source: str, table: str, files_per_batch: int | None = None
 ) -> DataFrame:
