@@ -18,4 +18,5 @@ def most_frequent(stored: DataFrame, key: str, limit: int) -> pa.Table:
     for power, rows in sorted(stored.groupBy(magnitude).count().collect(), reverse=True):
         if above < limit:
             floor, above = 1 << power, above + rows
-    return stored.where(F.col("count") >= floor).orderBy(F.desc("count"), key).limit(limit).toArrow()
+    contenders = stored.where(F.col("count") >= floor)
+    return contenders.orderBy(F.desc("count"), key).limit(limit).toArrow()

@@ -55,14 +55,14 @@ def infer_wrappers(pages: DataFrame, pages_per_host: int = 24) -> DataFrame:
 def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> DataFrame:
     """Add ``text``: the article of each whole ``html``, its blocks joined by single spaces.
 
-    Each page is aligned with its host's wrapper, by default one inferred from ``pages``. The wrapper
-    tells which region holds the host's varying prose and which texts are template. Blocks that the
-    markup itself calls menus, adverts, comments and the like go in any case. What a page has beyond
-    its wrapper becomes optional, and a page without a wrapper is judged on its own.
+    Each page is aligned with its host's wrapper, by default one inferred from ``pages``. The
+    wrapper tells which region holds the host's varying prose and which texts are template. Blocks
+    that the markup itself calls menus, adverts, comments and the like go in any case. What a page
+    has beyond its wrapper becomes optional, and a page without a wrapper is judged on its own.
 
     Null or empty HTML gives the empty text, and a null or unreadable ``url`` means no host. Of
-    regions that tie the first is taken. Repeated rows stay, an empty table stays empty, and a column
-    already named ``text`` is replaced.
+    regions that tie the first is taken. Repeated rows stay, an empty table stays empty, and a
+    column already named ``text`` is replaced.
     """
     learned = infer_wrappers(pages) if wrappers is None else wrappers
     stored = materialize(learned.select("host", "wrapper"))

@@ -170,7 +170,7 @@ def _mean_update(
             seen += len(outcomes)
         if seen:
             update = (model.weights - shared.value).astype(np.float16).reshape(_UPDATE_BLOCKS, -1)
-            yield range(_UPDATE_BLOCKS), [seen] * _UPDATE_BLOCKS, [part.tobytes() for part in update]
+            yield range(len(update)), [seen] * len(update), [part.tobytes() for part in update]
 
     def average(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         sums: dict[int, tuple[int, np.ndarray]] = {}

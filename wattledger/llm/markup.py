@@ -140,12 +140,13 @@ class _Page:
             self._close()
         # A form or a "sidebar-layout" that holds the title and most of the text wraps the page.
         for element in self.named_furniture:
-            element.is_furniture = not (element.has_title and 2 * element.chars > self.open[0].chars)
+            holds_most = 2 * element.chars > self.open[0].chars
+            element.is_furniture = not (element.has_title and holds_most)
         return self.open[0]
 
     def _element(self, tag: str, attributes: str) -> Element:
         element = Element(tag, tag, has_title=tag in ("h1", "main"))
-        values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
+        values = {key.lower(): value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes)}
         names = [name for key in ("class", "id", "role") for name in values.get(key, "").split()]
         words = {word.lower() for name in names for word in re.findall("[A-Z]?[a-z]+", name)}
         if names:

@@ -1,8 +1,8 @@
 """Exact top-k search by inner product, as a Voronoi kNN join (Lu et al., 2012).
 
 Candidates are lifted onto the unit sphere by one more coordinate and queries are normalised, which
-makes the highest inner product the smallest distance. Both are assigned to their nearest pivot. From
-summaries of these cells, the triangle inequality bounds how far a group of queries can have to
+makes the highest inner product the smallest distance. Both are assigned to their nearest pivot.
+From summaries of these cells, the triangle inequality bounds how far a group of queries can have to
 look. A candidate is copied only to the groups that may need it, and each task solves its part.
 """
 
@@ -55,9 +55,10 @@ def top_inner_products(
     them. The candidate with the query's own id is left out, and ties go to the smaller id. A query
     with fewer candidates gets them all, so with an empty table there are no rows.
 
-    Rows that repeat an id count once, with their smallest vector. Shorter vectors are filled up with
-    zeros. Scores are exact, and stop at the ends of the 64-bit range. Other columns are ignored. A
-    crowded cell is split by a hash of the ids, so no task gets much more than the stated sizes.
+    Rows that repeat an id count once, with their smallest vector. Shorter vectors are filled up
+    with zeros. Scores are exact, and stop at the ends of the 64-bit range. Other columns are
+    ignored. A crowded cell is split by a hash of the ids, so no task gets much more than the stated
+    sizes.
     """
     if k < 1:
         raise ValueError("k must be at least 1.")
@@ -69,7 +70,8 @@ def top_inner_products(
 
     spread = math.isqrt(task_count(spark) - 1) + 1
     asking, offered = _Cells.of(queries, space, 1), _Cells.of(candidates, space, k + 1)
-    group_of, least = _plan(space, asking, offered, max(spread, asking.rows.sum() // queries_per_task))
+    groups = max(spread, asking.rows.sum() // queries_per_task)
+    group_of, least = _plan(space, asking, offered, groups)
     needed = (least <= offered.radius) & (offered.rows > 0)
     slices = -(-np.bincount(group_of, asking.rows, len(least)).astype(int) // queries_per_task)
     shards = np.maximum(-(-(needed @ offered.rows) // candidates_per_task), spread)
@@ -199,7 +201,7 @@ def _best(queries: pa.Table, candidates: pa.Table, k: int) -> Iterator[np.ndarra
     left, right = left.astype(kind), right.astype(kind)
     depth, step = min(k + 1, len(ids)), max(_SCORES_AT_ONCE // len(ids), 1)
     for start in range(0, len(left), step):
-        scores = np.clip(left[start : start + step] @ right.T, _LONG.min, _LONG.max).astype(np.int64)
+        scores = (left[start : start + step] @ right.T).clip(_LONG.min, _LONG.max).astype(np.int64)
         last = np.partition(scores, -depth, axis=1)[:, -depth, None]
         tied = scores == last
         row, column = np.nonzero((scores > last) | tied & (tied.cumsum(axis=1) <= depth))

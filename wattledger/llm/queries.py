@@ -47,7 +47,8 @@ def pseudonym_key(spark: SparkSession) -> str:
 
 def piece_vocabulary(folder: str | None = None) -> pieces.Vocabulary:
     """The 32k BPE model in ``folder``, by default in ``$TOKENIZER_DIR``."""
-    return pieces.Vocabulary.load(Path(folder or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    models = Path(folder or os.environ["TOKENIZER_DIR"])
+    return pieces.Vocabulary.load(models / "piece_bpe_32k.model")
 
 
 def training_mixture(docs: DataFrame, labels: DataFrame) -> mixing.Mixture:
@@ -85,7 +86,8 @@ def document_rates(spark: SparkSession, source: str) -> DataFrame:
 def page_texts(spark: SparkSession, source: str) -> DataFrame:
     """The main text of every web page."""
     extracted = extract_main_text(read_corpus(spark, source, "pages"))
-    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+    length = F.length("text").cast("long")
+    return extracted.select("page_id", "url", "text", length.alias("n_chars"))
 
 
 def language_model_scores(spark: SparkSession, source: str) -> DataFrame:
@@ -131,7 +133,8 @@ def license_notices(spark: SparkSession, source: str) -> DataFrame:
 
 def near_duplicate_groups(spark: SparkSession, source: str) -> DataFrame:
     """Each document's group under a Jaccard similarity of 0.9 between three-word shingles."""
-    return similarity_groups(read_corpus(spark, source), JaccardJoin(shingle_words=3, threshold=0.9))
+    join = JaccardJoin(shingle_words=3, threshold=0.9)
+    return similarity_groups(read_corpus(spark, source), join)
 
 
 def quality_verdicts(spark: SparkSession, source: str) -> DataFrame:

@@ -48,8 +48,8 @@ def fingerprint(shingles: np.ndarray) -> bytes:
 def common_shingles(docs: DataFrame, size: int, limit: int) -> tuple[np.ndarray, np.ndarray]:
     """At most ``limit`` shingles that many documents share, and a lower bound on how many do.
 
-    All texts are read, but a task reports only the shingles that it meets again within a few million
-    others. That spares the shuffle the great majority, which occur once.
+    All texts are read, but a task reports only the shingles that it meets again within a few
+    million others. That spares the shuffle the great majority, which occur once.
     """
 
     def repeated(window: list[np.ndarray]) -> Columns:

@@ -73,11 +73,13 @@ NEAR_DUPLICATE_GROUPS_SQL = f"""{_WORDS}, numbered AS (
             generate_subscripts(words, 1) AS place
         FROM texts
     ), shingles AS (
-        SELECT DISTINCT row, concat_ws(' ', word, lead(word) OVER w, lead(word, 2) OVER w) AS shingle
+        SELECT DISTINCT row,
+            concat_ws(' ', word, lead(word) OVER w, lead(word, 2) OVER w) AS shingle
         FROM numbered WINDOW w AS (PARTITION BY row ORDER BY place)
         QUALIFY place <= greatest(n - 2, 1)
     ), sizes AS (
-        SELECT row, doc_id, count(shingle) AS n FROM texts LEFT JOIN shingles USING (row) GROUP BY ALL
+        SELECT row, doc_id, count(shingle) AS n
+        FROM texts LEFT JOIN shingles USING (row) GROUP BY ALL
     ), links AS MATERIALIZED (
         SELECT one, other
         FROM (
@@ -87,7 +89,8 @@ NEAR_DUPLICATE_GROUPS_SQL = f"""{_WORDS}, numbered AS (
         WHERE 100 * common >= 90 * (a.n + b.n - common)
     ), reached AS (
         WITH RECURSIVE walk AS (
-            SELECT row, doc_id FROM sizes UNION SELECT other, doc_id FROM walk JOIN links ON one = row
+            SELECT row, doc_id FROM sizes
+            UNION SELECT other, doc_id FROM walk JOIN links ON one = row
         )
         SELECT row, min(doc_id) AS component_id FROM walk GROUP BY row
     )

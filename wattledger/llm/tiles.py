@@ -54,7 +54,8 @@ def in_blocks(members: DataFrame, block_shingles: int, settled: Column) -> DataF
         .agg(blocks(~F.col("settled")).alias("open"), blocks(F.col("settled")).alias("closed"))
         .where((F.col("open") != 1) | (F.col("closed") != 0))
     )
-    opened, closed, draw = F.coalesce("open", F.lit(1)), F.zeroifnull("closed"), F.xxhash64("set_id")
+    opened, closed = F.coalesce("open", F.lit(1)), F.zeroifnull("closed")
+    draw = F.xxhash64("set_id")
     block = F.when(F.col("settled"), opened + F.pmod(draw, closed)).otherwise(F.pmod(draw, opened))
     return marked.join(broadcast_if_small(unusual), "pool", "left").withColumns(
         {"block": block, "open_blocks": opened, "blocks": opened + closed}

@@ -97,7 +97,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.3
     Adds ``score``, the noisy-or of the sentences' scores, ``predicted``, which is 1 from
     ``threshold`` on, ``n_sentences`` and ``offending``. That lists, for toxic documents, the
     sentences that reach the threshold themselves or half the score of the worst one, each with its
-    ``start`` and ``end`` in code points from 0 and its ``score``. Sentences that tie are all listed.
+    ``start`` and ``end`` in code points from 0 and its ``score``. Sentences that tie are all
+    listed.
 
     A null or empty text, or one without words, scores 0. Repeated rows stay and score alike, an
     empty table stays empty, and columns that have the names of the added ones are replaced.
@@ -170,7 +171,7 @@ def _candidate_cues(sample: DataFrame, limit: int) -> pa.Array:
         pairs = arrays.sorted_distinct(arrays.owners(words.offsets) << 32 | codes)
         row, word = np.divmod(pairs, 1 << 32)
         toxic, forms = np.asarray(chunk["label"])[row], _forms(vocabulary)
-        counts = (np.bincount(part, minlength=len(vocabulary)) for part in (word[toxic], word, codes))
+        counts = (np.bincount(of, minlength=len(vocabulary)) for of in (word[toxic], word, codes))
         return pa.concat_arrays(forms), *(np.tile(each, len(forms)) for each in counts)
 
     share = sample.agg(F.avg(F.col("label").cast("int"))).first()[0] or 1.0

@@ -181,7 +181,7 @@ def _prose(term: Term) -> float:
     """The varying text outside links that pages have, on average, where this page has any."""
     if term.kind == SLOT:
         return (term.chars - term.link_chars) / term.pages if term.captures and _varies(term) else 0
-    # Repeated records with several fields and no heading are comments or teasers more often than not.
+    # Repeated records with several fields and no heading are mostly comments or teasers.
     is_record = term.repeated and term.kind != GROUP and len(term.parts) > 1
     discount = 4 if is_record and term.parts[0].kind not in (SLOT, *HEADINGS) else 1
     return sum(map(_prose, term.parts)) / discount
