@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattledger.llm.batches import whole_text
+from wattledger.llm.bounded import draw
 from wattledger.runtime import materialize
 
 # The least that a row counts for, so that the bytes bound the rows of a much repeated id as well.
@@ -24,19 +25,17 @@ def in_fold(folds: int, fold: int) -> Column:
 def labelled_sample(docs: DataFrame, labels: DataFrame, max_ids: int, max_bytes: int) -> DataFrame:
     """Whole documents with their ``label``, for at most ``max_ids`` ids and ``max_bytes`` of text.
 
-    Ids are taken in the order of their hash, so the sample does not depend on partitioning. Null
-    ids and labels are left out, and of several labels for one id the greatest counts.
+    Ids are drawn by their hash. Null ids and labels are left out, and of several labels for one id
+    the greatest counts.
     """
-    order = [F.xxhash64("doc_id"), "doc_id"]
-    drawn = materialize(
+    known = materialize(
         labels.select("doc_id", "label")
         .dropna()
         .groupBy("doc_id")
         .agg(F.max("label").alias("label"))
         .join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
-        .orderBy(*order)
-        .limit(max_ids)
     )
+    drawn = draw(known, "doc_id", max_ids)
     size = F.greatest(F.octet_length("text"), F.lit(_MIN_ROW_BYTES))
     sized = (
         docs.select("doc_id", size.alias("size"))
@@ -44,7 +43,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_ids: int, max_bytes:
         .groupBy("doc_id", "label")
         .agg(F.sum("size").alias("size"))
         .where(F.col("size") <= max_bytes)
-        .orderBy(*order)
+        .orderBy(F.xxhash64("doc_id"))
         .limit(max_ids)
         .toArrow()
     )

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from wattledger.llm import arrays
 from wattledger.llm.batches import Columns, annotate, chunks, map_batches, map_chunks, whole_text
-from wattledger.llm.counts import most_frequent
+from wattledger.llm.bounded import most_frequent
 from wattledger.llm.maxent import FEATURES, OUTCOMES, WIDTH, MaxEnt, contexts
 from wattledger.llm.words import Words, distinct, positions_in
 from wattledger.runtime import materialize
@@ -27,6 +27,7 @@ from wattledger.runtime import materialize
 # No word is empty, so this can stand for the end of a text.
 END = ""
 _UPDATE_BLOCKS = 256
+_MAX_CARRIED_BYTES = 64
 
 
 @dataclass(frozen=True)
@@ -203,8 +204,8 @@ def _tokenize(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
 
 
 def _commonest(counts: DataFrame, limit: int) -> tuple[pa.Array, np.ndarray]:
-    """At most ``limit`` tokens and their counts."""
-    top = most_frequent(counts, "token", limit)
+    """At most ``limit`` tokens of bounded length, and their counts."""
+    top = most_frequent(counts.where(F.octet_length("token") <= _MAX_CARRIED_BYTES), "token", limit)
     return top["token"].combine_chunks(), top["count"].to_numpy()
 
 

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from wattledger.llm import arrays
 from wattledger.llm.batches import Columns, annotate
+from wattledger.llm.bounded import draw
 from wattledger.runtime import materialize, task_count
 
 # Widens the bounds by more than rounding can have narrowed them.
@@ -124,8 +125,7 @@ class _Space:
         space = cls(size or 0, norm or 1.0, np.zeros((1, (size or 0) + 1)))
         if not count:
             return space
-        order = candidates.orderBy(F.xxhash64("vec_id", F.lit("pivot")))
-        drawn = order.limit(min(max_pivots, math.isqrt(count))).toArrow()
+        drawn = draw(candidates, "vec_id", min(max_pivots, math.isqrt(count))).toArrow()
         return replace(space, pivots=space.points(drawn["vector"], as_queries=False))
 
     def points(self, vectors: pa.Array, as_queries: bool) -> np.ndarray:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from wattledger.llm import arrays
 from wattledger.llm.batches import Columns, chunks, map_batches, whole_text
-from wattledger.llm.counts import most_frequent
+from wattledger.llm.bounded import most_frequent
 from wattledger.llm.words import Words, distinct
 from wattledger.runtime import materialize, scratch_scope
 
