@@ -15,6 +15,7 @@ import sentencepiece
 from tests.llm.support import assert_as_stated, read_rows
 from tests.support import assert_rows
 from wattledger.llm import queries, statements
+from wattledger.llm.__main__ import main
 
 STATED = [
     (queries.language_model_scores, statements.UNIGRAM_SCORES_SQL),
@@ -91,3 +92,8 @@ def test_piece_digests_are_the_librarys(spark, corpus):
             for doc_id, ids in encoded
         ],
     )
+
+
+def test_a_query_runs_from_the_command_line(spark, small_source, target):
+    main(["license_notices", "--source", small_source, "--output", target])
+    assert_as_stated(spark.read.parquet(target), small_source, statements.EXACT_NOTICES_SQL)
