@@ -7,6 +7,8 @@ Every stage gives an empty table for an empty one, and carries further columns a
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from wattledger.llm.batches import unpack
 from wattledger.llm.jaccard import JaccardJoin, drop_near_duplicates
 from wattledger.llm.pseudonyms import pseudonymize
 from wattledger.runtime import materialize, on_all_cores
+from wattledger.session import build_session
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -78,3 +81,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 def _packed(docs: DataFrame) -> DataFrame:
     """Each row as one struct, out of the way of the columns that an operator adds."""
     return docs.select(F.struct("*").alias("row"), "text")
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("source", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new folder for the token ids")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.source).write.parquet(arguments.output)
