@@ -60,11 +60,10 @@ def write_source(folder: Path, **tables: Sequence[tuple]) -> str:
 def sql_result(source: str, sql: str) -> pa.Table:
     with duckdb.connect() as connection:
         connection.sql("SET TimeZone = 'UTC'")
-        for name in INPUT_SCHEMAS:
-            path = Path(source) / f"{name}.parquet"
-            if path.exists():
+        for path in Path(source).glob("*.parquet"):
+            if path.stem in sql:
                 files = path / "*.parquet" if path.is_dir() else path
-                connection.read_parquet(str(files)).create_view(name)
+                connection.read_parquet(str(files)).create_view(path.stem)
         return connection.sql(sql).to_arrow_table()
 
 
