@@ -207,22 +207,25 @@ def _in_shared_lists(postings: DataFrame) -> DataFrame:
 
 
 def _shared_prefixes(postings: DataFrame, sets: DataFrame, join: JaccardJoin) -> DataFrame:
-    """The sets that can have a link, each with the shingles of its prefix that others have too.
+    """The sets that can have a link, each with the ``shared`` shingles that must reveal it.
 
     The first ``j`` shingles that two linked sets have in common lie within the first
-    ``size - least overlap + j`` of each. A set that shares less than the margin is thus alone.
+    ``size - least overlap + j`` of each, so their prefixes have at least the margin in common. A
+    set that shares less is alone. The others can spare all but two shingles of the margin, in any
+    order that all sets agree on. They give up those whose lists begin with the earliest sets: the
+    long lists, and the ones that lead by chance into the pool of a stranger.
     """
     overlap = _least_overlap(join)
-    lacking = F.col("n_shingles") - overlap
     margin = F.least(_margin(overlap), overlap).cast("int")
-    entries = F.sort_array(F.collect_list(F.struct("place", "key", "pool", "length")))
+    entries = F.collect_list(F.struct("pool", "key", "length", "place"))
+    last_needed = F.get(F.sort_array("shared.place"), margin - 1)
     return (
         _in_shared_lists(postings)
         .groupBy("set_id")
-        .agg(entries.alias("shared"))
+        .agg(F.sort_array(entries, asc=False).alias("shared"))
         .join(sets, "set_id")
-        .where(F.get("shared", margin - 1)["place"] < lacking + margin)
-        .withColumn("shared", F.filter("shared", lambda entry: entry["place"] < lacking + 2))
+        .where(last_needed < F.col("n_shingles") - overlap + margin)
+        .withColumn("shared", F.slice("shared", 1, F.size("shared") - margin + 2))
     )
 
 
@@ -241,12 +244,9 @@ def _keys(hopeful: DataFrame, join: JaccardJoin) -> DataFrame:
         .select("set_id", "second", F.explode(F.slice("keys", 1, F.col("index"))).alias("first"))
         .select("set_id", F.xxhash64("first", "second").alias("key"))
     )
-    singles = (
-        hopeful.where((size >= math.ceil(join.ratio * boundary)) | (overlap < 2))
-        .select("set_id", "n_shingles", F.inline("shared"))
-        .where(F.col("place") <= size - overlap)
-        .select("set_id", "key")
-    )
+    scanned = F.slice("shared.key", 1, F.size("shared") - (overlap > 1).cast("int"))
+    scanning = hopeful.where((size >= math.ceil(join.ratio * boundary)) | (overlap < 2))
+    singles = scanning.select("set_id", F.explode(scanned).alias("key"))
     return subsets.unionByName(singles)
 
 
