@@ -7,7 +7,8 @@ same subset, a heavy set scans the inverted lists of its prefix, and the size th
 the one with the least estimated cost.
 
 Either way a set lands in lists. All lists that begin with the same set are merged into one pool, so
-a group of near copies meets in a few pools and not once per shingle, and pools are compared in tiles.
+a group of near copies meets in a few pools and not once per shingle, and pools are compared in
+tiles.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ from wattledger.llm.batches import Columns, annotate, map_chunks, unpack, whole_
 from wattledger.llm.shingles import common_shingles, fingerprint, shingle_sets
 from wattledger.operators.components import connected_components
 from wattledger.operators.joins import broadcast_if_small
-from wattledger.runtime import materialize, run_together
+from wattledger.runtime import materialize, materialize_alone, run_together
 
 # A shuffled row costs about as much as this many shingles inside an array.
 _SHINGLES_PER_ROW = 16
@@ -75,42 +76,8 @@ def similarity_groups(
     each other. A row without an id links like any other but never names a component. An empty table
     stays empty, and other columns are ignored. Shingles are told apart by 64-bit hashes.
     """
-    spark, docs = docs.sparkSession, docs.select("doc_id", "text")
-    rows = materialize(_with_prefixes(docs, join))
-    sets = materialize(
-        rows.where(F.col("n_shingles") > 0)
-        .groupBy("fingerprint", "n_shingles")
-        .agg(
-            F.min("row").alias("set_id"),
-            F.min("doc_id").alias("first_id"),
-            F.count("*").alias("copies"),
-        )
-    )
-    labelled = rows.drop("prefix").join(sets, ["fingerprint", "n_shingles"], "left")
-    copies = materialize(labelled.where(F.col("row") != F.col("set_id")).select("row"))
-    postings = rows.join(broadcast_if_small(copies), "row", "left_anti").select(
-        F.col("row").alias("set_id"), F.posexplode("prefix").alias("place", "key")
-    )
-    hopeful = materialize(_shared_prefixes(postings, sets, join))
-    members, shingled = run_together(
-        spark,
-        lambda: materialize(_pool_members(_keys(hopeful, join), sets)),
-        lambda: materialize(_whole_sets(docs, hopeful, join)),
-    )
-    found = _links(members, shingled, join, count_links)
-
-    roots = connected_components(found, "set_id", "root").withColumnRenamed("node", "set_id")
-    rooted = sets.join(roots, "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
-    names = materialize(rooted.groupBy("root").agg(F.min("first_id").alias("component_id")))
-    links = found.groupBy("set_id").agg(F.sum("links").alias("links"))
-    by_set = rooted.join(links, "set_id", "left").join(names, "root")
-    n_links = F.zeroifnull(F.zeroifnull("links") + F.col("copies") - 1).alias("n_links")
-    return rows.join(by_set, ["fingerprint", "n_shingles"], "left").select(
-        "doc_id",
-        "n_shingles",
-        F.coalesce("component_id", "doc_id").alias("component_id"),
-        *([n_links] if count_links else []),
-    )
+    texts = docs.select("doc_id", "text")
+    return materialize_alone(docs.sparkSession, lambda: _groups(texts, join, count_links))
 
 
 def drop_near_duplicates(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -> DataFrame:
@@ -167,6 +134,44 @@ def cheapest_boundary(hopeful: DataFrame) -> int:
     return boundary
 
 
+def _groups(docs: DataFrame, join: JaccardJoin, count_links: bool) -> DataFrame:
+    rows = materialize(_with_prefixes(docs, join))
+    sets = materialize(
+        rows.where(F.col("n_shingles") > 0)
+        .groupBy("fingerprint", "n_shingles")
+        .agg(
+            F.min("row").alias("set_id"),
+            F.min("doc_id").alias("first_id"),
+            F.count("*").alias("copies"),
+        )
+    )
+    labelled = rows.drop("prefix").join(sets, ["fingerprint", "n_shingles"], "left")
+    copies = materialize(labelled.where(F.col("row") != F.col("set_id")).select("row"))
+    postings = rows.join(broadcast_if_small(copies), "row", "left_anti").select(
+        F.col("row").alias("set_id"), F.posexplode("prefix").alias("place", "key")
+    )
+    hopeful = materialize(_shared_prefixes(postings, sets, join))
+    members, shingled = run_together(
+        docs.sparkSession,
+        lambda: materialize(_pool_members(_keys(hopeful, join), sets)),
+        lambda: materialize(_whole_sets(docs, hopeful, join)),
+    )
+    found = _links(members, shingled, join, count_links)
+
+    roots = connected_components(found, "set_id", "root").withColumnRenamed("node", "set_id")
+    rooted = sets.join(roots, "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
+    names = materialize(rooted.groupBy("root").agg(F.min("first_id").alias("component_id")))
+    links = found.groupBy("set_id").agg(F.sum("links").alias("links"))
+    by_set = rooted.join(links, "set_id", "left").join(names, "root")
+    n_links = F.zeroifnull(F.zeroifnull("links") + F.col("copies") - 1).alias("n_links")
+    return rows.join(by_set, ["fingerprint", "n_shingles"], "left").select(
+        "doc_id",
+        "n_shingles",
+        F.coalesce("component_id", "doc_id").alias("component_id"),
+        *([n_links] if count_links else []),
+    )
+
+
 def _margin(size: int | Column) -> int | Column:
     """How many shingles a stored prefix has beyond those that a partner may lack."""
     return 2 + (F.shiftright(size, 5) if isinstance(size, Column) else size >> 5)
