@@ -53,6 +53,18 @@ def test_articles_are_found_in_every_layout(spark, configure, broadcast_bytes):
     assert [row["text"] for row in by_id(found, "page_id")] == [text for *_, text in made]
 
 
+def test_neither_copies_nor_an_odd_page_change_what_is_template(spark):
+    made = list(site("opaque", 12))
+    odd = made[0][0].replace("Please rate this story", "Late news")
+    rows = [("//a/", html) for html, _ in made] + [("//b/", made[1][0])] * 9 + [("//a/", odd)]
+    rows += [("//c/", f"<nav>{n}</nav><article><h1>Same</h1><p>story</article>") for n in range(9)]
+    pages = spark.createDataFrame([(n, *row) for n, row in enumerate(rows)], ["id", "url", "html"])
+    texts = [row["text"] for row in by_id(extract_main_text(pages.repartition(5)), "id")]
+    assert texts[:12] == [text for _, text in made]
+    assert all(texts[12:21]) and "Late news" in texts[21]
+    assert texts[22:] == ["Same story"] * 9
+
+
 def test_mismatches_become_slots_options_and_repeats(spark):
     htmls = [
         "<nav>x</nav><h1>A</h1><dl><dt>a<dd>b</dl><p>one</p>",

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from itertools import groupby
+from functools import reduce
+from itertools import groupby, islice
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattledger.llm.batches import Columns, annotate, chunks, map_batches, unpack, whole_text
@@ -16,40 +17,35 @@ from wattledger.llm.wrappers import Term, align, expression, main_text
 from wattledger.operators.joins import Salts, broadcast_if_small
 from wattledger.runtime import materialize
 
+_SCHEMA = "host string, wrapper string, pattern string"
 _MAX_TERMS = 500
-_HOSTS_PER_BATCH = 256
+_HOSTS_IN_MEMORY = 1024
+_SALTS = 256
 
 
-def infer_wrappers(pages: DataFrame, pages_per_host: int = 24) -> DataFrame:
+def infer_wrappers(pages: DataFrame) -> DataFrame:
     """One row per ``host`` of ``url``: its ``wrapper`` and, for people to read, its ``pattern``.
 
-    A wrapper is aligned with up to ``pages_per_host`` pages, drawn by hash before the shuffle, so a
-    huge host costs no more than a modest one. Pages with the same texts count once, and a page
-    that would make the wrapper unwieldy is passed over. Pages without a host or HTML teach nothing.
+    Each task aligns all its pages of a host, one after another, and only the resulting wrappers are
+    shuffled. They are aligned with each other in two rounds, so a huge host never meets in one
+    task. A page so irregular that it would make the wrapper unwieldy does not widen it. Pages
+    without a host or HTML teach nothing.
     """
-    draw = Window.partitionBy("host").orderBy(F.xxhash64("text"))
-    drawn = (
-        pages.select(_host(), whole_text("html"))
-        .where((F.col("host") != "") & (F.col("text") != ""))
-        .withColumn("turn", F.row_number().over(draw))
-        .where(F.col("turn") <= pages_per_host)
-        .repartition("host")
-        .sortWithinPartitions("host", "turn")
-    )
-
-    def infer(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        rows = (row for chunk in chunks(batches) for row in chunk.to_pylist())
-        found = []
-        for host, own in groupby(rows, itemgetter("host")):
-            if wrapper := _generalize(row["text"] for row in own):
-                found.append((host, wrapper.to_json(), str(wrapper)))
-            if len(found) == _HOSTS_PER_BATCH:
-                yield list(zip(*found))
-                found = []
-        if found:
-            yield list(zip(*found))
 
-    return map_batches(drawn, "host string, wrapper string, pattern string", infer)
+    def of_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        wrappers: dict[str, Term | None] = {}
+        for chunk in chunks(batches):
+            for host, html in zip(*chunk.to_pydict().values()):
+                wrappers[host] = _widened(wrappers.get(host), expression(parse(html)))
+            if len(wrappers) > _HOSTS_IN_MEMORY:
+                yield from _as_rows(wrappers.items())
+                wrappers.clear()
+        yield from _as_rows(wrappers.items())
+
+    filled = pages.where(F.col("html") != "").select(_host(), whole_text("html"))
+    partial = map_batches(filled.where(F.col("host") != ""), _SCHEMA, of_pages)
+    salted = _merged(partial, F.pmod(F.xxhash64("wrapper"), _SALTS))
+    return _merged(salted, F.lit(0))
 
 
 def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> DataFrame:
@@ -89,14 +85,28 @@ def _host() -> Column:
     return F.regexp_extract(F.lower(F.coalesce("url", F.lit(""))), authority, 1).alias("host")
 
 
-def _generalize(htmls: Iterable[str]) -> Term | None:
-    wrapper, seen = None, set()
-    for html in htmls:
-        page = expression(parse(html))
-        texts = tuple(run.text for term in page.walk() for run in term.captures)
-        if texts not in seen:
-            seen.add(texts)
-            widened = align(page, wrapper) if wrapper else page
-            if sum(1 for _ in widened.walk()) <= _MAX_TERMS:
-                wrapper = widened
-    return wrapper
+def _merged(wrappers: DataFrame, salt: Column) -> DataFrame:
+    """Align the wrappers of each host and salt, in an order that is the same on every attempt."""
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        rows = (row for chunk in chunks(batches) for row in chunk.to_pylist())
+        yield from _as_rows(
+            (host, reduce(_widened, (Term.from_json(row["wrapper"]) for row in group)))
+            for (host, _), group in groupby(rows, itemgetter("host", "salt"))
+        )
+
+    dealt = wrappers.select("host", salt.alias("salt"), "wrapper").repartition("host", "salt")
+    return map_batches(dealt.sortWithinPartitions(*dealt.columns), _SCHEMA, merge)
+
+
+def _widened(wrapper: Term | None, new: Term) -> Term | None:
+    terms = list((align(new, wrapper) if wrapper else new).walk())
+    for term in terms:
+        term.captures = []
+    return terms[0] if len(terms) <= _MAX_TERMS else wrapper
+
+
+def _as_rows(wrappers: Iterable[tuple[str, Term | None]]) -> Iterator[Columns]:
+    rows = ((host, wrapper.to_json(), str(wrapper)) for host, wrapper in wrappers if wrapper)
+    while some := list(islice(rows, _HOSTS_IN_MEMORY)):
+        yield list(zip(*some))

@@ -20,7 +20,7 @@ SLOT, GROUP, FURNITURE = "#text", "#group", "#furniture"
 _LAYOUT = frozenset("article body center div main section table tbody td tr".split())
 _LISTS = frozenset("div ol section ul".split())
 _MAX_GROUP = 4
-# A text is part of the template once this many different pages have had it, and none another.
+# A text is part of the template if most pages have it, and at least this many different ones.
 _TEMPLATE_PAGES = 3
 
 
@@ -30,7 +30,8 @@ class Term:
 
     Attributes:
         label: Terms align if their labels are equal.
-        constant: The checksum of a slot's text as long as it has only ever had one.
+        usual, lead: The checksum of the text that wins a running majority vote, and by how much.
+        witnesses: The checksums of a few different pages that have this text.
         captures: The texts that the current page has in a slot.
     """
 
@@ -42,7 +43,9 @@ class Term:
     pages: int = 1
     chars: int = 0
     link_chars: int = 0
-    constant: int | None = None
+    usual: int = 0
+    lead: int = 0
+    witnesses: list[int] = field(default_factory=list)
     captures: list[Text] = field(default_factory=list)
 
     def __str__(self) -> str:
@@ -59,39 +62,27 @@ class Term:
 
     def to_json(self) -> str:
         def plain(term: Term) -> list:
-            counts = term.pages, term.chars, term.link_chars, term.constant
+            counts = term.pages, term.chars, term.link_chars, term.usual, term.lead, term.witnesses
             return [term.kind, term.label, term.parts, term.optional, term.repeated, *counts]
 
         return json.dumps(self, default=plain, separators=(",", ":"))
 
     @classmethod
     def from_json(cls, text: str) -> Term:
-        def build(kind: str, label: str, parts: list, *rest: int) -> Term:
+        def build(kind: str, label: str, parts: list, *rest: object) -> Term:
             return cls(kind, label, [build(*part) for part in parts], *rest)
 
         return build(*json.loads(text))
 
 
-def expression(node: Element | Text) -> Term:
+def expression(page: Element) -> Term:
     """The tightest expression for one page. Furniture is matched as a whole and has no slots."""
-    if isinstance(node, Text):
-        sizes = {"chars": len(node.text), "link_chars": node.link_chars}
-        return Term(SLOT, SLOT, constant=zlib.crc32(node.text.encode()), captures=[node], **sizes)
-    if node.is_furniture:
-        return Term(FURNITURE, node.label)
-    parts: list[Term] = []
-    for term in map(expression, node.children):
-        if parts and (parts[-1].label, parts[-1].kind) == (term.label, term.kind):
-            align(parts[-1], term, same_page=True).repeated = True
-        else:
-            parts.append(term)
-    # Unnamed layout blocks all look alike, so they are told apart by how they begin.
-    unnamed = node.label in ("div", "section", "td") and parts
-    label = f"{node.label}>{_opening(parts[0])}" if unnamed else node.label
-    for width in range(2, min(_MAX_GROUP, len(parts) // 2) + 1):
-        runs = [_group_label(parts[start : start + width]) for start in range(len(parts))]
-        parts = _grouped(parts, {run for run, after in zip(runs, runs[width:]) if run == after})
-    return Term(node.tag, label, parts)
+    term = _folded(page)
+    slots = [slot for slot in term.walk() if slot.captures]
+    checksum = zlib.crc32("".join(run.text for slot in slots for run in slot.captures).encode())
+    for slot in slots:
+        slot.witnesses = [checksum]
+    return term
 
 
 def align(page: Term, wrapper: Term, same_page: bool = False) -> Term:
@@ -101,7 +92,8 @@ def align(page: Term, wrapper: Term, same_page: bool = False) -> Term:
     page.pages += 0 if same_page else wrapper.pages
     page.chars += wrapper.chars
     page.link_chars += wrapper.link_chars
-    page.constant = page.constant if page.constant == wrapper.constant else None
+    if page.kind == SLOT:
+        _vote(page, wrapper)
     if same_page:
         page.captures += wrapper.captures
 
@@ -142,6 +134,28 @@ def main_text(page: Term) -> str:
     return " ".join(runs[position] for position in sorted(runs))
 
 
+def _folded(node: Element | Text) -> Term:
+    if isinstance(node, Text):
+        slot = Term(SLOT, SLOT, chars=len(node.text), link_chars=node.link_chars, captures=[node])
+        slot.usual, slot.lead = zlib.crc32(node.text.encode()), 1
+        return slot
+    if node.is_furniture:
+        return Term(FURNITURE, node.label)
+    parts: list[Term] = []
+    for term in map(_folded, node.children):
+        if parts and (parts[-1].label, parts[-1].kind) == (term.label, term.kind):
+            align(parts[-1], term, same_page=True).repeated = True
+        else:
+            parts.append(term)
+    # Unnamed layout blocks all look alike, so they are told apart by how they begin.
+    unnamed = node.label in ("div", "section", "td") and parts
+    label = f"{node.label}>{_opening(parts[0])}" if unnamed else node.label
+    for width in range(2, min(_MAX_GROUP, len(parts) // 2) + 1):
+        runs = [_group_label(parts[start : start + width]) for start in range(len(parts))]
+        parts = _grouped(parts, {run for run, after in zip(runs, runs[width:]) if run == after})
+    return Term(node.tag, label, parts)
+
+
 def _labels(parts: list[Term]) -> list[tuple[str, str]]:
     return [(part.kind, part.label) for part in parts]
 
@@ -172,9 +186,22 @@ def _grouped(parts: list[Term], labels: set[str], fold: bool = True) -> list[Ter
     return grouped
 
 
+def _vote(slot: Term, other: Term) -> None:
+    """Merge two Boyer-Moore votes, so that an odd page cannot make a template text look varying."""
+    if slot.usual == other.usual:
+        slot.lead += other.lead
+        slot.witnesses = sorted({*slot.witnesses, *other.witnesses})[:_TEMPLATE_PAGES]
+        return
+    if other.lead > slot.lead:
+        slot.usual, slot.witnesses = other.usual, other.witnesses
+    slot.lead = abs(slot.lead - other.lead)
+
+
 def _varies(slot: Term) -> bool:
-    # The current page may be one of those that the wrapper was learned from, and count twice.
-    return slot.constant is None or slot.pages <= _TEMPLATE_PAGES
+    """Whether the current page has anything but the template's text in a slot."""
+    is_template = 2 * slot.lead > slot.pages and len(slot.witnesses) == _TEMPLATE_PAGES
+    checksums = (zlib.crc32(run.text.encode()) for run in slot.captures)
+    return not is_template or any(checksum != slot.usual for checksum in checksums)
 
 
 def _prose(term: Term) -> float:
