@@ -33,8 +33,9 @@ class Staging:
 
     def is_current(self) -> bool:
         """Whether the table was written to the end, and not before the warehouse's raw table."""
-        written, loaded = (self._folder(name, "/_SUCCESS") for name in (STAGING, RAW_READINGS))
-        return written.exists() and (not loaded.exists() or written.modified() >= loaded.modified())
+        marks = [self._folder(name, "/_SUCCESS") for name in (RAW_READINGS, STAGING, _EARLY_DROPS)]
+        loaded, *written = (mark.modified() if mark.exists() else 0 for mark in marks)
+        return min(written) >= max(loaded, 1)
 
     @scratch_scope()
     def replace(self, raw: DataFrame) -> None:
