@@ -18,7 +18,6 @@ from wattledger.operators.joins import Salts, broadcast_if_small
 from wattledger.runtime import materialize
 
 _SCHEMA = "host string, wrapper string, pattern string"
-_MAX_TERMS = 500
 _HOSTS_IN_MEMORY = 1024
 _SALTS = 256
 
@@ -100,10 +99,10 @@ def _merged(wrappers: DataFrame, salt: Column) -> DataFrame:
 
 
 def _widened(wrapper: Term | None, new: Term) -> Term | None:
-    terms = list((align(new, wrapper) if wrapper else new).walk())
-    for term in terms:
+    both = align(new, wrapper) if wrapper else new
+    for term in both.walk():
         term.captures = []
-    return terms[0] if len(terms) <= _MAX_TERMS else wrapper
+    return wrapper if both.is_unwieldy() else both
 
 
 def _as_rows(wrappers: Iterable[tuple[str, Term | None]]) -> Iterator[Columns]:

@@ -13,6 +13,7 @@ import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass, field, replace
 from difflib import SequenceMatcher
+from itertools import islice
 
 from wattledger.llm.markup import HEADINGS, Element, Text
 
@@ -20,6 +21,7 @@ SLOT, GROUP, FURNITURE = "#text", "#group", "#furniture"
 _LAYOUT = frozenset("article body center div main section table tbody td tr".split())
 _LISTS = frozenset("div ol section ul".split())
 _MAX_GROUP = 4
+_MAX_TERMS = 500
 # A text is part of the template if most pages have it, and at least this many different ones.
 _TEMPLATE_PAGES = 3
 
@@ -60,6 +62,10 @@ class Term:
         for part in self.parts:
             yield from part.walk()
 
+    def is_unwieldy(self) -> bool:
+        """Whether it has so many terms that aligning more with it would take quadratic time."""
+        return any(islice(self.walk(), _MAX_TERMS, None))
+
     def to_json(self) -> str:
         def plain(term: Term) -> list:
             counts = term.pages, term.chars, term.link_chars, term.usual, term.lead, term.witnesses
@@ -109,7 +115,7 @@ def align(page: Term, wrapper: Term, same_page: bool = False) -> Term:
         if step == "equal":
             page.parts += [align(*pair, same_page) for pair in zip(mine, theirs)]
         else:
-            page.parts += [replace(part, optional=True) for part in mine + theirs]
+            page.parts += [p if p.optional else replace(p, optional=True) for p in mine + theirs]
     return page
 
 
@@ -143,10 +149,7 @@ def _folded(node: Element | Text) -> Term:
         return Term(FURNITURE, node.label)
     parts: list[Term] = []
     for term in map(_folded, node.children):
-        if parts and (parts[-1].label, parts[-1].kind) == (term.label, term.kind):
-            align(parts[-1], term, same_page=True).repeated = True
-        else:
-            parts.append(term)
+        _append_or_repeat(parts, term)
     # Unnamed layout blocks all look alike, so they are told apart by how they begin.
     unnamed = node.label in ("div", "section", "td") and parts
     label = f"{node.label}>{_opening(parts[0])}" if unnamed else node.label
@@ -156,6 +159,13 @@ def _folded(node: Element | Text) -> Term:
     return Term(node.tag, label, parts)
 
 
+def _append_or_repeat(parts: list[Term], term: Term) -> None:
+    if _labels(parts[-1:]) == _labels([term]) and not parts[-1].is_unwieldy():
+        align(parts[-1], term, same_page=True).repeated = True
+    else:
+        parts.append(term)
+
+
 def _labels(parts: list[Term]) -> list[tuple[str, str]]:
     return [(part.kind, part.label) for part in parts]
 
@@ -179,8 +189,8 @@ def _grouped(parts: list[Term], labels: set[str], fold: bool = True) -> list[Ter
         run = next((run for run in runs if _group_label(run) in labels), None)
         term = Term(GROUP, _group_label(run), run) if run else parts[start]
         start += len(run) if run else 1
-        if fold and term.kind == GROUP and grouped and grouped[-1].label == term.label:
-            align(grouped[-1], term, same_page=True).repeated = True
+        if fold and term.kind == GROUP:
+            _append_or_repeat(grouped, term)
         else:
             grouped.append(term)
     return grouped
