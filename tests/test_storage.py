@@ -57,7 +57,7 @@ def test_reports_run_from_a_stored_staging_table(spark, odd_source, target, caps
     staged = reports.staged_readings(spark, odd_source, target)
     staged.where("is_last_day").explain("formatted")
     assert re.search(r"PartitionFilters: .*\(day#\d+ = 2024", capsys.readouterr().out)
-    for name in REPORTS[1:]:
+    for name in (*REPORTS[1:], "incomplete_days", "forecast_backtest"):
         assert_as_defined(getattr(reports, name)(spark, source=target), odd_source, name)
 
 

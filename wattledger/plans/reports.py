@@ -80,6 +80,8 @@ def last_day_exceptions(spark: SparkSession, source: str) -> DataFrame:
 def incomplete_days(spark: SparkSession, source: str) -> DataFrame:
     """The reported plant days that do not have exactly 24 readings."""
     inputs = Inputs(spark, source)
+    if inputs.staging:
+        return metrics.incomplete_days(inputs.staged)
     return metrics.incomplete_days(frames.time_range(inputs.placed, inputs.settings.report_start))
 
 
@@ -133,7 +135,7 @@ def expected_energy(spark: SparkSession, source: str) -> DataFrame:
 def forecast_backtest(spark: SparkSession, source: str) -> DataFrame:
     """How well the hour-of-day mean would have forecast each plant, using only earlier days."""
     inputs = Inputs(spark, source)
-    return forecast.forecast_backtest(inputs.staged, like=inputs.raw)
+    return forecast.forecast_backtest(inputs.staged, like=None if inputs.staging else inputs.raw)
 
 
 def _exceptions(inputs: Inputs) -> DataFrame:
