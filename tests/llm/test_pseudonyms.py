@@ -90,6 +90,12 @@ def test_neighbouring_values_are_told_apart_to_the_end_of_a_long_text(spark):
     assert kinds == ["phone", "ipv4", "card", "date", "secret"]
 
 
+def test_texts_in_later_chunks_of_a_batch_come_through_intact(spark):
+    texts = [f"{'é' * number} {'word ' * 20_000}192.0.2.{number}" for number in range(70)]
+    hidden = pseudonymize(documents(spark, texts).coalesce(1), "key")
+    assert [row["text"] for row in by_id(pseudonymize(hidden, "key", inverse=True))] == texts
+
+
 def test_a_key_is_required(spark):
     with pytest.raises(ValueError, match="key"):
         pseudonymize(documents(spark, []), "")

@@ -26,7 +26,7 @@ def whole_text(column: str = "text") -> Column:
 
 
 def chunks(batches: Iterable[pa.RecordBatch], size: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut batches into slices with about ``size`` bytes of texts and lists. No row is ever cut."""
+    """Cut batches into chunks with about ``size`` bytes of texts and lists. No row is ever cut."""
     for batch in batches:
         sizes = np.full(len(batch), _ROW_BYTES)
         for column in batch.columns:
@@ -36,7 +36,8 @@ def chunks(batches: Iterable[pa.RecordBatch], size: int = CHUNK_BYTES) -> Iterat
                 sizes += np.asarray(pc.binary_length(column).fill_null(0))
         starts = np.flatnonzero(np.diff(np.cumsum(sizes) // size, prepend=-1))
         for start, end in zip(starts, [*starts[1:], len(batch)]):
-            yield batch.slice(start, end - start)
+            # Copied, because Arrow's if_else misreads the strings of a slice.
+            yield pa.concat_batches([batch.slice(start, end - start)])
 
 
 def map_batches(
