@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 
@@ -21,9 +22,10 @@ OUTCOMES = WIDTH * WIDTH
 FEATURES = ((1,), (1, 2), (2,), (3,))
 
 _BATCH = 4096
-_RATE = 0.6
-_DAMPING = 8.0
-_ONES = np.ones(WIDTH, np.float32)
+_PRIOR_VISITS = 4.0
+# Products with these are much faster than NumPy's sums and running sums over short rows.
+_SUM = np.ones(WIDTH, np.float32)
+_RUNNING_SUM = np.triu(np.ones((WIDTH, WIDTH), np.float32))
 
 
 def contexts(outcomes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -48,33 +50,43 @@ class MaxEnt:
     weights: np.ndarray
 
     def __post_init__(self) -> None:
+        # An unpickled array has a dtype object of its own, on which add.at is twenty times slower.
+        self.weights = self.weights.view(np.float32)
         by_class = self.prior.reshape(WIDTH, WIDTH)
         choices = np.vstack([by_class, by_class.sum(axis=1)])
         self._log_priors = np.log(choices / choices.sum(axis=1, keepdims=True)).astype(np.float32)
-        self._squares = np.full(len(self.weights), _DAMPING, np.float32)
+
+    @cached_property
+    def _visits(self) -> np.ndarray:
+        return np.full(self.weights.size, _PRIOR_VISITS, np.float32)
 
     def log_probabilities(self, context: np.ndarray, outcomes: np.ndarray) -> np.ndarray:
         result = np.zeros(len(outcomes))
         for start in range(0, len(outcomes), _BATCH):
             batch = slice(start, start + _BATCH)
             for _, chances, taken in self._choices(context[:, batch], outcomes[batch]):
-                result[batch] += np.log(chances.ravel()[taken])
+                result[batch] += np.log(chances[np.arange(len(taken)), taken])
         return result
 
     def train(self, context: np.ndarray, outcomes: np.ndarray) -> None:
-        """One pass of AdaGrad, in batches that each take their tokens from all over the input."""
+        """One pass of stochastic gradient ascent, in batches drawn from all over the input.
+
+        The gradient is the observed choice minus the expected one. One draw from the softmax stands
+        in for the expectation without bias, so a token changes two weights of a row and not all.
+        """
+        random = np.random.default_rng(int(outcomes.sum()))
         batches = -(-len(outcomes) // _BATCH)
         for first in range(batches):
             batch = slice(first, None, batches)
-            for rows, errors, taken in self._choices(context[:, batch], outcomes[batch]):
-                errors.ravel()[taken] -= 1
-                for feature_rows in rows:
-                    self._descend(feature_rows, errors)
+            for rows, chances, taken in self._choices(context[:, batch], outcomes[batch]):
+                passed = chances @ _RUNNING_SUM < random.random((len(taken), 1), np.float32)
+                drawn = np.bitwise_count(np.packbits(passed).view(f"u{WIDTH // 8}"))
+                self._ascend(rows * WIDTH + taken, rows * WIDTH + np.minimum(drawn, WIDTH - 1))
 
     def _choices(
         self, context: np.ndarray, outcomes: np.ndarray
     ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """For the class and then the member: the rows used, the softmax and its cells taken."""
+        """For the class and then the member: the rows used, the softmax and the choices made."""
         block = len(self.weights) // len(FEATURES)
         classes, members = np.divmod(outcomes.astype(np.uint32), WIDTH)
         for choice, taken in ((np.full_like(classes, WIDTH), classes), (classes, members)):
@@ -84,13 +96,13 @@ class MaxEnt:
             for feature_rows in rows:
                 logits += self.weights.take(feature_rows, axis=0)
             chances = np.exp(logits.clip(-40, 40, out=logits), out=logits)
-            chances /= (chances @ _ONES)[:, None]
-            yield rows, chances, np.arange(len(taken)) * WIDTH + taken
-
-    def _descend(self, rows: np.ndarray, errors: np.ndarray) -> None:
-        touched, slot = np.unique(rows, return_inverse=True)
-        cells = slot[:, None] * WIDTH + np.arange(WIDTH)
-        gradient = np.bincount(cells.ravel(), errors.ravel()).astype(np.float32).reshape(-1, WIDTH)
-        self._squares[touched] += np.square(gradient) @ _ONES
-        gradient *= (_RATE / np.sqrt(self._squares[touched]))[:, None]
-        self.weights[touched] = self.weights.take(touched, axis=0) - gradient
+            chances /= (chances @ _SUM)[:, None]
+            yield rows, chances, taken
+
+    def _ascend(self, observed: np.ndarray, drawn: np.ndarray) -> None:
+        """A weight's step shrinks with its visits, which measure the curvature along it."""
+        cells = np.concatenate([observed, drawn], axis=None)
+        np.add.at(self._visits, cells, np.float32(1))
+        steps = 1 / self._visits.take(cells)
+        steps[observed.size :] *= -1
+        np.add.at(self.weights.reshape(-1), cells, steps)
