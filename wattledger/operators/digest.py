@@ -21,27 +21,30 @@ class Digest:
 
     @classmethod
     def of(cls, staged: DataFrame, with_days: bool = False) -> Digest:
-        is_measured = F.col("energy").isNotNull()
-        # A row of the history counts once without its day, for its hour, and once with it.
-        no_day = F.array(F.lit(None).cast("date"))
-        in_history = F.lit(with_days) & ~F.col("is_last_day")
-        days = F.when(in_history, F.array_append(no_day, F.to_date("ts"))).otherwise(no_day)
-        actual = F.when(F.col("is_last_day") & is_measured, F.struct("ts", "energy"))
-        hour = F.when(F.col("day").isNull(), F.col("hour_of_day"))
-        grouped = staged.withColumn("day", F.explode(days)).groupBy(
-            "plant", "day", hour.alias("hour_of_day"), actual.alias("actual")
+        energy, day = F.col("energy"), F.lit(None).cast("date")
+        totals = [F.sum(energy).alias("total_energy"), F.count("*").alias("row_count")]
+        if with_days:
+            # A row of the history counts once without its day, for its hour, and once with it.
+            twice = F.when(~F.col("is_last_day"), F.array(day, F.to_date("ts")))
+            day, totals = F.explode(twice.otherwise(F.array(day))), metrics.totals()
+        is_actual = F.col("is_last_day") & energy.isNotNull()
+        grouped = staged.withColumn("day", day).groupBy(
+            "plant",
+            "day",
+            F.when(F.col("day").isNull(), F.col("hour_of_day")).alias("hour_of_day"),
+            F.when(is_actual, F.col("ts")).alias("actual_ts"),
+            F.when(is_actual, energy).alias("actual"),
         )
-        times = F.max("ts").alias("ts"), F.max(F.when(is_measured, F.col("ts"))).alias("last_ts")
-        counted = F.count("energy").alias("samples")
-        return cls(materialize(grouped.agg(*metrics.totals(), counted, *times)))
+        measured_ts = F.when(energy.isNotNull(), F.col("ts"))
+        times = F.max("ts").alias("ts"), F.max(measured_ts).alias("last_ts")
+        return cls(materialize(grouped.agg(*totals, F.count(energy).alias("samples"), *times)))
 
     def today_energy(self) -> DataFrame:
         """The latest day's measured rows and remaining forecasts. Earlier gaps stay unfilled."""
-        copies = F.explode(F.sequence(F.lit(1), "row_count"))
         actuals = (
             self.rows.where(F.col("actual").isNotNull())
-            .withColumn("copy", copies)
-            .select("plant", "actual.ts", "hour_of_day", "actual.energy")
+            .withColumn("copy", F.explode(F.sequence(F.lit(1), "row_count")))
+            .select("plant", "ts", "hour_of_day", F.col("actual").alias("energy"))
         )
         mean = F.try_divide(F.sum("total_energy"), F.sum("samples"))
         hours = (

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattledger.functions.clock import local_day
 from wattledger.operators import readings
+from wattledger.operators.digest import Digest
 from wattledger.operators.feeds import PRICE, Feed
-from wattledger.runtime import materialize
+from wattledger.runtime import materialize, run_together
 from wattledger.settings import Settings
 from wattledger.sources.meter_csv import RAW_READINGS
 from wattledger.sources.staging import Staging
@@ -75,13 +76,22 @@ class Inputs:
         """What the report tables are built from."""
         return self.staging.read() if self.staging else self.stage(self.deltas)
 
+    def digest(self, with_days: bool = False) -> Digest:
+        """The staged readings' digest. The latest day is found while their sort is planned."""
+        if self.staging:
+            return Digest.of(self.staged, with_days)
+        latest = self.placed.agg(F.to_date(F.max("ts")).cast("string"))
+        deltas, (day,) = run_together(self.spark, lambda: self.deltas, latest.first)
+        return Digest.of(self.stage(deltas, F.lit(day).cast("date")), with_days)
+
     @cached_property
     def last_day_deltas(self) -> DataFrame:
         """Raw deltas that are complete for the latest day only."""
         return readings.raw_delta(materialize(readings.last_day_readings(self.readings)))
 
-    def stage(self, deltas: DataFrame) -> DataFrame:
-        return readings.staged_readings(deltas, self.settings.report_start, self.threshold)
+    def stage(self, deltas: DataFrame, last_day: Column | None = None) -> DataFrame:
+        start = self.settings.report_start
+        return readings.staged_readings(deltas, start, self.threshold, last_day)
 
     @cached_property
     def clean(self) -> DataFrame:

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wattledger.operators import exceptions, forecast, frames, metrics
-from wattledger.operators.digest import Digest
 from wattledger.plans.inputs import Inputs
 from wattledger.sources.staging import Staging
 from wattledger.sources.warehouse import Warehouse
@@ -34,7 +33,7 @@ def last_day_metrics(spark: SparkSession, source: str, target: str | None = None
 
 def plant_kpis(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Store each plant's historical key figures and the energy expected of it today."""
-    report = Digest.of(Inputs(spark, source).staged, with_days=True).plant_kpis()
+    report = Inputs(spark, source).digest(with_days=True).plant_kpis()
     return Warehouse(spark, target).write_table(report, "analysis.plant_kpis")
 
 
@@ -46,7 +45,7 @@ def missing_hour_forecast(spark: SparkSession, source: str, target: str | None =
 
 def today_energy(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Store the latest day's measured energy, followed by forecasts for the rest of the day."""
-    report = Digest.of(Inputs(spark, source).staged).today_energy()
+    report = Inputs(spark, source).digest().today_energy()
     return Warehouse(spark, target).write_table(report, "analysis.today_energy")
 
 
@@ -129,7 +128,7 @@ def remaining_hour_forecast(spark: SparkSession, source: str) -> DataFrame:
 
 def expected_energy(spark: SparkSession, source: str) -> DataFrame:
     """Each plant's energy for the latest day: measured so far plus the forecast for the rest."""
-    return forecast.expected_energy(Digest.of(Inputs(spark, source).staged).today_energy())
+    return forecast.expected_energy(Inputs(spark, source).digest().today_energy())
 
 
 def forecast_backtest(spark: SparkSession, source: str) -> DataFrame:
