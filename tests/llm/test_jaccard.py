@@ -77,10 +77,12 @@ def test_a_similarity_at_the_threshold_links_and_one_row_of_a_group_stays(spark)
 
 
 def test_the_boundary_follows_the_cost(spark):
-    def boundary(longest_list):
+    def boundary(longest_list, other_lists=2):
         small = (0, 64, [(pool, 2) for pool in range(6)])
-        large = (1, 4096, [(0, 2)] * 400 + [(1, longest_list)])
+        large = (1, 4096, [(0, other_lists)] * 400 + [(1, longest_list)])
         schema = "set_id long, n_shingles long, shared array<struct<pool: long, length: long>>"
         return cheapest_boundary(spark.createDataFrame([small, large], schema))
 
-    assert 64 < boundary(2) < 4096 < boundary(1_000_000)
+    assert 64 < boundary(2) < 4096 < boundary(10_000_000)
+    # Among near copies all lists are long, and subsets would separate nothing.
+    assert boundary(10_000_000, other_lists=9_999_990) == boundary(2)

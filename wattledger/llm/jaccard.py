@@ -30,8 +30,9 @@ from wattledger.operators.components import connected_components
 from wattledger.operators.joins import broadcast_if_small
 from wattledger.runtime import materialize, materialize_alone, run_together
 
-# A shuffled row costs about as much as this many shingles inside an array.
-_SHINGLES_PER_ROW = 16
+# A key is a row in three shuffles, which costs about as much as copying this many shingles inside
+# an array, or as comparing with this many entries of a list inside a tile.
+_ITEMS_PER_ROW = 32
 _SIZE_CLASSES_PER_OCTAVE = 4
 
 
@@ -112,20 +113,22 @@ def drop_near_duplicates(docs: DataFrame, join: JaccardJoin = JaccardJoin()) ->
 def cheapest_boundary(hopeful: DataFrame) -> int:
     """The size below which enumerating subsets saves the most over scanning inverted lists.
 
-    Subsets cost a row each. They spare a set the pools that only one of its lists leads to, each of
-    which costs the entries of that list and a copy of the set.
+    Subsets cost a row each. They spare a set its copies for the pools that only one of its lists
+    leads to. The list of a subset can be as long as the shorter of its two shingles' lists, and
+    among near copies it is, so of all entries only those by which the longest list exceeds the next
+    are spared for sure.
     """
-    count = F.size("shared")
-    size_class = F.floor(_SIZE_CLASSES_PER_OCTAVE * F.log2("n_shingles")).alias("size_class")
-    entries = hopeful.select("set_id", "n_shingles", count.alias("count"), F.inline("shared"))
-    visit = F.max("length") + F.col("n_shingles") / _SHINGLES_PER_ROW
-    extra_rows = F.sum((F.col("count") - 3) / 2)
-    savings = (
-        entries.groupBy("set_id", "n_shingles", "pool")
-        .agg((F.when(F.count("*") == 1, visit).otherwise(0) - extra_rows).alias("saving"))
-        .groupBy(size_class)
-        .agg(F.sum("saving"))
-    )
+    count, lengths = F.size("shared").cast("long"), F.sort_array("shared.length", asc=False)
+    spared_entries = F.get(lengths, 0) - F.zeroifnull(F.get(lengths, 1))
+
+    def is_alone(entry: Column, index: Column) -> Column:
+        before, after = (F.get("shared", index + step)["pool"] for step in (-1, 1))
+        return ~entry["pool"].eqNullSafe(before) & ~entry["pool"].eqNullSafe(after)
+
+    spared = spared_entries + F.size(F.filter("shared", is_alone)) * F.col("n_shingles")
+    extra_rows = count * (count - 1) / 2 - (count - 1)
+    size_class = F.floor(_SIZE_CLASSES_PER_OCTAVE * F.log2("n_shingles"))
+    savings = hopeful.groupBy(size_class).agg(F.sum(spared / _ITEMS_PER_ROW - extra_rows))
     boundary, best, total = 0, 0.0, 0.0
     for size_class, saving in sorted(savings.collect()):
         total += saving
