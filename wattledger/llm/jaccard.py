@@ -297,12 +297,13 @@ def _whole_sets(docs: DataFrame, hopeful: DataFrame, join: JaccardJoin) -> DataF
 
 
 def _links(members: DataFrame, sets: DataFrame, join: JaccardJoin, count_links: bool) -> DataFrame:
-    blocked = tiles.in_blocks(members, join.block_shingles, F.lit(False))
-    crowded = blocked.where(F.col("blocks") > 1)
-    if count_links or crowded.isEmpty():
+    size = tiles.BlockSize.of(members, join.block_shingles)
+    blocked = tiles.in_blocks(members, size, F.lit(False))
+    if count_links or not size.is_crowded:
         return materialize(tiles.compare(blocked, sets, join.ratio, all_tiles=True))
 
     # Comparing each block with the next connects most of a large group at linear cost.
+    crowded = blocked.where(F.col("blocks") > 1)
     first = materialize(tiles.compare(crowded, sets, join.ratio, all_tiles=False))
     roots = connected_components(first, "set_id", "root").withColumnRenamed("node", "set_id")
     rooted = members.join(roots, "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
@@ -314,5 +315,5 @@ def _links(members: DataFrame, sets: DataFrame, join: JaccardJoin, count_links:
         .agg(F.max_by("root", "count").alias("largest"))
     )
     settled = F.col("root").eqNullSafe(F.col("largest"))
-    blocked = tiles.in_blocks(rooted.join(largest, "pool", "left"), join.block_shingles, settled)
+    blocked = tiles.in_blocks(rooted.join(largest, "pool", "left"), size, settled)
     return first.unionByName(materialize(tiles.compare(blocked, sets, join.ratio, all_tiles=True)))

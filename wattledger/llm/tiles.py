@@ -6,7 +6,9 @@ reports, per set, its number of links and one other set that it is connected to.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
+from dataclasses import dataclass
 from fractions import Fraction
 from itertools import groupby
 from typing import NamedTuple
@@ -21,7 +23,7 @@ from wattledger.llm.batches import Columns, map_batches
 from wattledger.operators.joins import broadcast_if_small
 from wattledger.runtime import materialize, task_count
 
-_SETS_PER_BLOCK = 2048
+_MIN_BLOCK_SETS, _MAX_BLOCK_SETS = 64, 2048
 _COLUMNS_AT_ONCE = 2048
 _TILE = ("pool", "low", "high")
 
@@ -36,18 +38,42 @@ class _Member(NamedTuple):
     earlier_keys: np.ndarray
 
 
-def in_blocks(members: DataFrame, block_shingles: int, settled: Column) -> DataFrame:
-    """Deal each pool's members into ``blocks`` of about ``block_shingles``, as their ``block``.
+@dataclass(frozen=True)
+class BlockSize:
+    """The most shingles and sets of a block, and whether a pool is too large for one task."""
+
+    shingles: int
+    sets: int
+    is_crowded: bool = False
+
+    @classmethod
+    def of(cls, members: DataFrame, shingles: int) -> BlockSize:
+        """Blocks so small that a tile has no more than one task's share of all comparisons."""
+        largest = cls(shingles, _MAX_BLOCK_SETS)
+        pools = members.groupBy("pool").agg(
+            (F.count("*") ** 2 / 2).alias("pairs"), F.sum(largest.share).alias("blocks")
+        )
+        pairs, blocks = pools.agg(F.sum("pairs"), F.max("blocks")).fillna(0).first()
+        fair = math.ceil(math.sqrt(pairs / task_count(members.sparkSession)))
+        return cls(shingles, min(max(fair, _MIN_BLOCK_SETS), _MAX_BLOCK_SETS), blocks > 1)
+
+    @property
+    def share(self) -> Column:
+        """How much of a block a member fills."""
+        load = F.col("n_shingles") + F.size("own_keys") + F.size("earlier_keys")
+        return F.least(F.greatest(load / self.shingles, F.lit(1 / self.sets)), F.lit(1))
+
+
+def in_blocks(members: DataFrame, size: BlockSize, settled: Column) -> DataFrame:
+    """Deal each pool's members into ``blocks`` of about that size, as their ``block``.
 
     The first ``open_blocks`` hold those that are not ``settled``, that is, not yet known to be
     connected with one another.
     """
-    load = F.col("n_shingles") + F.size("own_keys") + F.size("earlier_keys")
-    share = F.least(F.greatest(load / block_shingles, F.lit(1 / _SETS_PER_BLOCK)), F.lit(1))
     marked = members.withColumn("settled", settled)
 
     def blocks(of: Column) -> Column:
-        return F.ceil(F.sum(F.when(of, share).otherwise(0)))
+        return F.ceil(F.sum(F.when(of, size.share).otherwise(0)))
 
     unusual = materialize(
         marked.groupBy("pool")
