@@ -5,11 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattledger.operators import counters, faults, outliers, quality, readings, repair
+from wattledger.operators import counters, faults, names, outliers, quality, readings, repair
+from wattledger.operators.revisions import in_force, reading_versions
 from wattledger.plans.inputs import Inputs
-from wattledger.runtime import run_together
+from wattledger.runtime import materialize, run_together, scratch_scope
+from wattledger.sources import meter_csv
 from wattledger.sources.warehouse import Warehouse
 
+READING_VERSIONS = "analysis.reading_versions"
+
 
 def validate_readings(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Split the raw meter table into accepted and quarantined rows, and score each plant."""
@@ -29,6 +33,28 @@ def validate_readings(spark: SparkSession, source: str, target: str | None = Non
     return scorecard
 
 
+def resolve_plant_names(spark: SparkSession, source: str) -> DataFrame:
+    """Metered names matched to the register: misspellings, unknown meters and silent plants."""
+    inputs = Inputs(spark, source)
+    return names.resolve_plant_names(inputs.raw, inputs.plants)
+
+
+def reading_revisions(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Store every version of each reading, and mark the overwrites that made a counter fall."""
+    inputs, warehouse = Inputs(spark, source), Warehouse(spark, target)
+    lines = meter_csv.accepted_lines(meter_csv.split_meter_files(inputs.table("meter_files")))
+    columns = [*readings.READING_COLUMNS, "received_at"]
+    with scratch_scope():
+        from_files = materialize(readings.parse_timestamps(lines).select(columns))
+        versions = reading_versions(inputs.readings.select(columns).unionByName(from_files))
+        return warehouse.write_table(versions, READING_VERSIONS)
+
+
+def readings_in_force(spark: SparkSession, target: str, at: str | None = None) -> DataFrame:
+    """From the stored versions, the readings as they stood at a wall-clock time, or stand now."""
+    return in_force(Warehouse(spark, target).read_table(READING_VERSIONS), at)
+
+
 def plant_freshness(spark: SparkSession, source: str) -> DataFrame:
     """How far each plant's last valid measurement lags behind the fleet's newest data."""
     return quality.plant_freshness(Inputs(spark, source).staged)
