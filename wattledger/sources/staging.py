@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from wattledger.functions.clock import parse_meter_time, wall_clock
@@ -27,6 +27,15 @@ _EARLY_DROPS = "raw.early_drops"
 _EARLY_DROPS_SCHEMA = "plant string, ts timestamp_ntz, reading double, energy double"
 
 
+def read_staging(spark: SparkSession, path: str) -> DataFrame:
+    """The staged readings at ``path``. A filter on ``is_last_day`` reads only that day's folder."""
+    stored = spark.read.schema(_SCHEMA).parquet(path)
+    days = [folder.rpartition("=")[2] for folder in StoragePath(spark, path).glob("day=*")]
+    if days:
+        stored = stored.withColumn("is_last_day", F.col("day") == F.lit(max(days)).cast("date"))
+    return stored.drop("drop_energy", "day")
+
+
 @dataclass(frozen=True)
 class Staging:
     warehouse: Warehouse
@@ -77,11 +86,7 @@ class Staging:
         )
 
     def read(self) -> DataFrame:
-        """The staged readings. A filter on ``is_last_day`` reads only that day's folder."""
-        days = [folder.rpartition("=")[2] for folder in self._folder(STAGING).glob("day=*")]
-        is_last_day = F.col("day") == F.lit(max(days, default=None)).cast("date")
-        stored = self.warehouse.read_table(STAGING, _SCHEMA)
-        return stored.withColumn("is_last_day", is_last_day).drop("drop_energy", "day")
+        return read_staging(self.warehouse.spark, self.warehouse.path(STAGING))
 
     def reported_deltas(self) -> DataFrame:
         """The raw deltas of the staged readings, and those of the drops before them."""
