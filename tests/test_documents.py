@@ -7,12 +7,13 @@ from datetime import UTC, datetime, timedelta
 from pathlib import Path
 from xml.dom import minidom
 from xml.parsers.expat import ExpatError
+from zoneinfo import ZoneInfo
 
 import pytest
 
 from tests import odd_tables
 from tests.support import assert_rows, defined_rows, sql_result, write_source
-from wattledger.plans import documents
+from wattledger.plans import documents, landed
 from wattledger.sources.archive import read_xml_files
 from wattledger.streaming.market import stream_document_points
 
@@ -150,6 +151,31 @@ def test_reconciliation_with_the_feed(spark, source):
     assert_rows(documents.document_feed_reconciliation(spark, source), expected)
 
 
+def test_daily_energy_of_units_from_landed_responses(spark, small_source, target):
+    archived = {row[0] for row in defined_rows(small_source, "archive_documents")}
+    kept = [response for response in responses(small_source) if response["doc_id"] in archived]
+    winners, days = {}, defaultdict(list)
+    for response in sorted(kept, key=lambda one: (one["fetched_at"], one["doc_id"])):
+        if response["document_type"] != "A73" or response["dom"] is None:
+            continue
+        all_series = named(response["dom"], "TimeSeries")
+        for _, series_no, period_no, _, area, _, _, ts, quantity in points(response):
+            series = all_series[series_no - 1]
+            if None not in (unit := text(series, "unit"), ts, quantity):
+                minutes = int(text(named(series, "Period")[period_no - 1], "resolution")[2:-1])
+                winners[area, unit, ts] = quantity, quantity * minutes / 60
+    for (area, unit, ts), point in winners.items():
+        days[area, unit, ts.astimezone(ZoneInfo("Europe/Berlin")).date()].append(point)
+    expected = [
+        (*key, len(found), max(found)[0], sum(energy for _, energy in found))
+        for key, found in days.items()
+    ]
+    assert expected
+    assert_rows(landed.landed_unit_report(spark, small_source, target), expected)
+    recorded = spark.read.parquet(f"{target}/quarantine/xml_files").select("doc_id")
+    assert_rows(recorded, malformed_ids(kept))
+
+
 def test_streamed_points_follow_the_newest_document_in_any_arrival_order(spark, tmp_path, target):
     arriving = odd_tables.build()["market_documents"][::-1]
     for part in (arriving[0::2], arriving[1::2]):

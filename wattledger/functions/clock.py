@@ -5,7 +5,7 @@ Nothing here depends on the session's time zone.
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import UTC, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -16,6 +16,7 @@ from wattledger.functions.columns import ColumnOrName, as_column
 # matches any other text and leaves the groups empty.
 _METER_TIME = r"(?s)\A(?:(\d{1,2})\.(\d{1,2})\.(?!0000)(\d{4}) (\d{1,2}:\d{1,2})\z|.*)"
 _PADDED_METER_TIME = r"\A\d\d\.\d\d\.(?!0000)\d\d\d\d \d\d:\d\d\z"
+_INSTANT = r"\A\d{4}-\d\d-\d\d[ T]\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d:\d\d(:\d\d)?)\z"
 
 _EPOCH = "1970-01-01 00:00:00"
 
@@ -33,6 +34,16 @@ def instant(text: str) -> Column:
     return F.lit(moment.isoformat()).cast("timestamp")
 
 
+def resolve_now(as_of: str) -> str:
+    """The present instant as ISO text for the word ``now``; any other text as it is."""
+    return datetime.now(UTC).isoformat(timespec="seconds") if as_of == "now" else as_of
+
+
+def parse_instant(text: Column) -> Column:
+    """ISO text with seconds and an offset as an instant; null for any other text."""
+    return F.when(text.rlike(_INSTANT), text.try_cast("timestamp"))
+
+
 def parse_meter_time(text: ColumnOrName) -> Column:
     """A meter's day-first time as wall clock; null unless the whole text is a real time."""
     # Most times are padded, and cutting those at fixed bytes takes half as long as the pattern.

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wattledger.functions.clock import delivery_hour, full_hour, local_time
+from wattledger.functions.clock import delivery_hour, full_hour, local_day, local_time, utc_hour
 from wattledger.functions.columns import is_true
-from wattledger.functions.numeric import steady_mean
+from wattledger.functions.numeric import steady_mean, sum_or_zero
 from wattledger.operators.feeds import PRICE, current_values, feed_series
 from wattledger.operators.frames import calendar_columns
 from wattledger.operators.joins import Salts
@@ -15,6 +15,7 @@ from wattledger.operators.readings import measured
 from wattledger.settings import DEFAULTS
 
 _MICROS_PER_HOUR = 3_600_000_000
+_QUARTERS_PER_HOUR = 4
 
 
 def price_by_hour(downloads: DataFrame, zone: str = DEFAULTS.zone) -> DataFrame:
@@ -61,6 +62,33 @@ def negative_price_spells(downloads: DataFrame) -> DataFrame:
     )
 
 
+def capture_prices(values: DataFrame, zone: str = DEFAULTS.zone) -> DataFrame:
+    """Each series' energy per local day, and the mean price of the part that has one.
+
+    ``values`` holds prices and quarter-hourly megawatts together, told apart by ``feed``. Of
+    several for one series and time the last fetched counts, then the greatest. A value's price is
+    its area's at the start of its UTC hour. The two meet per area and hour, so a large area is
+    spread over all tasks.
+    """
+    series, is_price = ["feed", "area", "psr_type"], F.col("feed") == PRICE.name
+    value, price, hour = F.col("value"), F.col("price"), utc_hour("ts")
+    opening_price = F.when(is_price & (F.col("ts") == hour), value)
+    priced = sum_or_zero(F.when(price.isNotNull(), value))
+    return (
+        values.groupBy(*series, "ts")
+        .agg(F.max(F.struct("fetched_at", "value"))["value"].alias("value"))
+        .where(value.isNotNull())
+        .withColumn("price", F.max(opening_price).over(Window.partitionBy("area", hour)))
+        .where(~is_price)
+        .groupBy(*series, local_day("ts", zone).alias("day"))
+        .agg(
+            (F.sum(value) / _QUARTERS_PER_HOUR).alias("energy_mwh"),
+            (priced / _QUARTERS_PER_HOUR).alias("priced_mwh"),
+            F.try_divide(F.sum(value * price), priced).alias("capture_price"),
+        )
+    )
+
+
 def delivered_energy(staged: DataFrame) -> DataFrame:
     """Each plant's measured energy per wall-clock ``hour`` of delivery."""
     return (

@@ -7,11 +7,11 @@ write to ``<target>/feeds/<feed>`` and return what can be read back from there.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from datetime import UTC, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wattledger.functions.clock import resolve_now
 from wattledger.operators import feeds, frames
 from wattledger.operators.feeds import FLOW, GENERATION, LOAD, PRICE, UNIT, Feed
 from wattledger.plans.inputs import Inputs
@@ -28,9 +28,7 @@ class _Export:
     ) -> None:
         self._inputs = Inputs(spark, source)
         self._warehouse = Warehouse(spark, target)
-        self._as_of = as_of or self._inputs.settings.as_of
-        if self._as_of == "now":
-            self._as_of = datetime.now(UTC).isoformat(timespec="seconds")
+        self._as_of = resolve_now(as_of or self._inputs.settings.as_of)
 
     def prices(self) -> DataFrame:
         return self._write("prices", self._week_of(PRICE), feeds.price_feed)

@@ -36,6 +36,10 @@ class StoragePath:
         """The absolute location with its scheme."""
         return self._file_system.makeQualified(self._path).toString()
 
+    def uri(self) -> str:
+        """The absolute location with its scheme, and with special characters escaped."""
+        return self._file_system.makeQualified(self._path).toUri().toASCIIString()
+
     def glob(self, pattern: str) -> list[str]:
         """The locations below this folder that match a pattern; none if the folder is absent."""
         matches = self._file_system.globStatus(self._path.suffix(f"/{pattern}")) or []

@@ -9,12 +9,11 @@ also the ``reason`` and the ``line`` itself. No field may span lines.
 
 from __future__ import annotations
 
-import re
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattledger.functions.columns import evaluated_once, is_true
+from wattledger.functions.csv_text import header_names, split_fields, unquote
 from wattledger.functions.numeric import parse_decimal
 from wattledger.runtime import materialize, on_all_cores
 from wattledger.sources.files import with_unseen_files
@@ -29,8 +28,6 @@ RAW_READINGS_SCHEMA = "file_id bigint, plant string, ts_text string, reading dou
 # The lines of a larger file in a table are dealt out to several tasks before they are checked.
 HUGE_FILE_BYTES = 2 * 1024 * 1024
 
-_QUOTED_FIELD = r'"(?:[^"]++|"")*+"'
-
 
 def split_meter_files(files: DataFrame, separator: str = ";") -> DataFrame:
     """Checked lines, with their ``line_no``, of a table that has one file per row in ``content``.
@@ -103,8 +100,6 @@ def _body_lines(files: DataFrame, separator: str) -> DataFrame:
 
 def _with_layout(files: DataFrame, separator: str) -> DataFrame:
     """Add the ``header``'s number of fields and the place, from 1, of each needed column."""
-    without_byte_order_mark = F.regexp_replace("header", r"\A\uFEFF", "")
-    names = F.transform(_split_fields(without_byte_order_mark, separator), _unquote)
     places = {
         name: F.array_position("names", label).cast("int") for name, label in HEADER_NAMES.items()
     }
@@ -114,14 +109,14 @@ def _with_layout(files: DataFrame, separator: str) -> DataFrame:
         F.array_size("names").alias("width"),
         *(place.alias(name) for name, place in places.items()),
     )
-    named = files.withColumn("names", names)
+    named = files.withColumn("names", header_names(F.col("header"), separator))
     return named.withColumn("layout", evaluated_once(layout)).drop("names")
 
 
 def _check_lines(lines: DataFrame, separator: str) -> DataFrame:
     layout, text = F.col("layout"), F.col("reading")
     fields = {
-        name: F.nullif(_unquote(F.get("fields", layout[name] - 1)), F.lit(""))
+        name: F.nullif(unquote(F.get("fields", layout[name] - 1)), F.lit(""))
         for name in HEADER_NAMES
     }
     reason = (
@@ -131,24 +126,10 @@ def _check_lines(lines: DataFrame, separator: str) -> DataFrame:
         .when((text != "NaN") & F.col("number").isNull(), "invalid_reading")
     )
     return (
-        lines.withColumn("fields", evaluated_once(_split_fields(F.col("line"), separator)))
+        lines.withColumn("fields", evaluated_once(split_fields(F.col("line"), separator)))
         .withColumns(fields)
         .withColumn("number", evaluated_once(parse_decimal(text)))
         .withColumns({"reason": reason, "reading": F.col("number")})
         .withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line")))
         .drop("layout", "fields", "number")
     )
-
-
-def _split_fields(line: Column, separator: str) -> Column:
-    """A line's fields with their quotes still on. A stray quote counts as ordinary text."""
-    mark = re.escape(separator)
-    field = F.lit(f"({_QUOTED_FIELD}|[^{mark}]*+){mark}")
-    minding_quotes = F.regexp_extract_all(F.concat(line, F.lit(separator)), field)
-    return F.when(line.contains('"'), minding_quotes).otherwise(F.split(line, mark))
-
-
-def _unquote(field: Column) -> Column:
-    inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    is_quoted = field.startswith('"') & field.rlike(rf"\A{_QUOTED_FIELD}\z")
-    return F.when(is_quoted, inner).otherwise(field)
