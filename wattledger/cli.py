@@ -17,6 +17,7 @@ from wattledger.streaming.runner import Pace
 _JOB_OPTIONS = {
     "target": {"required": True, "help": "folder that the job stores its tables in"},
     "files": {"help": "path or pattern of landed files within the source, instead of a table"},
+    "staging": {"help": "path of a stored staging table within the source, to start from"},
     "as_of": {"help": "end of the exported week: now, or a time like 2024-02-11T15:00+00:00"},
     "limit": {"type": int, "help": "give only this many of the first rows"},
     "batch_ends": {"nargs": "*", "help": "arrival times at which batches end"},

@@ -8,10 +8,12 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from wattledger.plans import (
+    dashboard,
     documents,
     exports,
     health,
     incremental,
+    landed,
     learning,
     market,
     readings,
@@ -25,12 +27,14 @@ from wattledger.streaming import meters, outlook
 _MODULES = (
     refresh,
     reports,
+    dashboard,
     readings,
     health,
     study,
     market,
     exports,
     documents,
+    landed,
     incremental,
     learning,
     meters,
