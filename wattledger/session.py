@@ -11,6 +11,8 @@ _DEFAULTS = {
     "spark.ui.enabled": "false",
     # One refresh or micro-batch compiles more classes than the 100 that Spark keeps by default.
     "spark.sql.codegen.cache.maxEntries": "1000",
+    # Recording the Python line behind each expression takes a third of all calls into the JVM.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
