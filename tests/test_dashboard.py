@@ -5,7 +5,7 @@ from datetime import datetime
 
 import pytest
 
-from tests.support import assert_rows, hourly_rows, meter_row, write_source
+from tests.support import assert_as_defined, assert_rows, hourly_rows, meter_row, write_source
 from wattledger import cli
 from wattledger.plans import dashboard, reports
 
@@ -49,6 +49,14 @@ def test_panels_can_be_read_by_plant_and_are_replaced_by_the_next_run(spark, tmp
     assert_rows(dashboard.read_dashboard(spark, target), published)
 
 
+def test_single_reports_follow_the_given_staging_and_not_a_changed_raw_table(spark, tmp_path):
+    source = write_source(tmp_path / "raw", meter_readings=READINGS)
+    changed = write_source(tmp_path / "changed", meter_readings=hourly_rows("C", [1.0, 3.0]))
+    reports.staged_readings(spark, source).write.parquet(f"{changed}/staged")
+    for name in ("daily_metrics", "plant_kpis", "today_energy", "missing_hour_forecast"):
+        assert_as_defined(getattr(reports, name)(spark, changed, staging="staged"), source, name)
+
+
 def test_the_staging_table_alone_is_enough_but_must_be_complete(spark, tmp_path, target):
     source = write_source(tmp_path / "raw", meter_readings=READINGS)
     reports.staged_readings(spark, source, str(tmp_path / "warehouse"))

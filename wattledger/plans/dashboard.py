@@ -13,7 +13,6 @@ from wattledger.operators.frames import ordered_report
 from wattledger.operators.metrics import daily_metrics
 from wattledger.plans.inputs import Inputs
 from wattledger.runtime import scratch_scope
-from wattledger.sources.files import StoragePath
 from wattledger.sources.staging import STAGING, Staging, read_staging
 from wattledger.sources.warehouse import Warehouse
 
@@ -40,8 +39,6 @@ def publish_from_staging(spark: SparkSession, table: str, target: str | None = N
 
     A table that was not written to the end is refused, and the published dashboard stays.
     """
-    if not StoragePath(spark, f"{table}/_SUCCESS").exists():
-        raise FileNotFoundError(f"{table} holds no completely written staging table")
     staged, warehouse = read_staging(spark, table), Warehouse(spark, target)
     with scratch_scope():
         digest = Digest.of(staged, with_days=True)

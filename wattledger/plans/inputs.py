@@ -14,17 +14,22 @@ from wattledger.operators.feeds import PRICE, Feed
 from wattledger.runtime import materialize, run_together
 from wattledger.settings import Settings
 from wattledger.sources.meter_csv import RAW_READINGS
-from wattledger.sources.staging import Staging
+from wattledger.sources.staging import Staging, read_staging
 from wattledger.sources.tables import has_input, read_input, read_weather
 from wattledger.sources.warehouse import Warehouse
 
 
 class Inputs:
-    """Builds each frame on first use, with the session's settings applied."""
+    """Builds each frame on first use, with the session's settings applied.
 
-    def __init__(self, spark: SparkSession, source: str) -> None:
+    ``staging`` can give the path of a stored staging table within ``source``. The staged readings
+    then come from there, whatever else the source holds.
+    """
+
+    def __init__(self, spark: SparkSession, source: str, staging: str | None = None) -> None:
         self.spark = spark
         self.source = source
+        self._given_staging = staging
         self.settings = Settings.of(spark)
         self.threshold = self.settings.peak_threshold
         self.zone = self.settings.zone
@@ -74,11 +79,13 @@ class Inputs:
     @cached_property
     def staged(self) -> DataFrame:
         """What the report tables are built from."""
+        if self._given_staging:
+            return read_staging(self.spark, f"{self.source}/{self._given_staging}")
         return self.staging.read() if self.staging else self.stage(self.deltas)
 
     def digest(self, with_days: bool = False) -> Digest:
         """The staged readings' digest. The latest day is found while their sort is planned."""
-        if self.staging:
+        if self._given_staging or self.staging:
             return Digest.of(self.staged, with_days)
         latest = self.placed.agg(F.to_date(F.max("ts")).cast("string"))
         deltas, (day,) = run_together(self.spark, lambda: self.deltas, latest.first)

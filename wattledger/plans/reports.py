@@ -1,4 +1,7 @@
-"""The dashboard: its seven stored tables, each buildable alone, and the queries around them."""
+"""The dashboard: its seven stored tables, each buildable alone, and the queries around them.
+
+A job that takes ``staging`` can start from the stored staging table at that path within its source.
+"""
 
 from __future__ import annotations
 
@@ -17,9 +20,11 @@ def staged_readings(spark: SparkSession, source: str, target: str | None = None)
     return staging.read()
 
 
-def daily_metrics(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def daily_metrics(
+    spark: SparkSession, source: str, target: str | None = None, *, staging: str | None = None
+) -> DataFrame:
     """Store each plant's daily base and peak output, total energy, and peak and fault shares."""
-    report = metrics.daily_metrics(Inputs(spark, source).staged)
+    report = metrics.daily_metrics(Inputs(spark, source, staging).staged)
     return Warehouse(spark, target).write_table(report, "analysis.daily_metrics")
 
 
@@ -31,21 +36,27 @@ def last_day_metrics(spark: SparkSession, source: str, target: str | None = None
     return Warehouse(spark, target).write_table(report, "analysis.last_day_metrics")
 
 
-def plant_kpis(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def plant_kpis(
+    spark: SparkSession, source: str, target: str | None = None, *, staging: str | None = None
+) -> DataFrame:
     """Store each plant's historical key figures and the energy expected of it today."""
-    report = Inputs(spark, source).digest(with_days=True).plant_kpis()
+    report = Inputs(spark, source, staging).digest(with_days=True).plant_kpis()
     return Warehouse(spark, target).write_table(report, "analysis.plant_kpis")
 
 
-def missing_hour_forecast(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def missing_hour_forecast(
+    spark: SparkSession, source: str, target: str | None = None, *, staging: str | None = None
+) -> DataFrame:
     """Store a forecast for each hour of the latest day at which a plant has no reading."""
-    report = forecast.missing_hour_forecast(Inputs(spark, source).staged)
+    report = forecast.missing_hour_forecast(Inputs(spark, source, staging).staged)
     return Warehouse(spark, target).write_table(report, "analysis.missing_hour_forecast")
 
 
-def today_energy(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def today_energy(
+    spark: SparkSession, source: str, target: str | None = None, *, staging: str | None = None
+) -> DataFrame:
     """Store the latest day's measured energy, followed by forecasts for the rest of the day."""
-    report = Inputs(spark, source).digest().today_energy()
+    report = Inputs(spark, source, staging).digest().today_energy()
     return Warehouse(spark, target).write_table(report, "analysis.today_energy")
 
 

@@ -28,6 +28,13 @@ _EARLY_DROPS_SCHEMA = "plant string, ts timestamp_ntz, reading double, energy do
 
 
 def read_staging(spark: SparkSession, path: str) -> DataFrame:
+    """The staging table in the folder ``path``, which must have been written to the end."""
+    if not StoragePath(spark, f"{path}/_SUCCESS").exists():
+        raise FileNotFoundError(f"{path} holds no completely written staging table")
+    return _scan(spark, path)
+
+
+def _scan(spark: SparkSession, path: str) -> DataFrame:
     """The staged readings at ``path``. A filter on ``is_last_day`` reads only that day's folder."""
     stored = spark.read.schema(_SCHEMA).parquet(path)
     days = [folder.rpartition("=")[2] for folder in StoragePath(spark, path).glob("day=*")]
@@ -86,7 +93,7 @@ class Staging:
         )
 
     def read(self) -> DataFrame:
-        return read_staging(self.warehouse.spark, self.warehouse.path(STAGING))
+        return _scan(self.warehouse.spark, self.warehouse.path(STAGING))
 
     def reported_deltas(self) -> DataFrame:
         """The raw deltas of the staged readings, and those of the drops before them."""
