@@ -22,6 +22,7 @@ OUTCOMES = WIDTH * WIDTH
 FEATURES = ((1,), (1, 2), (2,), (3,))
 
 _BATCH = 4096
+_ROW_STARTS = np.arange(_BATCH) * WIDTH
 _PRIOR_VISITS = 4.0
 # Products with these are much faster than NumPy's sums and running sums over short rows.
 _SUM = np.ones(WIDTH, np.float32)
@@ -64,8 +65,8 @@ class MaxEnt:
         result = np.zeros(len(outcomes))
         for start in range(0, len(outcomes), _BATCH):
             batch = slice(start, start + _BATCH)
-            for _, chances, taken in self._choices(context[:, batch], outcomes[batch]):
-                result[batch] += np.log(chances[np.arange(len(taken)), taken])
+            for _, odds, taken in self._choices(context[:, batch], outcomes[batch]):
+                result[batch] += np.log(odds.take(_ROW_STARTS[: len(taken)] + taken) / (odds @ _SUM))
         return result
 
     def train(self, context: np.ndarray, outcomes: np.ndarray) -> None:
@@ -78,15 +79,16 @@ class MaxEnt:
         batches = -(-len(outcomes) // _BATCH)
         for first in range(batches):
             batch = slice(first, None, batches)
-            for rows, chances, taken in self._choices(context[:, batch], outcomes[batch]):
-                passed = chances @ _RUNNING_SUM < random.random((len(taken), 1), np.float32)
+            for rows, odds, taken in self._choices(context[:, batch].copy(), outcomes[batch]):
+                running = odds @ _RUNNING_SUM
+                passed = running < running[:, -1:] * random.random((len(taken), 1), np.float32)
                 drawn = np.bitwise_count(np.packbits(passed).view(f"u{WIDTH // 8}"))
                 self._ascend(rows * WIDTH + taken, rows * WIDTH + np.minimum(drawn, WIDTH - 1))
 
     def _choices(
         self, context: np.ndarray, outcomes: np.ndarray
     ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """For the class and then the member: the rows used, the softmax and the choices made."""
+        """For the class and then the member: the rows used, the odds and the choices made."""
         block = len(self.weights) // len(FEATURES)
         classes, members = np.divmod(outcomes.astype(np.uint32), WIDTH)
         for choice, taken in ((np.full_like(classes, WIDTH), classes), (classes, members)):
@@ -95,9 +97,7 @@ class MaxEnt:
             logits = self._log_priors.take(choice, axis=0)
             for feature_rows in rows:
                 logits += self.weights.take(feature_rows, axis=0)
-            chances = np.exp(logits.clip(-40, 40, out=logits), out=logits)
-            chances /= (chances @ _SUM)[:, None]
-            yield rows, chances, taken
+            yield rows, np.exp(logits.clip(-40, 40, out=logits), out=logits), taken
 
     def _ascend(self, observed: np.ndarray, drawn: np.ndarray) -> None:
         """A weight's step shrinks with its visits, which measure the curvature along it."""
