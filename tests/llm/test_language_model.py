@@ -9,6 +9,7 @@ import pytest
 from tests.llm.support import by_id, documents
 from wattledger.llm import maxent, queries
 from wattledger.llm.language_model import score_texts, train_language_model
+from wattledger.llm.lexicon import Lexicon
 
 
 def sentence(rng):
@@ -47,6 +48,31 @@ def test_word_order_counts_for_the_model_but_not_for_the_base(spark, model):
     assert natural["score"] > skewed["score"] + 5 > shuffled["score"] + 10
 
 
+def test_rare_words_of_one_range_differ_as_targets_and_as_context(spark):
+    rng = random.Random(8)
+    common = [" ".join(f"a{rng.randrange(600)}" for _ in range(100)) for _ in range(600)]
+    once = " ".join(f"zz{number}" for number in range(2000))
+    texts = [*common, once, *["zzsalt zzpepper", "zzbread zzbutter"] * 40]
+    trained = train_language_model(documents(spark, texts))
+    pairs = documents(spark, ["zzsalt zzpepper", "zzsalt zzbutter", "zzbread zzpepper"])
+    right, other_target, other_context = by_id(score_texts(pairs, trained, carried_tokens=2))
+    assert right["base_score"] == other_target["base_score"] == other_context["base_score"]
+    assert right["score"] > max(other_target["score"], other_context["score"]) + 0.3
+
+
+def test_all_tokens_of_any_context_sum_to_one():
+    rng = np.random.default_rng(0)
+    lexicon = Lexicon.of(*np.array([(0, 9, 5), (0, 1, 1500), (1, 70, 1), (6, 2, 31), (8, 3, 32)]).T)
+    numbers = np.arange(lexicon.starts[-1])
+    outcomes = lexicon.outcomes_of(numbers)
+    weights = rng.normal(size=(len(maxent.FEATURES) * 64, maxent.WIDTH)).astype(np.float32)
+    context = maxent.contexts(np.array([5, 900, 17, 3]), np.array([0, 4]))[:, [3] * len(numbers)]
+    logs = maxent.MaxEnt(lexicon.outcome_mass(), weights).log_probabilities(
+        context, outcomes, lexicon.choices(numbers, outcomes)
+    )
+    assert np.exp(logs).sum() == pytest.approx(1, abs=1e-5)
+
+
 def test_a_score_depends_on_neither_its_neighbours_nor_what_is_broadcast(spark, model):
     texts = ["red free7 unheard FREE7", None, "free8 " * 5000, "", "red free7 unheard FREE7"]
     carried = by_id(score_texts(documents(spark, texts).coalesce(1), model))

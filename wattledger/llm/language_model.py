@@ -2,9 +2,9 @@
 
 Tokens are the runs between ASCII white space, with A-Z in lower case, and one end of text. The
 commonest tokens are outcomes of the model by themselves. Every other token belongs to the outcome
-for the alphabetical range between two of those, and takes its share of that range by its add-one
-count. So the model is a distribution over the whole vocabulary, which can be of any size: it stays
-a table, and only its most frequent part travels to the tasks.
+for the alphabetical range between two of those, where further levels of the softmax single it out.
+So every token of the vocabulary is itself, both as context and as target. The vocabulary can be of
+any size: it stays a table, and only its most frequent part travels to the tasks.
 """
 
 from __future__ import annotations
@@ -14,20 +14,23 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattledger.llm import arrays
 from wattledger.llm.batches import Columns, annotate, chunks, map_batches, map_chunks, whole_text
 from wattledger.llm.bounded import most_frequent
-from wattledger.llm.maxent import FEATURES, OUTCOMES, WIDTH, MaxEnt, contexts
+from wattledger.llm.lexicon import Lexicon
+from wattledger.llm.maxent import FEATURES, OUTCOMES, WIDTH, Choice, MaxEnt, contexts
 from wattledger.llm.words import Words, distinct, positions_in
-from wattledger.runtime import materialize
+from wattledger.runtime import materialize, scratch_scope
 
 # No word is empty, so this can stand for the end of a text.
 END = ""
 _UPDATE_BLOCKS = 256
 _MAX_CARRIED_BYTES = 64
+_CARRIED_TOKENS = 200_000
+_NUMBERED = ("codes", "places", "joined")
 
 
 @dataclass(frozen=True)
@@ -47,16 +50,15 @@ class LanguageModel:
     """A trained model.
 
     Attributes:
-        counts: The stored ``count`` of every training ``token``.
+        counts: The stored ``count`` and ``number`` of every training ``token``.
         n_tokens, n_types: How many tokens were trained on, and how many of them differ.
-        mass: The add-one counts within each outcome, and one more for its unknown tokens.
     """
 
     counts: DataFrame
     n_tokens: int
     n_types: int
     alphabet: Alphabet
-    mass: np.ndarray
+    lexicon: Lexicon
     weights: np.ndarray
 
 
@@ -79,98 +81,159 @@ def train_language_model(docs: DataFrame, rounds: int = 3, hash_bits: int = 15)
         .agg(F.sum("count").alias("count"))
     )
     alphabet = Alphabet(_commonest(counts, OUTCOMES // 2 - 1)[0].sort())
+    counts, lexicon = _number_tokens(counts, alphabet)
 
-    def weigh(chunk: pa.RecordBatch) -> Columns:
-        return alphabet.outcomes(chunk["token"]), chunk["count"]
-
-    tokens, types = np.zeros((2, OUTCOMES), np.int64)
-    by_outcome = map_chunks(counts, "outcome int, count long", weigh).groupBy("outcome")
-    for outcome, *totals in by_outcome.agg(F.sum("count"), F.count("*")).collect():
-        tokens[outcome], types[outcome] = totals
-    mass = (tokens + types + 1).astype(float)
-
-    weights = np.zeros((len(FEATURES) << hash_bits, WIDTH), np.float32)
+    weights = np.zeros((2 * len(FEATURES) << hash_bits, WIDTH), np.float32)
     # A task sends an update of fixed size, so it should still see a whole partition's worth.
     cores = docs.sparkSession.sparkContext.defaultParallelism
     tasks = max(cores, texts.rdd.getNumPartitions() // rounds)
-    for turn in range(rounds):
-        share = texts.where(F.pmod(F.xxhash64("text"), rounds) == turn).coalesce(tasks)
-        weights = weights + _mean_update(share, alphabet, mass, weights)
-    return LanguageModel(counts, int(tokens.sum()), int(types.sum()), alphabet, mass, weights)
-
-
-def score_texts(docs: DataFrame, model: LanguageModel, carried_tokens: int = 200_000) -> DataFrame:
+    with scratch_scope():
+        dealt = texts.withColumn("turn", F.pmod(F.xxhash64("text"), rounds))
+        numbered, by_code = _number_texts(dealt, counts, alphabet, lexicon, _CARRIED_TOKENS)
+        numbered = materialize(numbered)
+        for turn in range(rounds):
+            share = numbered.where(F.col("turn") == turn).select(*_NUMBERED).coalesce(tasks)
+            weights = weights + _mean_update(share, by_code, lexicon, weights)
+    types = np.diff(lexicon.runs)
+    n_tokens, n_types = int(types @ lexicon.counts), int(types.sum()) - OUTCOMES
+    return LanguageModel(counts, n_tokens, n_types, alphabet, lexicon, weights)
+
+
+def score_texts(
+    docs: DataFrame, model: LanguageModel, carried_tokens: int = _CARRIED_TOKENS
+) -> DataFrame:
     """One row for each row of ``docs``, with the log10 probability of its whole text.
 
     Gives ``doc_id``, ``n_tokens``, ``n_known`` (tokens seen in training), ``base_score`` (under
-    add-one unigram counts alone) and ``score``. The ``carried_tokens`` most frequent counts are
-    broadcast, and the other tokens find theirs by a join, which therefore has no heavy key. The
+    add-one unigram counts alone) and ``score``. The ``carried_tokens`` most frequent tokens are
+    broadcast, and the others find their numbers by a join, which therefore has no heavy key. The
     result does not depend on that number.
 
     A null or empty text is just the end token. Repeated rows and null ids are scored one by one,
     an empty table stays empty, and other columns are ignored. A model trained on nothing knows no
     token, gives the base score 0 and takes all its outcomes as equally likely.
     """
-    alphabet, mass = model.alphabet, model.mass
-    shared = docs.sparkSession.sparkContext.broadcast(
-        (model.weights, *_commonest(model.counts, carried_tokens))
+    numbered, by_code = _number_texts(
+        docs.select("doc_id", "text"), model.counts, model.alphabet, model.lexicon, carried_tokens
     )
+    shared = docs.sparkSession.sparkContext.broadcast((model.weights, model.lexicon, by_code))
+    total_log = np.log10(model.n_tokens + model.n_types + 1)
 
     def score(chunk: pa.RecordBatch) -> Columns:
-        weights, carried, counts = shared.value
-        tokens, codes, offsets = _tokenize(chunk["text"])
-        outcomes = alphabet.outcomes(tokens)[codes]
-        logs = MaxEnt(mass, weights).log_probabilities(contexts(outcomes, offsets), outcomes)
-        count = np.append(counts, 0)[positions_in(tokens, carried)]
-        rare = np.flatnonzero((count == 0)[codes])
+        weights, lexicon, by_code = shared.value
+        numbers, offsets = _numbers(chunk, by_code)
+        counts = lexicon.counts_of(numbers)
+        events = _events(numbers, offsets, lexicon)
+        logs = MaxEnt(lexicon.outcome_mass(), weights).log_probabilities(*events)
         return (
             np.diff(offsets),
-            arrays.run_sums(logs - np.log(mass)[outcomes], offsets) / np.log(10),
-            arrays.run_sums(np.log10(count + 1)[codes], offsets),
-            arrays.to_lists(tokens.take(codes[rare]), np.searchsorted(rare, offsets)),
+            arrays.run_sums(counts > 0, offsets),
+            arrays.run_sums(np.log10(counts + 1), offsets) - np.diff(offsets) * total_log,
+            arrays.run_sums(logs, offsets) / np.log(10),
+        )
+
+    schema = "n_tokens long, n_known long, base_score double, score double"
+    return annotate(numbered, schema, score, [*map(F.col, _NUMBERED)]).drop(*_NUMBERED)
+
+
+def _number_tokens(counts: DataFrame, alphabet: Alphabet) -> tuple[DataFrame, Lexicon]:
+    """The counts with the ``number`` of each token, and the lexicon of those numbers."""
+
+    def classify(chunk: pa.RecordBatch) -> Columns:
+        return chunk["token"], chunk["count"], alphabet.outcomes(chunk["token"])
+
+    classified = map_chunks(counts, "token string, count long, outcome int", classify)
+    runs = classified.groupBy("outcome", "count").agg(F.count("*").alias("types")).toArrow()
+    lexicon = Lexicon.of(*(column.to_numpy() for column in runs.columns))
+    starts = F.from_json(F.lit(str(lexicon.starts.tolist())), "array<long>")
+    rank = F.row_number().over(Window.partitionBy("outcome").orderBy(F.desc("count"), "token"))
+    number = (starts[F.col("outcome")] + rank).alias("number")
+    return materialize(classified.select("token", "count", number)), lexicon
+
+
+def _number_texts(
+    docs: DataFrame, counts: DataFrame, alphabet: Alphabet, lexicon: Lexicon, carried_tokens: int
+) -> tuple[DataFrame, np.ndarray]:
+    """Replace ``text`` by the ``codes`` of its tokens; also give the number that a code means.
+
+    A token that is not broadcast has the code of its outcome, which means unknown. If the join
+    finds it after all, it is listed in ``places`` and its number in ``joined``.
+    """
+    carried, numbers = _commonest(counts, carried_tokens, "number")
+    shared = docs.sparkSession.sparkContext.broadcast(carried)
+
+    def encode(chunk: pa.RecordBatch) -> Columns:
+        tokens, codes, offsets = _tokenize(chunk["text"])
+        own = positions_in(tokens, shared.value)
+        rare = np.flatnonzero((own < 0)[codes])
+        coded = own + OUTCOMES
+        coded[own < 0] = alphabet.outcomes(tokens.filter(own < 0))
+        bounds = np.searchsorted(rare, offsets)
+        return (
+            arrays.to_lists(coded[codes], offsets),
+            arrays.to_lists(rare - offsets[arrays.owners(bounds)], bounds),
+            arrays.to_lists(tokens.take(codes[rare]), bounds),
         )
 
-    schema = "n_tokens long, per_count double, carried_logs double, rare array<string>"
     partial = materialize(
-        annotate(docs.select("doc_id", "text"), schema, score)
+        annotate(docs, "codes array<int>, place array<int>, token array<string>", encode)
         .drop("text")
-        .withColumn("row", F.monotonically_increasing_id())
+        .withColumn("text_id", F.monotonically_increasing_id())
     )
-    occurrences = partial.select("row", F.explode("rare").alias("token"))
+    # Codes are small for the work that they cause, so Spark must not merge their partitions.
+    tasks = max(docs.sparkSession.sparkContext.defaultParallelism, docs.rdd.getNumPartitions())
     rare = (
-        occurrences.join(model.counts, "token")
-        .groupBy("row")
-        .agg(F.count("*").alias("rare_known"), F.sum(F.log10(F.col("count") + 1)).alias("logs"))
-    )
-    count_logs = F.col("carried_logs") + F.zeroifnull("logs")
-    total_log = float(np.log10(model.n_tokens + model.n_types + 1))
-    return (
-        partial.withColumn("rare", F.size("rare"))
-        .join(rare, "row", "left")
-        .select(
-            "doc_id",
-            "n_tokens",
-            (F.col("n_tokens") - F.col("rare") + F.zeroifnull("rare_known")).alias("n_known"),
-            (count_logs - F.col("n_tokens") * total_log).alias("base_score"),
-            (count_logs + F.col("per_count")).alias("score"),
-        )
+        partial.select("text_id", F.inline(F.arrays_zip("place", "token")))
+        .join(counts, "token")
+        .repartition(tasks, "text_id")
+        .groupBy("text_id")
+        .agg(F.collect_list(F.struct("place", "number")).alias("found"))
     )
+    found = {
+        "places": F.coalesce("found.place", F.array()),
+        "joined": F.coalesce("found.number", F.array()),
+    }
+    dealt = partial.drop("place", "token").repartition(tasks, "text_id")
+    numbered = dealt.join(rare, "text_id", "left").withColumns(found)
+    return numbered.drop("text_id", "found"), np.append(lexicon.starts[:-1], numbers)
+
+
+def _numbers(chunk: pa.RecordBatch, by_code: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers of all tokens of some numbered texts, and the offsets of the texts."""
+    codes, offsets = arrays.from_lists(chunk["codes"])
+    places, bounds = arrays.from_lists(chunk["places"])
+    numbers = by_code[codes]
+    numbers[offsets[arrays.owners(bounds)] + places] = arrays.from_lists(chunk["joined"])[0]
+    return numbers, offsets
+
+
+def _events(
+    numbers: np.ndarray, offsets: np.ndarray, lexicon: Lexicon
+) -> tuple[np.ndarray, np.ndarray, Iterator[Choice]]:
+    """Each token's context, its outcome and the further choices that single it out.
+
+    Every feature is taken of the tokens themselves and again of their outcomes, which still tell
+    something where the tokens have never been seen together.
+    """
+    outcomes = lexicon.outcomes_of(numbers)
+    context = np.vstack([contexts(numbers, offsets), contexts(outcomes, offsets)])
+    return context, outcomes, lexicon.choices(numbers, outcomes)
 
 
 def _mean_update(
-    texts: DataFrame, alphabet: Alphabet, mass: np.ndarray, weights: np.ndarray
+    texts: DataFrame, by_code: np.ndarray, lexicon: Lexicon, weights: np.ndarray
 ) -> np.ndarray:
-    shared = texts.sparkSession.sparkContext.broadcast(weights)
+    shared = texts.sparkSession.sparkContext.broadcast((weights, lexicon, by_code))
 
     def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        model, seen = MaxEnt(mass, shared.value.copy()), 0
+        start, lexicon, by_code = shared.value
+        model, seen = MaxEnt(lexicon.outcome_mass(), start.copy()), 0
         for chunk in chunks(batches):
-            tokens, codes, offsets = _tokenize(chunk["text"])
-            outcomes = alphabet.outcomes(tokens)[codes]
-            model.train(contexts(outcomes, offsets), outcomes)
-            seen += len(outcomes)
+            numbers, offsets = _numbers(chunk, by_code)
+            model.train(*_events(numbers, offsets, lexicon))
+            seen += len(numbers)
         if seen:
-            update = (model.weights - shared.value).astype(np.float16).reshape(_UPDATE_BLOCKS, -1)
+            update = (model.weights - start).astype(np.float16).reshape(_UPDATE_BLOCKS, -1)
             yield range(len(update)), [seen] * len(update), [part.tobytes() for part in update]
 
     def average(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -203,10 +266,10 @@ def _tokenize(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     )
 
 
-def _commonest(counts: DataFrame, limit: int) -> tuple[pa.Array, np.ndarray]:
-    """At most ``limit`` tokens of bounded length, and their counts."""
+def _commonest(counts: DataFrame, limit: int, value: str = "count") -> tuple[pa.Array, np.ndarray]:
+    """At most ``limit`` tokens of bounded length, and their column ``value``."""
     top = most_frequent(counts.where(F.octet_length("token") <= _MAX_CARRIED_BYTES), "token", limit)
-    return top["token"].combine_chunks(), top["count"].to_numpy()
+    return top["token"].combine_chunks(), top[value].to_numpy()
 
 
 def _sort_keys(tokens: pa.Array) -> np.ndarray:

@@ -1,16 +1,17 @@
 """The arithmetic of a hashed maximum-entropy model with a class-factored softmax.
 
 Outcomes are numbered so that ``outcome // WIDTH`` is the class and ``outcome % WIDTH`` the member,
-and an outcome's probability is that of its class times that of the member within the class. For
-either choice, each feature of the context hashes to one row of ``WIDTH`` weights, and the rows are
-added to the log prior (Mikolov et al., 2011).
+and an outcome's probability is that of its class times that of the member within the class. Further
+choices tell the tokens of one outcome apart. For every choice, each feature of the context hashes
+to one row of ``WIDTH`` weights, and the rows are added to the log prior (Mikolov et al., 2011).
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import chain
 
 import numpy as np
 
@@ -29,18 +30,34 @@ _SUM = np.ones(WIDTH, np.float32)
 _RUNNING_SUM = np.triu(np.ones((WIDTH, WIDTH), np.float32))
 
 
-def contexts(outcomes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """One row per feature, with its value before each token. No feature reaches across texts."""
+def contexts(numbers: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """One row per feature, with its hash before each token. No feature reaches across texts."""
     place = arrays.places(offsets)
     earlier = {
-        back: np.where(place < back, OUTCOMES, np.roll(outcomes, back)).astype(np.uint32)
+        back: np.where(place < back, 0, np.roll(numbers, back) + 1).astype(np.uint64)
         for back in set().union(*FEATURES)
     }
-    values = np.zeros((len(FEATURES), len(outcomes)), np.uint32)
+    values = np.zeros((len(FEATURES), len(numbers)), np.uint64)
     for feature, distances in enumerate(FEATURES):
         for back in distances:
-            values[feature] = values[feature] * (OUTCOMES + 1) + earlier[back]
-    return values
+            values[feature] = arrays.scramble(values[feature] + earlier[back])
+    return values.astype(np.uint32)
+
+
+@dataclass(frozen=True)
+class Choice:
+    """One level of the softmax, whose nodes have up to ``WIDTH`` branches.
+
+    Attributes:
+        tokens, nodes, taken: The places of the tokens that get here, their nodes and branches.
+        names, mass: For each node, a number that is its alone and the prior mass of its branches.
+    """
+
+    tokens: np.ndarray
+    nodes: np.ndarray
+    taken: np.ndarray
+    names: np.ndarray
+    mass: np.ndarray
 
 
 @dataclass
@@ -53,51 +70,63 @@ class MaxEnt:
     def __post_init__(self) -> None:
         # An unpickled array has a dtype object of its own, on which add.at is twenty times slower.
         self.weights = self.weights.view(np.float32)
-        by_class = self.prior.reshape(WIDTH, WIDTH)
-        choices = np.vstack([by_class, by_class.sum(axis=1)])
-        self._log_priors = np.log(choices / choices.sum(axis=1, keepdims=True)).astype(np.float32)
 
     @cached_property
     def _visits(self) -> np.ndarray:
         return np.full(self.weights.size, _PRIOR_VISITS, np.float32)
 
-    def log_probabilities(self, context: np.ndarray, outcomes: np.ndarray) -> np.ndarray:
+    def log_probabilities(
+        self, context: np.ndarray, outcomes: np.ndarray, further: Iterable[Choice] = ()
+    ) -> np.ndarray:
         result = np.zeros(len(outcomes))
-        for start in range(0, len(outcomes), _BATCH):
-            batch = slice(start, start + _BATCH)
-            for _, odds, taken in self._choices(context[:, batch], outcomes[batch]):
-                result[batch] += np.log(odds.take(_ROW_STARTS[: len(taken)] + taken) / (odds @ _SUM))
+        for tokens, _, odds, taken in self._batches(context, outcomes, further):
+            result[tokens] += np.log(odds.take(_ROW_STARTS[: len(taken)] + taken) / (odds @ _SUM))
         return result
 
-    def train(self, context: np.ndarray, outcomes: np.ndarray) -> None:
+    def train(
+        self, context: np.ndarray, outcomes: np.ndarray, further: Iterable[Choice] = ()
+    ) -> None:
         """One pass of stochastic gradient ascent, in batches drawn from all over the input.
 
         The gradient is the observed choice minus the expected one. One draw from the softmax stands
         in for the expectation without bias, so a token changes two weights of a row and not all.
         """
         random = np.random.default_rng(int(outcomes.sum()))
-        batches = -(-len(outcomes) // _BATCH)
-        for first in range(batches):
-            batch = slice(first, None, batches)
-            for rows, odds, taken in self._choices(context[:, batch].copy(), outcomes[batch]):
-                running = odds @ _RUNNING_SUM
-                passed = running < running[:, -1:] * random.random((len(taken), 1), np.float32)
-                drawn = np.bitwise_count(np.packbits(passed).view(f"u{WIDTH // 8}"))
-                self._ascend(rows * WIDTH + taken, rows * WIDTH + np.minimum(drawn, WIDTH - 1))
-
-    def _choices(
-        self, context: np.ndarray, outcomes: np.ndarray
-    ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """For the class and then the member: the rows used, the odds and the choices made."""
-        block = len(self.weights) // len(FEATURES)
-        classes, members = np.divmod(outcomes.astype(np.uint32), WIDTH)
-        for choice, taken in ((np.full_like(classes, WIDTH), classes), (classes, members)):
-            hashed = (context * (WIDTH + 1) + choice) * np.uint32(2654435761)
-            rows = (hashed * np.int64(block) >> 32) + block * np.arange(len(FEATURES))[:, None]
-            logits = self._log_priors.take(choice, axis=0)
-            for feature_rows in rows:
-                logits += self.weights.take(feature_rows, axis=0)
-            yield rows, np.exp(logits.clip(-40, 40, out=logits), out=logits), taken
+        for _, rows, odds, taken in self._batches(context, outcomes, further):
+            running = odds @ _RUNNING_SUM
+            passed = running < running[:, -1:] * random.random((len(taken), 1), np.float32)
+            drawn = np.bitwise_count(np.packbits(passed).view(f"u{WIDTH // 8}"))
+            self._ascend(rows * WIDTH + taken, rows * WIDTH + np.minimum(drawn, WIDTH - 1))
+
+    def _choices(self, outcomes: np.ndarray) -> Iterator[Choice]:
+        """The choice of the class, and that of the member."""
+        tokens, by_class = np.arange(len(outcomes)), self.prior.reshape(WIDTH, WIDTH)
+        classes, members = np.divmod(outcomes, WIDTH)
+        root = np.zeros_like(classes)
+        yield Choice(tokens, root, classes, np.array([WIDTH]), by_class.sum(axis=1)[None])
+        yield Choice(tokens, classes, members, np.arange(WIDTH), by_class)
+
+    def _batches(
+        self, context: np.ndarray, outcomes: np.ndarray, further: Iterable[Choice]
+    ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+        """For each batch of each choice: its tokens, the rows used, the odds and the branches."""
+        block = len(self.weights) // len(context)
+        for choice in chain(self._choices(outcomes), further):
+            keys = arrays.scramble(choice.names.astype(np.uint64)) >> np.uint64(32)
+            keys = keys.astype(np.uint32)
+            shares = (choice.mass / choice.mass.sum(axis=1, keepdims=True)).astype(np.float32)
+            with np.errstate(divide="ignore"):
+                log_priors = np.log(shares)
+            batches = -(-len(choice.tokens) // _BATCH)
+            for first in range(batches):
+                tokens, nodes = choice.tokens[first::batches], choice.nodes[first::batches]
+                hashed = (context.take(tokens, axis=1) ^ keys[nodes]) * np.uint32(2654435761)
+                rows = (hashed * np.int64(block) >> 32) + block * np.arange(len(context))[:, None]
+                logits = log_priors.take(nodes, axis=0)
+                for feature_rows in rows:
+                    logits += self.weights.take(feature_rows, axis=0)
+                odds = np.exp(logits.clip(-40, 40, out=logits), out=logits)
+                yield tokens, rows, odds, choice.taken[first::batches]
 
     def _ascend(self, observed: np.ndarray, drawn: np.ndarray) -> None:
         """A weight's step shrinks with its visits, which measure the curvature along it."""
