@@ -1,10 +1,11 @@
 """Text signals and line removal on cases worked by hand."""
 
+import random
 import re
 
 import pytest
 
-from tests.llm.support import by_id, documents
+from tests.llm.support import by_id, documents, prose
 from tests.support import assert_rows
 from wattledger.llm import queries
 from wattledger.llm.quality import remove_frequent_lines, text_signals
@@ -52,6 +53,16 @@ def test_lines_above_the_limits_go_and_depleted_documents_are_marked(
     ]
 
 
+def test_boilerplate_goes_on_a_large_host_and_short_lines_only_by_their_share(spark):
+    rng = random.Random(9)
+    notice, quoted = prose(rng, 30), prose(rng, 30)
+    shared = [notice] * 5 + ["Read more"] * 21 + [quoted] * 4 + ["Oh, yes."] * 19 + [""] * 1951
+    rows = [(number, "hot", f"{prose(rng, 5)}\n{line}") for number, line in enumerate(shared)]
+    found = by_id(remove_frequent_lines(spark.createDataFrame(rows, ["doc_id", "source", "text"])))
+    assert [row["doc_id"] for row in found if row["n_removed_lines"]] == list(range(26))
+    assert [row["doc_id"] for row in found if row["depleted"]] == list(range(26))
+
+
 def test_no_python_runs_on_the_executors(spark, small_source, capsys):
     queries.quality_verdicts(spark, small_source).explain("formatted")
     assert not re.search("Python|Pandas|Arrow|RDD", capsys.readouterr().out)

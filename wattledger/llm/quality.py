@@ -59,13 +59,16 @@ def remove_frequent_lines(
     max_share: float = 0.01,
     min_words: int = 20,
     min_kept_share: float = 0.25,
+    short_line_bytes: int = 15,
 ) -> DataFrame:
     """Remove the lines that a host repeats across documents, and reject what is depleted by that.
 
     Lines are compared by a hash of their letters in lower case, with every number as 0, or of their
     symbols if that is all they have. A line goes if it stands in more than ``max_documents`` of its
-    host's documents and in more than ``max_share`` of them. Exact copies count as one document:
-    copying a text does not make its lines boilerplate. Blank lines always stay.
+    host's documents, however large the host is. Only lines of up to ``short_line_bytes`` in that
+    form, about three words, also recur by chance; they must stand in more than ``max_share`` of the
+    documents as well. Exact copies count as one document: copying a text does not make its lines
+    boilerplate. Blank lines always stay.
 
     Adds ``clean_text``, ``n_removed_lines``, ``n_removed_words`` and ``depleted``: lines were
     removed, and fewer than ``min_words`` words or less than ``min_kept_share`` of them remain.
@@ -84,10 +87,12 @@ def remove_frequent_lines(
     keys = ["host", "content", "salt"]
     lines = materialize(
         docs.select(*identity, F.posexplode(F.split(whole_text(), "\n")).alias("number", "line"))
+        .withColumn("form", _normalized(F.col("line")))
         .select(
             *keys,
             "number",
-            F.xxhash64(_normalized(F.col("line"))).alias("line"),
+            F.xxhash64("form").alias("line"),
+            (F.octet_length("form") <= short_line_bytes).alias("short"),
             F.regexp_count("line", F.lit(_WORD)).alias("words"),
         )
     ).where(F.col("words") > 0)
@@ -95,11 +100,11 @@ def remove_frequent_lines(
     documents = F.count_distinct("content")
     sizes = materialize(lines.groupBy("host").agg(documents.alias("host_documents")))
     frequent = materialize(
-        lines.groupBy("host", "line")
+        lines.groupBy("host", "line", "short")
         .agg(documents.alias("documents"))
         .where(F.col("documents") > max_documents)
         .join(sizes, "host")
-        .where(F.col("documents") > max_share * F.col("host_documents"))
+        .where(~F.col("short") | (F.col("documents") > max_share * F.col("host_documents")))
         .select("host", "line", F.lit(True).alias("frequent"))
     )
     removals = materialize(
