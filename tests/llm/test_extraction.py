@@ -65,6 +65,23 @@ def test_neither_copies_nor_an_odd_page_change_what_is_template(spark):
     assert texts[22:] == ["Same story"] * 9
 
 
+@pytest.mark.parametrize("partitions", [1, 7])
+@pytest.mark.parametrize(("blocks", "layouts"), [(600, 1), (200, 6), (100, 36)])
+def test_template_text_is_recognised_on_hosts_with_huge_or_many_layouts(
+    spark, blocks, layouts, partitions
+):
+    made, rows = list(site("opaque", 36)), []
+    for number, (html, _) in enumerate(made):
+        rng = random.Random(number * layouts // len(made))
+        names = ["".join(rng.choices("bcdfgh", k=12)) for _ in range(blocks)]
+        spacers = "".join(f"<div class={name}></div>" for name in names)
+        notice = f"<div class=e{'uvwxyz'[number // 6]}>"
+        rows.append((number, "//a/", spacers + html.replace("<div class=e>", notice)))
+    pages = spark.createDataFrame(rows, ["id", "url", "html"]).repartition(partitions)
+    assert [row["text"] for row in by_id(extract_main_text(pages), "id")] == [t for _, t in made]
+    assert Term.from_json(infer_wrappers(pages).first().wrapper).pages == len(made)
+
+
 def test_mismatches_become_slots_options_and_repeats(spark):
     htmls = [
         "<nav>x</nav><h1>A</h1><dl><dt>a<dd>b</dl><p>one</p>",

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
-from functools import reduce
 from itertools import groupby, islice
 from operator import itemgetter
 
@@ -11,7 +11,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattledger.llm.batches import Columns, annotate, chunks, map_batches, unpack, whole_text
+from wattledger.llm.batches import (
+    Columns,
+    annotate,
+    chunks,
+    map_batches,
+    map_chunks,
+    unpack,
+    whole_text,
+)
 from wattledger.llm.markup import parse
 from wattledger.llm.wrappers import Term, align, expression, main_text
 from wattledger.operators.joins import Salts, broadcast_if_small
@@ -27,15 +35,15 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
 
     Each task aligns all its pages of a host, one after another, and only the resulting wrappers are
     shuffled. They are aligned with each other in two rounds, so a huge host never meets in one
-    task. A page so irregular that it would make the wrapper unwieldy does not widen it. Pages
-    without a host or HTML teach nothing.
+    task. Every page adds its terms and votes, however large the wrapper becomes. Pages without a
+    host or HTML teach nothing.
     """
 
     def of_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        wrappers: dict[str, Term | None] = {}
+        wrappers: dict[str, _Pile] = defaultdict(_Pile)
         for chunk in chunks(batches):
             for host, html in zip(*chunk.to_pydict().values()):
-                wrappers[host] = _widened(wrappers.get(host), expression(parse(html)))
+                wrappers[host].add(expression(parse(html)))
             if len(wrappers) > _HOSTS_IN_MEMORY:
                 yield from _as_rows(wrappers.items())
                 wrappers.clear()
@@ -59,8 +67,15 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> Da
     regions that tie the first is taken. Repeated rows stay, an empty table stays empty, and a
     column already named ``text`` is replaced.
     """
-    learned = infer_wrappers(pages) if wrappers is None else wrappers
-    stored = materialize(learned.select("host", "wrapper"))
+
+    def shared(chunk: pa.RecordBatch) -> Columns:
+        whole = map(Term.from_json, chunk["wrapper"].to_pylist())
+        return chunk["host"], [wrapper.shared().to_json() for wrapper in whole]
+
+    learned = (infer_wrappers(pages) if wrappers is None else wrappers).select("host", "wrapper")
+    if wrappers is None:
+        learned = map_chunks(learned, "host string, wrapper string", shared)
+    stored = materialize(learned)
     packed = pages.select(F.struct("*").alias("row"), _host())
     lookup = broadcast_if_small(stored)
     salts = Salts.of(packed, "host") if lookup is stored else Salts("host", {})
@@ -90,7 +105,7 @@ def _merged(wrappers: DataFrame, salt: Column) -> DataFrame:
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         rows = (row for chunk in chunks(batches) for row in chunk.to_pylist())
         yield from _as_rows(
-            (host, reduce(_widened, (Term.from_json(row["wrapper"]) for row in group)))
+            (host, _Pile(Term.from_json(row["wrapper"]) for row in group))
             for (host, _), group in groupby(rows, itemgetter("host", "salt"))
         )
 
@@ -98,14 +113,36 @@ def _merged(wrappers: DataFrame, salt: Column) -> DataFrame:
     return map_batches(dealt.sortWithinPartitions(*dealt.columns), _SCHEMA, merge)
 
 
-def _widened(wrapper: Term | None, new: Term) -> Term | None:
-    both = align(new, wrapper) if wrapper else new
-    for term in both.walk():
-        term.captures = []
-    return wrapper if both.is_unwieldy() else both
+class _Pile:
+    """Wrappers that await their alignment, each over twice as large as the next.
 
+    Aligning like sizes keeps the work near linear even if every page adds terms of its own.
+    """
 
-def _as_rows(wrappers: Iterable[tuple[str, Term | None]]) -> Iterator[Columns]:
-    rows = ((host, wrapper.to_json(), str(wrapper)) for host, wrapper in wrappers if wrapper)
+    def __init__(self, wrappers: Iterable[Term] = ()) -> None:
+        self._layers: list[tuple[int, Term]] = []
+        for wrapper in wrappers:
+            self.add(wrapper)
+
+    def add(self, new: Term) -> None:
+        size = 0
+        for size, term in enumerate(new.walk(), 1):
+            term.captures = []
+        while self._layers and self._layers[-1][0] <= 2 * size:
+            new = align(new, self._layers.pop()[1])
+            size = sum(1 for _ in new.walk())
+        self._layers.append((size, new))
+
+    def aligned(self) -> Term:
+        """Empty the pile into one wrapper."""
+        _, wrapper = self._layers.pop()
+        while self._layers:
+            wrapper = align(wrapper, self._layers.pop()[1])
+        return wrapper
+
+
+def _as_rows(piles: Iterable[tuple[str, _Pile]]) -> Iterator[Columns]:
+    wrappers = ((host, pile.aligned()) for host, pile in piles)
+    rows = ((host, wrapper.to_json(), str(wrapper)) for host, wrapper in wrappers)
     while some := list(islice(rows, _HOSTS_IN_MEMORY)):
         yield list(zip(*some))

@@ -4,12 +4,16 @@ A page starts as an expression in which adjacent repeats are folded. Aligning it
 of earlier pages resolves each mismatch in one of three ways: differing texts become a slot, a
 differing number of like parts becomes a repeated group, and a part that only one side has becomes
 optional. Extraction is the same alignment, after which the slots hold the page's texts.
+
+A long list of siblings is generalised to one repeated group of optional parts, which matches them in
+any order. It is aligned by label in linear time, and every part keeps its own slots and votes.
 """
 
 from __future__ import annotations
 
 import json
 import zlib
+from collections import defaultdict, deque
 from collections.abc import Iterator
 from dataclasses import dataclass, field, replace
 from difflib import SequenceMatcher
@@ -21,7 +25,8 @@ SLOT, GROUP, FURNITURE = "#text", "#group", "#furniture"
 _LAYOUT = frozenset("article body center div main section table tbody td tr".split())
 _LISTS = frozenset("div ol section ul".split())
 _MAX_GROUP = 4
-_MAX_TERMS = 500
+_MAX_ORDERED_PARTS = 64
+_MAX_FOLDED_TERMS = 500
 # A text is part of the template if most pages have it, and at least this many different ones.
 _TEMPLATE_PAGES = 3
 
@@ -34,6 +39,7 @@ class Term:
         label: Terms align if their labels are equal.
         usual, lead: The checksum of the text that wins a running majority vote, and by how much.
         witnesses: The checksums of a few different pages that have this text.
+        unordered: Whether the parts may come in any order.
         captures: The texts that the current page has in a slot.
     """
 
@@ -48,10 +54,12 @@ class Term:
     usual: int = 0
     lead: int = 0
     witnesses: list[int] = field(default_factory=list)
+    unordered: bool = False
     captures: list[Text] = field(default_factory=list)
 
     def __str__(self) -> str:
         inner = "".join(map(str, self.parts))
+        inner = f"({inner})+" if self.unordered else inner
         forms = {SLOT: SLOT, GROUP: inner, FURNITURE: f"<{self.label}/>"}
         text = forms.get(self.kind, f"<{self.label.partition('>')[0]}>{inner}</{self.kind}>")
         mark = ("", "?", "+", "*")[self.optional + 2 * self.repeated]
@@ -63,13 +71,19 @@ class Term:
             yield from part.walk()
 
     def is_unwieldy(self) -> bool:
-        """Whether it has so many terms that aligning more with it would take quadratic time."""
-        return any(islice(self.walk(), _MAX_TERMS, None))
+        """Whether it has so many terms that further like siblings had better stay beside it."""
+        return any(islice(self.walk(), _MAX_FOLDED_TERMS, None))
+
+    def shared(self) -> Term:
+        """Without the unordered parts that only one page has; that page brings them itself."""
+        parts = [part.shared() for part in self.parts if part.pages > 1 or not self.unordered]
+        return replace(self, parts=parts)
 
     def to_json(self) -> str:
         def plain(term: Term) -> list:
             counts = term.pages, term.chars, term.link_chars, term.usual, term.lead, term.witnesses
-            return [term.kind, term.label, term.parts, term.optional, term.repeated, *counts]
+            shape = term.kind, term.label, term.parts, term.optional, term.repeated
+            return [*shape, *counts, term.unordered]
 
         return json.dumps(self, default=plain, separators=(",", ":"))
 
@@ -95,6 +109,7 @@ def align(page: Term, wrapper: Term, same_page: bool = False) -> Term:
     """Generalise ``page`` in place until it also matches all that ``wrapper`` does."""
     page.optional |= wrapper.optional
     page.repeated |= wrapper.repeated
+    page.unordered |= wrapper.unordered
     page.pages += 0 if same_page else wrapper.pages
     page.chars += wrapper.chars
     page.link_chars += wrapper.link_chars
@@ -110,6 +125,9 @@ def align(page: Term, wrapper: Term, same_page: bool = False) -> Term:
         return page
     groups = {part.label for part in own + other if part.kind == GROUP}
     own, other, page.parts = _grouped(own, groups), _grouped(other, groups, fold=False), []
+    if page.unordered or max(len(own), len(other)) > _MAX_ORDERED_PARTS:
+        page.unordered, page.parts = True, _aligned_by_label(own, other, same_page)
+        return page
     for step, *bounds in SequenceMatcher(None, _labels(own), _labels(other)).get_opcodes():
         mine, theirs = own[bounds[0] : bounds[1]], other[bounds[2] : bounds[3]]
         if step == "equal":
@@ -159,6 +177,20 @@ def _folded(node: Element | Text) -> Term:
     return Term(node.tag, label, parts)
 
 
+def _aligned_by_label(own: list[Term], other: list[Term], same_page: bool) -> list[Term]:
+    """Align the n-th part of a label with the other side's n-th, wherever the two stand."""
+    waiting = defaultdict(deque)
+    for part in own:
+        waiting[part.kind, part.label].append(part)
+    parts = list(own)
+    for part in other:
+        if counterparts := waiting.get((part.kind, part.label)):
+            align(counterparts.popleft(), part, same_page)
+        else:
+            parts.append(part)
+    return [part if part.optional else replace(part, optional=True) for part in parts]
+
+
 def _append_or_repeat(parts: list[Term], term: Term) -> None:
     if _labels(parts[-1:]) == _labels([term]) and not parts[-1].is_unwieldy():
         align(parts[-1], term, same_page=True).repeated = True
@@ -187,7 +219,10 @@ def _grouped(parts: list[Term], labels: set[str], fold: bool = True) -> list[Ter
     while start < len(parts):
         runs = (parts[start : start + width] for width in range(2, _MAX_GROUP + 1))
         run = next((run for run in runs if _group_label(run) in labels), None)
-        term = Term(GROUP, _group_label(run), run) if run else parts[start]
+        if run:
+            term = Term(GROUP, _group_label(run), run, pages=max(part.pages for part in run))
+        else:
+            term = parts[start]
         start += len(run) if run else 1
         if fold and term.kind == GROUP:
             _append_or_repeat(grouped, term)
