@@ -66,6 +66,18 @@ def test_held_out_documents_are_classified_well(spark, sample_tables):
     assert hits / (hits + pairs.count((0, 1))) > 0.93
 
 
+def test_one_insult_is_not_diluted_by_a_long_text(spark, sample_tables):
+    source = str(sample_tables / "sf0.1")
+    fitted = fit_toxicity(queries.read_corpus(spark, source), queries.read_labels(spark, source))
+    # Random letters would spell some of the learned stems by chance.
+    clean = prose(random.Random(4), 20_000, "the river and a garden in calm morning light".split())
+    # The insult is made up for the test.
+    insult = "You are an idiot."
+    calm, toxic = by_id(score_toxicity(documents(spark, [clean, f"{clean} {insult}"]), fitted))
+    assert (calm["predicted"], toxic["predicted"]) == (0, 1)
+    assert [toxic["text"][s["start"] : s["end"]] for s in toxic["offending"]] == [insult]
+
+
 def test_the_training_sample_keeps_both_bounds(spark):
     docs = documents(spark, ["x" * 1000] * 50)
     known = labels(spark, [1] * 80).withColumnRenamed("toxic", "label")

@@ -7,7 +7,8 @@ which the noisy-or simply adds up.
 
 Left at that, one ambiguous word in a long clean text would count as much as in a short insult. So
 all hazards of a document are scaled by one factor that depends on its evidence and its length. The
-factor is fitted under the same likelihood, on documents that the sentence model has not seen.
+factor is fitted under the same likelihood, on documents that the sentence model has not seen. It
+never takes a document below its strongest sentence, so clean text cannot dilute an insult.
 """
 
 from __future__ import annotations
@@ -98,7 +99,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.3
     ``threshold`` on, ``n_sentences`` and ``offending``. That lists, for toxic documents, the
     sentences that reach the threshold themselves or half the score of the worst one, each with its
     ``start`` and ``end`` in code points from 0 and its ``score``. Sentences that tie are all
-    listed.
+    listed. ``score`` is at least what the sentence model gives the strongest sentence.
 
     A null or empty text, or one without words, scores 0. Repeated rows stay and score alike, an
     empty table stays empty, and columns that have the names of the added ones are replaced.
@@ -115,10 +116,11 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.3
         hazards = np.logaddexp(0, logits) * worded
         counts, total = arrays.run_sums(worded, offsets), arrays.run_sums(hazards, offsets)
         context = _context(total - counts * np.logaddexp(0, model.bias), counts)
-        scaled = _scaled_hazard(context, model.scaling) * (counts > 0)
+        owner, strongest = arrays.owners(offsets), np.zeros(len(chunk))
+        np.maximum.at(strongest, owner, hazards)
+        scaled = np.maximum(_scaled_hazard(context, model.scaling) * (counts > 0), strongest)
         scores = -np.expm1(-scaled)
 
-        owner = arrays.owners(offsets)
         own = -np.expm1(-hazards * (scaled / np.maximum(total, 1e-300))[owner])
         worst = np.zeros(len(chunk))
         np.maximum.at(worst, owner, own)
