@@ -66,6 +66,19 @@ def test_an_unreachable_target_is_approached_and_reported(docs, classifier):
     assert shares(rows)["sea"] < shares(rows)["sky"] < 1
 
 
+def test_a_scarce_domain_is_repeated_until_it_has_its_share(docs, classifier, caplog):
+    scarce = docs.where("doc_id < 200 AND (doc_id % 4 > 0 OR doc_id < 12)")
+    mixture = mixing.fit_mixture(scarce, classifier, {"sea": 1, "sky": 1})
+    rows = by_id(mixing.mixing_rates(scarce, mixture))
+    assert shares(rows) == pytest.approx({"sea": 0.5, "sky": 0.5}, abs=1e-3)
+    assert "misses its targets" not in caplog.text
+
+
+def test_a_missed_target_is_logged(docs, classifier, caplog):
+    mixing.fit_mixture(docs, classifier, {"sky": 1}, max_rate=1.5, max_steps=1)
+    assert "misses its targets" in caplog.text
+
+
 def test_without_labels_all_rates_are_equal(spark, docs):
     blind = mixing.fit_domain_classifier(docs, spark.createDataFrame([], "doc_id long, domain int"))
     rows = by_id(mixing.mixing_rates(docs, mixing.fit_mixture(docs, blind, {"sky": 1})))

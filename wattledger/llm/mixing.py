@@ -7,6 +7,8 @@ rates are fitted by nonnegative least squares so that these totals meet the targ
 
 from __future__ import annotations
 
+import logging
+import math
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, replace
 
@@ -32,6 +34,8 @@ _BUCKET_BITS = 9
 _FEATURES = (1 << _BUCKET_BITS) + 1
 _SCHEMA = "n_tokens long, posterior map<string, double>, rate double, copies int"
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class DomainClassifier:
@@ -116,9 +120,9 @@ def fit_mixture(
     classifier: DomainClassifier,
     weights: Mapping[str, float],
     epochs: float = 1.0,
-    max_rate: float = 8.0,
+    max_rate: float = math.inf,
     tolerance: float = 1e-4,
-    max_steps: int = 50,
+    max_steps: int | None = None,
 ) -> Mixture:
     """Fit rates at which the domains share ``epochs`` times the corpus's tokens by ``weights``.
 
@@ -127,9 +131,10 @@ def fit_mixture(
     whitened by how much the domains overlap, so that a step of length 1 is safe and nearly exact.
 
     A domain without a weight has the target 0. Weights of domains that the classifier does not know
-    are left out, and if none remains the domains keep their natural shares. Targets that no rates
-    up to ``max_rate`` can meet are approached in the least-squares sense; ``expected`` tells how
-    closely.
+    are left out, and if none remains the domains keep their natural shares. Rates and steps are
+    unlimited unless ``max_rate`` or ``max_steps`` is given. Targets that no rates can meet are
+    approached in the least-squares sense until the totals stop moving; a warning and ``expected``
+    tell how closely.
     """
     if min([*weights.values(), epochs, max_rate]) < 0:
         raise ValueError("Weights, epochs and max_rate must not be negative.")
@@ -152,7 +157,7 @@ def fit_mixture(
         whitening = np.linalg.inv(overlap + 1e-4 * total * np.eye(size))
         now = before = mixture.start * natural
         streak = 0
-        for _ in range(max_steps):
+        while max_steps is None or len(mixture.steps) < max_steps:
             if np.abs(now - targets).max() <= tolerance * targets.sum():
                 break
             momentum = streak / (streak + 3)
@@ -163,6 +168,11 @@ def fit_mixture(
                 break
             # Momentum starts afresh once it carries the totals uphill.
             streak = 0 if direction @ (now - before) > 0 else streak + 1
+    gaps = np.abs(now - targets)
+    if gaps.max() > tolerance * targets.sum():
+        worst = gaps.argmax()
+        message = "The mixture misses its targets: %s gets %.0f tokens instead of %.0f."
+        _log.warning(message, classifier.domains[worst], now[worst], targets[worst])
     return replace(mixture, targets=targets, expected=now)
 
 
