@@ -13,11 +13,22 @@ from pyspark.sql import functions as F
 _QUOTED_FIELD = r'"(?:[^"]++|"")*+"'
 
 
-def split_records(content: Column, separator: str) -> Column:
-    """A whole file's records: its lines, except that a quoted field may span several."""
+def opens_field(line: Column, separator: str) -> Column:
+    """Whether a line that begins a record ends within a quoted field."""
     mark = re.escape(separator)
-    field = rf"(?>{_QUOTED_FIELD}(?={mark}|\r?\n|\z)\r?|[^{mark}\n]*+)"
-    return F.regexp_extract_all(content, F.lit(rf"({field}(?:{mark}{field})*+)(?:\n|\z)"))
+    field = rf"(?>{_QUOTED_FIELD}(?={mark})|[^{mark}]*+)"
+    unclosed = r'"(?:[^"]++|"")*+\z'
+    return line.rlike(rf"\A(?:(?!{unclosed}){field}{mark})*+{unclosed}")
+
+
+def closes_field(line: Column, separator: str) -> Column:
+    """Whether a line that begins within a quoted field brings that field to a proper end."""
+    return line.rlike(rf'\A(?:[^"]++|"")*+"(?:{re.escape(separator)}|\r?\z)')
+
+
+def has_lone_quote(line: Column) -> Column:
+    """Whether the line has a quote that is not doubled, so that no quoted field can hold it all."""
+    return F.replace(line, F.lit('""')).contains('"')
 
 
 def has_open_quote(line: Column) -> Column:

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wattledger.functions import csv_text
@@ -48,21 +48,22 @@ def read_feed_folder(spark: SparkSession, path: str) -> DataFrame:
     ``value``, and was ``fetched_at`` the time its file was written. Any other row has a ``reason``
     and its ``line``.
 
-    Files are read line by line, so a huge one is split between tasks. Only a file in which some
-    line leaves a quote open is read whole, to tell text that spans lines from a stray quote.
+    Files are read line by line, so a huge one is split between tasks. In a file where some line
+    leaves a quote open, the lines of a quoted field are joined again; a stray quote joins nothing.
     """
     scan, line = spark.read.text(path, lineSep="\n"), F.col("line")
-    records = _records(scan, F.col("value"))
+    lines = _lines(scan)
+    trimmed = F.rtrim(line, F.lit("\r"))
+    headers = _headers(lines.withColumn("line", trimmed))
     # Stored, the layouts have a known size, so Spark broadcasts them unless there are too many.
-    layouts = materialize(_with_layout(with_unseen_files(_headers(records), scan)))
+    layouts = materialize(_with_layout(with_unseen_files(headers, scan)))
 
-    # These are part of the listing, which planning the scan has already brought here.
-    spanning = [name for (name,) in layouts.where("has_open_quote").select("file_name").collect()]
-    if spanning:
-        whole = spark.read.text(path, wholetext=True)
-        whole = whole.where(F.col("_metadata.file_path").isin(spanning))
-        joined_up = _records(whole, F.explode(csv_text.split_records(F.col("value"), ",")))
-        records = records.where(~F.col("file_name").isin(spanning)).unionByName(joined_up)
+    spanning = layouts.where("has_open_quote").select("file_name")
+    if not spanning.isEmpty():
+        joined_up = _joined_up(_numbered(lines, spanning))
+        others = lines.join(spanning, "file_name", "anti").select(joined_up.columns)
+        lines = others.unionByName(joined_up)
+    records = lines.select("file_name", "fetched_at", trimmed.alias("line"))
 
     usable = F.col("feed").isNotNull()
     body = records.join(layouts.where(usable), "file_name").where(~line.isin("", F.col("header")))
@@ -75,13 +76,74 @@ def read_feed_folder(spark: SparkSession, path: str) -> DataFrame:
     return _check_records(body).unionByName(rejected_headers, allowMissingColumns=True)
 
 
-def _records(scan: DataFrame, text: Column) -> DataFrame:
+def _lines(scan: DataFrame) -> DataFrame:
     return scan.select(
         F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_modification_time").alias("fetched_at"),
         F.col("_metadata.file_block_start").alias("split_start"),
-        text.alias("line"),
-    ).withColumn("line", F.rtrim("line", F.lit("\r")))
+        F.col("value").alias("line"),
+    )
+
+
+def _numbered(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """The lines of some files, each with its ``number`` within its file."""
+    split = ["file_name", "split_start"]
+    placed = lines.withColumn("id", F.monotonically_increasing_id())
+    stored = materialize(placed.join(files, "file_name", "semi"))
+    so_far = F.sum("size").over(Window.partitionBy("file_name").orderBy("split_start"))
+    shifts = materialize(
+        stored.groupBy(split)
+        .agg(F.count("*").alias("size"), F.max("id").alias("last"))
+        .select(*split, (so_far - F.col("last")).alias("shift"))
+    )
+    number = (F.col("id") + F.col("shift")).alias("number")
+    return stored.join(shifts, split).select("file_name", "fetched_at", "line", number)
+
+
+def _joined_up(lines: DataFrame) -> DataFrame:
+    """The records of numbered lines: each line, except that a quoted field may span several."""
+    members = _spans(lines).select(
+        "file_name", "record", F.explode(F.sequence("first", "last")).alias("number")
+    )
+    members, place = materialize(members), ["file_name", "number"]
+    parts = F.sort_array(F.collect_list(F.struct("number", "line")))
+    spanning = (
+        lines.join(members, place)
+        .groupBy("file_name", "fetched_at", "record")
+        .agg(F.array_join(parts["line"], "\n").alias("line"))
+    )
+    return lines.join(members, place, "anti").drop("number").unionByName(spanning.drop("record"))
+
+
+def _spans(lines: DataFrame) -> DataFrame:
+    """The ``first`` and ``last`` line of each ``record`` that has several.
+
+    Only lines with a lone quote matter. Each either settles whether a field is open at its end, or
+    passes that state on from the one before, or turns it round. So the state after a line is the
+    last settled one, turned as often as the lines since then say.
+    """
+    line, opens, reopens = F.col("line"), F.col("opens"), F.col("reopens")
+    order = Window.partitionBy("file_name").orderBy("number")
+    so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    settles = ~F.col("closes") | (opens == reopens)
+    settled = F.last(F.when(settles, opens.cast("int") + F.col("turns")), True).over(so_far)
+    return (
+        lines.where(csv_text.has_lone_quote(line))
+        .select(
+            "file_name",
+            "number",
+            csv_text.opens_field(line, ",").alias("opens"),
+            csv_text.closes_field(line, ",").alias("closes"),
+            csv_text.opens_field(F.concat(F.lit('"'), line), ",").alias("reopens"),
+        )
+        .withColumn("turns", F.count_if(~settles & opens).over(so_far))
+        .withColumn("is_open", (F.zeroifnull(settled) + F.col("turns")) % 2 == 1)
+        .withColumn("continues", F.col("closes") & F.lag("is_open", 1, False).over(order))
+        .withColumn("record", F.count_if(~F.col("continues")).over(so_far))
+        .groupBy("file_name", "record")
+        .agg(F.min("number").alias("first"), F.max("number").alias("last"))
+        .where(F.col("first") < F.col("last"))
+    )
 
 
 def _headers(lines: DataFrame) -> DataFrame:
