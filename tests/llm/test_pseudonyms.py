@@ -2,10 +2,12 @@
 
 import re
 from datetime import datetime
+from unittest.mock import Mock
 
 import pytest
 
 from tests.llm.support import by_id, documents
+from wattledger.llm import pseudonyms
 from wattledger.llm.pseudonyms import Feistel, pseudonymize
 
 VALUES = {
@@ -99,3 +101,14 @@ def test_texts_in_later_chunks_of_a_batch_come_through_intact(spark):
 def test_a_key_is_required(spark):
     with pytest.raises(ValueError, match="key"):
         pseudonymize(documents(spark, []), "")
+
+
+def test_long_prose_is_passed_over_without_missing_a_value(monkeypatch):
+    values = VALUES | {"a" * 64 + "@example.org": "email", "api_key = " + "abcdef" * 6: "secret"}
+    prose = " plain words: 1 or 2 of them" * 500 + ", "
+    patterns = Mock(wraps=pseudonyms._CANDIDATE)
+    monkeypatch.setattr(pseudonyms, "_CANDIDATE", patterns)
+    _, spans = pseudonyms._replace_all(prose + prose.join(values), Feistel(b"k"))
+    assert [kind for kind, _, _ in spans] == list(values.values())
+    assert not patterns.search.called
+    assert patterns.match.call_count <= 2 * len(values)

@@ -126,11 +126,11 @@ def pseudonymize(docs: DataFrame, key: str | bytes, inverse: bool = False) -> Da
 
 def _replace_all(text: str, cipher: Feistel) -> tuple[str, list[tuple[str, int, int]]]:
     parts, spans, copied, written, position = [], [], 0, 0, 0
-    while match := _CANDIDATE.search(text, position):
+    while match := _next_candidate(text, position):
         kind = match.lastgroup
         value, pseudonym = _longest_valid(kind, match[kind], cipher)
         if pseudonym is None:
-            position = match.start() + 1
+            position = match.end("skipped") + 1
             continue
         parts += [text[copied : match.start(kind)], pseudonym]
         start = written + match.start(kind) - copied
@@ -140,6 +140,16 @@ def _replace_all(text: str, cipher: Feistel) -> tuple[str, list[tuple[str, int,
     return "".join([*parts, text[copied:]]), spans
 
 
+def _next_candidate(text: str, position: int) -> re.Match | None:
+    """The patterns are slow on prose, so they are tried only just before a clue."""
+    while clue := _CLUE.search(text, position):
+        position = max(position, clue.start() - _REACH)
+        if match := _CANDIDATE.match(text, position):
+            return match
+        position += _REACH + 1
+    return None
+
+
 def _longest_valid(kind: str, value: str, cipher: Feistel) -> tuple[str, str | None]:
     """A number written in groups may have swallowed the next word, so try it shorter as well."""
     pattern, replace = _KINDS[kind]
@@ -263,7 +273,14 @@ _KINDS: dict[str, tuple[str, Callable[[str, Feistel], str | None]]] = {
 }
 # A run of hexadecimal digits is a secret only where it is called one.
 _LEADS = {"secret": r"""(?i:\w{0,32}?(?:token|secret|key|password))["']? ?[:=] ?["']?"""}
+# Every candidate holds one of these: an at sign, a calling code, two digits or an assigned secret.
+_CLUE = re.compile(
+    r"""[0-9@+:=](?:(?<=@)|(?<=\+)[1-9]|(?<=[0-9])\.?[0-9]|(?<=[:=]) ?["']?[0-9a-fA-F]{32})"""
+)
+# A candidate starts at most this far before its first clue. The longest way is a mailbox.
+_REACH = 64
 _CANDIDATE = re.compile(
+    rf"(?P<skipped>(?s:.{{0,{_REACH}}}?))"
     r"(?<![^\W_])(?<!\d\.)(?:"
     + "|".join(f"{_LEADS.get(kind, '')}(?P<{kind}>{form})" for kind, (form, _) in _KINDS.items())
     + r")(?:(?=T\d\d:)|(?![^\W_]|\.\d))",
