@@ -2,7 +2,9 @@
 
 import pyarrow as pa
 
+from tests.support import utc
 from wattledger.functions import market_xml
+from wattledger.sources import feed_csv
 
 
 def test_parsed_documents_are_handed_on_before_the_batch_ends():
@@ -15,3 +17,25 @@ def test_parsed_documents_are_handed_on_before_the_batch_ends():
         "doc_id": list(range(11)),
         "tag": [f"d{number}" for number in range(10)] + [None],
     }
+
+
+def test_mounted_exports_are_sparks_own_text_without_checksum_files(spark, tmp_path, monkeypatch):
+    def contents(folder):
+        files = sorted(folder.rglob("*.csv"))
+        return [(file.parent.name, file.read_bytes()) for file in files]
+
+    def by_spark(rows, folders, path):
+        feed_csv._writer(rows, folders).csv(str(path))
+
+    notes = ["", None, ' a "b", c ', "two\nlines", "é "]
+    rows = spark.createDataFrame(
+        [(area, utc(2024, 2, 5, n), note) for area in ("A", None) for n, note in enumerate(notes)],
+        "area string, ts timestamp, note string",
+    )
+    monkeypatch.setattr(feed_csv, "_ROWS_PER_FILE", 2)
+    feed_csv.write_feed_csv(rows, str(tmp_path / "direct"))
+    assert not list((tmp_path / "direct").rglob(".*"))
+    monkeypatch.setattr(feed_csv, "_write_mounted", by_spark)
+    feed_csv.write_feed_csv(rows, str(tmp_path / "spark"))
+    assert len(contents(tmp_path / "direct")) == 6
+    assert contents(tmp_path / "direct") == contents(tmp_path / "spark")
