@@ -1,9 +1,14 @@
 """What keeps the jobs cheap on large tables: few shuffles, few files and small batches."""
 
+import re
+
 import pyarrow as pa
+import pytest
 
 from tests.support import utc
 from wattledger.functions import market_xml
+from wattledger.operators import revisions
+from wattledger.plans.inputs import Inputs
 from wattledger.sources import feed_csv
 
 
@@ -39,3 +44,25 @@ def test_mounted_exports_are_sparks_own_text_without_checksum_files(spark, tmp_p
     feed_csv.write_feed_csv(rows, str(tmp_path / "spark"))
     assert len(contents(tmp_path / "direct")) == 6
     assert contents(tmp_path / "direct") == contents(tmp_path / "spark")
+
+
+@pytest.fixture
+def inputs(spark, small_source, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    return Inputs(spark, small_source)
+
+
+@pytest.fixture
+def shuffles(capsys):
+    """Gives the columns that each shuffle of a plan moves."""
+
+    def of(rows):
+        rows.explain("formatted")
+        moved = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", capsys.readouterr().out)
+        return [re.findall(r"(\w+)#", columns) for columns in moved]
+
+    return of
+
+
+def test_the_versions_of_ordinary_plants_take_one_shuffle(inputs, shuffles):
+    assert len(shuffles(revisions.reading_versions(inputs.readings))) == 1

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from wattledger.functions.clock import wall_clock
 from wattledger.functions.columns import is_true
 from wattledger.operators.readings import usable_readings
-from wattledger.operators.series import Series
+from wattledger.operators.series import Series, by_weight
+from wattledger.runtime import materialize
 
 
 def reading_versions(delivered: DataFrame) -> DataFrame:
@@ -20,16 +21,27 @@ def reading_versions(delivered: DataFrame) -> DataFrame:
 
     One sort by plant, time and arrival serves every step: in that order, the row before a time's
     first version is the current reading of the preceding time.
+
+    An ordinary plant is shuffled once. Only plants too heavy for a task are stored between steps.
     """
-    ts, reading, replaced = F.col("ts"), F.col("reading"), F.col("replaced")
-    arrivals = (
-        usable_readings(delivered)
-        .groupBy("plant", "ts", "received_at")
-        .agg(F.max(reading).alias("reading"))
+    keys, order = ("plant",), ("ts", "received_at")
+    return by_weight(
+        usable_readings(delivered).select(*keys, *order, "reading"),
+        "plant",
+        lambda rows: _versions(Series(_arrivals(rows.repartition("plant")), keys, order)),
+        lambda rows: _versions(Series.of(materialize(_arrivals(rows)), keys, order)),
+        like=delivered,
     )
+
+
+def _arrivals(usable: DataFrame) -> DataFrame:
+    return usable.groupBy("plant", "ts", "received_at").agg(F.max("reading").alias("reading"))
+
+
+def _versions(arrivals: Series) -> DataFrame:
+    ts, reading, replaced = F.col("ts"), F.col("reading"), F.col("replaced")
     versions = (
-        Series.of(arrivals, ["plant"], ["ts", "received_at"], like=delivered)
-        .lag(F.struct(ts, reading), "before")
+        arrivals.lag(F.struct(ts, reading), "before")
         .with_columns(replaced=F.when(F.col("before.ts") == ts, F.col("before.reading")))
         .where(~reading.eqNullSafe(replaced))
         .keep(reading, replaced, F.col("before.reading").alias("preceding"))
