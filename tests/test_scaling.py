@@ -5,9 +5,9 @@ import re
 import pyarrow as pa
 import pytest
 
-from tests.support import utc
+from tests.support import assert_rows, utc
 from wattledger.functions import market_xml
-from wattledger.operators import revisions
+from wattledger.operators import prices, revisions
 from wattledger.plans.inputs import Inputs
 from wattledger.sources import feed_csv
 
@@ -66,3 +66,15 @@ def shuffles(capsys):
 
 def test_the_versions_of_ordinary_plants_take_one_shuffle(inputs, shuffles):
     assert len(shuffles(revisions.reading_versions(inputs.readings))) == 1
+
+
+def test_capture_prices_move_the_quarter_hours_once(spark, shuffles):
+    noon = utc(2024, 2, 5, 12)
+    values = spark.createDataFrame(
+        [("price", "A", "", noon, 50.0, noon), ("load", "A", "", noon, 8.0, noon)],
+        "feed string, area string, psr_type string, ts timestamp, value double, "
+        "fetched_at timestamp",
+    )
+    report = prices.capture_prices(values)
+    assert sum("ts" in columns for columns in shuffles(report)) == 1
+    assert_rows(report, [("load", "A", "", noon.date(), 2.0, 2.0, 50.0)])

@@ -33,7 +33,8 @@ def has_lone_quote(line: Column) -> Column:
 
 def has_open_quote(line: Column) -> Column:
     """Whether the line has an odd number of quotes, so that a field may go on in the next."""
-    return (F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))) % 2 == 1
+    quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
+    return line.contains('"') & (quotes % 2 == 1)
 
 
 def split_fields(line: Column, separator: str) -> Column:

@@ -16,6 +16,7 @@ from wattledger.settings import DEFAULTS
 
 _MICROS_PER_HOUR = 3_600_000_000
 _QUARTERS_PER_HOUR = 4
+_SECONDS_PER_DAY = 86_400
 
 
 def price_by_hour(downloads: DataFrame, zone: str = DEFAULTS.zone) -> DataFrame:
@@ -67,18 +68,22 @@ def capture_prices(values: DataFrame, zone: str = DEFAULTS.zone) -> DataFrame:
 
     ``values`` holds prices and quarter-hourly megawatts together, told apart by ``feed``. Of
     several for one series and time the last fetched counts, then the greatest. A value's price is
-    its area's at the start of its UTC hour. The two meet per area and hour, so a large area is
-    spread over all tasks.
+    its area's at the start of its UTC hour. One shuffle by area and UTC day serves every step,
+    and still spreads a large area over the tasks.
     """
     series, is_price = ["feed", "area", "psr_type"], F.col("feed") == PRICE.name
-    value, price, hour = F.col("value"), F.col("price"), utc_hour("ts")
+    value, price, hour = F.col("value"), F.col("price"), F.col("hour")
+    area_hour = ["area", "utc_day", "hour"]
     opening_price = F.when(is_price & (F.col("ts") == hour), value)
     priced = sum_or_zero(F.when(price.isNotNull(), value))
     return (
-        values.groupBy(*series, "ts")
+        values.withColumn("utc_day", F.floor(F.unix_seconds("ts") / _SECONDS_PER_DAY))
+        .repartition("area", "utc_day")
+        .withColumn("hour", utc_hour("ts"))
+        .groupBy(*area_hour, "feed", "psr_type", "ts")
         .agg(F.max(F.struct("fetched_at", "value"))["value"].alias("value"))
         .where(value.isNotNull())
-        .withColumn("price", F.max(opening_price).over(Window.partitionBy("area", hour)))
+        .withColumn("price", F.max(opening_price).over(Window.partitionBy(*area_hour)))
         .where(~is_price)
         .groupBy(*series, local_day("ts", zone).alias("day"))
         .agg(
