@@ -9,7 +9,7 @@ from tests.support import assert_rows, utc
 from wattledger.functions import market_xml
 from wattledger.operators import prices, revisions
 from wattledger.plans.inputs import Inputs
-from wattledger.sources import feed_csv
+from wattledger.sources import archive, feed_csv
 
 
 def test_parsed_documents_are_handed_on_before_the_batch_ends():
@@ -78,3 +78,11 @@ def test_capture_prices_move_the_quarter_hours_once(spark, shuffles):
     report = prices.capture_prices(values)
     assert sum("ts" in columns for columns in shuffles(report)) == 1
     assert_rows(report, [("load", "A", "", noon.date(), 2.0, 2.0, 50.0)])
+
+
+def test_xml_files_are_opened_once_however_often_the_documents_are_used(spark, tmp_path):
+    (tmp_path / "full.xml").write_text("<first/>")
+    (tmp_path / "empty.xml").write_text("")
+    responses = archive.read_xml_files(spark, str(tmp_path), "A")
+    (tmp_path / "full.xml").write_text("<later/>")
+    assert_rows(responses.select("xml"), [("<first/>",), (None,)])
