@@ -4,10 +4,11 @@ import re
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import assert_rows, utc
 from wattledger.functions import market_xml
-from wattledger.operators import prices, revisions
+from wattledger.operators import influences, prices, revisions
 from wattledger.plans.inputs import Inputs
 from wattledger.sources import archive, feed_csv
 
@@ -86,3 +87,15 @@ def test_xml_files_are_opened_once_however_often_the_documents_are_used(spark, t
     responses = archive.read_xml_files(spark, str(tmp_path), "A")
     (tmp_path / "full.xml").write_text("<later/>")
     assert_rows(responses.select("xml"), [("<first/>",), (None,)])
+
+
+def test_plant_days_stay_in_place_while_they_get_price_and_weather(spark, inputs, shuffles):
+    days = inputs.placed.select("plant", F.to_date("ts").alias("day"), "reading")
+    joined = influences.with_price_and_weather(
+        days.repartition("plant"),
+        inputs.plants,
+        prices.price_by_day(inputs.table("day_ahead_prices")),
+        inputs.study_weather(),
+    )
+    assert sum("reading" in columns for columns in shuffles(joined)) == 1
+    assert joined.count() == days.count()

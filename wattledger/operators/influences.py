@@ -34,11 +34,34 @@ def plant_days(
 def with_price_and_weather(
     days: DataFrame, plants: DataFrame, daily_prices: DataFrame, weather: DataFrame
 ) -> DataFrame:
-    """Add them to plant days. The plants of a crowded area or location are spread over tasks."""
-    placed = days.join(plants.select("plant", "area", "location"), "plant", "left")
-    prices = daily_prices.select("area", "day", "price")
-    priced = Salts.of(plants, "area").join(placed, prices, ["area", "day"], "plant", "left")
-    return Salts.of(plants, "location").join(priced, weather, ["location", "day"], "plant", "left")
+    """Add them to plant days. The plants of a crowded area or location are spread over tasks.
+
+    Each plant fetches its two calendars first. The days, which may be wide, are thus joined by
+    plant alone, and do not move at all if they are already grouped that way.
+    """
+    sources = {"area": daily_prices.select("area", "day", "price"), "location": weather}
+    places = plants.select("plant", *sources)
+    for place, daily in sources.items():
+        calendars = _calendars(daily, place)
+        places = Salts.of(plants, place).join(places, calendars, [place], "plant", "left")
+    days = days.join(places, "plant", "left")
+    for place in sources:
+        that_day = F.try_element_at(f"_{place}_calendar", "day")
+        days = days.select("*", F.inline_outer(that_day)).drop(f"_{place}_calendar")
+    return days
+
+
+def _calendars(daily: DataFrame, place: str) -> DataFrame:
+    """One row per place, with a map from each day to the values of its rows."""
+    values = F.struct(*daily.drop(place, "day").columns)
+    calendar = F.map_from_entries(F.collect_list(F.struct("day", "rows")))
+    return (
+        daily.dropna(subset=[place, "day"])
+        .groupBy(place, "day")
+        .agg(F.collect_list(values).alias("rows"))
+        .groupBy(place)
+        .agg(calendar.alias(f"_{place}_calendar"))
+    )
 
 
 def price_temperature_correlation(days: DataFrame) -> DataFrame:
