@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_rows, utc
 from wattledger.functions import market_xml
-from wattledger.operators import influences, prices, revisions
+from wattledger.operators import documents, influences, prices, revisions
 from wattledger.plans.inputs import Inputs
 from wattledger.sources import archive, feed_csv
 
@@ -99,3 +99,14 @@ def test_plant_days_stay_in_place_while_they_get_price_and_weather(spark, inputs
     )
     assert sum("reading" in columns for columns in shuffles(joined)) == 1
     assert joined.count() == days.count()
+
+
+def test_documents_reach_python_in_small_batches(spark):
+    spark.conf.unset("spark.sql.execution.arrow.maxBytesPerBatch")
+    ids = spark.range(40, numPartitions=1)
+    texts = ids.selectExpr("id AS doc_id", "repeat('x', 500000) AS xml")
+    assert documents.outline_documents(texts).count() == 40
+    sizes = texts.mapInArrow(
+        lambda batches: (pa.record_batch({"size": [one.nbytes]}) for one in batches), "size long"
+    )
+    assert sizes.agg(F.max("size")).first()[0] < 6 << 20
