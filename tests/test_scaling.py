@@ -6,9 +6,10 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows, utc
+from tests.support import assert_rows, utc, write_source
 from wattledger.functions import market_xml
 from wattledger.operators import documents, influences, prices, revisions
+from wattledger.plans.documents import market_document_ingest
 from wattledger.plans.inputs import Inputs
 from wattledger.sources import archive, feed_csv
 
@@ -110,3 +111,14 @@ def test_documents_reach_python_in_small_batches(spark):
         lambda batches: (pa.record_batch({"size": [one.nbytes]}) for one in batches), "size long"
     )
     assert sizes.agg(F.max("size")).first()[0] < 6 << 20
+
+
+def test_ingest_takes_long_documents_whole_in_small_batches(spark, tmp_path):
+    limit = "spark.sql.execution.arrow.maxBytesPerBatch"
+    spark.conf.unset(limit)
+    point = "<Point><position>1</position><quantity>{}</quantity></Point>"
+    xml = f"<r>{' ' * 600_000}<TimeSeries><Period>{point}</Period></TimeSeries></r>"
+    rows = [(n, "A", "A73", "A16", utc(2024, 2, 5), xml.format(n)) for n in range(30)]
+    extract = market_document_ingest(spark, write_source(tmp_path, market_documents=rows))
+    assert_rows(extract, [(n, 1, 1, float(n)) for n in range(30)])
+    assert spark.conf.get(limit) == str(4 << 20)
