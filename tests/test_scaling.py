@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_rows, utc, write_source
 from wattledger.functions import market_xml
-from wattledger.operators import documents, influences, prices, revisions
+from wattledger.operators import documents, influences, prices, repair, revisions
 from wattledger.plans.documents import market_document_ingest
 from wattledger.plans.inputs import Inputs
 from wattledger.sources import archive, feed_csv
@@ -122,3 +122,8 @@ def test_ingest_takes_long_documents_whole_in_small_batches(spark, tmp_path):
     extract = market_document_ingest(spark, write_source(tmp_path, market_documents=rows))
     assert_rows(extract, [(n, 1, 1, float(n)) for n in range(30)])
     assert spark.conf.get(limit) == str(4 << 20)
+
+
+def test_the_repair_finds_habits_without_a_join(inputs, capsys):
+    repair.repair_meter_series(inputs.readings).explain()
+    assert "Join" not in capsys.readouterr().out

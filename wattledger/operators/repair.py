@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattledger.functions.clock import to_minutes
@@ -107,8 +107,14 @@ def _mark_dips_and_freezes(series: Series, threshold: float) -> Series:
     level, high = F.col("level"), F.col("high")
 
     def with_habits(rows: DataFrame) -> DataFrame:
-        stored = materialize(rows.withColumn("hour", F.hour("ts")))
-        usually_produces = F.count_if(level > high) >= F.count_if(level == high)
+        rows = rows.withColumn("hour", F.hour("ts"))
+        rises, rests = F.count_if(level > high), F.count_if(level == high)
+        if series.heavy is None:
+            # Each plant already lies in one task, so its habits need no shuffle.
+            same_hour = Window.partitionBy("plant", "hour")
+            habit = rises.over(same_hour) >= rests.over(same_hour)
+            return rows.withColumn("usually_produces", habit)
+        stored, usually_produces = materialize(rows), rises >= rests
         habits = stored.groupBy("plant", "hour").agg(usually_produces.alias("usually_produces"))
         return stored.join(habits, ["plant", "hour"])
 
