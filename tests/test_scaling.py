@@ -127,3 +127,9 @@ def test_ingest_takes_long_documents_whole_in_small_batches(spark, tmp_path):
 def test_the_repair_finds_habits_without_a_join(inputs, capsys):
     repair.repair_meter_series(inputs.readings).explain()
     assert "Join" not in capsys.readouterr().out
+
+
+def test_revenue_moves_days_and_no_hourly_rows(inputs, shuffles):
+    revenue = prices.plant_revenue(inputs.staged, inputs.plants, inputs.table("day_ahead_prices"))
+    moved = shuffles(revenue)
+    assert moved and not any("hour" in columns for columns in moved)

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wattledger.functions.clock import delivery_hour, full_hour, local_day, local_time, utc_hour
+from wattledger.functions.clock import delivery_hour, local_day, local_time, utc_hour
 from wattledger.functions.columns import is_true
 from wattledger.functions.numeric import steady_mean, sum_or_zero
 from wattledger.operators.feeds import PRICE, current_values, feed_series
@@ -106,21 +108,42 @@ def delivered_energy(staged: DataFrame) -> DataFrame:
 def plant_revenue(
     staged: DataFrame, plants: DataFrame, downloads: DataFrame, zone: str = DEFAULTS.zone
 ) -> DataFrame:
-    """Each plant's energy per delivery day, and what the part with a known price was worth."""
-    hourly_prices = (
-        current_values(downloads, PRICE)
-        .groupBy("area", full_hour(local_time("ts", zone)).alias("hour"))
-        .agg(F.avg(PRICE.value).alias("price"))
-    )
-    energy, price = F.col("energy"), F.col("price")
-    hours = delivered_energy(staged).join(plants.select("plant", "area"), "plant", "left")
+    """Each plant's energy per delivery day, and what the part with a known price was worth.
+
+    Energy and prices meet as one row per day with its 24 hours, so no join moves hourly rows.
+    """
+    prices = current_values(downloads, PRICE)
+    prices = _days_by_hour(prices, "area", local_time("ts", zone), F.avg, PRICE.value)
+    days = _days_by_hour(measured(staged), "plant", delivery_hour("ts"), F.sum, "energy")
+    days = days.join(plants.select("plant", "area"), "plant", "left")
+    priced = F.zip_with("energy", PRICE.value, lambda mwh, price: F.when(price.isNotNull(), mwh))
+    worth = F.zip_with("energy", PRICE.value, lambda mwh, price: mwh * price)
     return (
         Salts.of(plants, "area")
-        .join(hours, hourly_prices, ["area", "hour"], "plant", "left")
-        .groupBy("plant", F.to_date("hour").alias("day"))
-        .agg(
-            F.sum(energy).alias("total_energy"),
-            F.sum(F.when(price.isNotNull(), energy)).alias("priced_energy"),
-            F.sum(energy * price).alias("revenue_eur"),
+        .join(days, prices, ["area", "day"], "plant", "left")
+        .select(
+            "plant",
+            "day",
+            _sum_known(F.col("energy")).alias("total_energy"),
+            _sum_known(priced).alias("priced_energy"),
+            _sum_known(worth).alias("revenue_eur"),
         )
     )
+
+
+def _days_by_hour(
+    rows: DataFrame, key: str, wall_time: Column, aggregate: Callable[[Column], Column], value: str
+) -> DataFrame:
+    """Per key and ``day``, the ``value`` as 24 hourly aggregates, null for an hour without rows."""
+    hours = (aggregate(F.when(F.col("hour") == hour, F.col(value))) for hour in range(24))
+    return (
+        rows.select(key, value, F.to_date(wall_time).alias("day"), F.hour(wall_time).alias("hour"))
+        .groupBy(key, "day")
+        .agg(F.array(*hours).alias(value))
+    )
+
+
+def _sum_known(values: Column) -> Column:
+    """The sum of an array's numbers; null if it has none."""
+    nothing = F.lit(None).cast("double")
+    return F.aggregate(values, nothing, lambda total, one: F.coalesce(total + one, total, one))
