@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_rows, utc, write_source
 from wattledger.functions import market_xml
-from wattledger.operators import documents, influences, prices, repair, revisions
+from wattledger.operators import deliveries, documents, influences, prices, repair, revisions
 from wattledger.plans.documents import market_document_ingest
 from wattledger.plans.inputs import Inputs
 from wattledger.sources import archive, feed_csv
@@ -133,3 +133,11 @@ def test_revenue_moves_days_and_no_hourly_rows(inputs, shuffles):
     revenue = prices.plant_revenue(inputs.staged, inputs.plants, inputs.table("day_ahead_prices"))
     moved = shuffles(revenue)
     assert moved and not any("hour" in columns for columns in moved)
+
+
+def test_current_readings_come_arranged_by_time(inputs, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    by_task = deliveries.starting_readings(inputs.readings).groupBy(F.spark_partition_id())
+    spans = sorted(by_task.agg(F.min("ts").alias("start"), F.max("ts").alias("end")).collect())
+    assert len(spans) > 1
+    assert all(one.end <= following.start for one, following in zip(spans, spans[1:]))

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattledger.functions.clock import parse_meter_time
 from wattledger.functions.numeric import finite
 from wattledger.operators.readings import rejection_reason, usable_readings
+from wattledger.operators.series import by_weight
 
 
 def unusable_readings(raw: DataFrame) -> DataFrame:
@@ -19,12 +20,13 @@ def unusable_readings(raw: DataFrame) -> DataFrame:
 
 def starting_readings(readings: DataFrame) -> DataFrame:
     """The current readings among parsed rows, each remembered as its ``starting_reading``."""
-    return _winners(usable_readings(readings)).withColumn("starting_reading", F.col("reading"))
+    winners = _winners(usable_readings(readings), like=readings)
+    return winners.withColumn("starting_reading", F.col("reading"))
 
 
 def merged_readings(stored_and_delivered: DataFrame) -> DataFrame:
     """The current readings among stored and newly delivered rows."""
-    return _winners(stored_and_delivered, F.max("starting_reading").alias("starting_reading"))
+    return _winners(stored_and_delivered, "starting_reading")
 
 
 def with_outcome(merged: DataFrame) -> DataFrame:
@@ -38,7 +40,20 @@ def with_outcome(merged: DataFrame) -> DataFrame:
     return merged.select("plant", "ts", "reading", "received_at", outcome.alias("outcome"))
 
 
-def _winners(rows: DataFrame, *also: Column) -> DataFrame:
-    """Per plant and time the reading that was received last, and of those the greatest."""
+def _winners(rows: DataFrame, *also: str, like: DataFrame | None = None) -> DataFrame:
+    """Per plant and time the reading that was received last, and of those the greatest.
+
+    Of the columns in ``also`` the greatest value is kept. Each task gets one stretch of time, so
+    the result can be stored by day without another shuffle. Heavy plants are reduced beforehand,
+    since all copies of one reading would otherwise meet in one task.
+    """
     winner = F.max(F.struct("received_at", "reading")).alias("winner")
-    return rows.groupBy("plant", "ts").agg(winner, *also).select("*", "winner.*").drop("winner")
+    greatest = [F.max(name).alias(name) for name in also]
+
+    def reduced(part: DataFrame) -> DataFrame:
+        groups = part.groupBy("plant", "ts").agg(winner, *greatest)
+        return groups.select("plant", "ts", *also, "winner.*")
+
+    narrow = rows.select("plant", "ts", *also, "received_at", "reading")
+    evened = by_weight(narrow, "plant", lambda ordinary: ordinary, reduced, like)
+    return reduced(evened.repartitionByRange("ts", "plant"))

@@ -45,7 +45,7 @@ def merge_meter_files(spark: SparkSession, source: str, target: str | None = Non
     """
     inputs, warehouse = Inputs(spark, source), Warehouse(spark, target)
     path = warehouse.path("raw.current_readings")
-    table = UpsertTable(spark, path, CURRENT_READINGS_SCHEMA, F.to_date("ts"))
+    table = UpsertTable(spark, path, CURRENT_READINGS_SCHEMA, F.to_date("ts"), arranged=True)
 
     def start_table() -> None:
         started = StoragePath(spark, f"{path}.started")

@@ -28,6 +28,7 @@ class UpsertTable:
         partition_value: Derives the partition column from the others, if rows come without it.
         bucket_by: Instead, partition by a hash of this column. A new table takes the number of
             buckets from the setting ``table_buckets`` and keeps it.
+        arranged: New content comes with few partitions in each task, so it is written as it lies.
     """
 
     def __init__(
@@ -37,7 +38,9 @@ class UpsertTable:
         schema: str,
         partition_value: Column | None = None,
         bucket_by: str | None = None,
+        arranged: bool = False,
     ) -> None:
+        self._arranged = arranged
         self._spark = spark
         self._path = path
         self._slots = f"{path}/_slots"
@@ -107,7 +110,8 @@ class UpsertTable:
         in_first = [partition for partition in partitions if slots.get(partition) == 0]
         spare = F.col(self._column).cast("string").isin(in_first).cast("int")
         placed = rows.withColumn(self._column, self._partition_value).to(self._schema)
-        balanced = placed.withColumn("slot", spare).hint("rebalance", self._column)
+        slotted = placed.withColumn("slot", spare)
+        balanced = slotted if self._arranged else slotted.hint("rebalance", self._column)
         balanced.write.option("partitionOverwriteMode", "dynamic").parquet(
             self._slots, mode="overwrite", partitionBy=[self._column, "slot"]
         )
