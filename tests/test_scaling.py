@@ -141,3 +141,18 @@ def test_current_readings_come_arranged_by_time(inputs, configure):
     spans = sorted(by_task.agg(F.min("ts").alias("start"), F.max("ts").alias("end")).collect())
     assert len(spans) > 1
     assert all(one.end <= following.start for one, following in zip(spans, spans[1:]))
+
+
+def test_listing_an_export_takes_no_task_per_area(spark, target):
+    areas = 40 + spark.sparkContext.defaultParallelism
+    rows = spark.range(areas).selectExpr("concat('A', id) AS area", "timestamp(id) AS ts")
+    feed_csv.write_feed_csv(rows, target)
+    tracker = spark.sparkContext.statusTracker()
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", target)
+    try:
+        written = feed_csv.read_feed(spark, target, rows.schema)
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert written.count() == areas
+    (job,) = tracker.getJobIdsForGroup(target)
+    assert tracker.getStageInfo(tracker.getJobInfo(job).stageIds[0]).numTasks < areas

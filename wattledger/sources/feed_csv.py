@@ -17,6 +17,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from wattledger.functions.clock import instant, local_text
 from wattledger.operators.series import Series
+from wattledger.runtime import prefer_setting, task_count
 from wattledger.settings import DEFAULTS
 from wattledger.sources import csv_folders
 from wattledger.sources.files import StoragePath, TemporaryFolder
@@ -26,6 +27,7 @@ _ROWS_PER_FILE = 2_000_000
 _DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 _MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 # The helper travels with the tasks, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(csv_folders)
@@ -82,6 +84,8 @@ def read_feed(
     declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     in_files = [StructField(time_header, StringType()) if f.name == "ts" else f for f in declared]
     folders = [StructField(_folder_column(name), StringType()) for name in by]
+    # Left alone, Spark starts a task for each area's folder just to list it.
+    prefer_setting(spark, _LISTING_TASKS, task_count(spark))
     rows = spark.read.csv(
         path,
         StructType(in_files + folders),
