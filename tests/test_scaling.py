@@ -1,17 +1,20 @@
 """What keeps the jobs cheap on large tables: few shuffles, few files and small batches."""
 
 import re
+from datetime import datetime
 
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows, utc, write_source
+from tests.support import assert_rows, hourly_rows, utc, write_source
 from wattledger.functions import market_xml
 from wattledger.operators import deliveries, documents, influences, prices, repair, revisions
 from wattledger.plans.documents import market_document_ingest
 from wattledger.plans.inputs import Inputs
 from wattledger.sources import archive, feed_csv
+from wattledger.sources.reading_log import ReadingLog
+from wattledger.sources.warehouse import Warehouse
 
 
 def test_parsed_documents_are_handed_on_before_the_batch_ends():
@@ -156,3 +159,14 @@ def test_listing_an_export_takes_no_task_per_area(spark, target):
     assert written.count() == areas
     (job,) = tracker.getJobIdsForGroup(target)
     assert tracker.getStageInfo(tracker.getJobInfo(job).stageIds[0]).numTasks < areas
+
+
+def test_the_deltas_of_a_later_batch_take_one_shuffle(spark, target, configure, shuffles):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    schema = "plant string, ts_text string, reading double, received_at timestamp_ntz"
+    rows = hourly_rows("A", [1.0, 3.0, 7.0], datetime(2024, 1, 2, 22))
+    log = ReadingLog(Warehouse(spark, target), "log")
+    log.append(spark.createDataFrame(rows[:2], schema), 0)
+    deltas = log.append(spark.createDataFrame(rows[2:], schema), 1).deltas()
+    assert len(shuffles(deltas)) == 1
+    assert_rows(deltas, [("A", datetime(2024, 1, 3), 7.0, 4.0)])

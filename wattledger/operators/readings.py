@@ -82,9 +82,11 @@ def last_day_readings(readings: DataFrame) -> DataFrame:
     return placed.where(F.to_date("ts") == last_day).unionByName(predecessors)
 
 
-def plant_series(readings: DataFrame, before: str | None = None) -> Series:
+def plant_series(
+    readings: DataFrame, before: str | None = None, also: Sequence[str] = ()
+) -> Series:
     """Each plant's placed rows, optionally before a time, in order of time and then reading."""
-    series = Series.of(readings.select(*READING_COLUMNS), ["plant"], ["ts", "reading"])
+    series = Series.of(readings.select(*READING_COLUMNS, *also), ["plant"], ["ts", "reading"])
     return series.transform(placed_readings).transform(time_range, before=before)
 
 
@@ -98,15 +100,16 @@ def fell(reading: str = "reading", previous: str = "previous") -> Column:
     return is_true(F.col(reading) < F.col(previous))
 
 
-def differences(series: Series) -> DataFrame:
+def differences(series: Series, also: Sequence[str] = ()) -> DataFrame:
     """The rows of a meter series with ``energy``, the reading minus the previous row's."""
     energy = F.col("reading") - F.col("_baseline")
-    return series.lag("reading", "_baseline").select(*READING_COLUMNS, energy.alias("energy"))
+    paired = series.lag("reading", "_baseline")
+    return paired.select(*READING_COLUMNS, energy.alias("energy"), *also)
 
 
-def raw_delta(readings: DataFrame) -> DataFrame:
-    """Energy since the previous reading, negative on a drop."""
-    return differences(plant_series(readings))
+def raw_delta(readings: DataFrame, also: Sequence[str] = ()) -> DataFrame:
+    """Energy since the previous reading, negative on a drop, and ``also`` these other columns."""
+    return differences(plant_series(readings, also=also), also)
 
 
 def flag_decreasing(deltas: DataFrame) -> DataFrame:

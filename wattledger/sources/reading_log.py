@@ -31,14 +31,13 @@ class Revision:
 
     Attributes:
         plant_days: The ``plant`` and ``day`` pairs whose energy may now be different.
-        readings: Their readings with the ``batch`` that brought each, and the predecessors.
-        predecessors: The reading before each stretch of such days.
+        readings: Their readings with the ``batch`` that brought each, and without a batch the
+            reading before each stretch of such days.
     """
 
     batch_id: int
     plant_days: DataFrame
     readings: DataFrame
-    predecessors: DataFrame
 
     def deltas(self) -> DataFrame:
         """The raw deltas of the changed plant days."""
@@ -49,7 +48,7 @@ class Revision:
         return self._deltas_of(self.readings.where(~F.col("batch").eqNullSafe(self.batch_id)))
 
     def _deltas_of(self, readings: DataFrame) -> DataFrame:
-        return raw_delta(readings).join(self.predecessors, ["plant", "ts"], "left_anti")
+        return raw_delta(readings, also=["batch"]).where(F.col("batch").isNotNull()).drop("batch")
 
 
 class ReadingLog:
@@ -82,7 +81,7 @@ class ReadingLog:
         self._closings.merge(touched, closing_readings)
         if batch_id == 0:
             # The first batch, usually by far the largest, is the whole history by itself.
-            return Revision(batch_id, touched.select(*_PLANT_DAY), batch, touched.limit(0))
+            return Revision(batch_id, touched.select(*_PLANT_DAY), batch)
         return self._revision(batch_id, touched)
 
     def latest_day(self) -> str | None:
@@ -96,7 +95,7 @@ class ReadingLog:
         own_readings = on_those_days.join(plant_days, _PLANT_DAY, "left_semi")
         predecessors = changed.where(F.col("before").isNotNull()).select("plant", "before.*")
         readings = materialize(union_all([own_readings, predecessors]))
-        return Revision(batch_id, plant_days, readings, predecessors)
+        return Revision(batch_id, plant_days, readings)
 
     def _changed_days(self, touched: DataFrame) -> DataFrame:
         """The changed plant days, with the closing reading ``before`` where that is unchanged."""
