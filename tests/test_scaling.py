@@ -170,3 +170,15 @@ def test_the_deltas_of_a_later_batch_take_one_shuffle(spark, target, configure,
     deltas = log.append(spark.createDataFrame(rows[2:], schema), 1).deltas()
     assert len(shuffles(deltas)) == 1
     assert_rows(deltas, [("A", datetime(2024, 1, 3), 7.0, 4.0)])
+
+
+def test_an_idle_day_at_a_negative_price_earns_an_unsigned_zero(spark, tmp_path):
+    source = write_source(
+        tmp_path,
+        meter_readings=hourly_rows("P", [5.0, 5.0], datetime(2024, 1, 2, 10)),
+        plants=[("P", "A", None, None)],
+        day_ahead_prices=[("A", utc(2024, 1, 2, 9), -3.0, utc(2024, 1, 1))],
+    )
+    inputs = Inputs(spark, source)
+    revenue = prices.plant_revenue(inputs.staged, inputs.plants, inputs.table("day_ahead_prices"))
+    assert str(revenue.first().revenue_eur) == "0.0"

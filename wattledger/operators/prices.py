@@ -146,4 +146,6 @@ def _days_by_hour(
 def _sum_known(values: Column) -> Column:
     """The sum of an array's numbers; null if it has none."""
     nothing = F.lit(None).cast("double")
-    return F.aggregate(values, nothing, lambda total, one: F.coalesce(total + one, total, one))
+    return F.aggregate(
+        values, nothing, lambda total, one: F.coalesce(F.zeroifnull(total) + one, total)
+    )
