@@ -8,6 +8,7 @@ import pandas as pd
 import pyarrow as pa
 import pytest
 from pyspark.ml.regression import LinearRegressionModel
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from tests.support import assert_rows, rows_of, sql_result
@@ -140,6 +141,14 @@ def test_plants_in_one_fold_learn_from_each_other(spark, labels, predicted):
     assert [row[3] is None for row in found] == [label is None for label in predicted]
 
 
+def test_types_are_predicted_in_a_session_that_has_observed_a_query(spark):
+    spark.range(1).observe(Observation(), F.count("*")).collect()
+    rows = [(f"plant {n}", [float(n)], "AB"[n % 2]) for n in range(20)]
+    examples = spark.createDataFrame(rows, "plant string, behaviour array<double>, psr_type string")
+    found = rows_of(plant_types.predict_plant_types(examples.drop("psr_type"), examples, folds=2))
+    assert len(found) == 20 and all(row[2] in ("A", "B") for row in found)
+
+
 def test_the_hourly_model_beats_the_hourly_mean(spark, fleet_source, target):
     values = hourly(measured(fleet_source, "clean_readings"))
     training = values[values.ts < TRAINING_END]

@@ -4,15 +4,15 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattledger.models.features import base_energy, repeatably_arranged
 from wattledger.operators.frames import calendar_columns, union_all
 from wattledger.operators.readings import measured
-from wattledger.runtime import materialize, run_together
+from wattledger.runtime import materialize, run_together, scratch_folder, scratch_scope
 from wattledger.settings import DEFAULTS
 
 # The stretches of the day whose output tells the types apart, as first and last hour.
@@ -109,7 +109,7 @@ def _predict_fold(examples: DataFrame, fold: int) -> DataFrame:
         label = F.array_position(F.lit(types), F.col("psr_type")) - 1
         arranged = repeatably_arranged(training, size, "behaviour").withColumn("label", label)
         forest = RandomForestClassifier(numTrees=40, maxDepth=6, seed=0).fit(arranged)
-        held_out = forest.transform(held_out)
+        held_out = _without_summary(forest, examples.sparkSession).transform(held_out)
         predicted = F.get(F.lit(types), F.col("prediction").cast("int"))
         confidence = F.least(F.array_max(vector_to_array("probability")), F.lit(1.0))
     return held_out.select(
@@ -117,6 +117,20 @@ def _predict_fold(examples: DataFrame, fold: int) -> DataFrame:
     )
 
 
+def _without_summary(
+    forest: RandomForestClassificationModel, spark: SparkSession
+) -> RandomForestClassificationModel:
+    """The same trees, saved and loaded.
+
+    A freshly fitted forest carries the session into its tasks through its training summary, and a
+    session cannot be serialised once it has observed a query.
+    """
+    with scratch_scope():
+        path = f"{scratch_folder(spark)}/forest"
+        forest.save(path)
+        return RandomForestClassificationModel.load(path)
+
+
 def _commonest_other_label(examples: DataFrame) -> tuple[Column, Column]:
     """That label and its share, leaving out a row's own; null if no other row has one."""
     counts = sorted(examples.dropna(subset="psr_type").groupBy("psr_type").count().collect())
