@@ -93,3 +93,11 @@ def test_a_model_of_nothing_still_scores(spark):
 def test_held_out_documents_are_likelier_than_under_the_base(spark, fleet_source):
     rows = by_id(queries.language_model_scores(spark, fleet_source).where("held_out"))
     assert np.mean([row["base_score"] < row["score"] < 0 for row in rows]) > 0.95
+
+
+def test_training_sends_texts_to_python_in_small_batches(spark):
+    limit = "spark.sql.execution.arrow.maxBytesPerBatch"
+    spark.conf.unset(limit)
+    model = train_language_model(documents(spark, ["a b", "b"]), rounds=1, hash_bits=8)
+    assert model.n_tokens == 5
+    assert spark.conf.get(limit) == str(4 << 20)

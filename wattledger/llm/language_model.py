@@ -23,7 +23,7 @@ from wattledger.llm.bounded import most_frequent
 from wattledger.llm.lexicon import Lexicon
 from wattledger.llm.maxent import FEATURES, OUTCOMES, WIDTH, Choice, MaxEnt, contexts
 from wattledger.llm.words import Words, distinct, positions_in
-from wattledger.runtime import materialize, scratch_scope
+from wattledger.runtime import materialize, scratch_scope, use_small_batches
 
 # No word is empty, so this can stand for the end of a text.
 END = ""
@@ -69,6 +69,7 @@ def train_language_model(docs: DataFrame, rounds: int = 3, hash_bits: int = 15)
     its share of the texts, and Spark averages the tasks' updates by their tokens. Each feature has
     ``2 ** hash_bits`` rows of weights. A null text is empty, and a repeated row counts again.
     """
+    use_small_batches(docs.sparkSession)
     texts = docs.select(whole_text())
 
     def count(chunk: pa.RecordBatch) -> Columns:
@@ -113,6 +114,7 @@ def score_texts(
     an empty table stays empty, and other columns are ignored. A model trained on nothing knows no
     token, gives the base score 0 and takes all its outcomes as equally likely.
     """
+    use_small_batches(docs.sparkSession)
     numbered, by_code = _number_texts(
         docs.select("doc_id", "text"), model.counts, model.alphabet, model.lexicon, carried_tokens
     )
@@ -233,8 +235,9 @@ def _mean_update(
             model.train(*_events(numbers, offsets, lexicon))
             seen += len(numbers)
         if seen:
-            update = (model.weights - start).astype(np.float16).reshape(_UPDATE_BLOCKS, -1)
-            yield range(len(update)), [seen] * len(update), [part.tobytes() for part in update]
+            ends, starts = (side.reshape(_UPDATE_BLOCKS, -1) for side in (model.weights, start))
+            for block, (new, old) in enumerate(zip(ends, starts)):
+                yield [block], [seen], [(new - old).astype(np.float16).tobytes()]
 
     def average(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         sums: dict[int, tuple[int, np.ndarray]] = {}
