@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from wattledger.runtime import use_small_batches, use_small_scans
+
 CHUNK_BYTES = 2 << 20
 # What a row counts for beside its text, so that chunks of tiny texts are bounded too.
 _ROW_BYTES = 256
@@ -44,10 +46,9 @@ def map_batches(
     rows: DataFrame, schema: str, compute: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]]
 ) -> DataFrame:
     """``mapInArrow`` for a function that yields plain columns in the order of ``schema``."""
+    _limit_buffers(rows)
     types = to_arrow_schema(StructType.fromDDL(schema))
-    return rows.mapInArrow(
-        lambda batches: (_typed(columns, types) for columns in compute(batches)), schema
-    )
+    return rows.mapInArrow(lambda batches: _task_output(compute(batches), types), schema)
 
 
 def map_chunks(
@@ -69,13 +70,15 @@ def annotate(
     ``compute`` sees chunks of ``inputs``, by default the whole text. The other columns stay in the
     JVM, so Spark still prunes them.
     """
+    _limit_buffers(rows)
     fields = StructType.fromDDL(schema)
     types = to_arrow_schema(fields)
 
     @F.arrow_udf(fields)
     def results(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for chunk in chunks(map(pa.RecordBatch.from_struct_array, batches), chunk_bytes):
-            yield _typed(compute(chunk), types).to_struct_array()
+        parts = chunks(map(pa.RecordBatch.from_struct_array, batches), chunk_bytes)
+        for batch in _task_output(map(compute, parts), types):
+            yield batch.to_struct_array()
 
     result = results(F.struct(*(inputs or [whole_text()])))
     return with_fields(rows, result, fields.names)
@@ -93,6 +96,24 @@ def unpack(packed: DataFrame, columns: Sequence[str], added: dict[str, Column])
     return packed.select(*(kept | {name: new.alias(name) for name, new in added.items()}).values())
 
 
+def _limit_buffers(rows: DataFrame) -> None:
+    """Chunks bound only the computation; this bounds what holds the texts on their way to it."""
+    use_small_scans(rows.sparkSession)
+    use_small_batches(rows.sparkSession)
+
+
+def _task_output(results: Iterable[Columns], types: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """The results as batches. After the last, freed memory goes back to the system.
+
+    Workers are reused, and would otherwise carry the peaks of one operator through all later ones.
+    """
+    for columns in results:
+        yield _typed(columns, types)
+    # NumPy allocates from the system's pool.
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def _typed(columns: Columns, types: pa.Schema) -> pa.RecordBatch:
     arrays = [
         column.cast(field.type) if isinstance(column, pa.Array) else pa.array(column, field.type)

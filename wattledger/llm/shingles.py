@@ -53,7 +53,8 @@ def common_shingles(docs: DataFrame, size: int, limit: int) -> tuple[np.ndarray,
     """
 
     def repeated(window: list[np.ndarray]) -> Columns:
-        values = np.sort(np.concatenate(window))
+        values = np.concatenate(window)
+        values.sort()
         shingles, repeats = np.unique(values[1:][values[1:] == values[:-1]], return_counts=True)
         return shingles, repeats + 1
 
