@@ -2,12 +2,14 @@
 
 import math
 import random
+import time
+from pathlib import Path
 
 import numpy as np
 import pytest
 
 from tests.llm.support import by_id, documents
-from wattledger.llm import maxent, queries
+from wattledger.llm import language_model, maxent, queries
 from wattledger.llm.language_model import score_texts, train_language_model
 from wattledger.llm.lexicon import Lexicon
 
@@ -101,3 +103,29 @@ def test_training_sends_texts_to_python_in_small_batches(spark):
     model = train_language_model(documents(spark, ["a b", "b"]), rounds=1, hash_bits=8)
     assert model.n_tokens == 5
     assert spark.conf.get(limit) == str(4 << 20)
+
+
+def test_training_frees_the_disk_of_each_step(spark, tmp_path, monkeypatch):
+    disks = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
+    tables, descend = [], language_model._mean_update
+
+    def shuffle_files():
+        return {file for disk in disks for file in Path(disk).glob("*/shuffle_*.data")}
+
+    def watched(*arguments):
+        tables.append(len(list(tmp_path.iterdir())))
+        return descend(*arguments)
+
+    monkeypatch.setattr("wattledger.runtime._checkpoint_root", lambda _: str(tmp_path))
+    monkeypatch.setattr(language_model, "_mean_update", watched)
+    before = shuffle_files()
+    docs = spark.range(60, numPartitions=2).selectExpr("concat('a b', id) AS text")
+    assert train_language_model(docs, rounds=2, hash_bits=8).n_tokens == 180
+    # The counts, the numbered counts and the numbered texts.
+    assert tables == [3, 3]
+    # Spark does not wait for the files to go.
+    deadline = time.monotonic() + 5
+    while shuffle_files() - before and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert not shuffle_files() - before
+    assert spark.conf.get("spark.sql.classic.shuffleDependency.fileCleanup.enabled", None) is None

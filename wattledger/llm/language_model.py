@@ -23,7 +23,7 @@ from wattledger.llm.bounded import most_frequent
 from wattledger.llm.lexicon import Lexicon
 from wattledger.llm.maxent import FEATURES, OUTCOMES, WIDTH, Choice, MaxEnt, contexts
 from wattledger.llm.words import Words, distinct, positions_in
-from wattledger.runtime import materialize, scratch_scope, use_small_batches
+from wattledger.runtime import materialize, materialize_alone, scratch_scope, short_lived_shuffles
 
 # No word is empty, so this can stand for the end of a text.
 END = ""
@@ -69,32 +69,32 @@ def train_language_model(docs: DataFrame, rounds: int = 3, hash_bits: int = 15)
     its share of the texts, and Spark averages the tasks' updates by their tokens. Each feature has
     ``2 ** hash_bits`` rows of weights. A null text is empty, and a repeated row counts again.
     """
-    use_small_batches(docs.sparkSession)
-    texts = docs.select(whole_text())
+    spark, texts = docs.sparkSession, docs.select(whole_text())
 
     def count(chunk: pa.RecordBatch) -> Columns:
         tokens, codes, _ = _tokenize(chunk["text"])
         return tokens, np.bincount(codes)
 
-    counts = materialize(
-        map_chunks(texts, "token string, count long", count)
-        .groupBy("token")
-        .agg(F.sum("count").alias("count"))
-    )
-    alphabet = Alphabet(_commonest(counts, OUTCOMES // 2 - 1)[0].sort())
-    counts, lexicon = _number_tokens(counts, alphabet)
+    with short_lived_shuffles(spark):
+        counts = materialize(
+            map_chunks(texts, "token string, count long", count)
+            .groupBy("token")
+            .agg(F.sum("count").alias("count"))
+        )
+        alphabet = Alphabet(_commonest(counts, OUTCOMES // 2 - 1)[0].sort())
+        counts, lexicon = _number_tokens(counts, alphabet)
+        carried, by_code = _code_book(counts, lexicon, _CARRIED_TOKENS)
 
     weights = np.zeros((2 * len(FEATURES) << hash_bits, WIDTH), np.float32)
     # A task sends an update of fixed size, so it should still see a whole partition's worth.
-    cores = docs.sparkSession.sparkContext.defaultParallelism
+    cores = spark.sparkContext.defaultParallelism
     tasks = max(cores, texts.rdd.getNumPartitions() // rounds)
-    with scratch_scope():
+    with scratch_scope(), short_lived_shuffles(spark):
         dealt = texts.withColumn("turn", F.pmod(F.xxhash64("text"), rounds))
-        numbered, by_code = _number_texts(dealt, counts, alphabet, lexicon, _CARRIED_TOKENS)
-        numbered = materialize(numbered)
+        numbered = materialize_alone(spark, lambda: _number_texts(dealt, counts, alphabet, carried))
         for turn in range(rounds):
             share = numbered.where(F.col("turn") == turn).select(*_NUMBERED).coalesce(tasks)
-            weights = weights + _mean_update(share, by_code, lexicon, weights)
+            weights += _mean_update(share, by_code, lexicon, weights)
     types = np.diff(lexicon.runs)
     n_tokens, n_types = int(types @ lexicon.counts), int(types.sum()) - OUTCOMES
     return LanguageModel(counts, n_tokens, n_types, alphabet, lexicon, weights)
@@ -114,10 +114,8 @@ def score_texts(
     an empty table stays empty, and other columns are ignored. A model trained on nothing knows no
     token, gives the base score 0 and takes all its outcomes as equally likely.
     """
-    use_small_batches(docs.sparkSession)
-    numbered, by_code = _number_texts(
-        docs.select("doc_id", "text"), model.counts, model.alphabet, model.lexicon, carried_tokens
-    )
+    carried, by_code = _code_book(model.counts, model.lexicon, carried_tokens)
+    numbered = _number_texts(docs.select("doc_id", "text"), model.counts, model.alphabet, carried)
     shared = docs.sparkSession.sparkContext.broadcast((model.weights, model.lexicon, by_code))
     total_log = np.log10(model.n_tokens + model.n_types + 1)
 
@@ -153,15 +151,20 @@ def _number_tokens(counts: DataFrame, alphabet: Alphabet) -> tuple[DataFrame, Le
     return materialize(classified.select("token", "count", number)), lexicon
 
 
+def _code_book(counts: DataFrame, lexicon: Lexicon, limit: int) -> tuple[pa.Array, np.ndarray]:
+    """At most ``limit`` tokens to broadcast, and the number that each code then means."""
+    carried, numbers = _commonest(counts, limit, "number")
+    return carried, np.append(lexicon.starts[:-1], numbers)
+
+
 def _number_texts(
-    docs: DataFrame, counts: DataFrame, alphabet: Alphabet, lexicon: Lexicon, carried_tokens: int
-) -> tuple[DataFrame, np.ndarray]:
-    """Replace ``text`` by the ``codes`` of its tokens; also give the number that a code means.
+    docs: DataFrame, counts: DataFrame, alphabet: Alphabet, carried: pa.Array
+) -> DataFrame:
+    """Replace ``text`` by the ``codes`` of its tokens.
 
     A token that is not broadcast has the code of its outcome, which means unknown. If the join
     finds it after all, it is listed in ``places`` and its number in ``joined``.
     """
-    carried, numbers = _commonest(counts, carried_tokens, "number")
     shared = docs.sparkSession.sparkContext.broadcast(carried)
 
     def encode(chunk: pa.RecordBatch) -> Columns:
@@ -197,7 +200,7 @@ def _number_texts(
     }
     dealt = partial.drop("place", "token").repartition(tasks, "text_id")
     numbered = dealt.join(rare, "text_id", "left").withColumns(found)
-    return numbered.drop("text_id", "found"), np.append(lexicon.starts[:-1], numbers)
+    return numbered.drop("text_id", "found")
 
 
 def _numbers(chunk: pa.RecordBatch, by_code: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -41,6 +41,24 @@ def scratch_scope() -> Iterator[None]:
             folder.remove()
 
 
+@contextmanager
+def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop the shuffle files of each action in a block as soon as that action ends.
+
+    By default they stay until a garbage collection, so those of consecutive steps pile up. A
+    session that states the setting keeps its value.
+    """
+    key = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    if spark.conf.get(key, None) is not None:
+        yield
+        return
+    spark.conf.set(key, True)
+    try:
+        yield
+    finally:
+        spark.conf.unset(key)
+
+
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute ``rows`` once into a scratch table, which outlives any executor, and scan that.
 
