@@ -1,6 +1,7 @@
 """The language model is a distribution, and learns what unigram counts cannot."""
 
 import math
+import pickle
 import random
 import time
 from pathlib import Path
@@ -9,7 +10,7 @@ import numpy as np
 import pytest
 
 from tests.llm.support import by_id, documents
-from wattledger.llm import language_model, maxent, queries
+from wattledger.llm import arrays, language_model, maxent, queries
 from wattledger.llm.language_model import score_texts, train_language_model
 from wattledger.llm.lexicon import Lexicon
 
@@ -129,3 +130,90 @@ def test_training_frees_the_disk_of_each_step(spark, tmp_path, monkeypatch):
         time.sleep(0.1)
     assert not shuffle_files() - before
     assert spark.conf.get("spark.sql.classic.shuffleDependency.fileCleanup.enabled", None) is None
+
+
+def test_scoring_a_corpus_looks_up_the_words_of_each_text_once(spark, odd_corpus, monkeypatch):
+    looked_up, number = [], language_model._number_texts
+
+    def watched(docs, *arguments):
+        looked_up.append(docs.count())
+        return number(docs, *arguments)
+
+    monkeypatch.setattr(language_model, "_number_texts", watched)
+    scored = queries.language_model_scores(spark, odd_corpus).collect()
+    assert sum(looked_up) == len(scored) == queries.read_corpus(spark, odd_corpus).count()
+
+
+def test_kept_training_texts_score_like_any_others(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "_CARRIED_TOKENS", 3)
+    docs = documents(spark, ["a b c d e", None, "A b a b c", "e unheard a b c d"])
+    trained = train_language_model(docs.where("doc_id < 3"), 1, 8, keep_texts=True)
+    expected = [pytest.approx(row) for row in by_id(score_texts(docs, trained))]
+    for carried in (1, 50):
+        scored = score_texts(docs.where("doc_id >= 3"), trained, carried, with_training_texts=True)
+        assert by_id(scored) == expected
+
+
+def test_training_texts_that_were_not_kept_cannot_be_scored(spark, model):
+    with pytest.raises(ValueError, match="keep_texts"):
+        score_texts(documents(spark, []), model, with_training_texts=True)
+
+
+def test_training_and_scoring_equal_the_plain_arithmetic():
+    rng = np.random.default_rng(1)
+    lexicon = Lexicon.of(*np.array([(0, 9, 5), (0, 1, 1500), (1, 70, 1), (6, 2, 8), (70, 3, 7)]).T)
+    numbers = np.append(rng.integers(lexicon.starts[-1], size=5000), rng.integers(1500, 1600, 900))
+    offsets = np.array([0, 1, 3, 4000, len(numbers)])
+    context, outcomes, further = language_model._events(numbers, offsets, lexicon)
+    weights, further = np.zeros((8 * 64, maxent.WIDTH), np.float32), list(further)
+    model = maxent.MaxEnt(lexicon.outcome_mass(), maxent.aligned(weights))
+    model.train(context, outcomes, further)
+
+    def batches():
+        for choice in [*model._choices(outcomes), *further]:
+            keys = (arrays.scramble(choice.names.astype(np.uint64)) >> 32).astype(np.uint32)
+            shares = (choice.mass / choice.mass.sum(axis=1, keepdims=True)).astype(np.float32)
+            count = math.ceil(len(choice.tokens) / 4096)
+            for first in range(count):
+                tokens, nodes = choice.tokens[first::count], choice.nodes[first::count]
+                hashed = (context[:, tokens] ^ keys[nodes]) * np.uint32(2654435761)
+                rows = (hashed * np.int64(64) >> 32) + 64 * np.arange(8)[:, None]
+                with np.errstate(divide="ignore"):
+                    odds = np.exp(sum(weights[rows], np.log(shares[nodes])))
+                yield tokens, rows, odds, choice.taken[first::count]
+
+    lots, visits = np.random.default_rng(int(outcomes.sum())), np.full_like(weights, 4)
+    for _, rows, odds, taken in batches():
+        running = odds.cumsum(axis=1)
+        drawn = (running < running[:, -1:] * lots.random((len(taken), 1), np.float32)).sum(axis=1)
+        for branches in (taken, drawn):
+            np.add.at(visits, (rows, branches), 1)
+        for sign, branches in ((1, taken), (-1, drawn)):
+            np.add.at(weights, (rows, branches), sign / visits[rows, branches])
+    assert np.array_equal(model.weights, weights)
+
+    expected = np.zeros(len(numbers))
+    for tokens, _, odds, taken in batches():
+        expected[tokens] += np.log(odds[np.arange(len(taken)), taken] / odds.sum(axis=1))
+    counts, logs = language_model._score_tokens(model, numbers, offsets, lexicon)
+    assert np.array_equal(counts, lexicon.counts_of(numbers))
+    assert logs == pytest.approx(expected, abs=1e-5)
+
+
+def test_visits_are_counted_beyond_two_bytes():
+    visits, cells = maxent.Visits(64), np.array([3] * 8191 + [9])
+    for turn in range(1, 30):
+        assert visits.add(cells)[-2:].tolist() == [4 + 8191 * turn, 4 + turn]
+
+
+def test_a_model_arrives_at_a_worker_with_aligned_weights():
+    weights = np.arange(64 * maxent.WIDTH, dtype=np.float32).reshape(64, -1)
+    arrived = pickle.loads(pickle.dumps(maxent.MaxEnt(np.ones(maxent.OUTCOMES), weights)))
+    assert np.array_equal(arrived.weights, weights)
+    assert arrived.weights.ctypes.data % 128 == 0
+
+
+@pytest.mark.parametrize("numbers", [[], [0, 0, 4], [7, 0, 7, 3], [1 << 62, 5, 1 << 62, 0]])
+def test_numbers_of_any_size_are_ranked(numbers):
+    distinct, ranks = arrays.ranked(np.array(numbers, np.int64))
+    assert (distinct.tolist(), distinct[ranks].tolist()) == (sorted(set(numbers)), numbers)

@@ -67,3 +67,22 @@ def sorted_distinct(values: np.ndarray) -> np.ndarray:
     is_new = np.ones(len(values), bool)
     is_new[1:] = values[1:] != values[:-1]
     return values[is_new]
+
+
+def sorting_order(numbers: np.ndarray) -> np.ndarray:
+    """A stable ``np.argsort`` of numbers from 0 up, by a plain sort if their places fit beside."""
+    bits = len(numbers).bit_length()
+    if (numbers[1:] >= numbers[:-1]).all():
+        return np.arange(len(numbers))
+    if int(numbers.max()).bit_length() + bits > 63:
+        return np.argsort(numbers, kind="stable")
+    return np.sort(numbers.astype(np.int64) << bits | np.arange(len(numbers))) & (1 << bits) - 1
+
+
+def ranked(numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ones of some numbers from 0 up, sorted, and each number's place among them."""
+    order = sorting_order(numbers)
+    in_order, ranks = numbers[order], np.empty_like(order)
+    is_new = np.diff(in_order, prepend=-1) > 0
+    ranks[order] = np.cumsum(is_new) - 1
+    return in_order[is_new], ranks

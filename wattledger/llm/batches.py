@@ -52,10 +52,13 @@ def map_batches(
 
 
 def map_chunks(
-    rows: DataFrame, schema: str, compute: Callable[[pa.RecordBatch], Columns]
+    rows: DataFrame,
+    schema: str,
+    compute: Callable[[pa.RecordBatch], Columns],
+    chunk_bytes: int = CHUNK_BYTES,
 ) -> DataFrame:
     """Turn each chunk of rows into any number of rows."""
-    return map_batches(rows, schema, lambda batches: map(compute, chunks(batches)))
+    return map_batches(rows, schema, lambda batches: map(compute, chunks(batches, chunk_bytes)))
 
 
 def annotate(

@@ -10,6 +10,7 @@ any size: it stays a table, and only its most frequent part travels to the tasks
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import nullcontext
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,7 +22,7 @@ from wattledger.llm import arrays
 from wattledger.llm.batches import Columns, annotate, chunks, map_batches, map_chunks, whole_text
 from wattledger.llm.bounded import most_frequent
 from wattledger.llm.lexicon import Lexicon
-from wattledger.llm.maxent import FEATURES, OUTCOMES, WIDTH, Choice, MaxEnt, contexts
+from wattledger.llm.maxent import FEATURES, OUTCOMES, WIDTH, Choice, MaxEnt, aligned, contexts
 from wattledger.llm.words import Words, distinct, positions_in
 from wattledger.runtime import materialize, materialize_alone, scratch_scope, short_lived_shuffles
 
@@ -30,6 +31,8 @@ END = ""
 _UPDATE_BLOCKS = 256
 _MAX_CARRIED_BYTES = 64
 _CARRIED_TOKENS = 200_000
+# Every chunk repeats the work for the frequent tokens, so a batch of texts is split in one piece.
+_TEXT_BYTES = 6 << 20
 _NUMBERED = ("codes", "places", "joined")
 
 
@@ -52,6 +55,7 @@ class LanguageModel:
     Attributes:
         counts: The stored ``count`` and ``number`` of every training ``token``.
         n_tokens, n_types: How many tokens were trained on, and how many of them differ.
+        texts: The stored ``doc_id`` and token numbers of every training text, if they were kept.
     """
 
     counts: DataFrame
@@ -60,14 +64,20 @@ class LanguageModel:
     alphabet: Alphabet
     lexicon: Lexicon
     weights: np.ndarray
+    texts: DataFrame | None = None
 
 
-def train_language_model(docs: DataFrame, rounds: int = 3, hash_bits: int = 15) -> LanguageModel:
+def train_language_model(
+    docs: DataFrame, rounds: int = 3, hash_bits: int = 15, keep_texts: bool = False
+) -> LanguageModel:
     """Count all tokens of every ``text``, then make one pass of gradient descent over all of them.
 
     The pass is divided into ``rounds``. In each, every task descends from the current weights on
     its share of the texts, and Spark averages the tasks' updates by their tokens. Each feature has
     ``2 ** hash_bits`` rows of weights. A null text is empty, and a repeated row counts again.
+
+    With ``keep_texts``, ``docs`` needs a ``doc_id``, and the texts stay stored as token numbers, so
+    that :func:`score_texts` can score them without looking up their words a second time.
     """
     spark, texts = docs.sparkSession, docs.select(whole_text())
 
@@ -77,7 +87,7 @@ def train_language_model(docs: DataFrame, rounds: int = 3, hash_bits: int = 15)
 
     with short_lived_shuffles(spark):
         counts = materialize(
-            map_chunks(texts, "token string, count long", count)
+            map_chunks(texts, "token string, count long", count, _TEXT_BYTES)
             .groupBy("token")
             .agg(F.sum("count").alias("count"))
         )
@@ -89,42 +99,54 @@ def train_language_model(docs: DataFrame, rounds: int = 3, hash_bits: int = 15)
     # A task sends an update of fixed size, so it should still see a whole partition's worth.
     cores = spark.sparkContext.defaultParallelism
     tasks = max(cores, texts.rdd.getNumPartitions() // rounds)
-    with scratch_scope(), short_lived_shuffles(spark):
-        dealt = texts.withColumn("turn", F.pmod(F.xxhash64("text"), rounds))
+    rows = docs.select("doc_id", whole_text()) if keep_texts else texts
+    with nullcontext() if keep_texts else scratch_scope(), short_lived_shuffles(spark):
+        dealt = rows.withColumn("turn", F.pmod(F.xxhash64("text"), rounds))
         numbered = materialize_alone(spark, lambda: _number_texts(dealt, counts, alphabet, carried))
         for turn in range(rounds):
             share = numbered.where(F.col("turn") == turn).select(*_NUMBERED).coalesce(tasks)
             weights += _mean_update(share, by_code, lexicon, weights)
     types = np.diff(lexicon.runs)
     n_tokens, n_types = int(types @ lexicon.counts), int(types.sum()) - OUTCOMES
-    return LanguageModel(counts, n_tokens, n_types, alphabet, lexicon, weights)
+    kept = numbered.drop("turn") if keep_texts else None
+    return LanguageModel(counts, n_tokens, n_types, alphabet, lexicon, weights, kept)
 
 
 def score_texts(
-    docs: DataFrame, model: LanguageModel, carried_tokens: int = _CARRIED_TOKENS
+    docs: DataFrame,
+    model: LanguageModel,
+    carried_tokens: int = _CARRIED_TOKENS,
+    with_training_texts: bool = False,
 ) -> DataFrame:
     """One row for each row of ``docs``, with the log10 probability of its whole text.
 
     Gives ``doc_id``, ``n_tokens``, ``n_known`` (tokens seen in training), ``base_score`` (under
     add-one unigram counts alone) and ``score``. The ``carried_tokens`` most frequent tokens are
     broadcast, and the others find their numbers by a join, which therefore has no heavy key. The
-    result does not depend on that number.
+    result does not depend on that number. ``with_training_texts`` adds a row for each text that the
+    model was trained on and has kept, just as if it were in ``docs``.
 
     A null or empty text is just the end token. Repeated rows and null ids are scored one by one,
     an empty table stays empty, and other columns are ignored. A model trained on nothing knows no
     token, gives the base score 0 and takes all its outcomes as equally likely.
     """
-    carried, by_code = _code_book(model.counts, model.lexicon, carried_tokens)
+    if with_training_texts and model.texts is None:
+        raise ValueError("The model has no training texts; train it with keep_texts=True.")
+    # A shorter code book is the beginning of a longer one, which so explains the codes of both.
+    explained = max(carried_tokens, _CARRIED_TOKENS if with_training_texts else 0)
+    carried, by_code = _code_book(model.counts, model.lexicon, explained)
+    carried = carried[:carried_tokens]
     numbered = _number_texts(docs.select("doc_id", "text"), model.counts, model.alphabet, carried)
-    shared = docs.sparkSession.sparkContext.broadcast((model.weights, model.lexicon, by_code))
+    if with_training_texts:
+        numbered = model.texts.unionByName(numbered)
+    maxent = MaxEnt(model.lexicon.outcome_mass(), model.weights)
+    shared = docs.sparkSession.sparkContext.broadcast((maxent, model.lexicon, by_code))
     total_log = np.log10(model.n_tokens + model.n_types + 1)
 
     def score(chunk: pa.RecordBatch) -> Columns:
-        weights, lexicon, by_code = shared.value
+        maxent, lexicon, by_code = shared.value
         numbers, offsets = _numbers(chunk, by_code)
-        counts = lexicon.counts_of(numbers)
-        events = _events(numbers, offsets, lexicon)
-        logs = MaxEnt(lexicon.outcome_mass(), weights).log_probabilities(*events)
+        counts, logs = _score_tokens(maxent, numbers, offsets, lexicon)
         return (
             np.diff(offsets),
             arrays.run_sums(counts > 0, offsets),
@@ -180,8 +202,9 @@ def _number_texts(
             arrays.to_lists(tokens.take(codes[rare]), bounds),
         )
 
+    schema = "codes array<int>, place array<int>, token array<string>"
     partial = materialize(
-        annotate(docs, "codes array<int>, place array<int>, token array<string>", encode)
+        annotate(docs, schema, encode, chunk_bytes=_TEXT_BYTES)
         .drop("text")
         .withColumn("text_id", F.monotonically_increasing_id())
     )
@@ -212,17 +235,39 @@ def _numbers(chunk: pa.RecordBatch, by_code: np.ndarray) -> tuple[np.ndarray, np
     return numbers, offsets
 
 
+def _context(numbers: np.ndarray, outcomes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """The hashes of what precedes each token.
+
+    Every feature is taken of the tokens themselves and again of their outcomes, which still tell
+    something where the tokens have never been seen together.
+    """
+    return np.vstack([contexts(numbers, offsets), contexts(outcomes, offsets)])
+
+
 def _events(
     numbers: np.ndarray, offsets: np.ndarray, lexicon: Lexicon
 ) -> tuple[np.ndarray, np.ndarray, Iterator[Choice]]:
-    """Each token's context, its outcome and the further choices that single it out.
+    """Each token's context, its outcome and the further choices that single it out."""
+    types, ranks = arrays.ranked(numbers)
+    outcomes = lexicon.outcomes_of(types)[ranks]
+    return _context(numbers, outcomes, offsets), outcomes, lexicon.choices(numbers, outcomes)
 
-    Every feature is taken of the tokens themselves and again of their outcomes, which still tell
-    something where the tokens have never been seen together.
+
+def _score_tokens(
+    model: MaxEnt, numbers: np.ndarray, offsets: np.ndarray, lexicon: Lexicon
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each token's count and natural log probability.
+
+    Tokens are taken by number, because those with near numbers read many of the same weights.
     """
-    outcomes = lexicon.outcomes_of(numbers)
-    context = np.vstack([contexts(numbers, offsets), contexts(outcomes, offsets)])
-    return context, outcomes, lexicon.choices(numbers, outcomes)
+    order = arrays.sorting_order(numbers)
+    back = np.empty_like(order)
+    back[order] = np.arange(len(order))
+    in_order = numbers[order]
+    outcomes = lexicon.outcomes_of(in_order)
+    context = _context(numbers, outcomes[back], offsets).T.take(order, axis=0).T
+    logs = model.log_probabilities(context, outcomes, lexicon.choices(in_order, outcomes))
+    return lexicon.counts_of(in_order)[back], logs[back]
 
 
 def _mean_update(
@@ -232,7 +277,7 @@ def _mean_update(
 
     def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         start, lexicon, by_code = shared.value
-        model, seen = MaxEnt(lexicon.outcome_mass(), start.copy()), 0
+        model, seen = MaxEnt(lexicon.outcome_mass(), aligned(start)), 0
         for chunk in chunks(batches):
             numbers, offsets = _numbers(chunk, by_code)
             model.train(*_events(numbers, offsets, lexicon))

@@ -54,16 +54,23 @@ class Lexicon:
 
     def choices(self, numbers: np.ndarray, outcomes: np.ndarray) -> Iterator[Choice]:
         """One choice per digit of a token's rank in its outcome, as many as the outcome needs."""
-        tokens, span = np.arange(len(numbers)), 1
-        sizes = np.diff(self.starts)
-        while len(tokens := tokens[sizes[outcomes[tokens]] > span]):
-            own = numbers[tokens]
-            inside = (own - self.starts[outcomes[tokens]]) % (span * WIDTH)
-            firsts, nodes = np.unique(own - inside, return_inverse=True)
-            ends = self.starts[self.outcomes_of(firsts) + 1]
-            bounds = np.minimum(firsts[:, None] + span * np.arange(WIDTH + 1), ends[:, None])
+        own, types = arrays.ranked(numbers)
+        outcome = np.empty_like(own)
+        outcome[types] = outcomes
+        starts, ends = self.starts[outcome], self.starts[outcome + 1]
+        tokens, span = np.arange(len(numbers), dtype=np.int32), 1
+        while (goes_on := ends - starts > span).any():
+            if not goes_on.all():
+                left = np.flatnonzero(goes_on[types])
+                tokens, types = tokens[left], (np.cumsum(goes_on) - 1)[types[left]]
+                own, starts, ends = own[goes_on], starts[goes_on], ends[goes_on]
+            inside = (own - starts) % (span * WIDTH)
+            is_new = np.diff(own - inside, prepend=-1) > 0
+            firsts, nodes = (own - inside)[is_new], np.cumsum(is_new, dtype=np.int32) - 1
+            bounds = np.minimum(firsts[:, None] + span * np.arange(WIDTH + 1), ends[is_new, None])
             names = arrays.scramble(firsts.astype(np.uint64)) + np.uint64(span * OUTCOMES)
-            yield Choice(tokens, nodes, inside // span, names, self._mass_between(bounds))
+            taken = (inside // span).astype(np.uint8)
+            yield Choice(tokens, nodes[types], taken[types], names, self._mass_between(bounds))
             span *= WIDTH
 
     def _mass_between(self, bounds: np.ndarray) -> np.ndarray:

@@ -23,8 +23,14 @@ OUTCOMES = WIDTH * WIDTH
 FEATURES = ((1,), (1, 2), (2,), (3,))
 
 _BATCH = 4096
-_ROW_STARTS = np.arange(_BATCH) * WIDTH
-_PRIOR_VISITS = 4.0
+# Scoring changes no weight, so the size of its batches affects only the speed.
+_SCORING_BATCH = 16384
+# So many weights are fetched at a time that they are added while still in the cache.
+_TILE = 32768
+# A node with no more branches than this reads only so many weights of a row.
+_NARROW = 8
+_PRIOR_VISITS = 4
+_SHORT_VISITS = np.iinfo(np.uint16).max - 2 * _BATCH
 # Products with these are much faster than NumPy's sums and running sums over short rows.
 _SUM = np.ones(WIDTH, np.float32)
 _RUNNING_SUM = np.triu(np.ones((WIDTH, WIDTH), np.float32))
@@ -32,16 +38,32 @@ _RUNNING_SUM = np.triu(np.ones((WIDTH, WIDTH), np.float32))
 
 def contexts(numbers: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """One row per feature, with its hash before each token. No feature reaches across texts."""
-    place = arrays.places(offsets)
-    earlier = {
-        back: np.where(place < back, 0, np.roll(numbers, back) + 1).astype(np.uint64)
-        for back in set().union(*FEATURES)
-    }
-    values = np.zeros((len(FEATURES), len(numbers)), np.uint64)
-    for feature, distances in enumerate(FEATURES):
-        for back in distances:
-            values[feature] = arrays.scramble(values[feature] + earlier[back])
-    return values.astype(np.uint32)
+
+    def earlier(values: np.ndarray, back: int) -> np.ndarray:
+        shifted = np.roll(values, back)
+        firsts = offsets[:-1, None] + np.arange(back)
+        shifted[firsts[firsts < len(values)]] = 0
+        return shifted
+
+    names = (numbers + 1).astype(np.uint64)
+    scrambled = arrays.scramble(names)
+    hashes = np.empty((len(FEATURES), len(numbers)), np.uint32)
+    for feature, (nearest, *others) in enumerate(FEATURES):
+        values = earlier(scrambled, nearest)
+        for back in others:
+            values = arrays.scramble(values + earlier(names, back))
+        hashes[feature] = values
+    return hashes
+
+
+def aligned(values: np.ndarray) -> np.ndarray:
+    """A copy in which no row of ``WIDTH`` values straddles more cache lines than it fills."""
+    # An unpickled array has a dtype object of its own, on which add.at is twenty times slower.
+    room = np.empty(values.size + WIDTH, values.dtype.type)
+    first = -room.ctypes.data // room.itemsize % WIDTH
+    copy = room[first : first + values.size].reshape(values.shape)
+    copy[:] = values
+    return copy
 
 
 @dataclass(frozen=True)
@@ -60,27 +82,89 @@ class Choice:
     mass: np.ndarray
 
 
+class _Nodes:
+    """What all batches of a choice need to know about its nodes."""
+
+    def __init__(self, choice: Choice) -> None:
+        keys = arrays.scramble(choice.names.astype(np.uint64)) >> np.uint64(32)
+        self.keys = keys.astype(np.uint32)
+        shares = (choice.mass / choice.mass.sum(axis=1, keepdims=True)).astype(np.float32)
+        self._is_wide = shares[:, _NARROW:].any(axis=1)
+        with np.errstate(divide="ignore"):
+            logs = np.log(shares)
+        self._log_priors = logs, logs[:, :_NARROW].copy()
+
+    def by_width(self, nodes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The places of the wide and the narrow ``nodes``, each with log priors of that width."""
+        is_wide = self._is_wide.take(nodes)
+        for has_width, log_priors in zip((is_wide, ~is_wide), self._log_priors):
+            if len(places := np.flatnonzero(has_width)):
+                yield places, log_priors
+
+
+class Visits:
+    """How often each weight was stepped. Two bytes hold most counts, so a row is one cache line."""
+
+    def __init__(self, size: int) -> None:
+        self._short = aligned(np.broadcast_to(np.uint16(_PRIOR_VISITS), size))
+        self._beyond = np.zeros(size, np.float32)
+
+    def add(self, cells: np.ndarray) -> np.ndarray:
+        """Count up to ``2 * _BATCH`` visits, and give the new total of each one's cell."""
+        np.add.at(self._short, cells, np.uint16(1))
+        totals = self._short.take(cells, mode="wrap").astype(np.float32)
+        if totals.max(initial=0) > _SHORT_VISITS:
+            often = np.flatnonzero(totals > _SHORT_VISITS)
+            full = cells[often]
+            totals[often] += self._beyond[full]
+            self._short[full], self._beyond[full] = _SHORT_VISITS, totals[often] - _SHORT_VISITS
+        return totals
+
+
 @dataclass
 class MaxEnt:
-    """``weights`` has an equal block of rows per feature; at zero the model is ``prior``."""
+    """``weights`` has the same power of two of rows per feature; at zero the model is ``prior``.
+
+    Nearly all time goes into fetching scattered rows, so ``weights`` should be :func:`aligned`.
+    """
 
     prior: np.ndarray
     weights: np.ndarray
 
-    def __post_init__(self) -> None:
-        # An unpickled array has a dtype object of its own, on which add.at is twenty times slower.
-        self.weights = self.weights.view(np.float32)
+    def __setstate__(self, state: dict[str, np.ndarray]) -> None:
+        """A model that is sent to a worker aligns its weights once, on arrival."""
+        vars(self).update(state, weights=aligned(state["weights"]))
+
+    @cached_property
+    def _visits(self) -> Visits:
+        return Visits(self.weights.size)
+
+    @cached_property
+    def _logit_rooms(self) -> dict[int, np.ndarray]:
+        shapes = [(max(_BATCH, _SCORING_BATCH), width) for width in (WIDTH, _NARROW)]
+        return {shape[1]: aligned(np.zeros(shape, np.float32)) for shape in shapes}
 
     @cached_property
-    def _visits(self) -> np.ndarray:
-        return np.full(self.weights.size, _PRIOR_VISITS, np.float32)
+    def _tile_room(self) -> np.ndarray:
+        return aligned(np.zeros(_TILE, np.float32))
 
     def log_probabilities(
         self, context: np.ndarray, outcomes: np.ndarray, further: Iterable[Choice] = ()
     ) -> np.ndarray:
-        result = np.zeros(len(outcomes))
-        for tokens, _, odds, taken in self._batches(context, outcomes, further):
-            result[tokens] += np.log(odds.take(_ROW_STARTS[: len(taken)] + taken) / (odds @ _SUM))
+        """The tokens may come in any order; it is fastest if those of a node are neighbours."""
+        context, result = np.ascontiguousarray(context.T), np.zeros(len(outcomes))
+        for choice in chain(self._choices(outcomes), further):
+            known = _Nodes(choice)
+            for places, log_priors in known.by_width(choice.nodes):
+                width = log_priors.shape[1]
+                for batch in np.split(places, range(_SCORING_BATCH, len(places), _SCORING_BATCH)):
+                    tokens, nodes = choice.tokens[batch], choice.nodes[batch]
+                    logits = self._prior_logits(log_priors, nodes)
+                    for rows in self._rows(context.take(tokens, axis=0), known.keys.take(nodes)):
+                        self._add_weights(rows, logits)
+                    odds = _odds(logits)
+                    own = odds.take(np.arange(0, odds.size, width) + choice.taken[batch])
+                    np.add.at(result, tokens, np.log(own / (odds @ _SUM[:width])).astype(float))
         return result
 
     def train(
@@ -92,46 +176,96 @@ class MaxEnt:
         in for the expectation without bias, so a token changes two weights of a row and not all.
         """
         random = np.random.default_rng(int(outcomes.sum()))
-        for _, rows, odds, taken in self._batches(context, outcomes, further):
-            running = odds @ _RUNNING_SUM
-            passed = running < running[:, -1:] * random.random((len(taken), 1), np.float32)
-            drawn = np.bitwise_count(np.packbits(passed).view(f"u{WIDTH // 8}"))
-            self._ascend(rows * WIDTH + taken, rows * WIDTH + np.minimum(drawn, WIDTH - 1))
+        due = np.empty((len(context), 0), int)
+        context = np.ascontiguousarray(context.T)
+        for choice in chain(self._choices(outcomes), further):
+            known, batches = _Nodes(choice), -(-len(choice.tokens) // _BATCH)
+            columns = choice.tokens, choice.nodes, choice.taken
+            for first in range(batches):
+                batch = [column[first::batches].copy() for column in columns]
+                due = self._step(context, known, *batch, random, due)
+        for cells in due:
+            self._ascend(cells)
 
     def _choices(self, outcomes: np.ndarray) -> Iterator[Choice]:
         """The choice of the class, and that of the member."""
-        tokens, by_class = np.arange(len(outcomes)), self.prior.reshape(WIDTH, WIDTH)
-        classes, members = np.divmod(outcomes, WIDTH)
+        tokens = np.arange(len(outcomes), dtype=np.int32)
+        by_class = self.prior.reshape(WIDTH, WIDTH)
+        classes, members = np.divmod(outcomes.astype(np.uint16), WIDTH)
         root = np.zeros_like(classes)
         yield Choice(tokens, root, classes, np.array([WIDTH]), by_class.sum(axis=1)[None])
         yield Choice(tokens, classes, members, np.arange(WIDTH), by_class)
 
-    def _batches(
-        self, context: np.ndarray, outcomes: np.ndarray, further: Iterable[Choice]
-    ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-        """For each batch of each choice: its tokens, the rows used, the odds and the branches."""
-        block = len(self.weights) // len(context)
-        for choice in chain(self._choices(outcomes), further):
-            keys = arrays.scramble(choice.names.astype(np.uint64)) >> np.uint64(32)
-            keys = keys.astype(np.uint32)
-            shares = (choice.mass / choice.mass.sum(axis=1, keepdims=True)).astype(np.float32)
-            with np.errstate(divide="ignore"):
-                log_priors = np.log(shares)
-            batches = -(-len(choice.tokens) // _BATCH)
-            for first in range(batches):
-                tokens, nodes = choice.tokens[first::batches], choice.nodes[first::batches]
-                hashed = (context.take(tokens, axis=1) ^ keys[nodes]) * np.uint32(2654435761)
-                rows = (hashed * np.int64(block) >> 32) + block * np.arange(len(context))[:, None]
-                logits = log_priors.take(nodes, axis=0)
-                for feature_rows in rows:
-                    logits += self.weights.take(feature_rows, axis=0)
-                odds = np.exp(logits.clip(-40, 40, out=logits), out=logits)
-                yield tokens, rows, odds, choice.taken[first::batches]
-
-    def _ascend(self, observed: np.ndarray, drawn: np.ndarray) -> None:
-        """A weight's step shrinks with its visits, which measure the curvature along it."""
-        cells = np.concatenate([observed, drawn], axis=None)
-        np.add.at(self._visits, cells, np.float32(1))
-        steps = 1 / self._visits.take(cells)
-        steps[observed.size :] *= -1
+    def _step(
+        self,
+        context: np.ndarray,
+        known: _Nodes,
+        tokens: np.ndarray,
+        nodes: np.ndarray,
+        taken: np.ndarray,
+        random: np.random.Generator,
+        due: np.ndarray,
+    ) -> np.ndarray:
+        """Ascend at the cells ``due`` from the last batch, and give those of this one by feature.
+
+        Features share no weights, so each is changed just before it is read, while in the cache.
+        """
+        places, log_priors = zip(*known.by_width(nodes))
+        logits = [self._prior_logits(logs, nodes[own]) for own, logs in zip(places, log_priors)]
+        order, parts = np.concatenate(places), (slice(len(places[0])), slice(len(places[0]), None))
+        rows = self._rows(context.take(tokens[order], axis=0), known.keys.take(nodes[order]))
+        for cells, feature_rows in zip(due, rows):
+            self._ascend(cells)
+            for part, sums in zip(parts, logits):
+                self._add_weights(feature_rows[part], sums)
+        lots = random.random(len(taken), np.float32)
+        drawn = [_draw(_odds(sums), lots[own]) for own, sums in zip(places, logits)]
+        branches = np.concatenate([taken[order], *drawn]).astype(np.uint32).reshape(2, -1)
+        return (rows[:, None] * WIDTH + branches).reshape(len(rows), -1)
+
+    def _prior_logits(self, log_priors: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+        """The rows of ``nodes``, in a buffer that lasts until the next call with the same width."""
+        room = self._logit_rooms[log_priors.shape[1]]
+        return log_priors.take(nodes, axis=0, out=room[: len(nodes)], mode="wrap")
+
+    def _rows(self, context: np.ndarray, keys: np.ndarray) -> np.ndarray:
+        """From the hashes of each token, the rows of each feature."""
+        block = len(self.weights) // context.shape[1]
+        hashed = context.T.copy()
+        hashed ^= keys
+        hashed *= np.uint32(2654435761)
+        hashed >>= 33 - block.bit_length()
+        hashed += np.arange(0, len(self.weights), block, np.uint32)[:, None]
+        return hashed
+
+    def _add_weights(self, rows: np.ndarray, logits: np.ndarray) -> None:
+        """Add to ``logits`` as many weights of each of ``rows`` as it has columns."""
+        width = logits.shape[1]
+        pieces, firsts = self.weights.reshape(-1, width), rows * np.int64(WIDTH // width)
+        room = self._tile_room.reshape(-1, width)
+        for start in range(0, len(rows), len(room)):
+            tile, sums = firsts[start : start + len(room)], logits[start : start + len(room)]
+            # No index wraps, but in the default mode NumPy would fill a copy of the buffer.
+            sums += pieces.take(tile, axis=0, out=room[: len(tile)], mode="wrap")
+
+    def _ascend(self, cells: np.ndarray) -> None:
+        """Raise the observed weights, the first half of ``cells``, and lower the drawn ones.
+
+        A weight's step shrinks with its visits, which measure the curvature along it.
+        """
+        cells = cells.astype(int)
+        steps = 1 / self._visits.add(cells)
+        steps[len(cells) // 2 :] *= -1
         np.add.at(self.weights.reshape(-1), cells, steps)
+
+
+def _odds(logits: np.ndarray) -> np.ndarray:
+    return np.exp(logits.clip(-40, 40, out=logits), out=logits)
+
+
+def _draw(odds: np.ndarray, lots: np.ndarray) -> np.ndarray:
+    """For each row of ``odds``, the branch on which its lot from 0 to 1 falls."""
+    width = odds.shape[1]
+    running = odds @ _RUNNING_SUM[:width, :width]
+    passed = running < (running[:, -1] * lots)[:, None]
+    return np.bitwise_count(np.packbits(passed).view(f"u{width // 8}"))

@@ -93,8 +93,8 @@ def page_texts(spark: SparkSession, source: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, source: str) -> DataFrame:
     """Every document's log10 probability under a model trained on six sevenths of them."""
     docs, held_out = read_corpus(spark, source), in_fold(7, 2)
-    model = language_model.train_language_model(docs.where(~held_out))
-    return language_model.score_texts(docs, model).select(
+    model = language_model.train_language_model(docs.where(~held_out), keep_texts=True)
+    return language_model.score_texts(docs.where(held_out), model, with_training_texts=True).select(
         "doc_id",
         held_out.alias("held_out"),
         "n_tokens",
