@@ -22,7 +22,7 @@ from wattledger.functions.clock import hour_of_day, parse_meter_time
 from wattledger.functions.columns import evaluated_once, is_true
 from wattledger.functions.numeric import finite
 from wattledger.operators.frames import latest_day, time_range
-from wattledger.operators.series import Series
+from wattledger.operators.series import KeySizes, Series
 from wattledger.runtime import materialize
 from wattledger.settings import DEFAULTS
 
@@ -57,12 +57,13 @@ def rejected_readings(raw: DataFrame) -> DataFrame:
     return raw.withColumn("reason", reason).where(F.col("reason").isNotNull())
 
 
-def closing_readings(placed: DataFrame) -> DataFrame:
-    """Each plant's last row of every ``day``."""
+def closing_readings(placed: DataFrame, **aggregates: Column) -> DataFrame:
+    """Each plant's last row of every ``day``, and any named aggregates of the day's rows."""
+    named = (aggregate.alias(name) for name, aggregate in aggregates.items())
     return (
         placed.groupBy("plant", F.to_date("ts").alias("day"))
-        .agg(F.max(F.struct("ts", "reading")).alias("closing"))
-        .select("plant", "day", "closing.*")
+        .agg(F.max(F.struct("ts", "reading")).alias("closing"), *named)
+        .select("plant", "day", "closing.*", *aggregates)
     )
 
 
@@ -83,10 +84,14 @@ def last_day_readings(readings: DataFrame) -> DataFrame:
 
 
 def plant_series(
-    readings: DataFrame, before: str | None = None, also: Sequence[str] = ()
+    readings: DataFrame,
+    before: str | None = None,
+    also: Sequence[str] = (),
+    sizes: KeySizes | None = None,
 ) -> Series:
     """Each plant's placed rows, optionally before a time, in order of time and then reading."""
-    series = Series.of(readings.select(*READING_COLUMNS, *also), ["plant"], ["ts", "reading"])
+    rows = readings.select(*READING_COLUMNS, *also)
+    series = Series.of(rows, ["plant"], ["ts", "reading"], sizes=sizes)
     return series.transform(placed_readings).transform(time_range, before=before)
 
 
@@ -107,9 +112,11 @@ def differences(series: Series, also: Sequence[str] = ()) -> DataFrame:
     return paired.select(*READING_COLUMNS, energy.alias("energy"), *also)
 
 
-def raw_delta(readings: DataFrame, also: Sequence[str] = ()) -> DataFrame:
+def raw_delta(
+    readings: DataFrame, also: Sequence[str] = (), sizes: KeySizes | None = None
+) -> DataFrame:
     """Energy since the previous reading, negative on a drop, and ``also`` these other columns."""
-    return differences(plant_series(readings, also=also), also)
+    return differences(plant_series(readings, also=also, sizes=sizes), also)
 
 
 def flag_decreasing(deltas: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructField, StructType
 
@@ -32,6 +32,24 @@ _SAMPLES_PER_SLICE = 100
 _SLICE = "_slice"
 
 
+@dataclass(frozen=True)
+class KeySizes:
+    """How many rows a series has in ``total``, and how many its ``largest`` key has."""
+
+    total: int
+    largest: int
+
+    @classmethod
+    def of(cls, groups: DataFrame, key: str, size: str) -> KeySizes:
+        """Add up groups of rows, each of which has one ``key`` and a known ``size``."""
+        per_key = groups.groupBy(key).agg(F.sum(size).alias(size))
+        return cls(*per_key.agg(F.zeroifnull(F.sum(size)), F.zeroifnull(F.max(size))).first())
+
+    def has_heavy_key(self, spark: SparkSession) -> bool:
+        """Whether some key is too large for one slice."""
+        return self.largest > _slice_rows(spark, self.total)
+
+
 @dataclass(frozen=True)
 class Series:
     """Rows grouped by ``keys`` and sorted by ``order``, ascending with nulls first.
@@ -56,17 +74,21 @@ class Series:
         keys: Sequence[str],
         order: Sequence[str],
         like: DataFrame | None = None,
+        sizes: KeySizes | None = None,
     ) -> Series:
         """Sample the rows and slice the heavy keys. Without keys, all rows form one series.
 
         The rows are read more than once, so they should be a scan or cheap to compute. ``like``
         names a cheaper frame with the same key and order columns to sample in their place.
+        Known ``sizes`` spare the count, and also the sample unless a key is heavy.
         """
+        if sizes and not sizes.has_heavy_key(rows.sparkSession):
+            return cls(rows, tuple(keys), tuple(order))
         tie_breaker = _file_position(rows) if like is None else []
         point = F.struct(*keys, *order, *tie_breaker)
         identity = F.col(keys[0]) if len(keys) == 1 else F.xxhash64(F.lit(0), *keys)
 
-        cuts = _choose_cuts(rows if like is None else like, keys, point, identity)
+        cuts = _choose_cuts(rows if like is None else like, keys, point, identity, sizes)
         if not cuts:
             return cls(rows, tuple(keys), tuple(order))
         heavy = identity.isin(sorted({key for key, _ in cuts}))
@@ -226,15 +248,22 @@ def _add_known(one: str, other: str) -> Column:
     return F.zeroifnull(one) + F.zeroifnull(other)
 
 
+def _slice_rows(spark: SparkSession, row_count: int, has_keys: bool = True) -> int:
+    # Rows without keys are always cut, since they would otherwise all meet in one task.
+    shortest = Settings.of(spark).min_slice_rows if has_keys else 1
+    return max(shortest, row_count // min(task_count(spark) * _SLICES_PER_TASK, MAX_CUTS))
+
+
 def _choose_cuts(
-    rows: DataFrame, keys: Sequence[str], point: Column, identity: Column
+    rows: DataFrame,
+    keys: Sequence[str],
+    point: Column,
+    identity: Column,
+    sizes: KeySizes | None = None,
 ) -> list[tuple[object, str]]:
     """Evenly spaced points of each key too heavy for one slice: ascending, as key and JSON."""
-    spark = rows.sparkSession
-    row_count = rows.count()
-    # Rows without keys are always cut, since they would otherwise all meet in one task.
-    shortest = Settings.of(spark).min_slice_rows if keys else 1
-    slice_rows = max(shortest, row_count // min(task_count(spark) * _SLICES_PER_TASK, MAX_CUTS))
+    row_count = sizes.total if sizes else rows.count()
+    slice_rows = _slice_rows(rows.sparkSession, row_count, bool(keys))
     if row_count <= slice_rows:
         return []
     spacing = min(_SAMPLES_PER_SLICE, slice_rows)

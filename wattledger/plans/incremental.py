@@ -104,7 +104,7 @@ def incremental_daily_metrics(
             if batch.number == 0:
                 report.replace_all(daily)
             else:
-                report.replace_keys(revision.plant_days, daily)
+                report.replace_keys(revision.plant_days, daily, revision.days)
         ledger.mark_applied(batch)
     stored = report.read()
     return stored.select("plant", "day", *stored.drop("plant", "day").columns)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from wattledger.operators.readings import (
     raw_delta,
     rejected_readings,
 )
+from wattledger.operators.series import KeySizes
 from wattledger.runtime import materialize, run_together
 from wattledger.sources.append import AppendTable
 from wattledger.sources.upsert import UpsertTable
@@ -31,13 +33,18 @@ class Revision:
 
     Attributes:
         plant_days: The ``plant`` and ``day`` pairs whose energy may now be different.
+        days: The dates among them.
         readings: Their readings with the ``batch`` that brought each, and without a batch the
             reading before each stretch of such days.
+        former_readings: Those of the readings that were there before the batch.
+        sizes: How the readings are shared between the plants.
     """
 
-    batch_id: int
     plant_days: DataFrame
+    days: list[str]
     readings: DataFrame
+    former_readings: DataFrame
+    sizes: KeySizes
 
     def deltas(self) -> DataFrame:
         """The raw deltas of the changed plant days."""
@@ -45,10 +52,11 @@ class Revision:
 
     def former_deltas(self) -> DataFrame:
         """The raw deltas that those plant days had before the batch."""
-        return self._deltas_of(self.readings.where(~F.col("batch").eqNullSafe(self.batch_id)))
+        return self._deltas_of(self.former_readings)
 
     def _deltas_of(self, readings: DataFrame) -> DataFrame:
-        return raw_delta(readings, also=["batch"]).where(F.col("batch").isNotNull()).drop("batch")
+        deltas = raw_delta(readings, also=["batch"], sizes=self.sizes)
+        return deltas.where(F.col("batch").isNotNull()).drop("batch")
 
 
 class ReadingLog:
@@ -77,53 +85,78 @@ class ReadingLog:
             lambda: self._warehouse.write_batch(rejected_readings(raw), self._quarantine, batch_id),
         )
         batch = self._readings.read(batch_id=batch_id)
-        touched = materialize(closing_readings(batch))
-        self._closings.merge(touched, closing_readings)
+        touched = materialize(closing_readings(batch, size=F.count("*")))
+        days = self._closings.merge(touched.drop("size"), closing_readings)
         if batch_id == 0:
             # The first batch, usually by far the largest, is the whole history by itself.
-            return Revision(batch_id, touched.select(*_PLANT_DAY), batch)
-        return self._revision(batch_id, touched)
+            sizes = KeySizes.of(touched, "plant", "size")
+            return Revision(touched.select(*_PLANT_DAY), days, batch, batch.limit(0), sizes)
+        return self._revision(batch_id, batch, touched, days)
 
     def latest_day(self) -> str | None:
         """The latest date of the whole fleet."""
         return max(self._closings.partitions(), default=None)
 
-    def _revision(self, batch_id: int, touched: DataFrame) -> Revision:
-        changed = materialize(self._changed_days(touched))
+    def _revision(
+        self, batch_id: int, batch: DataFrame, touched: DataFrame, touched_days: list[str]
+    ) -> Revision:
+        changed = materialize(self._changed_days(touched, touched_days))
         plant_days = changed.select(*_PLANT_DAY)
-        on_those_days = self._readings.read(self._closings.partitions_of(plant_days))
-        own_readings = on_those_days.join(plant_days, _PLANT_DAY, "left_semi")
+        days = self._closings.partitions_of(plant_days)
+        # All rows of the batch lie on changed days, so only the earlier ones have to be picked.
+        on_those_days = self._readings.read(days).where(F.col("batch") != batch_id)
+        earlier = on_those_days.join(plant_days, _PLANT_DAY, "left_semi")
         predecessors = changed.where(F.col("before").isNotNull()).select("plant", "before.*")
-        readings = materialize(union_all([own_readings, predecessors]))
-        return Revision(batch_id, plant_days, readings)
-
-    def _changed_days(self, touched: DataFrame) -> DataFrame:
+        former = materialize(union_all([earlier, predecessors]))
+        groups = union_all([touched, former.withColumn("size", F.lit(1))])
+        sizes = KeySizes.of(groups, "plant", "size")
+        readings = union_all([former, batch])
+        if sizes.has_heavy_key(self._warehouse.spark):
+            # Cutting a run of identical rows takes their positions, which only one scan has.
+            readings = materialize(readings)
+        return Revision(plant_days, days, readings, former, sizes)
+
+    def _changed_days(self, touched: DataFrame, days: list[str]) -> DataFrame:
         """The changed plant days, with the closing reading ``before`` where that is unchanged."""
         by_day = Window.partitionBy("plant").orderBy("day")
         is_touched = is_true(F.col("is_touched"))
         closing_before = F.lag(F.struct("ts", "reading")).over(by_day)
         return (
-            self._closings_around(touched)
-            .join(touched.select(*_PLANT_DAY, F.lit(True).alias("is_touched")), _PLANT_DAY, "left")
+            self._closings_around(touched, days)
             .withColumn("is_changed", is_touched | F.lag(is_touched, 1, False).over(by_day))
             .withColumn("before", F.when(~F.lag("is_changed").over(by_day), closing_before))
             .where("is_changed")
             .select(*_PLANT_DAY, "before")
         )
 
-    def _closings_around(self, touched: DataFrame) -> DataFrame:
+    def _closings_around(self, touched: DataFrame, days: list[str]) -> DataFrame:
         """The closing readings of the touched days and of their plants' nearest days with rows.
 
         Those are nearly always the adjacent dates. The whole history is searched only for plants
-        that have no rows on one of them.
+        that have no rows on one of them. ``is_touched`` marks the touched days.
         """
         day_after = F.least(F.date_add("day", 1), F.lit(self.latest_day()).cast("date"))
-        dates = F.explode(F.sequence(F.date_sub("day", 1), day_after)).alias("day")
-        wanted = touched.select("plant", dates).distinct()
-        on_those_dates = self._closings.read(self._closings.partitions_of(wanted))
+        wanted = (
+            touched.withColumn("near", F.explode(F.sequence(F.date_sub("day", 1), day_after)))
+            .select("plant", "near", (F.col("near") == F.col("day")).alias("is_touched"))
+            .groupBy("plant", F.col("near").alias("day"))
+            .agg(F.bool_or("is_touched").alias("is_touched"))
+        )
+        on_those_dates = self._closings.read(self._stored_days_around(days))
         adjacent = materialize(wanted.join(on_those_dates, _PLANT_DAY, "left"))
         with_gaps = adjacent.where(F.col("ts").isNull()).select("plant")
         if with_gaps.isEmpty():
             return adjacent
         histories = self._closings.read().join(materialize(with_gaps), "plant", "left_semi")
-        return adjacent.join(with_gaps, "plant", "left_anti").unionByName(histories)
+        # A day that is in both has the same closing reading in each.
+        return (
+            union_all([adjacent.where(F.col("ts").isNotNull()), histories])
+            .groupBy(*_PLANT_DAY)
+            .agg(*(F.max(name).alias(name) for name in ("ts", "reading", "is_touched")))
+        )
+
+    def _stored_days_around(self, days: list[str]) -> list[str]:
+        """The stored dates that are at most a day away from one of ``days``."""
+        near = {date.fromisoformat(day).toordinal() + step for day in days for step in (-1, 0, 1)}
+        stored = self._closings.partitions()
+        return [day for day in stored if date.fromisoformat(day).toordinal() in near]

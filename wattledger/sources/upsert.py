@@ -86,9 +86,15 @@ class UpsertTable:
         self.replace_partitions(partitions, resolve(union_all([self.read(partitions), changes])))
         return partitions
 
-    def replace_keys(self, keys: DataFrame, rows: DataFrame) -> None:
-        """Put ``rows`` in place of the stored rows that match ``keys`` on all its columns."""
-        partitions = self.partitions_of(keys)
+    def replace_keys(
+        self, keys: DataFrame, rows: DataFrame, partitions: list[str] | None = None
+    ) -> None:
+        """Put ``rows`` in place of the stored rows that match ``keys`` on all its columns.
+
+        The ``partitions`` of the keys are looked up unless the caller knows them.
+        """
+        if partitions is None:
+            partitions = self.partitions_of(keys)
         kept = self.read(partitions).join(keys, keys.columns, "left_anti")
         self.replace_partitions(partitions, union_all([kept, rows]))
 
