@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tests import odd_tables
 from tests.support import assert_as_defined, assert_rows, meter_row, rows_of, utc, write_source
 from wattledger.plans import incremental
+from wattledger.runtime import materialize
 from wattledger.sources.schemas import SchemaMismatch
 from wattledger.sources.upsert import UpsertTable
 from wattledger.sources.warehouse import Warehouse
@@ -194,6 +195,39 @@ def test_the_outlook_reads_no_unrelated_days_unless_it_loses_its_last_measuremen
             file.write_bytes(content)
 
 
+def test_the_outlook_reads_energy_once_for_days_and_once_for_hours(
+    spark, tmp_path, target, monkeypatch
+):
+    reads = spark.sparkContext.accumulator(0)
+
+    @F.udf("boolean")
+    def counted():
+        reads.add(1)
+        return True
+
+    def store_and_count_reads(rows):
+        stored = materialize(rows)
+        is_energy = "hour_of_day" in rows.columns
+        return stored.where(counted.asNondeterministic()()) if is_energy else stored
+
+    monkeypatch.setattr(outlook, "materialize", store_and_count_reads)
+    source = write_source(tmp_path, meter_readings=[reading(2, hour, hour) for hour in range(6)])
+    figures = outlook.stream_expected_energy(spark, source, target)
+    assert_as_defined(figures, source, "stream_expected_energy")
+    assert reads.value == 2 * 5
+
+
+def test_a_batch_without_any_energy_leaves_the_outlook_as_it_was(spark, tmp_path, target):
+    history = [reading(2, 8, 0), *[reading(2, 9, 10)] * 2, reading(3, 8, 30)]
+    # The broken rows are made up for the test.
+    untimed = ("A", None, 5.0, datetime(2024, 1, 3))
+    idle = [reading(3, 9, None), reading(3, 9, 1, "B"), reading(3, 9, 1, None), untimed]
+    for rows in (history, idle):
+        source = write_source(tmp_path, meter_readings=rows)
+        figures = outlook.stream_expected_energy(spark, source, target)
+        assert_rows(figures, [("A", datetime(2024, 1, 3).date(), 20, 5, 25)])
+
+
 def test_a_late_row_rewrites_only_its_day_and_the_plants_next(spark, tmp_path, target):
     source = write_source(
         tmp_path, meter_readings=[reading(day, 8, 9 * day) for day in (2, 4, 7, 9)]

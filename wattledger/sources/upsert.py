@@ -77,12 +77,19 @@ class UpsertTable:
         rows = read_partitions(self._spark, self._slots, folders, self._schema)
         return rows.select(*self._schema.names)
 
-    def merge(self, changes: DataFrame, resolve: Callable[[DataFrame], DataFrame]) -> list[str]:
+    def merge(
+        self,
+        changes: DataFrame,
+        resolve: Callable[[DataFrame], DataFrame],
+        partitions: list[str] | None = None,
+    ) -> list[str]:
         """Add ``changes``, let ``resolve`` reduce old and new rows to one per key, and store that.
 
-        The changes are read twice, so they should be a scan. Returns the rewritten partitions.
+        Unless ``partitions`` that cover them are given, the changes are read twice, so they should
+        be a scan. Returns the rewritten partitions.
         """
-        partitions = self.partitions_of(changes)
+        if partitions is None:
+            partitions = self.partitions_of(changes)
         self.replace_partitions(partitions, resolve(union_all([self.read(partitions), changes])))
         return partitions
 

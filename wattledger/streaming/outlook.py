@@ -11,7 +11,7 @@ from wattledger.operators.frames import union_all
 from wattledger.operators.readings import measured, staged_readings
 from wattledger.runtime import materialize, run_together
 from wattledger.settings import Settings
-from wattledger.sources.reading_log import ReadingLog
+from wattledger.sources.reading_log import ReadingLog, Revision
 from wattledger.sources.tables import stream_input
 from wattledger.sources.upsert import UpsertTable
 from wattledger.sources.warehouse import Warehouse
@@ -72,8 +72,8 @@ class _Outlook:
         )
         run_together(
             spark,
-            lambda: self._replace_days(revision.plant_days, now),
-            lambda: self._correct_hour_sums(now, before, batch_id),
+            lambda: self._replace_days(revision, now),
+            lambda: self._correct_hour_sums(revision.plant_days, now, before, batch_id),
         )
         self._warehouse.write_table(self._figures(), _FIGURES, EXPECTED_ENERGY_SCHEMA)
 
@@ -81,16 +81,20 @@ class _Outlook:
         staged = staged_readings(deltas, self._settings.report_start, self._settings.peak_threshold)
         return measured(staged).select("plant", "ts", "hour_of_day", "energy")
 
-    def _replace_days(self, changed: DataFrame, now: DataFrame) -> None:
-        day_sums = now.groupBy("plant", F.to_date("ts").alias("day")).agg(
-            F.sum("energy").alias("energy"), F.max("ts").alias("last_ts")
+    def _replace_days(self, revision: Revision, now: DataFrame) -> None:
+        changed = revision.plant_days
+        day_sums = materialize(
+            now.groupBy("plant", F.to_date("ts").alias("day")).agg(
+                F.sum("energy").alias("energy"), F.max("ts").alias("last_ts")
+            )
         )
-        self._day_sums.replace_keys(changed, day_sums)
+        self._day_sums.replace_keys(changed, day_sums, revision.days)
 
         # A plant's last measured time stands unless its day changed. Only if that day has lost all
         # its energy, and no later one has any, are the plant's earlier days searched.
         stored, fresh = F.col("stored"), F.col("fresh")
-        known = self._last_measured.read(self._last_measured.partitions_of(changed))
+        buckets = self._last_measured.partitions_of(changed)
+        known = self._last_measured.read(buckets)
         is_outdated = F.bool_or(F.col("day").eqNullSafe(F.to_date(stored)))
         touched = materialize(
             changed.join(known.select("plant", F.col("last_ts").alias("stored")), "plant", "left")
@@ -104,9 +108,11 @@ class _Outlook:
         if not lost.isEmpty():
             histories = self._day_sums.read().join(lost, "plant", "left_semi").groupBy("plant")
             times = times.unionByName(histories.agg(F.max("last_ts").alias("last_ts")))
-        self._last_measured.replace_keys(touched.select("plant"), times.dropna())
+        self._last_measured.replace_keys(touched.select("plant"), times.dropna(), buckets)
 
-    def _correct_hour_sums(self, now: DataFrame, before: DataFrame, batch_id: int) -> None:
+    def _correct_hour_sums(
+        self, changed: DataFrame, now: DataFrame, before: DataFrame, batch_id: int
+    ) -> None:
         energy = F.col("energy")
         magnitude = F.floor(F.least(F.log(_UNIT, energy + 1), F.lit(_INFINITE_MAGNITUDE)))
         units = F.nanvl(energy / F.pow(_UNIT, magnitude), F.lit(1.0)).cast("decimal(26, 18)")
@@ -127,7 +133,7 @@ class _Outlook:
             hours = rows.groupBy("plant", "hour_of_day", "magnitude").agg(*sums)
             return hours.withColumn("batch_id", F.lit(batch_id))
 
-        self._hour_sums.merge(corrections, add_once)
+        self._hour_sums.merge(corrections, add_once, self._hour_sums.partitions_of(changed))
 
     def _figures(self) -> DataFrame:
         """Every plant's figures, since a new day moves them all. No day but today is read."""
