@@ -1,7 +1,12 @@
-"""Feed files stay split between tasks, whatever quotes they hold."""
+"""Feed files stay split between tasks, whatever quotes they hold, and are parsed once."""
+
+import re
 
 import pytest
 
+from tests.support import assert_rows
+from wattledger.runtime import materialize
+from wattledger.sources import feed_folder
 from wattledger.sources.feed_folder import read_feed_folder
 
 
@@ -37,3 +42,38 @@ def test_quoted_fields_are_rejoined_across_splits_without_reading_a_file_whole(
     (tmp_path / "plain.csv").write_text(f"{header}{start},99,other,x\n")
     rows = sorted(read_feed_folder(spark, str(tmp_path)).collect(), key=lambda row: row.value)
     assert [row.reason or row.area for row in rows] == [*(found for _, found in cases), "other"]
+
+
+def test_lines_are_trimmed_and_fields_are_picked_once(spark, tmp_path, monkeypatch):
+    def plan_of(rows):
+        return rows._jdf.queryExecution().optimizedPlan().toString()
+
+    def store(rows):
+        stored.append(plan_of(rows))
+        return materialize(rows)
+
+    stored = []
+    monkeypatch.setattr(feed_folder, "materialize", store)
+    (tmp_path / "load.csv").write_text("timestamp,load_mw,area\n2024-02-05 10:00:00+01:00,1,N\n")
+    records = plan_of(read_feed_folder(spark, str(tmp_path)))
+    assert len(re.findall(r"fields#\d+\[", records)) == 4
+    assert [plan.count("rtrim(") for plan in (*stored, records)] == [1, 1]
+
+
+def test_empty_quoted_missing_and_repeated_fields(spark, tmp_path):
+    header, start = "timestamp,generation_mw,area,psr_type", "2024-02-05 10:00:00+01:00"
+    # The broken lines are made up for the test.
+    cases = [
+        *[(f'"{start}","1.5","N","B""1"', ("N", 'B"1', 1.5, None))] * 2,
+        (f'{start},"","",""', ("", "", None, None)),
+        (f"{start},,N,B01", ("N", "B01", None, None)),
+        (f"{start},2,N,", ("N", None, 2.0, "missing_series")),
+        (f'{start},"x",N,B01', ("N", "B01", None, "invalid_value")),
+        (",3,N,B01", ("N", "B01", 3.0, "invalid_time")),
+        (start, (None, None, None, "wrong_field_count")),
+        (f"{header}\r", (None, None, None, "repeated_header")),
+    ]
+    lines = [header, *(line for line, _ in cases)]
+    (tmp_path / "generation.csv").write_bytes("".join(f"{line}\r\n" for line in lines).encode())
+    records = read_feed_folder(spark, str(tmp_path))
+    assert_rows(records.select("area", "psr_type", "value", "reason"), [row for _, row in cases])

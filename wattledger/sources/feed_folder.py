landed_market_report: trim each line and pick each field once

Symptom: Reading the landed CSV files took more CPU than computing the report from them.
Evidence: The header filter held five copies of the line trim. The parse picked and unquoted a field again at every use, in a generated method too long for the JVM to compile. The two passes took 30 of 44 s of task CPU.
Fix: The header pass trims only the lines it keeps, and each field is picked and unquoted once, into its own column.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 3691 -> 2141 s, shuffle 3.50 -> 3.50 GB, spill 0.00 -> 0.00 GB, read 9.02 -> 9.02 GB, longest task 52 -> 21 s, peak JVM execution memory of a task 738 -> 738 MB; at 6 GB of input CPU 18108 -> 11808 s, shuffle 21.84 -> 21.84 GB, spill 3.11 -> 3.27 GB, read 54.96 -> 54.97 GB, longest task 47 -> 35 s, peak JVM execution memory of a task 1007 -> 1007 MB; with hot keys, at 1 GB of input CPU 3267 -> 2657 s, shuffle 3.50 -> 3.50 GB, spill 0.00 -> 0.00 GB, read 9.02 -> 9.02 GB, longest task 46 -> 30 s, peak JVM execution memory of a task 738 -> 738 MB.

@@ -53,8 +53,7 @@ def read_feed_folder(spark: SparkSession, path: str) -> DataFrame:
     """
     scan, line = spark.read.text(path, lineSep="\n"), F.col("line")
     lines = _lines(scan)
-    trimmed = F.rtrim(line, F.lit("\r"))
-    headers = _headers(lines.withColumn("line", trimmed))
+    headers = _headers(lines)
     # Stored, the layouts have a known size, so Spark broadcasts them unless there are too many.
     layouts = materialize(_with_layout(with_unseen_files(headers, scan)))
 
@@ -63,7 +62,7 @@ def read_feed_folder(spark: SparkSession, path: str) -> DataFrame:
         joined_up = _joined_up(_numbered(lines, spanning))
         others = lines.join(spanning, "file_name", "anti").select(joined_up.columns)
         lines = others.unionByName(joined_up)
-    records = lines.select("file_name", "fetched_at", trimmed.alias("line"))
+    records = lines.select("file_name", "fetched_at", _trimmed(line).alias("line"))
 
     usable = F.col("feed").isNotNull()
     body = records.join(layouts.where(usable), "file_name").where(~line.isin("", F.col("header")))
@@ -85,6 +84,10 @@ def _lines(scan: DataFrame) -> DataFrame:
     )
 
 
+def _trimmed(line: Column) -> Column:
+    return F.rtrim(line, F.lit("\r"))
+
+
 def _numbered(lines: DataFrame, files: DataFrame) -> DataFrame:
     """The lines of some files, each with its ``number`` within its file."""
     split = ["file_name", "split_start"]
@@ -149,10 +152,11 @@ def _spans(lines: DataFrame) -> DataFrame:
 def _headers(lines: DataFrame) -> DataFrame:
     """Per file its ``header``, the first line to name the time column, and that line's copies."""
     line = F.col("line")
-    header, is_open = F.when(line.contains(_TIME_HEADER), line), csv_text.has_open_quote(line)
+    names_time, is_open = line.contains(_TIME_HEADER), csv_text.has_open_quote(line)
+    header = F.when(names_time, _trimmed(line))
     first = F.when(F.col("header").isNotNull(), F.col("position"))
     return (
-        lines.where(header.isNotNull() | is_open)
+        lines.where(names_time | is_open)
         .withColumn("position", F.struct("split_start", F.monotonically_increasing_id()))
         .groupBy("file_name", header.alias("header"))
         .agg(
@@ -197,10 +201,20 @@ def _with_layout(files: DataFrame) -> DataFrame:
     )
 
 
+def _with_texts(records: DataFrame, *names: str) -> DataFrame:
+    """Add each field as ``<name>_text``. An empty one is null, a quoted empty one is empty text.
+
+    Each step has its own columns. Spelt out at every use, the steps would be repeated, in generated
+    code that is too long for the JVM to compile.
+    """
+    picked = {f"{name}_text": F.get("fields", F.col(f"{name}_at") - 1) for name in names}
+    texts = {text: F.when(F.col(text) != "", csv_text.unquote(F.col(text))) for text in picked}
+    return records.withColumns(picked).withColumns(texts)
+
+
 def _check_records(records: DataFrame) -> DataFrame:
     def text(name: str) -> Column:
-        """An empty field is null, while a quoted empty one is empty text."""
-        return csv_text.unquote(F.nullif(F.get("fields", F.col(f"{name}_at") - 1), F.lit("")))
+        return F.col(f"{name}_text")
 
     psr_type = F.when(F.col("feed") == GENERATION.name, text("psr_type")).otherwise("")
     typed = F.struct(
@@ -218,6 +232,7 @@ def _check_records(records: DataFrame) -> DataFrame:
     )
     return (
         records.withColumn("fields", evaluated_once(csv_text.split_fields(F.col("line"), ",")))
+        .transform(_with_texts, "area", "psr_type", "ts", "value")
         .withColumn("typed", evaluated_once(typed))
         .select("*", "typed.*")
         .withColumns({"reason": reason, "value": finite("value")})
